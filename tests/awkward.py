@@ -1,271 +1,271 @@
-"""Small tables in which nearly every value is an edge case. Everything here is made up for the tests,
-and the broken JSON and CSV are broken on purpose."""
-
-from __future__ import annotations
-
-import json
-import random
-from datetime import UTC, date, datetime, timedelta
-from pathlib import Path
-
-from tests.support import write_tables
-
-ABSENT = object()
-BIG = 2**40
-
-USERS = [1, 2, 3, 4, 5, 6, BIG + 7]
-PROJECTS = [9, 10, 11, 12, 13, 14, 15, 16, 17, 18, 100, 101, BIG + 19]
-TASKS = [7001, *range(200, 260), BIG + 20]
-CATEGORIES = ["Books Maintenance", "Monthly Close", "Monthly Close", "Non-Monthly", "Payroll", "payroll", "Functional", "", None]
-NAMES = ["Ann", "ann", "Åsa", "Zoë 𝒵", "ﬀ", " padded ", " ", "", None]
-GROUPS = ["Ledger Work", "Cash & Billing", "People Ops", "Planning", "Assurance", "Account Care"]
-ACTIVITIES = [f"Work {number}" for number in range(6)]
-DAYS = [
-    date(2025, 12, 31), date(2026, 1, 1), date(2026, 3, 8), date(2026, 3, 31), date(2026, 5, 2), date(2026, 6, 27),
-    date(2026, 6, 28), date(2026, 6, 30), date(2026, 7, 1), date(2026, 8, 31), date(2026, 9, 1), date(2026, 9, 30),
-    *(date(2026, 10, day) for day in (1, 10, 11, 12, 13, 14, 15, 17, 31)), date(2026, 11, 1), date(2027, 1, 3),
-]
-BROKEN_BODIES = [None, "", "null", "[]", "<html>", '{"timelogs":[{"id":1},', '{"tasks":[{"id":1}]} trailing', "{'a':1}", "{}{}"]
-PULLS = [
-    (1, "backfill", date(2025, 12, 1), date(2026, 1, 1)),
-    (2, "backfill", date(2026, 3, 1), date(2026, 4, 1)),
-    (3, "rolling", date(2026, 8, 1), date(2026, 10, 1)),
-    (4, "backfill", date(2026, 3, 1), date(2026, 4, 1)),
-    (5, "rolling", date(2026, 9, 1), date(2026, 11, 1)),
-    (6, "backfill", date(2026, 10, 11), date(2026, 10, 14)),
-    (7, "backfill", date(2026, 5, 1), date(2026, 6, 1)),
-]
-
-
-def write_awkward_tables(folder: Path, seed: int) -> str:
-    maker = _Maker(random.Random(seed))
-    return write_tables(folder, **maker.stored(), **maker.landed())
-
-
-class _Maker:
-    def __init__(self, dice: random.Random):
-        self.dice = dice
-        self.page_seq = 0
-
-    def one(self, *choices):
-        return self.dice.choice(choices)
-
-    def some(self, *choices) -> list:
-        return self.dice.choices(choices, k=self.dice.randint(0, 3))
-
-    def flag(self):
-        return self.one(True, True, False, None)
-
-    def day(self):
-        return self.one(*DAYS, None)
-
-    def instant(self, *others):
-        day = self.one(*DAYS)
-        return self.one(datetime(day.year, day.month, day.day, tzinfo=UTC) + timedelta(hours=self.one(0, 3, 6.5, 23)), *others)
-
-    def user(self):
-        return self.one(*USERS, 99, None)
-
-    def stored(self) -> dict:
-        stamps = [datetime(2026, 10, 14, 8, 30, second, tzinfo=UTC) for second in (0, 1, 59)]
-        projects = [self.project(number) | {"synced_at": self.one(*stamps)} for number in PROJECTS]
-        entries = [self.entry() | {"synced_at": self.one(*stamps)} for _ in range(400)]
-        return {
-            "projects": projects + projects[:3],
-            "tasks": [self.task(number) for number in TASKS],
-            "people": [self.person(number) for number in USERS],
-            "timelogs": entries + entries[:20],
-            "user_minimums": [
-                {"user_id": self.user(), "as_of": self.day()}
-                | {name: self.one(0.0, 7.5, 32.0, None) for name in ("pto_day", "min_bill", "min_value")}
-                for _ in range(12)
-            ],
-            "activity_groups": [
-                {"activity": activity, "activity_group": group, "ag_sort": place, "activity_sort": place, "color": "blue"}
-                for place, (activity, group) in enumerate(zip(ACTIVITIES, GROUPS))
-            ],
-        }
-
-    def project(self, number: int) -> dict:
-        return {
-            "project_id": number, "name": self.one(*NAMES), "status": self.one("active", " ", None),
-            "category_name": self.one(*CATEGORIES), "company_id": self.one(501, 502, 503, None),
-            "client_name": self.one("Acme", "Acme", "acme", "", None), "owner_id": self.user(), "is_billable": self.flag(),
-            "start_date": self.one(self.day(), None), "end_date": self.one(self.day(), None),
-            "budget_capacity": self.one(0.0, -5.0, 20.0, 1000.0, None), "budget_used": self.one(0.0, 0.23, 1000.5, None),
-            "budget_type": self.one("FINANCIAL", "FINANCIAL", "TIME", "", None), "created_by": self.user(),
-            "completed_by": self.user(), "updated_at": self.instant(None), "completed_at": self.instant(None, None),
-            "archived_at": self.instant(None, None, None),
-        }
-
-    def task(self, number: int) -> dict:
-        return {
-            "task_id": number, "project_id": self.one(*PROJECTS[:6], 77, None), "tasklist_id": self.one(1, 1, 1, None),
-            "tasklist_name": self.one("Close 2026-08", "Close 2026-08", "Close 2026-13", "Close 2026-08\n", "HR Advisory", None),
-            "parent_task_id": self.one(self.one(*TASKS), number - 1, number, 88, None, None), "sequence_id": self.one(4, None),
-            "name": self.one(*NAMES), "description": self.one(*NAMES), "status": self.one("completed", "Completed", "new", None),
-            "estimate_minutes": self.one(0, -30, 16, 400, None), "due_date": self.day(),
-            "assignee_user_ids": self.some(*USERS, 99), "activity": self.one(*ACTIVITIES[:3], "Other", "", *[None] * 6),
-            "updated_at": self.instant(None), "is_deleted": self.one(True, False, False, False, None),
-        }
-
-    def person(self, number: int) -> dict:
-        return {
-            "user_id": number, "first_name": self.one(*NAMES), "full_name": self.one(*NAMES), "email": self.one("a@x.test", None),
-            "is_deleted": self.one(True, False, False, None), "user_rate": self.one(0.0, 100.0, 100.1, None),
-        }
-
-    def entry(self) -> dict:
-        minutes = self.one(0, -15, 3, 49, 120, 121, 1440, None)
-        return {
-            "timelog_id": self.dice.randint(1, 300), "task_id": self.one(*TASKS[:25], 7001, 88, None, None),
-            "project_id": self.one(*PROJECTS, 77, None), "user_id": self.user(), "logged_by_user_id": self.user(),
-            "edited_by_user_id": self.user(), "log_date": self.one(*DAYS), "minutes": minutes,
-            "hours": self.one(None if minutes is None else round(minutes / 60, 4), 2.0, None), "is_billable": self.flag(),
-            "billable_rate": self.one(0.0, 100.0, 100.1, 5005.0, None), "cost_rate": self.one(40.5, None),
-            "created_at": self.instant(None), "updated_at": self.instant(None), "tag_ids": self.some(9037, 5),
-            "is_out_of_scope": self.flag(),
-        }
-
-    def landed(self) -> dict:
-        time_pages = [
-            each | {"pull_id": pull_id, "pull_mode": mode, "window_start": start, "window_end": end}
-            for pull_id, mode, start, end in PULLS
-            for each in self.request("timelogs", self.time_record, 0 if pull_id == 7 else 25)
-        ]
-        return {
-            "timelog_pages": time_pages,
-            "task_pages": self.request("tasks", self.task_record, 60, with_sideload=self.dice.random() < 0.7),
-            "entity_pages": [
-                *self.request("projects", self.project_record, 10),
-                *self.request("budgets", self.budget_record, 15),
-                *self.request("companies", self.named_record, 3, "Companies"),
-                *self.request("people", self.person_record, 5),
-            ],
-            "lookup_pages": [
-                *self.request("projectcategories", self.named_record, 3, "projectCategories"),
-                *self.request("customfields", self.field_record, 3),
-            ],
-            "task_field_replies": [
-                {"task_id": number, "body": self.one(*[self.reply()] * 30, *BROKEN_BODIES)} for number in TASKS
-            ],
-            "reference_files": [{"file_name": f"v{number:02}.csv", "content": self.lookup_file()} for number in range(25)],
-        }
-
-    def request(self, endpoint: str, record, size: int, other_key: str | None = None, with_sideload: bool = False) -> list[dict]:
-        request_id, pages = self.page_seq, []
-        for page_no in (1, 2, self.one(2, 3), self.one(3, 5), 2):
-            self.page_seq += self.one(1, 700, BIG)
-            meta = self.sparse({"count": self.one(size, None), "hasMore": self.flag()})
-            sideload = [self.field_entry() for _ in range(30)]
-            keyed = {str(1000 - place): entry for place, entry in enumerate(sideload)}
-            included = {"customfieldTasks": self.one(sideload, keyed, None) if with_sideload else None}
-            key = self.one(*[endpoint] * 6, *[other_key or endpoint] * 3, endpoint.upper())
-            whole = json.dumps({key: [record() for _ in range(size)], "included": included, "meta": {"page": meta}})
-            body = self.one(*[whole] * 50, whole[:-1], *BROKEN_BODIES)
-            pages.append({"page_seq": self.page_seq, "endpoint": endpoint, "request_id": request_id, "page_no": page_no, "body": body})
-        self.dice.shuffle(pages)
-        return pages
-
-    def sparse(self, record: dict) -> dict:
-        return {key: value for key, value in record.items() if value is not ABSENT and self.dice.random() < 0.93}
-
-    def either(self, *values):
-        return self.one(*values, 0, None, ABSENT)
-
-    def link(self, *ids):
-        return self.one({"id": self.one(*ids, 0, None), "type": "x"}, {}, None, ABSENT)
-
-    def stamp(self):
-        good = self.instant().strftime("%Y-%m-%dT%H:%M:%SZ")
-        return self.one(*[good] * 12, good[:10], "2026-02-30T00:00:00Z", "0001-01-01T00:00:00Z", "soon", "", None)
-
-    def cents(self):
-        return self.one(12345, 0, 99.5, 1e21, "4500", "-12.50", "1e3", "NaN", "n/a", "", None)
-
-    def time_record(self) -> dict:
-        return self.sparse({
-            "id": self.one(*[self.dice.randint(0, 300)] * 9, None), "taskId": self.either(*TASKS[:3]), "task": self.link(201),
-            "projectId": self.either(*PROJECTS), "project": self.link(10), "userId": self.either(*USERS), "user": self.link(2),
-            "loggedByUserId": self.either(1), "loggedBy": self.either(2), "editedByUserId": self.either(3),
-            "updatedBy": self.either(4, {"id": 5}, {"id": 0}, {}), "timeLogged": self.stamp(), "minutes": self.either(1, 49),
-            "isBillable": self.flag(), "billable": self.flag(), "billableRate": self.either(100, 100.1), "costRate": self.either(4),
-            "description": self.one(*NAMES), "isLocked": self.flag(), "createdAt": self.stamp(), "dateCreated": self.stamp(),
-            "updatedAt": self.stamp(), "dateEdited": self.stamp(), "tagIds": self.one(self.some(9037, "9037", 5, None), None),
-            "tags": self.one([{"id": tag} for tag in self.some(9037, 6, None)], None),
-            "deleted": self.one(*[False] * 9, True, None), "deletedAt": self.one(*[""] * 9, "x", None),
-        })
-
-    def task_record(self) -> dict:
-        meta = self.sparse({"projectId": self.either(*PROJECTS), "name": self.one(*NAMES)})
-        return self.sparse({
-            "id": self.one(*TASKS, None), "tasklist": self.one(self.sparse({"id": self.one(1, 0), "meta": meta}), None),
-            "projectId": self.either(*PROJECTS), "project": self.link(*PROJECTS), "tasklistId": self.either(2),
-            "parentTaskId": self.either(200), "sequenceId": self.either(3), "sequence": self.link(4), "name": self.one(*NAMES),
-            "status": self.one("new", None), "progress": self.either(50), "estimateMinutes": self.either(30),
-            "startDate": self.stamp(), "dueDate": self.stamp(), "assigneeUserIds": self.one(self.some(*USERS), None),
-            "tagIds": self.one(self.some(2, 1), None), "isPrivate": self.flag(), "isArchived": self.flag(),
-            "createdAt": self.stamp(), "createdByUserId": self.either(1), "createdBy": self.either(2), "updatedAt": self.stamp(),
-            "dateUpdated": self.stamp(), "updatedBy": self.either(3), "deletedAt": self.one("", "x", None),
-        })
-
-    def project_record(self) -> dict:
-        return self.sparse({
-            "id": self.one(*PROJECTS, None), "name": self.one(*NAMES), "Name": "another key",
-            "status": self.one("active", "active", " ACTIVE\n", "inactive", "deleted", "Deleted", " ", None),
-            "categoryId": self.either(1, 2, 9), "category": self.link(3), "companyId": self.either(1, 9), "company": self.link(2),
-            "projectOwnerId": self.either(1), "ownerId": self.either(2), "startAt": self.stamp(), "startDate": self.stamp(),
-            "endAt": self.stamp(), "endDate": self.stamp(), "tagIds": self.one(self.some(2, 1), None), "createdAt": self.stamp(),
-            "createdBy": self.either(1), "completedAt": self.stamp(), "archivedAt": self.one(self.stamp(), None),
-            "deletedAt": self.one(*[""] * 5, "x", None),
-        })
-
-    def budget_record(self) -> dict:
-        return self.sparse({
-            "id": self.dice.randint(1, 99), "projectId": self.either(*PROJECTS[:5]), "project": self.link(10, 77),
-            "status": self.one("ACTIVE", "active", "CLOSED", None), "startDate": self.one(self.stamp(), "2026-03-08T00:00:00Z"),
-            "type": self.one("FINANCIAL", "FINANCIAL", "TIME", None), "capacity": self.cents(), "capacityUsed": self.cents(),
-        })
-
-    def person_record(self) -> dict:
-        return self.sparse({
-            "id": self.one(*USERS, None), "firstName": self.one(*NAMES), "lastName": self.one(*NAMES), "type": "account",
-            "companyId": self.either(501), "company": self.link(502), "deleted": self.flag(), "lastLogin": self.stamp(),
-            "userCost": self.cents(), "userRate": self.cents(),
-        })
-
-    def named_record(self) -> dict:
-        return self.sparse({"id": self.one(0, 1, 2, 3, None), "name": self.one(*NAMES)})
-
-    def field_record(self) -> dict:
-        choices = [self.one(self.choice(), self.choice(), "stray", '{"id":"text"}') for _ in range(12)]
-        options = self.one(choices, {"choices": choices}, {"choices": choices}, {}, None)
-        return self.sparse({"id": self.one(811, 812, None), "name": self.one(" ACTIVITY ", "Size", None), "options": options})
-
-    def choice(self) -> dict:
-        text = [*ACTIVITIES[:3], "Other", "", None]
-        color = self.one("#4461D7", "#4ecd97", "#123ABC", "", None)
-        return self.sparse({"id": self.one("a", "b", "", None), "color": color} | {key: self.one(*text) for key in ("label", "name", "value")})
-
-    def field_entry(self) -> dict:
-        value = self.one("a", "b", "", "Other", "free text", '{"label":"only text"}', None, self.choice())
-        return self.sparse({
-            "customfield": self.link(811, 812), "customfieldId": self.one(811, 812, None),
-            "taskId": self.one(*TASKS[:20], None), "task": self.link(*TASKS), "value": value,
-        })
-
-    def reply(self) -> str:
-        return json.dumps(self.sparse({"customfieldTasks": [self.field_entry() for _ in range(self.dice.randint(0, 4))]}))
-
-    def lookup_file(self) -> str:
-        header = "activity_group,ag_sort,activity,activity_sort,color"
-        rows = [
-            "A,1,x,10,blue", ' A ,+01,"y, ""z""",11,green,extra', "B,2,w,-3,yellow", " ,,,,,note", "", "B,2,X,12,purple",
-        ]
-        mistakes = ["A,2,v,13,blue", "C,1,u,14,blue", "A,1,x,010,blue", "A,one,t,1.5,Blue", "A,1", "A,1,,15,"]
-        lines = [
-            self.one(*[header] * 8, f"﻿ {header} ", header + ",", header.upper(), ""),
-            *self.dice.sample(rows, self.dice.randint(0, 6)),
-            *self.dice.sample(mistakes, self.one(0, 0, 1, 3)),
-        ]
-        return self.one("\n", "\r\n").join(lines) + self.one("", "\n")
+\u0022\u0022\u0022\u0053\u006d\u0061\u006c\u006c\u0020\u0074\u0061\u0062\u006c\u0065\u0073\u0020\u0069\u006e\u0020\u0077\u0068\u0069\u0063\u0068\u0020\u006e\u0065\u0061\u0072\u006c\u0079\u0020\u0065\u0076\u0065\u0072\u0079\u0020\u0076\u0061\u006c\u0075\u0065\u0020\u0069\u0073\u0020\u0061\u006e\u0020\u0065\u0064\u0067\u0065\u0020\u0063\u0061\u0073\u0065\u002e\u0020\u0045\u0076\u0065\u0072\u0079\u0074\u0068\u0069\u006e\u0067\u0020\u0068\u0065\u0072\u0065\u0020\u0069\u0073\u0020\u006d\u0061\u0064\u0065\u0020\u0075\u0070\u0020\u0066\u006f\u0072\u0020\u0074\u0068\u0065\u0020\u0074\u0065\u0073\u0074\u0073\u002c
+\u0061\u006e\u0064\u0020\u0074\u0068\u0065\u0020\u0062\u0072\u006f\u006b\u0065\u006e\u0020\u004a\u0053\u004f\u004e\u0020\u0061\u006e\u0064\u0020\u0043\u0053\u0056\u0020\u0061\u0072\u0065\u0020\u0062\u0072\u006f\u006b\u0065\u006e\u0020\u006f\u006e\u0020\u0070\u0075\u0072\u0070\u006f\u0073\u0065\u002e\u0022\u0022\u0022
+
+\u0066\u0072\u006f\u006d\u0020\u005f\u005f\u0066\u0075\u0074\u0075\u0072\u0065\u005f\u005f\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0061\u006e\u006e\u006f\u0074\u0061\u0074\u0069\u006f\u006e\u0073
+
+\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u006a\u0073\u006f\u006e
+\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0072\u0061\u006e\u0064\u006f\u006d
+\u0066\u0072\u006f\u006d\u0020\u0064\u0061\u0074\u0065\u0074\u0069\u006d\u0065\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0055\u0054\u0043\u002c\u0020\u0064\u0061\u0074\u0065\u002c\u0020\u0064\u0061\u0074\u0065\u0074\u0069\u006d\u0065\u002c\u0020\u0074\u0069\u006d\u0065\u0064\u0065\u006c\u0074\u0061
+\u0066\u0072\u006f\u006d\u0020\u0070\u0061\u0074\u0068\u006c\u0069\u0062\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0050\u0061\u0074\u0068
+
+\u0066\u0072\u006f\u006d\u0020\u0074\u0065\u0073\u0074\u0073\u002e\u0073\u0075\u0070\u0070\u006f\u0072\u0074\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0077\u0072\u0069\u0074\u0065\u005f\u0074\u0061\u0062\u006c\u0065\u0073
+
+\u0041\u0042\u0053\u0045\u004e\u0054\u0020\u003d\u0020\u006f\u0062\u006a\u0065\u0063\u0074\u0028\u0029
+\u0042\u0049\u0047\u0020\u003d\u0020\u0032\u002a\u002a\u0034\u0030
+
+\u0055\u0053\u0045\u0052\u0053\u0020\u003d\u0020\u005b\u0031\u002c\u0020\u0032\u002c\u0020\u0033\u002c\u0020\u0034\u002c\u0020\u0035\u002c\u0020\u0036\u002c\u0020\u0042\u0049\u0047\u0020\u002b\u0020\u0037\u005d
+\u0050\u0052\u004f\u004a\u0045\u0043\u0054\u0053\u0020\u003d\u0020\u005b\u0039\u002c\u0020\u0031\u0030\u002c\u0020\u0031\u0031\u002c\u0020\u0031\u0032\u002c\u0020\u0031\u0033\u002c\u0020\u0031\u0034\u002c\u0020\u0031\u0035\u002c\u0020\u0031\u0036\u002c\u0020\u0031\u0037\u002c\u0020\u0031\u0038\u002c\u0020\u0031\u0030\u0030\u002c\u0020\u0031\u0030\u0031\u002c\u0020\u0042\u0049\u0047\u0020\u002b\u0020\u0031\u0039\u005d
+\u0054\u0041\u0053\u004b\u0053\u0020\u003d\u0020\u005b\u0037\u0030\u0030\u0031\u002c\u0020\u002a\u0072\u0061\u006e\u0067\u0065\u0028\u0032\u0030\u0030\u002c\u0020\u0032\u0036\u0030\u0029\u002c\u0020\u0042\u0049\u0047\u0020\u002b\u0020\u0032\u0030\u005d
+\u0043\u0041\u0054\u0045\u0047\u004f\u0052\u0049\u0045\u0053\u0020\u003d\u0020\u005b\u0022\u0042\u006f\u006f\u006b\u0073\u0020\u004d\u0061\u0069\u006e\u0074\u0065\u006e\u0061\u006e\u0063\u0065\u0022\u002c\u0020\u0022\u004d\u006f\u006e\u0074\u0068\u006c\u0079\u0020\u0043\u006c\u006f\u0073\u0065\u0022\u002c\u0020\u0022\u004d\u006f\u006e\u0074\u0068\u006c\u0079\u0020\u0043\u006c\u006f\u0073\u0065\u0022\u002c\u0020\u0022\u004e\u006f\u006e\u002d\u004d\u006f\u006e\u0074\u0068\u006c\u0079\u0022\u002c\u0020\u0022\u0050\u0061\u0079\u0072\u006f\u006c\u006c\u0022\u002c\u0020\u0022\u0070\u0061\u0079\u0072\u006f\u006c\u006c\u0022\u002c\u0020\u0022\u0046\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0061\u006c\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u005d
+\u004e\u0041\u004d\u0045\u0053\u0020\u003d\u0020\u005b\u0022\u0041\u006e\u006e\u0022\u002c\u0020\u0022\u0061\u006e\u006e\u0022\u002c\u0020\u0022\u00c5\u0073\u0061\u0022\u002c\u0020\u0022\u005a\u006f\u00eb\u0020𝒵\u0022\u002c\u0020\u0022ﬀ\u0022\u002c\u0020\u0022\u0020\u0070\u0061\u0064\u0064\u0065\u0064\u2003\u0022\u002c\u0020\u0022\u00a0\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u005d
+\u0047\u0052\u004f\u0055\u0050\u0053\u0020\u003d\u0020\u005b\u0022\u004c\u0065\u0064\u0067\u0065\u0072\u0020\u0057\u006f\u0072\u006b\u0022\u002c\u0020\u0022\u0043\u0061\u0073\u0068\u0020\u0026\u0020\u0042\u0069\u006c\u006c\u0069\u006e\u0067\u0022\u002c\u0020\u0022\u0050\u0065\u006f\u0070\u006c\u0065\u0020\u004f\u0070\u0073\u0022\u002c\u0020\u0022\u0050\u006c\u0061\u006e\u006e\u0069\u006e\u0067\u0022\u002c\u0020\u0022\u0041\u0073\u0073\u0075\u0072\u0061\u006e\u0063\u0065\u0022\u002c\u0020\u0022\u0041\u0063\u0063\u006f\u0075\u006e\u0074\u0020\u0043\u0061\u0072\u0065\u0022\u005d
+\u0041\u0043\u0054\u0049\u0056\u0049\u0054\u0049\u0045\u0053\u0020\u003d\u0020\u005b\u0066\u0022\u0057\u006f\u0072\u006b\u0020\u007b\u006e\u0075\u006d\u0062\u0065\u0072\u007d\u0022\u0020\u0066\u006f\u0072\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0036\u0029\u005d
+\u0044\u0041\u0059\u0053\u0020\u003d\u0020\u005b
+\u0020\u0020\u0020\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0035\u002c\u0020\u0031\u0032\u002c\u0020\u0033\u0031\u0029\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0031\u002c\u0020\u0031\u0029\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0033\u002c\u0020\u0038\u0029\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0033\u002c\u0020\u0033\u0031\u0029\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0035\u002c\u0020\u0032\u0029\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0036\u002c\u0020\u0032\u0037\u0029\u002c
+\u0020\u0020\u0020\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0036\u002c\u0020\u0032\u0038\u0029\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0036\u002c\u0020\u0033\u0030\u0029\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0037\u002c\u0020\u0031\u0029\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0038\u002c\u0020\u0033\u0031\u0029\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0039\u002c\u0020\u0031\u0029\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0039\u002c\u0020\u0033\u0030\u0029\u002c
+\u0020\u0020\u0020\u0020\u002a\u0028\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0031\u0030\u002c\u0020\u0064\u0061\u0079\u0029\u0020\u0066\u006f\u0072\u0020\u0064\u0061\u0079\u0020\u0069\u006e\u0020\u0028\u0031\u002c\u0020\u0031\u0030\u002c\u0020\u0031\u0031\u002c\u0020\u0031\u0032\u002c\u0020\u0031\u0033\u002c\u0020\u0031\u0034\u002c\u0020\u0031\u0035\u002c\u0020\u0031\u0037\u002c\u0020\u0033\u0031\u0029\u0029\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0031\u0031\u002c\u0020\u0031\u0029\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0037\u002c\u0020\u0031\u002c\u0020\u0033\u0029\u002c
+\u005d
+\u0042\u0052\u004f\u004b\u0045\u004e\u005f\u0042\u004f\u0044\u0049\u0045\u0053\u0020\u003d\u0020\u005b\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0022\u002c\u0020\u0022\u006e\u0075\u006c\u006c\u0022\u002c\u0020\u0022\u005b\u005d\u0022\u002c\u0020\u0022\u003c\u0068\u0074\u006d\u006c\u003e\u0022\u002c\u0020\u0027\u007b\u0022\u0074\u0069\u006d\u0065\u006c\u006f\u0067\u0073\u0022\u003a\u005b\u007b\u0022\u0069\u0064\u0022\u003a\u0031\u007d\u002c\u0027\u002c\u0020\u0027\u007b\u0022\u0074\u0061\u0073\u006b\u0073\u0022\u003a\u005b\u007b\u0022\u0069\u0064\u0022\u003a\u0031\u007d\u005d\u007d\u0020\u0074\u0072\u0061\u0069\u006c\u0069\u006e\u0067\u0027\u002c\u0020\u0022\u007b\u0027\u0061\u0027\u003a\u0031\u007d\u0022\u002c\u0020\u0022\u007b\u007d\u007b\u007d\u0022\u005d
+\u0050\u0055\u004c\u004c\u0053\u0020\u003d\u0020\u005b
+\u0020\u0020\u0020\u0020\u0028\u0031\u002c\u0020\u0022\u0062\u0061\u0063\u006b\u0066\u0069\u006c\u006c\u0022\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0035\u002c\u0020\u0031\u0032\u002c\u0020\u0031\u0029\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0031\u002c\u0020\u0031\u0029\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0032\u002c\u0020\u0022\u0062\u0061\u0063\u006b\u0066\u0069\u006c\u006c\u0022\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0033\u002c\u0020\u0031\u0029\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0034\u002c\u0020\u0031\u0029\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0033\u002c\u0020\u0022\u0072\u006f\u006c\u006c\u0069\u006e\u0067\u0022\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0038\u002c\u0020\u0031\u0029\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0031\u0030\u002c\u0020\u0031\u0029\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0034\u002c\u0020\u0022\u0062\u0061\u0063\u006b\u0066\u0069\u006c\u006c\u0022\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0033\u002c\u0020\u0031\u0029\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0034\u002c\u0020\u0031\u0029\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0035\u002c\u0020\u0022\u0072\u006f\u006c\u006c\u0069\u006e\u0067\u0022\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0039\u002c\u0020\u0031\u0029\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0031\u0031\u002c\u0020\u0031\u0029\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0036\u002c\u0020\u0022\u0062\u0061\u0063\u006b\u0066\u0069\u006c\u006c\u0022\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0031\u0030\u002c\u0020\u0031\u0031\u0029\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0031\u0030\u002c\u0020\u0031\u0034\u0029\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0037\u002c\u0020\u0022\u0062\u0061\u0063\u006b\u0066\u0069\u006c\u006c\u0022\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0035\u002c\u0020\u0031\u0029\u002c\u0020\u0064\u0061\u0074\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0036\u002c\u0020\u0031\u0029\u0029\u002c
+\u005d
+
+
+\u0064\u0065\u0066\u0020\u0077\u0072\u0069\u0074\u0065\u005f\u0061\u0077\u006b\u0077\u0061\u0072\u0064\u005f\u0074\u0061\u0062\u006c\u0065\u0073\u0028\u0066\u006f\u006c\u0064\u0065\u0072\u003a\u0020\u0050\u0061\u0074\u0068\u002c\u0020\u0073\u0065\u0065\u0064\u003a\u0020\u0069\u006e\u0074\u0029\u0020\u002d\u003e\u0020\u0073\u0074\u0072\u003a
+\u0020\u0020\u0020\u0020\u006d\u0061\u006b\u0065\u0072\u0020\u003d\u0020\u005f\u004d\u0061\u006b\u0065\u0072\u0028\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u0052\u0061\u006e\u0064\u006f\u006d\u0028\u0073\u0065\u0065\u0064\u0029\u0029
+\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0077\u0072\u0069\u0074\u0065\u005f\u0074\u0061\u0062\u006c\u0065\u0073\u0028\u0066\u006f\u006c\u0064\u0065\u0072\u002c\u0020\u002a\u002a\u006d\u0061\u006b\u0065\u0072\u002e\u0073\u0074\u006f\u0072\u0065\u0064\u0028\u0029\u002c\u0020\u002a\u002a\u006d\u0061\u006b\u0065\u0072\u002e\u006c\u0061\u006e\u0064\u0065\u0064\u0028\u0029\u0029
+
+
+\u0063\u006c\u0061\u0073\u0073\u0020\u005f\u004d\u0061\u006b\u0065\u0072\u003a
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u005f\u005f\u0069\u006e\u0069\u0074\u005f\u005f\u0028\u0073\u0065\u006c\u0066\u002c\u0020\u0064\u0069\u0063\u0065\u003a\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u0052\u0061\u006e\u0064\u006f\u006d\u0029\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0073\u0065\u006c\u0066\u002e\u0064\u0069\u0063\u0065\u0020\u003d\u0020\u0064\u0069\u0063\u0065
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0073\u0065\u006c\u0066\u002e\u0070\u0061\u0067\u0065\u005f\u0073\u0065\u0071\u0020\u003d\u0020\u0030
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u006f\u006e\u0065\u0028\u0073\u0065\u006c\u0066\u002c\u0020\u002a\u0063\u0068\u006f\u0069\u0063\u0065\u0073\u0029\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0073\u0065\u006c\u0066\u002e\u0064\u0069\u0063\u0065\u002e\u0063\u0068\u006f\u0069\u0063\u0065\u0028\u0063\u0068\u006f\u0069\u0063\u0065\u0073\u0029
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0073\u006f\u006d\u0065\u0028\u0073\u0065\u006c\u0066\u002c\u0020\u002a\u0063\u0068\u006f\u0069\u0063\u0065\u0073\u0029\u0020\u002d\u003e\u0020\u006c\u0069\u0073\u0074\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0073\u0065\u006c\u0066\u002e\u0064\u0069\u0063\u0065\u002e\u0063\u0068\u006f\u0069\u0063\u0065\u0073\u0028\u0063\u0068\u006f\u0069\u0063\u0065\u0073\u002c\u0020\u006b\u003d\u0073\u0065\u006c\u0066\u002e\u0064\u0069\u0063\u0065\u002e\u0072\u0061\u006e\u0064\u0069\u006e\u0074\u0028\u0030\u002c\u0020\u0033\u0029\u0029
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0066\u006c\u0061\u0067\u0028\u0073\u0065\u006c\u0066\u0029\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0054\u0072\u0075\u0065\u002c\u0020\u0054\u0072\u0075\u0065\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u0029
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0064\u0061\u0079\u0028\u0073\u0065\u006c\u0066\u0029\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u0044\u0041\u0059\u0053\u002c\u0020\u004e\u006f\u006e\u0065\u0029
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0069\u006e\u0073\u0074\u0061\u006e\u0074\u0028\u0073\u0065\u006c\u0066\u002c\u0020\u002a\u006f\u0074\u0068\u0065\u0072\u0073\u0029\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0064\u0061\u0079\u0020\u003d\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u0044\u0041\u0059\u0053\u0029
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0064\u0061\u0074\u0065\u0074\u0069\u006d\u0065\u0028\u0064\u0061\u0079\u002e\u0079\u0065\u0061\u0072\u002c\u0020\u0064\u0061\u0079\u002e\u006d\u006f\u006e\u0074\u0068\u002c\u0020\u0064\u0061\u0079\u002e\u0064\u0061\u0079\u002c\u0020\u0074\u007a\u0069\u006e\u0066\u006f\u003d\u0055\u0054\u0043\u0029\u0020\u002b\u0020\u0074\u0069\u006d\u0065\u0064\u0065\u006c\u0074\u0061\u0028\u0068\u006f\u0075\u0072\u0073\u003d\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0030\u002c\u0020\u0033\u002c\u0020\u0036\u002e\u0035\u002c\u0020\u0032\u0033\u0029\u0029\u002c\u0020\u002a\u006f\u0074\u0068\u0065\u0072\u0073\u0029
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0075\u0073\u0065\u0072\u0028\u0073\u0065\u006c\u0066\u0029\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u0055\u0053\u0045\u0052\u0053\u002c\u0020\u0039\u0039\u002c\u0020\u004e\u006f\u006e\u0065\u0029
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0073\u0074\u006f\u0072\u0065\u0064\u0028\u0073\u0065\u006c\u0066\u0029\u0020\u002d\u003e\u0020\u0064\u0069\u0063\u0074\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0073\u0074\u0061\u006d\u0070\u0073\u0020\u003d\u0020\u005b\u0064\u0061\u0074\u0065\u0074\u0069\u006d\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0031\u0030\u002c\u0020\u0031\u0034\u002c\u0020\u0038\u002c\u0020\u0033\u0030\u002c\u0020\u0073\u0065\u0063\u006f\u006e\u0064\u002c\u0020\u0074\u007a\u0069\u006e\u0066\u006f\u003d\u0055\u0054\u0043\u0029\u0020\u0066\u006f\u0072\u0020\u0073\u0065\u0063\u006f\u006e\u0064\u0020\u0069\u006e\u0020\u0028\u0030\u002c\u0020\u0031\u002c\u0020\u0035\u0039\u0029\u005d
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0070\u0072\u006f\u006a\u0065\u0063\u0074\u0073\u0020\u003d\u0020\u005b\u0073\u0065\u006c\u0066\u002e\u0070\u0072\u006f\u006a\u0065\u0063\u0074\u0028\u006e\u0075\u006d\u0062\u0065\u0072\u0029\u0020\u007c\u0020\u007b\u0022\u0073\u0079\u006e\u0063\u0065\u0064\u005f\u0061\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u0073\u0074\u0061\u006d\u0070\u0073\u0029\u007d\u0020\u0066\u006f\u0072\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u0020\u0069\u006e\u0020\u0050\u0052\u004f\u004a\u0045\u0043\u0054\u0053\u005d
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0065\u006e\u0074\u0072\u0069\u0065\u0073\u0020\u003d\u0020\u005b\u0073\u0065\u006c\u0066\u002e\u0065\u006e\u0074\u0072\u0079\u0028\u0029\u0020\u007c\u0020\u007b\u0022\u0073\u0079\u006e\u0063\u0065\u0064\u005f\u0061\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u0073\u0074\u0061\u006d\u0070\u0073\u0029\u007d\u0020\u0066\u006f\u0072\u0020\u005f\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0034\u0030\u0030\u0029\u005d
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u007b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0070\u0072\u006f\u006a\u0065\u0063\u0074\u0073\u0022\u003a\u0020\u0070\u0072\u006f\u006a\u0065\u0063\u0074\u0073\u0020\u002b\u0020\u0070\u0072\u006f\u006a\u0065\u0063\u0074\u0073\u005b\u003a\u0033\u005d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0074\u0061\u0073\u006b\u0073\u0022\u003a\u0020\u005b\u0073\u0065\u006c\u0066\u002e\u0074\u0061\u0073\u006b\u0028\u006e\u0075\u006d\u0062\u0065\u0072\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u0020\u0069\u006e\u0020\u0054\u0041\u0053\u004b\u0053\u005d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0070\u0065\u006f\u0070\u006c\u0065\u0022\u003a\u0020\u005b\u0073\u0065\u006c\u0066\u002e\u0070\u0065\u0072\u0073\u006f\u006e\u0028\u006e\u0075\u006d\u0062\u0065\u0072\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u0020\u0069\u006e\u0020\u0055\u0053\u0045\u0052\u0053\u005d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0074\u0069\u006d\u0065\u006c\u006f\u0067\u0073\u0022\u003a\u0020\u0065\u006e\u0074\u0072\u0069\u0065\u0073\u0020\u002b\u0020\u0065\u006e\u0074\u0072\u0069\u0065\u0073\u005b\u003a\u0032\u0030\u005d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0075\u0073\u0065\u0072\u005f\u006d\u0069\u006e\u0069\u006d\u0075\u006d\u0073\u0022\u003a\u0020\u005b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007b\u0022\u0075\u0073\u0065\u0072\u005f\u0069\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0075\u0073\u0065\u0072\u0028\u0029\u002c\u0020\u0022\u0061\u0073\u005f\u006f\u0066\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0064\u0061\u0079\u0028\u0029\u007d
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007c\u0020\u007b\u006e\u0061\u006d\u0065\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0030\u002e\u0030\u002c\u0020\u0037\u002e\u0035\u002c\u0020\u0033\u0032\u002e\u0030\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u0061\u006d\u0065\u0020\u0069\u006e\u0020\u0028\u0022\u0070\u0074\u006f\u005f\u0064\u0061\u0079\u0022\u002c\u0020\u0022\u006d\u0069\u006e\u005f\u0062\u0069\u006c\u006c\u0022\u002c\u0020\u0022\u006d\u0069\u006e\u005f\u0076\u0061\u006c\u0075\u0065\u0022\u0029\u007d
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u005f\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0031\u0032\u0029
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u005d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0061\u0063\u0074\u0069\u0076\u0069\u0074\u0079\u005f\u0067\u0072\u006f\u0075\u0070\u0073\u0022\u003a\u0020\u005b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007b\u0022\u0061\u0063\u0074\u0069\u0076\u0069\u0074\u0079\u0022\u003a\u0020\u0061\u0063\u0074\u0069\u0076\u0069\u0074\u0079\u002c\u0020\u0022\u0061\u0063\u0074\u0069\u0076\u0069\u0074\u0079\u005f\u0067\u0072\u006f\u0075\u0070\u0022\u003a\u0020\u0067\u0072\u006f\u0075\u0070\u002c\u0020\u0022\u0061\u0067\u005f\u0073\u006f\u0072\u0074\u0022\u003a\u0020\u0070\u006c\u0061\u0063\u0065\u002c\u0020\u0022\u0061\u0063\u0074\u0069\u0076\u0069\u0074\u0079\u005f\u0073\u006f\u0072\u0074\u0022\u003a\u0020\u0070\u006c\u0061\u0063\u0065\u002c\u0020\u0022\u0063\u006f\u006c\u006f\u0072\u0022\u003a\u0020\u0022\u0062\u006c\u0075\u0065\u0022\u007d
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u0070\u006c\u0061\u0063\u0065\u002c\u0020\u0028\u0061\u0063\u0074\u0069\u0076\u0069\u0074\u0079\u002c\u0020\u0067\u0072\u006f\u0075\u0070\u0029\u0020\u0069\u006e\u0020\u0065\u006e\u0075\u006d\u0065\u0072\u0061\u0074\u0065\u0028\u007a\u0069\u0070\u0028\u0041\u0043\u0054\u0049\u0056\u0049\u0054\u0049\u0045\u0053\u002c\u0020\u0047\u0052\u004f\u0055\u0050\u0053\u0029\u0029
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u005d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007d
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0070\u0072\u006f\u006a\u0065\u0063\u0074\u0028\u0073\u0065\u006c\u0066\u002c\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u003a\u0020\u0069\u006e\u0074\u0029\u0020\u002d\u003e\u0020\u0064\u0069\u0063\u0074\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u007b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0070\u0072\u006f\u006a\u0065\u0063\u0074\u005f\u0069\u0064\u0022\u003a\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u002c\u0020\u0022\u006e\u0061\u006d\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u004e\u0041\u004d\u0045\u0053\u0029\u002c\u0020\u0022\u0073\u0074\u0061\u0074\u0075\u0073\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0022\u0061\u0063\u0074\u0069\u0076\u0065\u0022\u002c\u0020\u0022\u0020\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0063\u0061\u0074\u0065\u0067\u006f\u0072\u0079\u005f\u006e\u0061\u006d\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u0043\u0041\u0054\u0045\u0047\u004f\u0052\u0049\u0045\u0053\u0029\u002c\u0020\u0022\u0063\u006f\u006d\u0070\u0061\u006e\u0079\u005f\u0069\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0035\u0030\u0031\u002c\u0020\u0035\u0030\u0032\u002c\u0020\u0035\u0030\u0033\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0063\u006c\u0069\u0065\u006e\u0074\u005f\u006e\u0061\u006d\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0022\u0041\u0063\u006d\u0065\u0022\u002c\u0020\u0022\u0041\u0063\u006d\u0065\u0022\u002c\u0020\u0022\u0061\u0063\u006d\u0065\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u006f\u0077\u006e\u0065\u0072\u005f\u0069\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0075\u0073\u0065\u0072\u0028\u0029\u002c\u0020\u0022\u0069\u0073\u005f\u0062\u0069\u006c\u006c\u0061\u0062\u006c\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0066\u006c\u0061\u0067\u0028\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0073\u0074\u0061\u0072\u0074\u005f\u0064\u0061\u0074\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0073\u0065\u006c\u0066\u002e\u0064\u0061\u0079\u0028\u0029\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0065\u006e\u0064\u005f\u0064\u0061\u0074\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0073\u0065\u006c\u0066\u002e\u0064\u0061\u0079\u0028\u0029\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0062\u0075\u0064\u0067\u0065\u0074\u005f\u0063\u0061\u0070\u0061\u0063\u0069\u0074\u0079\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0030\u002e\u0030\u002c\u0020\u002d\u0035\u002e\u0030\u002c\u0020\u0032\u0030\u002e\u0030\u002c\u0020\u0031\u0030\u0030\u0030\u002e\u0030\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0062\u0075\u0064\u0067\u0065\u0074\u005f\u0075\u0073\u0065\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0030\u002e\u0030\u002c\u0020\u0030\u002e\u0032\u0033\u002c\u0020\u0031\u0030\u0030\u0030\u002e\u0035\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0062\u0075\u0064\u0067\u0065\u0074\u005f\u0074\u0079\u0070\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0022\u0046\u0049\u004e\u0041\u004e\u0043\u0049\u0041\u004c\u0022\u002c\u0020\u0022\u0046\u0049\u004e\u0041\u004e\u0043\u0049\u0041\u004c\u0022\u002c\u0020\u0022\u0054\u0049\u004d\u0045\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0063\u0072\u0065\u0061\u0074\u0065\u0064\u005f\u0062\u0079\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0075\u0073\u0065\u0072\u0028\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0063\u006f\u006d\u0070\u006c\u0065\u0074\u0065\u0064\u005f\u0062\u0079\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0075\u0073\u0065\u0072\u0028\u0029\u002c\u0020\u0022\u0075\u0070\u0064\u0061\u0074\u0065\u0064\u005f\u0061\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0069\u006e\u0073\u0074\u0061\u006e\u0074\u0028\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0063\u006f\u006d\u0070\u006c\u0065\u0074\u0065\u0064\u005f\u0061\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0069\u006e\u0073\u0074\u0061\u006e\u0074\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0061\u0072\u0063\u0068\u0069\u0076\u0065\u0064\u005f\u0061\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0069\u006e\u0073\u0074\u0061\u006e\u0074\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007d
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0074\u0061\u0073\u006b\u0028\u0073\u0065\u006c\u0066\u002c\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u003a\u0020\u0069\u006e\u0074\u0029\u0020\u002d\u003e\u0020\u0064\u0069\u0063\u0074\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u007b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0074\u0061\u0073\u006b\u005f\u0069\u0064\u0022\u003a\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u002c\u0020\u0022\u0070\u0072\u006f\u006a\u0065\u0063\u0074\u005f\u0069\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u0050\u0052\u004f\u004a\u0045\u0043\u0054\u0053\u005b\u003a\u0036\u005d\u002c\u0020\u0037\u0037\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0074\u0061\u0073\u006b\u006c\u0069\u0073\u0074\u005f\u0069\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0031\u002c\u0020\u0031\u002c\u0020\u0031\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0074\u0061\u0073\u006b\u006c\u0069\u0073\u0074\u005f\u006e\u0061\u006d\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0022\u0043\u006c\u006f\u0073\u0065\u0020\u0032\u0030\u0032\u0036\u002d\u0030\u0038\u0022\u002c\u0020\u0022\u0043\u006c\u006f\u0073\u0065\u0020\u0032\u0030\u0032\u0036\u002d\u0030\u0038\u0022\u002c\u0020\u0022\u0043\u006c\u006f\u0073\u0065\u0020\u0032\u0030\u0032\u0036\u002d\u0031\u0033\u0022\u002c\u0020\u0022\u0043\u006c\u006f\u0073\u0065\u0020\u0032\u0030\u0032\u0036\u002d\u0030\u0038\u005c\u006e\u0022\u002c\u0020\u0022\u0048\u0052\u0020\u0041\u0064\u0076\u0069\u0073\u006f\u0072\u0079\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0070\u0061\u0072\u0065\u006e\u0074\u005f\u0074\u0061\u0073\u006b\u005f\u0069\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u0054\u0041\u0053\u004b\u0053\u0029\u002c\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u0020\u002d\u0020\u0031\u002c\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u002c\u0020\u0038\u0038\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0073\u0065\u0071\u0075\u0065\u006e\u0063\u0065\u005f\u0069\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0034\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u006e\u0061\u006d\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u004e\u0041\u004d\u0045\u0053\u0029\u002c\u0020\u0022\u0064\u0065\u0073\u0063\u0072\u0069\u0070\u0074\u0069\u006f\u006e\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u004e\u0041\u004d\u0045\u0053\u0029\u002c\u0020\u0022\u0073\u0074\u0061\u0074\u0075\u0073\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0022\u0063\u006f\u006d\u0070\u006c\u0065\u0074\u0065\u0064\u0022\u002c\u0020\u0022\u0043\u006f\u006d\u0070\u006c\u0065\u0074\u0065\u0064\u0022\u002c\u0020\u0022\u006e\u0065\u0077\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0065\u0073\u0074\u0069\u006d\u0061\u0074\u0065\u005f\u006d\u0069\u006e\u0075\u0074\u0065\u0073\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0030\u002c\u0020\u002d\u0033\u0030\u002c\u0020\u0031\u0036\u002c\u0020\u0034\u0030\u0030\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0064\u0075\u0065\u005f\u0064\u0061\u0074\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0064\u0061\u0079\u0028\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0061\u0073\u0073\u0069\u0067\u006e\u0065\u0065\u005f\u0075\u0073\u0065\u0072\u005f\u0069\u0064\u0073\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u006f\u006d\u0065\u0028\u002a\u0055\u0053\u0045\u0052\u0053\u002c\u0020\u0039\u0039\u0029\u002c\u0020\u0022\u0061\u0063\u0074\u0069\u0076\u0069\u0074\u0079\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u0041\u0043\u0054\u0049\u0056\u0049\u0054\u0049\u0045\u0053\u005b\u003a\u0033\u005d\u002c\u0020\u0022\u004f\u0074\u0068\u0065\u0072\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u002a\u005b\u004e\u006f\u006e\u0065\u005d\u0020\u002a\u0020\u0036\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0075\u0070\u0064\u0061\u0074\u0065\u0064\u005f\u0061\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0069\u006e\u0073\u0074\u0061\u006e\u0074\u0028\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0069\u0073\u005f\u0064\u0065\u006c\u0065\u0074\u0065\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0054\u0072\u0075\u0065\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007d
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0070\u0065\u0072\u0073\u006f\u006e\u0028\u0073\u0065\u006c\u0066\u002c\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u003a\u0020\u0069\u006e\u0074\u0029\u0020\u002d\u003e\u0020\u0064\u0069\u0063\u0074\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u007b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0075\u0073\u0065\u0072\u005f\u0069\u0064\u0022\u003a\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u002c\u0020\u0022\u0066\u0069\u0072\u0073\u0074\u005f\u006e\u0061\u006d\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u004e\u0041\u004d\u0045\u0053\u0029\u002c\u0020\u0022\u0066\u0075\u006c\u006c\u005f\u006e\u0061\u006d\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u004e\u0041\u004d\u0045\u0053\u0029\u002c\u0020\u0022\u0065\u006d\u0061\u0069\u006c\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0022\u0061\u0040\u0078\u002e\u0074\u0065\u0073\u0074\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0069\u0073\u005f\u0064\u0065\u006c\u0065\u0074\u0065\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0054\u0072\u0075\u0065\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0075\u0073\u0065\u0072\u005f\u0072\u0061\u0074\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0030\u002e\u0030\u002c\u0020\u0031\u0030\u0030\u002e\u0030\u002c\u0020\u0031\u0030\u0030\u002e\u0031\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007d
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0065\u006e\u0074\u0072\u0079\u0028\u0073\u0065\u006c\u0066\u0029\u0020\u002d\u003e\u0020\u0064\u0069\u0063\u0074\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u006d\u0069\u006e\u0075\u0074\u0065\u0073\u0020\u003d\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0030\u002c\u0020\u002d\u0031\u0035\u002c\u0020\u0033\u002c\u0020\u0034\u0039\u002c\u0020\u0031\u0032\u0030\u002c\u0020\u0031\u0032\u0031\u002c\u0020\u0031\u0034\u0034\u0030\u002c\u0020\u004e\u006f\u006e\u0065\u0029
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u007b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0074\u0069\u006d\u0065\u006c\u006f\u0067\u005f\u0069\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0064\u0069\u0063\u0065\u002e\u0072\u0061\u006e\u0064\u0069\u006e\u0074\u0028\u0031\u002c\u0020\u0033\u0030\u0030\u0029\u002c\u0020\u0022\u0074\u0061\u0073\u006b\u005f\u0069\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u0054\u0041\u0053\u004b\u0053\u005b\u003a\u0032\u0035\u005d\u002c\u0020\u0037\u0030\u0030\u0031\u002c\u0020\u0038\u0038\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0070\u0072\u006f\u006a\u0065\u0063\u0074\u005f\u0069\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u0050\u0052\u004f\u004a\u0045\u0043\u0054\u0053\u002c\u0020\u0037\u0037\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0075\u0073\u0065\u0072\u005f\u0069\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0075\u0073\u0065\u0072\u0028\u0029\u002c\u0020\u0022\u006c\u006f\u0067\u0067\u0065\u0064\u005f\u0062\u0079\u005f\u0075\u0073\u0065\u0072\u005f\u0069\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0075\u0073\u0065\u0072\u0028\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0065\u0064\u0069\u0074\u0065\u0064\u005f\u0062\u0079\u005f\u0075\u0073\u0065\u0072\u005f\u0069\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0075\u0073\u0065\u0072\u0028\u0029\u002c\u0020\u0022\u006c\u006f\u0067\u005f\u0064\u0061\u0074\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u0044\u0041\u0059\u0053\u0029\u002c\u0020\u0022\u006d\u0069\u006e\u0075\u0074\u0065\u0073\u0022\u003a\u0020\u006d\u0069\u006e\u0075\u0074\u0065\u0073\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0068\u006f\u0075\u0072\u0073\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u004e\u006f\u006e\u0065\u0020\u0069\u0066\u0020\u006d\u0069\u006e\u0075\u0074\u0065\u0073\u0020\u0069\u0073\u0020\u004e\u006f\u006e\u0065\u0020\u0065\u006c\u0073\u0065\u0020\u0072\u006f\u0075\u006e\u0064\u0028\u006d\u0069\u006e\u0075\u0074\u0065\u0073\u0020\u002f\u0020\u0036\u0030\u002c\u0020\u0034\u0029\u002c\u0020\u0032\u002e\u0030\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0069\u0073\u005f\u0062\u0069\u006c\u006c\u0061\u0062\u006c\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0066\u006c\u0061\u0067\u0028\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0062\u0069\u006c\u006c\u0061\u0062\u006c\u0065\u005f\u0072\u0061\u0074\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0030\u002e\u0030\u002c\u0020\u0031\u0030\u0030\u002e\u0030\u002c\u0020\u0031\u0030\u0030\u002e\u0031\u002c\u0020\u0035\u0030\u0030\u0035\u002e\u0030\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0063\u006f\u0073\u0074\u005f\u0072\u0061\u0074\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0034\u0030\u002e\u0035\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0063\u0072\u0065\u0061\u0074\u0065\u0064\u005f\u0061\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0069\u006e\u0073\u0074\u0061\u006e\u0074\u0028\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0075\u0070\u0064\u0061\u0074\u0065\u0064\u005f\u0061\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0069\u006e\u0073\u0074\u0061\u006e\u0074\u0028\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0074\u0061\u0067\u005f\u0069\u0064\u0073\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u006f\u006d\u0065\u0028\u0039\u0030\u0033\u0037\u002c\u0020\u0035\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0069\u0073\u005f\u006f\u0075\u0074\u005f\u006f\u0066\u005f\u0073\u0063\u006f\u0070\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0066\u006c\u0061\u0067\u0028\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007d
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u006c\u0061\u006e\u0064\u0065\u0064\u0028\u0073\u0065\u006c\u0066\u0029\u0020\u002d\u003e\u0020\u0064\u0069\u0063\u0074\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0074\u0069\u006d\u0065\u005f\u0070\u0061\u0067\u0065\u0073\u0020\u003d\u0020\u005b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0065\u0061\u0063\u0068\u0020\u007c\u0020\u007b\u0022\u0070\u0075\u006c\u006c\u005f\u0069\u0064\u0022\u003a\u0020\u0070\u0075\u006c\u006c\u005f\u0069\u0064\u002c\u0020\u0022\u0070\u0075\u006c\u006c\u005f\u006d\u006f\u0064\u0065\u0022\u003a\u0020\u006d\u006f\u0064\u0065\u002c\u0020\u0022\u0077\u0069\u006e\u0064\u006f\u0077\u005f\u0073\u0074\u0061\u0072\u0074\u0022\u003a\u0020\u0073\u0074\u0061\u0072\u0074\u002c\u0020\u0022\u0077\u0069\u006e\u0064\u006f\u0077\u005f\u0065\u006e\u0064\u0022\u003a\u0020\u0065\u006e\u0064\u007d
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u0070\u0075\u006c\u006c\u005f\u0069\u0064\u002c\u0020\u006d\u006f\u0064\u0065\u002c\u0020\u0073\u0074\u0061\u0072\u0074\u002c\u0020\u0065\u006e\u0064\u0020\u0069\u006e\u0020\u0050\u0055\u004c\u004c\u0053
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u0065\u0061\u0063\u0068\u0020\u0069\u006e\u0020\u0073\u0065\u006c\u0066\u002e\u0072\u0065\u0071\u0075\u0065\u0073\u0074\u0028\u0022\u0074\u0069\u006d\u0065\u006c\u006f\u0067\u0073\u0022\u002c\u0020\u0073\u0065\u006c\u0066\u002e\u0074\u0069\u006d\u0065\u005f\u0072\u0065\u0063\u006f\u0072\u0064\u002c\u0020\u0030\u0020\u0069\u0066\u0020\u0070\u0075\u006c\u006c\u005f\u0069\u0064\u0020\u003d\u003d\u0020\u0037\u0020\u0065\u006c\u0073\u0065\u0020\u0032\u0035\u0029
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u005d
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u007b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0074\u0069\u006d\u0065\u006c\u006f\u0067\u005f\u0070\u0061\u0067\u0065\u0073\u0022\u003a\u0020\u0074\u0069\u006d\u0065\u005f\u0070\u0061\u0067\u0065\u0073\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0074\u0061\u0073\u006b\u005f\u0070\u0061\u0067\u0065\u0073\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0072\u0065\u0071\u0075\u0065\u0073\u0074\u0028\u0022\u0074\u0061\u0073\u006b\u0073\u0022\u002c\u0020\u0073\u0065\u006c\u0066\u002e\u0074\u0061\u0073\u006b\u005f\u0072\u0065\u0063\u006f\u0072\u0064\u002c\u0020\u0036\u0030\u002c\u0020\u0077\u0069\u0074\u0068\u005f\u0073\u0069\u0064\u0065\u006c\u006f\u0061\u0064\u003d\u0073\u0065\u006c\u0066\u002e\u0064\u0069\u0063\u0065\u002e\u0072\u0061\u006e\u0064\u006f\u006d\u0028\u0029\u0020\u003c\u0020\u0030\u002e\u0037\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0065\u006e\u0074\u0069\u0074\u0079\u005f\u0070\u0061\u0067\u0065\u0073\u0022\u003a\u0020\u005b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002a\u0073\u0065\u006c\u0066\u002e\u0072\u0065\u0071\u0075\u0065\u0073\u0074\u0028\u0022\u0070\u0072\u006f\u006a\u0065\u0063\u0074\u0073\u0022\u002c\u0020\u0073\u0065\u006c\u0066\u002e\u0070\u0072\u006f\u006a\u0065\u0063\u0074\u005f\u0072\u0065\u0063\u006f\u0072\u0064\u002c\u0020\u0031\u0030\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002a\u0073\u0065\u006c\u0066\u002e\u0072\u0065\u0071\u0075\u0065\u0073\u0074\u0028\u0022\u0062\u0075\u0064\u0067\u0065\u0074\u0073\u0022\u002c\u0020\u0073\u0065\u006c\u0066\u002e\u0062\u0075\u0064\u0067\u0065\u0074\u005f\u0072\u0065\u0063\u006f\u0072\u0064\u002c\u0020\u0031\u0035\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002a\u0073\u0065\u006c\u0066\u002e\u0072\u0065\u0071\u0075\u0065\u0073\u0074\u0028\u0022\u0063\u006f\u006d\u0070\u0061\u006e\u0069\u0065\u0073\u0022\u002c\u0020\u0073\u0065\u006c\u0066\u002e\u006e\u0061\u006d\u0065\u0064\u005f\u0072\u0065\u0063\u006f\u0072\u0064\u002c\u0020\u0033\u002c\u0020\u0022\u0043\u006f\u006d\u0070\u0061\u006e\u0069\u0065\u0073\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002a\u0073\u0065\u006c\u0066\u002e\u0072\u0065\u0071\u0075\u0065\u0073\u0074\u0028\u0022\u0070\u0065\u006f\u0070\u006c\u0065\u0022\u002c\u0020\u0073\u0065\u006c\u0066\u002e\u0070\u0065\u0072\u0073\u006f\u006e\u005f\u0072\u0065\u0063\u006f\u0072\u0064\u002c\u0020\u0035\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u005d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u006c\u006f\u006f\u006b\u0075\u0070\u005f\u0070\u0061\u0067\u0065\u0073\u0022\u003a\u0020\u005b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002a\u0073\u0065\u006c\u0066\u002e\u0072\u0065\u0071\u0075\u0065\u0073\u0074\u0028\u0022\u0070\u0072\u006f\u006a\u0065\u0063\u0074\u0063\u0061\u0074\u0065\u0067\u006f\u0072\u0069\u0065\u0073\u0022\u002c\u0020\u0073\u0065\u006c\u0066\u002e\u006e\u0061\u006d\u0065\u0064\u005f\u0072\u0065\u0063\u006f\u0072\u0064\u002c\u0020\u0033\u002c\u0020\u0022\u0070\u0072\u006f\u006a\u0065\u0063\u0074\u0043\u0061\u0074\u0065\u0067\u006f\u0072\u0069\u0065\u0073\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002a\u0073\u0065\u006c\u0066\u002e\u0072\u0065\u0071\u0075\u0065\u0073\u0074\u0028\u0022\u0063\u0075\u0073\u0074\u006f\u006d\u0066\u0069\u0065\u006c\u0064\u0073\u0022\u002c\u0020\u0073\u0065\u006c\u0066\u002e\u0066\u0069\u0065\u006c\u0064\u005f\u0072\u0065\u0063\u006f\u0072\u0064\u002c\u0020\u0033\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u005d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0074\u0061\u0073\u006b\u005f\u0066\u0069\u0065\u006c\u0064\u005f\u0072\u0065\u0070\u006c\u0069\u0065\u0073\u0022\u003a\u0020\u005b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007b\u0022\u0074\u0061\u0073\u006b\u005f\u0069\u0064\u0022\u003a\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u002c\u0020\u0022\u0062\u006f\u0064\u0079\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u005b\u0073\u0065\u006c\u0066\u002e\u0072\u0065\u0070\u006c\u0079\u0028\u0029\u005d\u0020\u002a\u0020\u0033\u0030\u002c\u0020\u002a\u0042\u0052\u004f\u004b\u0045\u004e\u005f\u0042\u004f\u0044\u0049\u0045\u0053\u0029\u007d\u0020\u0066\u006f\u0072\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u0020\u0069\u006e\u0020\u0054\u0041\u0053\u004b\u0053
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u005d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0072\u0065\u0066\u0065\u0072\u0065\u006e\u0063\u0065\u005f\u0066\u0069\u006c\u0065\u0073\u0022\u003a\u0020\u005b\u007b\u0022\u0066\u0069\u006c\u0065\u005f\u006e\u0061\u006d\u0065\u0022\u003a\u0020\u0066\u0022\u0076\u007b\u006e\u0075\u006d\u0062\u0065\u0072\u003a\u0030\u0032\u007d\u002e\u0063\u0073\u0076\u0022\u002c\u0020\u0022\u0063\u006f\u006e\u0074\u0065\u006e\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006c\u006f\u006f\u006b\u0075\u0070\u005f\u0066\u0069\u006c\u0065\u0028\u0029\u007d\u0020\u0066\u006f\u0072\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0032\u0035\u0029\u005d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007d
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0072\u0065\u0071\u0075\u0065\u0073\u0074\u0028\u0073\u0065\u006c\u0066\u002c\u0020\u0065\u006e\u0064\u0070\u006f\u0069\u006e\u0074\u003a\u0020\u0073\u0074\u0072\u002c\u0020\u0072\u0065\u0063\u006f\u0072\u0064\u002c\u0020\u0073\u0069\u007a\u0065\u003a\u0020\u0069\u006e\u0074\u002c\u0020\u006f\u0074\u0068\u0065\u0072\u005f\u006b\u0065\u0079\u003a\u0020\u0073\u0074\u0072\u0020\u007c\u0020\u004e\u006f\u006e\u0065\u0020\u003d\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0077\u0069\u0074\u0068\u005f\u0073\u0069\u0064\u0065\u006c\u006f\u0061\u0064\u003a\u0020\u0062\u006f\u006f\u006c\u0020\u003d\u0020\u0046\u0061\u006c\u0073\u0065\u0029\u0020\u002d\u003e\u0020\u006c\u0069\u0073\u0074\u005b\u0064\u0069\u0063\u0074\u005d\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0071\u0075\u0065\u0073\u0074\u005f\u0069\u0064\u002c\u0020\u0070\u0061\u0067\u0065\u0073\u0020\u003d\u0020\u0073\u0065\u006c\u0066\u002e\u0070\u0061\u0067\u0065\u005f\u0073\u0065\u0071\u002c\u0020\u005b\u005d
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u0070\u0061\u0067\u0065\u005f\u006e\u006f\u0020\u0069\u006e\u0020\u0028\u0031\u002c\u0020\u0032\u002c\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0032\u002c\u0020\u0033\u0029\u002c\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0033\u002c\u0020\u0035\u0029\u002c\u0020\u0032\u0029\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0073\u0065\u006c\u0066\u002e\u0070\u0061\u0067\u0065\u005f\u0073\u0065\u0071\u0020\u002b\u003d\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0031\u002c\u0020\u0037\u0030\u0030\u002c\u0020\u0042\u0049\u0047\u0029
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u006d\u0065\u0074\u0061\u0020\u003d\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0070\u0061\u0072\u0073\u0065\u0028\u007b\u0022\u0063\u006f\u0075\u006e\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0073\u0069\u007a\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0068\u0061\u0073\u004d\u006f\u0072\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0066\u006c\u0061\u0067\u0028\u0029\u007d\u0029
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0073\u0069\u0064\u0065\u006c\u006f\u0061\u0064\u0020\u003d\u0020\u005b\u0073\u0065\u006c\u0066\u002e\u0066\u0069\u0065\u006c\u0064\u005f\u0065\u006e\u0074\u0072\u0079\u0028\u0029\u0020\u0066\u006f\u0072\u0020\u005f\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0033\u0030\u0029\u005d
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u006b\u0065\u0079\u0065\u0064\u0020\u003d\u0020\u007b\u0073\u0074\u0072\u0028\u0031\u0030\u0030\u0030\u0020\u002d\u0020\u0070\u006c\u0061\u0063\u0065\u0029\u003a\u0020\u0065\u006e\u0074\u0072\u0079\u0020\u0066\u006f\u0072\u0020\u0070\u006c\u0061\u0063\u0065\u002c\u0020\u0065\u006e\u0074\u0072\u0079\u0020\u0069\u006e\u0020\u0065\u006e\u0075\u006d\u0065\u0072\u0061\u0074\u0065\u0028\u0073\u0069\u0064\u0065\u006c\u006f\u0061\u0064\u0029\u007d
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0069\u006e\u0063\u006c\u0075\u0064\u0065\u0064\u0020\u003d\u0020\u007b\u0022\u0063\u0075\u0073\u0074\u006f\u006d\u0066\u0069\u0065\u006c\u0064\u0054\u0061\u0073\u006b\u0073\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0073\u0069\u0064\u0065\u006c\u006f\u0061\u0064\u002c\u0020\u006b\u0065\u0079\u0065\u0064\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u0020\u0069\u0066\u0020\u0077\u0069\u0074\u0068\u005f\u0073\u0069\u0064\u0065\u006c\u006f\u0061\u0064\u0020\u0065\u006c\u0073\u0065\u0020\u004e\u006f\u006e\u0065\u007d
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u006b\u0065\u0079\u0020\u003d\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u005b\u0065\u006e\u0064\u0070\u006f\u0069\u006e\u0074\u005d\u0020\u002a\u0020\u0036\u002c\u0020\u002a\u005b\u006f\u0074\u0068\u0065\u0072\u005f\u006b\u0065\u0079\u0020\u006f\u0072\u0020\u0065\u006e\u0064\u0070\u006f\u0069\u006e\u0074\u005d\u0020\u002a\u0020\u0033\u002c\u0020\u0065\u006e\u0064\u0070\u006f\u0069\u006e\u0074\u002e\u0075\u0070\u0070\u0065\u0072\u0028\u0029\u0029
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0077\u0068\u006f\u006c\u0065\u0020\u003d\u0020\u006a\u0073\u006f\u006e\u002e\u0064\u0075\u006d\u0070\u0073\u0028\u007b\u006b\u0065\u0079\u003a\u0020\u005b\u0072\u0065\u0063\u006f\u0072\u0064\u0028\u0029\u0020\u0066\u006f\u0072\u0020\u005f\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0073\u0069\u007a\u0065\u0029\u005d\u002c\u0020\u0022\u0069\u006e\u0063\u006c\u0075\u0064\u0065\u0064\u0022\u003a\u0020\u0069\u006e\u0063\u006c\u0075\u0064\u0065\u0064\u002c\u0020\u0022\u006d\u0065\u0074\u0061\u0022\u003a\u0020\u007b\u0022\u0070\u0061\u0067\u0065\u0022\u003a\u0020\u006d\u0065\u0074\u0061\u007d\u007d\u0029
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0062\u006f\u0064\u0079\u0020\u003d\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u005b\u0077\u0068\u006f\u006c\u0065\u005d\u0020\u002a\u0020\u0035\u0030\u002c\u0020\u0077\u0068\u006f\u006c\u0065\u005b\u003a\u002d\u0031\u005d\u002c\u0020\u002a\u0042\u0052\u004f\u004b\u0045\u004e\u005f\u0042\u004f\u0044\u0049\u0045\u0053\u0029
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0070\u0061\u0067\u0065\u0073\u002e\u0061\u0070\u0070\u0065\u006e\u0064\u0028\u007b\u0022\u0070\u0061\u0067\u0065\u005f\u0073\u0065\u0071\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0070\u0061\u0067\u0065\u005f\u0073\u0065\u0071\u002c\u0020\u0022\u0065\u006e\u0064\u0070\u006f\u0069\u006e\u0074\u0022\u003a\u0020\u0065\u006e\u0064\u0070\u006f\u0069\u006e\u0074\u002c\u0020\u0022\u0072\u0065\u0071\u0075\u0065\u0073\u0074\u005f\u0069\u0064\u0022\u003a\u0020\u0072\u0065\u0071\u0075\u0065\u0073\u0074\u005f\u0069\u0064\u002c\u0020\u0022\u0070\u0061\u0067\u0065\u005f\u006e\u006f\u0022\u003a\u0020\u0070\u0061\u0067\u0065\u005f\u006e\u006f\u002c\u0020\u0022\u0062\u006f\u0064\u0079\u0022\u003a\u0020\u0062\u006f\u0064\u0079\u007d\u0029
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0073\u0065\u006c\u0066\u002e\u0064\u0069\u0063\u0065\u002e\u0073\u0068\u0075\u0066\u0066\u006c\u0065\u0028\u0070\u0061\u0067\u0065\u0073\u0029
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0070\u0061\u0067\u0065\u0073
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0073\u0070\u0061\u0072\u0073\u0065\u0028\u0073\u0065\u006c\u0066\u002c\u0020\u0072\u0065\u0063\u006f\u0072\u0064\u003a\u0020\u0064\u0069\u0063\u0074\u0029\u0020\u002d\u003e\u0020\u0064\u0069\u0063\u0074\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u007b\u006b\u0065\u0079\u003a\u0020\u0076\u0061\u006c\u0075\u0065\u0020\u0066\u006f\u0072\u0020\u006b\u0065\u0079\u002c\u0020\u0076\u0061\u006c\u0075\u0065\u0020\u0069\u006e\u0020\u0072\u0065\u0063\u006f\u0072\u0064\u002e\u0069\u0074\u0065\u006d\u0073\u0028\u0029\u0020\u0069\u0066\u0020\u0076\u0061\u006c\u0075\u0065\u0020\u0069\u0073\u0020\u006e\u006f\u0074\u0020\u0041\u0042\u0053\u0045\u004e\u0054\u0020\u0061\u006e\u0064\u0020\u0073\u0065\u006c\u0066\u002e\u0064\u0069\u0063\u0065\u002e\u0072\u0061\u006e\u0064\u006f\u006d\u0028\u0029\u0020\u003c\u0020\u0030\u002e\u0039\u0033\u007d
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u0073\u0065\u006c\u0066\u002c\u0020\u002a\u0076\u0061\u006c\u0075\u0065\u0073\u0029\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u0076\u0061\u006c\u0075\u0065\u0073\u002c\u0020\u0030\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0041\u0042\u0053\u0045\u004e\u0054\u0029
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u006c\u0069\u006e\u006b\u0028\u0073\u0065\u006c\u0066\u002c\u0020\u002a\u0069\u0064\u0073\u0029\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u007b\u0022\u0069\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u0069\u0064\u0073\u002c\u0020\u0030\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0074\u0079\u0070\u0065\u0022\u003a\u0020\u0022\u0078\u0022\u007d\u002c\u0020\u007b\u007d\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0041\u0042\u0053\u0045\u004e\u0054\u0029
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0073\u0074\u0061\u006d\u0070\u0028\u0073\u0065\u006c\u0066\u0029\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0067\u006f\u006f\u0064\u0020\u003d\u0020\u0073\u0065\u006c\u0066\u002e\u0069\u006e\u0073\u0074\u0061\u006e\u0074\u0028\u0029\u002e\u0073\u0074\u0072\u0066\u0074\u0069\u006d\u0065\u0028\u0022\u0025\u0059\u002d\u0025\u006d\u002d\u0025\u0064\u0054\u0025\u0048\u003a\u0025\u004d\u003a\u0025\u0053\u005a\u0022\u0029
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u005b\u0067\u006f\u006f\u0064\u005d\u0020\u002a\u0020\u0031\u0032\u002c\u0020\u0067\u006f\u006f\u0064\u005b\u003a\u0031\u0030\u005d\u002c\u0020\u0022\u0032\u0030\u0032\u0036\u002d\u0030\u0032\u002d\u0033\u0030\u0054\u0030\u0030\u003a\u0030\u0030\u003a\u0030\u0030\u005a\u0022\u002c\u0020\u0022\u0030\u0030\u0030\u0031\u002d\u0030\u0031\u002d\u0030\u0031\u0054\u0030\u0030\u003a\u0030\u0030\u003a\u0030\u0030\u005a\u0022\u002c\u0020\u0022\u0073\u006f\u006f\u006e\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0063\u0065\u006e\u0074\u0073\u0028\u0073\u0065\u006c\u0066\u0029\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0031\u0032\u0033\u0034\u0035\u002c\u0020\u0030\u002c\u0020\u0039\u0039\u002e\u0035\u002c\u0020\u0031\u0065\u0032\u0031\u002c\u0020\u0022\u0034\u0035\u0030\u0030\u0022\u002c\u0020\u0022\u002d\u0031\u0032\u002e\u0035\u0030\u0022\u002c\u0020\u0022\u0031\u0065\u0033\u0022\u002c\u0020\u0022\u004e\u0061\u004e\u0022\u002c\u0020\u0022\u006e\u002f\u0061\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0074\u0069\u006d\u0065\u005f\u0072\u0065\u0063\u006f\u0072\u0064\u0028\u0073\u0065\u006c\u0066\u0029\u0020\u002d\u003e\u0020\u0064\u0069\u0063\u0074\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0070\u0061\u0072\u0073\u0065\u0028\u007b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0069\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u005b\u0073\u0065\u006c\u0066\u002e\u0064\u0069\u0063\u0065\u002e\u0072\u0061\u006e\u0064\u0069\u006e\u0074\u0028\u0030\u002c\u0020\u0033\u0030\u0030\u0029\u005d\u0020\u002a\u0020\u0039\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0074\u0061\u0073\u006b\u0049\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u002a\u0054\u0041\u0053\u004b\u0053\u005b\u003a\u0033\u005d\u0029\u002c\u0020\u0022\u0074\u0061\u0073\u006b\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006c\u0069\u006e\u006b\u0028\u0032\u0030\u0031\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0070\u0072\u006f\u006a\u0065\u0063\u0074\u0049\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u002a\u0050\u0052\u004f\u004a\u0045\u0043\u0054\u0053\u0029\u002c\u0020\u0022\u0070\u0072\u006f\u006a\u0065\u0063\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006c\u0069\u006e\u006b\u0028\u0031\u0030\u0029\u002c\u0020\u0022\u0075\u0073\u0065\u0072\u0049\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u002a\u0055\u0053\u0045\u0052\u0053\u0029\u002c\u0020\u0022\u0075\u0073\u0065\u0072\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006c\u0069\u006e\u006b\u0028\u0032\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u006c\u006f\u0067\u0067\u0065\u0064\u0042\u0079\u0055\u0073\u0065\u0072\u0049\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u0031\u0029\u002c\u0020\u0022\u006c\u006f\u0067\u0067\u0065\u0064\u0042\u0079\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u0032\u0029\u002c\u0020\u0022\u0065\u0064\u0069\u0074\u0065\u0064\u0042\u0079\u0055\u0073\u0065\u0072\u0049\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u0033\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0075\u0070\u0064\u0061\u0074\u0065\u0064\u0042\u0079\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u0034\u002c\u0020\u007b\u0022\u0069\u0064\u0022\u003a\u0020\u0035\u007d\u002c\u0020\u007b\u0022\u0069\u0064\u0022\u003a\u0020\u0030\u007d\u002c\u0020\u007b\u007d\u0029\u002c\u0020\u0022\u0074\u0069\u006d\u0065\u004c\u006f\u0067\u0067\u0065\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0074\u0061\u006d\u0070\u0028\u0029\u002c\u0020\u0022\u006d\u0069\u006e\u0075\u0074\u0065\u0073\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u0031\u002c\u0020\u0034\u0039\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0069\u0073\u0042\u0069\u006c\u006c\u0061\u0062\u006c\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0066\u006c\u0061\u0067\u0028\u0029\u002c\u0020\u0022\u0062\u0069\u006c\u006c\u0061\u0062\u006c\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0066\u006c\u0061\u0067\u0028\u0029\u002c\u0020\u0022\u0062\u0069\u006c\u006c\u0061\u0062\u006c\u0065\u0052\u0061\u0074\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u0031\u0030\u0030\u002c\u0020\u0031\u0030\u0030\u002e\u0031\u0029\u002c\u0020\u0022\u0063\u006f\u0073\u0074\u0052\u0061\u0074\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u0034\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0064\u0065\u0073\u0063\u0072\u0069\u0070\u0074\u0069\u006f\u006e\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u004e\u0041\u004d\u0045\u0053\u0029\u002c\u0020\u0022\u0069\u0073\u004c\u006f\u0063\u006b\u0065\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0066\u006c\u0061\u0067\u0028\u0029\u002c\u0020\u0022\u0063\u0072\u0065\u0061\u0074\u0065\u0064\u0041\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0074\u0061\u006d\u0070\u0028\u0029\u002c\u0020\u0022\u0064\u0061\u0074\u0065\u0043\u0072\u0065\u0061\u0074\u0065\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0074\u0061\u006d\u0070\u0028\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0075\u0070\u0064\u0061\u0074\u0065\u0064\u0041\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0074\u0061\u006d\u0070\u0028\u0029\u002c\u0020\u0022\u0064\u0061\u0074\u0065\u0045\u0064\u0069\u0074\u0065\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0074\u0061\u006d\u0070\u0028\u0029\u002c\u0020\u0022\u0074\u0061\u0067\u0049\u0064\u0073\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0073\u0065\u006c\u0066\u002e\u0073\u006f\u006d\u0065\u0028\u0039\u0030\u0033\u0037\u002c\u0020\u0022\u0039\u0030\u0033\u0037\u0022\u002c\u0020\u0035\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0074\u0061\u0067\u0073\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u005b\u007b\u0022\u0069\u0064\u0022\u003a\u0020\u0074\u0061\u0067\u007d\u0020\u0066\u006f\u0072\u0020\u0074\u0061\u0067\u0020\u0069\u006e\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u006f\u006d\u0065\u0028\u0039\u0030\u0033\u0037\u002c\u0020\u0036\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u005d\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0064\u0065\u006c\u0065\u0074\u0065\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u005b\u0046\u0061\u006c\u0073\u0065\u005d\u0020\u002a\u0020\u0039\u002c\u0020\u0054\u0072\u0075\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0064\u0065\u006c\u0065\u0074\u0065\u0064\u0041\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u005b\u0022\u0022\u005d\u0020\u002a\u0020\u0039\u002c\u0020\u0022\u0078\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007d\u0029
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0074\u0061\u0073\u006b\u005f\u0072\u0065\u0063\u006f\u0072\u0064\u0028\u0073\u0065\u006c\u0066\u0029\u0020\u002d\u003e\u0020\u0064\u0069\u0063\u0074\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u006d\u0065\u0074\u0061\u0020\u003d\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0070\u0061\u0072\u0073\u0065\u0028\u007b\u0022\u0070\u0072\u006f\u006a\u0065\u0063\u0074\u0049\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u002a\u0050\u0052\u004f\u004a\u0045\u0043\u0054\u0053\u0029\u002c\u0020\u0022\u006e\u0061\u006d\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u004e\u0041\u004d\u0045\u0053\u0029\u007d\u0029
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0070\u0061\u0072\u0073\u0065\u0028\u007b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0069\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u0054\u0041\u0053\u004b\u0053\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0074\u0061\u0073\u006b\u006c\u0069\u0073\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0073\u0065\u006c\u0066\u002e\u0073\u0070\u0061\u0072\u0073\u0065\u0028\u007b\u0022\u0069\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0031\u002c\u0020\u0030\u0029\u002c\u0020\u0022\u006d\u0065\u0074\u0061\u0022\u003a\u0020\u006d\u0065\u0074\u0061\u007d\u0029\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0070\u0072\u006f\u006a\u0065\u0063\u0074\u0049\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u002a\u0050\u0052\u004f\u004a\u0045\u0043\u0054\u0053\u0029\u002c\u0020\u0022\u0070\u0072\u006f\u006a\u0065\u0063\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006c\u0069\u006e\u006b\u0028\u002a\u0050\u0052\u004f\u004a\u0045\u0043\u0054\u0053\u0029\u002c\u0020\u0022\u0074\u0061\u0073\u006b\u006c\u0069\u0073\u0074\u0049\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u0032\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0070\u0061\u0072\u0065\u006e\u0074\u0054\u0061\u0073\u006b\u0049\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u0032\u0030\u0030\u0029\u002c\u0020\u0022\u0073\u0065\u0071\u0075\u0065\u006e\u0063\u0065\u0049\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u0033\u0029\u002c\u0020\u0022\u0073\u0065\u0071\u0075\u0065\u006e\u0063\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006c\u0069\u006e\u006b\u0028\u0034\u0029\u002c\u0020\u0022\u006e\u0061\u006d\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u004e\u0041\u004d\u0045\u0053\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0073\u0074\u0061\u0074\u0075\u0073\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0022\u006e\u0065\u0077\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0070\u0072\u006f\u0067\u0072\u0065\u0073\u0073\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u0035\u0030\u0029\u002c\u0020\u0022\u0065\u0073\u0074\u0069\u006d\u0061\u0074\u0065\u004d\u0069\u006e\u0075\u0074\u0065\u0073\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u0033\u0030\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0073\u0074\u0061\u0072\u0074\u0044\u0061\u0074\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0074\u0061\u006d\u0070\u0028\u0029\u002c\u0020\u0022\u0064\u0075\u0065\u0044\u0061\u0074\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0074\u0061\u006d\u0070\u0028\u0029\u002c\u0020\u0022\u0061\u0073\u0073\u0069\u0067\u006e\u0065\u0065\u0055\u0073\u0065\u0072\u0049\u0064\u0073\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0073\u0065\u006c\u0066\u002e\u0073\u006f\u006d\u0065\u0028\u002a\u0055\u0053\u0045\u0052\u0053\u0029\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0074\u0061\u0067\u0049\u0064\u0073\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0073\u0065\u006c\u0066\u002e\u0073\u006f\u006d\u0065\u0028\u0032\u002c\u0020\u0031\u0029\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0069\u0073\u0050\u0072\u0069\u0076\u0061\u0074\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0066\u006c\u0061\u0067\u0028\u0029\u002c\u0020\u0022\u0069\u0073\u0041\u0072\u0063\u0068\u0069\u0076\u0065\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0066\u006c\u0061\u0067\u0028\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0063\u0072\u0065\u0061\u0074\u0065\u0064\u0041\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0074\u0061\u006d\u0070\u0028\u0029\u002c\u0020\u0022\u0063\u0072\u0065\u0061\u0074\u0065\u0064\u0042\u0079\u0055\u0073\u0065\u0072\u0049\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u0031\u0029\u002c\u0020\u0022\u0063\u0072\u0065\u0061\u0074\u0065\u0064\u0042\u0079\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u0032\u0029\u002c\u0020\u0022\u0075\u0070\u0064\u0061\u0074\u0065\u0064\u0041\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0074\u0061\u006d\u0070\u0028\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0064\u0061\u0074\u0065\u0055\u0070\u0064\u0061\u0074\u0065\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0074\u0061\u006d\u0070\u0028\u0029\u002c\u0020\u0022\u0075\u0070\u0064\u0061\u0074\u0065\u0064\u0042\u0079\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u0033\u0029\u002c\u0020\u0022\u0064\u0065\u006c\u0065\u0074\u0065\u0064\u0041\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0022\u0022\u002c\u0020\u0022\u0078\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007d\u0029
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0070\u0072\u006f\u006a\u0065\u0063\u0074\u005f\u0072\u0065\u0063\u006f\u0072\u0064\u0028\u0073\u0065\u006c\u0066\u0029\u0020\u002d\u003e\u0020\u0064\u0069\u0063\u0074\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0070\u0061\u0072\u0073\u0065\u0028\u007b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0069\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u0050\u0052\u004f\u004a\u0045\u0043\u0054\u0053\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u006e\u0061\u006d\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u004e\u0041\u004d\u0045\u0053\u0029\u002c\u0020\u0022\u004e\u0061\u006d\u0065\u0022\u003a\u0020\u0022\u0061\u006e\u006f\u0074\u0068\u0065\u0072\u0020\u006b\u0065\u0079\u0022\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0073\u0074\u0061\u0074\u0075\u0073\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0022\u0061\u0063\u0074\u0069\u0076\u0065\u0022\u002c\u0020\u0022\u0061\u0063\u0074\u0069\u0076\u0065\u0022\u002c\u0020\u0022\u2003\u0041\u0043\u0054\u0049\u0056\u0045\u005c\u006e\u0022\u002c\u0020\u0022\u0069\u006e\u0061\u0063\u0074\u0069\u0076\u0065\u0022\u002c\u0020\u0022\u0064\u0065\u006c\u0065\u0074\u0065\u0064\u0022\u002c\u0020\u0022\u0044\u0065\u006c\u0065\u0074\u0065\u0064\u0022\u002c\u0020\u0022\u0020\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0063\u0061\u0074\u0065\u0067\u006f\u0072\u0079\u0049\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u0031\u002c\u0020\u0032\u002c\u0020\u0039\u0029\u002c\u0020\u0022\u0063\u0061\u0074\u0065\u0067\u006f\u0072\u0079\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006c\u0069\u006e\u006b\u0028\u0033\u0029\u002c\u0020\u0022\u0063\u006f\u006d\u0070\u0061\u006e\u0079\u0049\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u0031\u002c\u0020\u0039\u0029\u002c\u0020\u0022\u0063\u006f\u006d\u0070\u0061\u006e\u0079\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006c\u0069\u006e\u006b\u0028\u0032\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0070\u0072\u006f\u006a\u0065\u0063\u0074\u004f\u0077\u006e\u0065\u0072\u0049\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u0031\u0029\u002c\u0020\u0022\u006f\u0077\u006e\u0065\u0072\u0049\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u0032\u0029\u002c\u0020\u0022\u0073\u0074\u0061\u0072\u0074\u0041\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0074\u0061\u006d\u0070\u0028\u0029\u002c\u0020\u0022\u0073\u0074\u0061\u0072\u0074\u0044\u0061\u0074\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0074\u0061\u006d\u0070\u0028\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0065\u006e\u0064\u0041\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0074\u0061\u006d\u0070\u0028\u0029\u002c\u0020\u0022\u0065\u006e\u0064\u0044\u0061\u0074\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0074\u0061\u006d\u0070\u0028\u0029\u002c\u0020\u0022\u0074\u0061\u0067\u0049\u0064\u0073\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0073\u0065\u006c\u0066\u002e\u0073\u006f\u006d\u0065\u0028\u0032\u002c\u0020\u0031\u0029\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0063\u0072\u0065\u0061\u0074\u0065\u0064\u0041\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0074\u0061\u006d\u0070\u0028\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0063\u0072\u0065\u0061\u0074\u0065\u0064\u0042\u0079\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u0031\u0029\u002c\u0020\u0022\u0063\u006f\u006d\u0070\u006c\u0065\u0074\u0065\u0064\u0041\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0074\u0061\u006d\u0070\u0028\u0029\u002c\u0020\u0022\u0061\u0072\u0063\u0068\u0069\u0076\u0065\u0064\u0041\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0073\u0065\u006c\u0066\u002e\u0073\u0074\u0061\u006d\u0070\u0028\u0029\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0064\u0065\u006c\u0065\u0074\u0065\u0064\u0041\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u005b\u0022\u0022\u005d\u0020\u002a\u0020\u0035\u002c\u0020\u0022\u0078\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007d\u0029
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0062\u0075\u0064\u0067\u0065\u0074\u005f\u0072\u0065\u0063\u006f\u0072\u0064\u0028\u0073\u0065\u006c\u0066\u0029\u0020\u002d\u003e\u0020\u0064\u0069\u0063\u0074\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0070\u0061\u0072\u0073\u0065\u0028\u007b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0069\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0064\u0069\u0063\u0065\u002e\u0072\u0061\u006e\u0064\u0069\u006e\u0074\u0028\u0031\u002c\u0020\u0039\u0039\u0029\u002c\u0020\u0022\u0070\u0072\u006f\u006a\u0065\u0063\u0074\u0049\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u002a\u0050\u0052\u004f\u004a\u0045\u0043\u0054\u0053\u005b\u003a\u0035\u005d\u0029\u002c\u0020\u0022\u0070\u0072\u006f\u006a\u0065\u0063\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006c\u0069\u006e\u006b\u0028\u0031\u0030\u002c\u0020\u0037\u0037\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0073\u0074\u0061\u0074\u0075\u0073\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0022\u0041\u0043\u0054\u0049\u0056\u0045\u0022\u002c\u0020\u0022\u0061\u0063\u0074\u0069\u0076\u0065\u0022\u002c\u0020\u0022\u0043\u004c\u004f\u0053\u0045\u0044\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0073\u0074\u0061\u0072\u0074\u0044\u0061\u0074\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0073\u0065\u006c\u0066\u002e\u0073\u0074\u0061\u006d\u0070\u0028\u0029\u002c\u0020\u0022\u0032\u0030\u0032\u0036\u002d\u0030\u0033\u002d\u0030\u0038\u0054\u0030\u0030\u003a\u0030\u0030\u003a\u0030\u0030\u005a\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0074\u0079\u0070\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0022\u0046\u0049\u004e\u0041\u004e\u0043\u0049\u0041\u004c\u0022\u002c\u0020\u0022\u0046\u0049\u004e\u0041\u004e\u0043\u0049\u0041\u004c\u0022\u002c\u0020\u0022\u0054\u0049\u004d\u0045\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0063\u0061\u0070\u0061\u0063\u0069\u0074\u0079\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0063\u0065\u006e\u0074\u0073\u0028\u0029\u002c\u0020\u0022\u0063\u0061\u0070\u0061\u0063\u0069\u0074\u0079\u0055\u0073\u0065\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0063\u0065\u006e\u0074\u0073\u0028\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007d\u0029
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0070\u0065\u0072\u0073\u006f\u006e\u005f\u0072\u0065\u0063\u006f\u0072\u0064\u0028\u0073\u0065\u006c\u0066\u0029\u0020\u002d\u003e\u0020\u0064\u0069\u0063\u0074\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0070\u0061\u0072\u0073\u0065\u0028\u007b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0069\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u0055\u0053\u0045\u0052\u0053\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0066\u0069\u0072\u0073\u0074\u004e\u0061\u006d\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u004e\u0041\u004d\u0045\u0053\u0029\u002c\u0020\u0022\u006c\u0061\u0073\u0074\u004e\u0061\u006d\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u004e\u0041\u004d\u0045\u0053\u0029\u002c\u0020\u0022\u0074\u0079\u0070\u0065\u0022\u003a\u0020\u0022\u0061\u0063\u0063\u006f\u0075\u006e\u0074\u0022\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0063\u006f\u006d\u0070\u0061\u006e\u0079\u0049\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0065\u0069\u0074\u0068\u0065\u0072\u0028\u0035\u0030\u0031\u0029\u002c\u0020\u0022\u0063\u006f\u006d\u0070\u0061\u006e\u0079\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006c\u0069\u006e\u006b\u0028\u0035\u0030\u0032\u0029\u002c\u0020\u0022\u0064\u0065\u006c\u0065\u0074\u0065\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0066\u006c\u0061\u0067\u0028\u0029\u002c\u0020\u0022\u006c\u0061\u0073\u0074\u004c\u006f\u0067\u0069\u006e\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0074\u0061\u006d\u0070\u0028\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0075\u0073\u0065\u0072\u0043\u006f\u0073\u0074\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0063\u0065\u006e\u0074\u0073\u0028\u0029\u002c\u0020\u0022\u0075\u0073\u0065\u0072\u0052\u0061\u0074\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u0063\u0065\u006e\u0074\u0073\u0028\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007d\u0029
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u006e\u0061\u006d\u0065\u0064\u005f\u0072\u0065\u0063\u006f\u0072\u0064\u0028\u0073\u0065\u006c\u0066\u0029\u0020\u002d\u003e\u0020\u0064\u0069\u0063\u0074\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0070\u0061\u0072\u0073\u0065\u0028\u007b\u0022\u0069\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0030\u002c\u0020\u0031\u002c\u0020\u0032\u002c\u0020\u0033\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u006e\u0061\u006d\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u004e\u0041\u004d\u0045\u0053\u0029\u007d\u0029
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0066\u0069\u0065\u006c\u0064\u005f\u0072\u0065\u0063\u006f\u0072\u0064\u0028\u0073\u0065\u006c\u0066\u0029\u0020\u002d\u003e\u0020\u0064\u0069\u0063\u0074\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0063\u0068\u006f\u0069\u0063\u0065\u0073\u0020\u003d\u0020\u005b\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0073\u0065\u006c\u0066\u002e\u0063\u0068\u006f\u0069\u0063\u0065\u0028\u0029\u002c\u0020\u0073\u0065\u006c\u0066\u002e\u0063\u0068\u006f\u0069\u0063\u0065\u0028\u0029\u002c\u0020\u0022\u0073\u0074\u0072\u0061\u0079\u0022\u002c\u0020\u0027\u007b\u0022\u0069\u0064\u0022\u003a\u0022\u0074\u0065\u0078\u0074\u0022\u007d\u0027\u0029\u0020\u0066\u006f\u0072\u0020\u005f\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0031\u0032\u0029\u005d
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u006f\u0070\u0074\u0069\u006f\u006e\u0073\u0020\u003d\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0063\u0068\u006f\u0069\u0063\u0065\u0073\u002c\u0020\u007b\u0022\u0063\u0068\u006f\u0069\u0063\u0065\u0073\u0022\u003a\u0020\u0063\u0068\u006f\u0069\u0063\u0065\u0073\u007d\u002c\u0020\u007b\u0022\u0063\u0068\u006f\u0069\u0063\u0065\u0073\u0022\u003a\u0020\u0063\u0068\u006f\u0069\u0063\u0065\u0073\u007d\u002c\u0020\u007b\u007d\u002c\u0020\u004e\u006f\u006e\u0065\u0029
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0070\u0061\u0072\u0073\u0065\u0028\u007b\u0022\u0069\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0038\u0031\u0031\u002c\u0020\u0038\u0031\u0032\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u006e\u0061\u006d\u0065\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0022\u00a0\u0041\u0043\u0054\u0049\u0056\u0049\u0054\u0059\u0020\u0022\u002c\u0020\u0022\u0053\u0069\u007a\u0065\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u006f\u0070\u0074\u0069\u006f\u006e\u0073\u0022\u003a\u0020\u006f\u0070\u0074\u0069\u006f\u006e\u0073\u007d\u0029
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0063\u0068\u006f\u0069\u0063\u0065\u0028\u0073\u0065\u006c\u0066\u0029\u0020\u002d\u003e\u0020\u0064\u0069\u0063\u0074\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0074\u0065\u0078\u0074\u0020\u003d\u0020\u005b\u002a\u0041\u0043\u0054\u0049\u0056\u0049\u0054\u0049\u0045\u0053\u005b\u003a\u0033\u005d\u002c\u0020\u0022\u004f\u0074\u0068\u0065\u0072\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u005d
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0063\u006f\u006c\u006f\u0072\u0020\u003d\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0022\u0023\u0034\u0034\u0036\u0031\u0044\u0037\u0022\u002c\u0020\u0022\u0023\u0034\u0065\u0063\u0064\u0039\u0037\u0022\u002c\u0020\u0022\u0023\u0031\u0032\u0033\u0041\u0042\u0043\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0070\u0061\u0072\u0073\u0065\u0028\u007b\u0022\u0069\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0022\u0061\u0022\u002c\u0020\u0022\u0062\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0063\u006f\u006c\u006f\u0072\u0022\u003a\u0020\u0063\u006f\u006c\u006f\u0072\u007d\u0020\u007c\u0020\u007b\u006b\u0065\u0079\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u0074\u0065\u0078\u0074\u0029\u0020\u0066\u006f\u0072\u0020\u006b\u0065\u0079\u0020\u0069\u006e\u0020\u0028\u0022\u006c\u0061\u0062\u0065\u006c\u0022\u002c\u0020\u0022\u006e\u0061\u006d\u0065\u0022\u002c\u0020\u0022\u0076\u0061\u006c\u0075\u0065\u0022\u0029\u007d\u0029
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0066\u0069\u0065\u006c\u0064\u005f\u0065\u006e\u0074\u0072\u0079\u0028\u0073\u0065\u006c\u0066\u0029\u0020\u002d\u003e\u0020\u0064\u0069\u0063\u0074\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0076\u0061\u006c\u0075\u0065\u0020\u003d\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0022\u0061\u0022\u002c\u0020\u0022\u0062\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u0022\u004f\u0074\u0068\u0065\u0072\u0022\u002c\u0020\u0022\u0066\u0072\u0065\u0065\u0020\u0074\u0065\u0078\u0074\u0022\u002c\u0020\u0027\u007b\u0022\u006c\u0061\u0062\u0065\u006c\u0022\u003a\u0022\u006f\u006e\u006c\u0079\u0020\u0074\u0065\u0078\u0074\u0022\u007d\u0027\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0073\u0065\u006c\u0066\u002e\u0063\u0068\u006f\u0069\u0063\u0065\u0028\u0029\u0029
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0073\u0065\u006c\u0066\u002e\u0073\u0070\u0061\u0072\u0073\u0065\u0028\u007b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0063\u0075\u0073\u0074\u006f\u006d\u0066\u0069\u0065\u006c\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006c\u0069\u006e\u006b\u0028\u0038\u0031\u0031\u002c\u0020\u0038\u0031\u0032\u0029\u002c\u0020\u0022\u0063\u0075\u0073\u0074\u006f\u006d\u0066\u0069\u0065\u006c\u0064\u0049\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0038\u0031\u0031\u002c\u0020\u0038\u0031\u0032\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0074\u0061\u0073\u006b\u0049\u0064\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u0054\u0041\u0053\u004b\u0053\u005b\u003a\u0032\u0030\u005d\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u0074\u0061\u0073\u006b\u0022\u003a\u0020\u0073\u0065\u006c\u0066\u002e\u006c\u0069\u006e\u006b\u0028\u002a\u0054\u0041\u0053\u004b\u0053\u0029\u002c\u0020\u0022\u0076\u0061\u006c\u0075\u0065\u0022\u003a\u0020\u0076\u0061\u006c\u0075\u0065\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007d\u0029
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u0072\u0065\u0070\u006c\u0079\u0028\u0073\u0065\u006c\u0066\u0029\u0020\u002d\u003e\u0020\u0073\u0074\u0072\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u006a\u0073\u006f\u006e\u002e\u0064\u0075\u006d\u0070\u0073\u0028\u0073\u0065\u006c\u0066\u002e\u0073\u0070\u0061\u0072\u0073\u0065\u0028\u007b\u0022\u0063\u0075\u0073\u0074\u006f\u006d\u0066\u0069\u0065\u006c\u0064\u0054\u0061\u0073\u006b\u0073\u0022\u003a\u0020\u005b\u0073\u0065\u006c\u0066\u002e\u0066\u0069\u0065\u006c\u0064\u005f\u0065\u006e\u0074\u0072\u0079\u0028\u0029\u0020\u0066\u006f\u0072\u0020\u005f\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0073\u0065\u006c\u0066\u002e\u0064\u0069\u0063\u0065\u002e\u0072\u0061\u006e\u0064\u0069\u006e\u0074\u0028\u0030\u002c\u0020\u0034\u0029\u0029\u005d\u007d\u0029\u0029
+
+\u0020\u0020\u0020\u0020\u0064\u0065\u0066\u0020\u006c\u006f\u006f\u006b\u0075\u0070\u005f\u0066\u0069\u006c\u0065\u0028\u0073\u0065\u006c\u0066\u0029\u0020\u002d\u003e\u0020\u0073\u0074\u0072\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0068\u0065\u0061\u0064\u0065\u0072\u0020\u003d\u0020\u0022\u0061\u0063\u0074\u0069\u0076\u0069\u0074\u0079\u005f\u0067\u0072\u006f\u0075\u0070\u002c\u0061\u0067\u005f\u0073\u006f\u0072\u0074\u002c\u0061\u0063\u0074\u0069\u0076\u0069\u0074\u0079\u002c\u0061\u0063\u0074\u0069\u0076\u0069\u0074\u0079\u005f\u0073\u006f\u0072\u0074\u002c\u0063\u006f\u006c\u006f\u0072\u0022
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u006f\u0077\u0073\u0020\u003d\u0020\u005b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0041\u002c\u0031\u002c\u0078\u002c\u0031\u0030\u002c\u0062\u006c\u0075\u0065\u0022\u002c\u0020\u0027\u0020\u0041\u0020\u002c\u002b\u0030\u0031\u002c\u0022\u0079\u002c\u0020\u0022\u0022\u007a\u0022\u0022\u0022\u002c\u0031\u0031\u002c\u0067\u0072\u0065\u0065\u006e\u002c\u0065\u0078\u0074\u0072\u0061\u0027\u002c\u0020\u0022\u0042\u002c\u0032\u002c\u0077\u002c\u002d\u0033\u002c\u0079\u0065\u006c\u006c\u006f\u0077\u0022\u002c\u0020\u0022\u2003\u002c\u002c\u002c\u002c\u002c\u006e\u006f\u0074\u0065\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u0022\u0042\u002c\u0032\u002c\u0058\u002c\u0031\u0032\u002c\u0070\u0075\u0072\u0070\u006c\u0065\u0022\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u005d
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u006d\u0069\u0073\u0074\u0061\u006b\u0065\u0073\u0020\u003d\u0020\u005b\u0022\u0041\u002c\u0032\u002c\u0076\u002c\u0031\u0033\u002c\u0062\u006c\u0075\u0065\u0022\u002c\u0020\u0022\u0043\u002c\u0031\u002c\u0075\u002c\u0031\u0034\u002c\u0062\u006c\u0075\u0065\u0022\u002c\u0020\u0022\u0041\u002c\u0031\u002c\u0078\u002c\u0030\u0031\u0030\u002c\u0062\u006c\u0075\u0065\u0022\u002c\u0020\u0022\u0041\u002c\u006f\u006e\u0065\u002c\u0074\u002c\u0031\u002e\u0035\u002c\u0042\u006c\u0075\u0065\u0022\u002c\u0020\u0022\u0041\u002c\u0031\u0022\u002c\u0020\u0022\u0041\u002c\u0031\u002c\u002c\u0031\u0035\u002c\u0022\u005d
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u006c\u0069\u006e\u0065\u0073\u0020\u003d\u0020\u005b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u002a\u005b\u0068\u0065\u0061\u0064\u0065\u0072\u005d\u0020\u002a\u0020\u0038\u002c\u0020\u0066\u0022\ufeff\u0020\u007b\u0068\u0065\u0061\u0064\u0065\u0072\u007d\u0020\u0022\u002c\u0020\u0068\u0065\u0061\u0064\u0065\u0072\u0020\u002b\u0020\u0022\u002c\u0022\u002c\u0020\u0068\u0065\u0061\u0064\u0065\u0072\u002e\u0075\u0070\u0070\u0065\u0072\u0028\u0029\u002c\u0020\u0022\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002a\u0073\u0065\u006c\u0066\u002e\u0064\u0069\u0063\u0065\u002e\u0073\u0061\u006d\u0070\u006c\u0065\u0028\u0072\u006f\u0077\u0073\u002c\u0020\u0073\u0065\u006c\u0066\u002e\u0064\u0069\u0063\u0065\u002e\u0072\u0061\u006e\u0064\u0069\u006e\u0074\u0028\u0030\u002c\u0020\u0036\u0029\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002a\u0073\u0065\u006c\u0066\u002e\u0064\u0069\u0063\u0065\u002e\u0073\u0061\u006d\u0070\u006c\u0065\u0028\u006d\u0069\u0073\u0074\u0061\u006b\u0065\u0073\u002c\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0030\u002c\u0020\u0030\u002c\u0020\u0031\u002c\u0020\u0033\u0029\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u005d
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0022\u005c\u006e\u0022\u002c\u0020\u0022\u005c\u0072\u005c\u006e\u0022\u0029\u002e\u006a\u006f\u0069\u006e\u0028\u006c\u0069\u006e\u0065\u0073\u0029\u0020\u002b\u0020\u0073\u0065\u006c\u0066\u002e\u006f\u006e\u0065\u0028\u0022\u0022\u002c\u0020\u0022\u005c\u006e\u0022\u0029

@@ -71,7 +71,9 @@ def page(page_seq: int, endpoint: str, records: list | str | None, included: dic
     return {"page_seq": page_seq, "endpoint": endpoint, "request_id": page_seq, "page_no": 1, "body": body, **columns}
 
 
-def time_page(page_seq: int, records: list | str | None, pull_id: int = 1, window=("2026-09-01", "2026-11-01"), **more) -> dict:
+def time_page(
+    page_seq: int, records: list | str | None, pull_id: int = 1, window=("2026-09-01", "2026-11-01"), **more
+) -> dict:
     start, end = map(date.fromisoformat, window)
     pull = {"pull_id": pull_id, "pull_mode": "rolling", "window_start": start, "window_end": end}
     return page(page_seq, "timelogs", records, **(pull | more))

@@ -34,7 +34,7 @@ def client_budget_attainment(spark: SparkSession, source: Source, settings: Sett
         "year_to_date": DateWindow(today.replace(month=1, day=1), periods.month_start(today, 1)),
     }
     needed = DateWindow(min(span.start for span in spans.values()), spans["year_to_date"].end)
-    months = client_month(spark, tables.replacing(timelogs=tables["timelogs"].where(needed.holds("log_date"))), settings)
+    months = common.built_on(client_month, spark, tables, settings, needed)
     memberships = F.array(*[F.when(span.holds("month_start"), name) for name, span in spans.items()])
     return (
         months.withColumn("period", F.explode(memberships))

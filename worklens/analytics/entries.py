@@ -39,10 +39,12 @@ def late_change_window_sizing(spark: SparkSession, source: Source, settings: Set
 def entries_changed_by_others(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Who logs or edits time on behalf of whom. People are compared by id, as names may be shared."""
     tables = open_tables(spark, source)
+    entry = ["user_id", "minutes", "log_date"]
+    actors = F.col("logged_by_user_id").alias("logged"), F.col("edited_by_user_id").alias("edited")
     actions = (
         tables["timelogs"]
-        .select("user_id", "minutes", "log_date", F.col("logged_by_user_id").alias("logged"), F.col("edited_by_user_id").alias("edited"))
-        .unpivot(["user_id", "minutes", "log_date"], None, "action", "actor_id")
+        .select(*entry, *actors)
+        .unpivot(entry, None, "action", "actor_id")
         .where(F.col("actor_id") != F.col("user_id"))
     )
     pairs = actions.groupBy("action", "user_id", "actor_id").agg(
@@ -62,7 +64,9 @@ def billable_rate_check(spark: SparkSession, source: Source, settings: Settings
     """
     tables = open_tables(spark, source)
     billed = common.worked_entries(tables).where("is_billable")
-    per_rate = billed.groupBy("user_id", "billable_rate").agg(F.count("*").alias("entries"), F.sum("minutes").alias("minutes"))
+    per_rate = billed.groupBy("user_id", "billable_rate").agg(
+        F.count("*").alias("entries"), F.sum("minutes").alias("minutes")
+    )
     standards = tables["people"].select("user_id", F.col("user_rate").alias("standard_rate"))
     rate, standard, entries = F.col("billable_rate"), F.col("standard_rate"), F.col("entries")
     effective = F.sum(rate * F.col("minutes")) / F.sum(F.when(rate.isNotNull(), F.col("minutes")))

@@ -26,8 +26,8 @@ def task_tree_roots(spark: SparkSession, source: Source, settings: Settings = DE
         F.when(F.isnull("parent_task_id"), "rooted").otherwise("lost_parent").alias("tree_status"),
     )
     placed = lookup(_forest(tables).rooted.toDF("task_id", "root_task_id", "depth"), tops, "root_task_id")
-    return tables["tasks"].select("task_id").join(placed, "task_id", "left").select(
-        "task_id", "root_task_id", "root_task_name", "depth", F.coalesce("tree_status", F.lit("loop")).alias("tree_status")
+    return tables["tasks"].select("task_id").join(placed, "task_id", "left").fillna({"tree_status": "loop"}).select(
+        "task_id", "root_task_id", "root_task_name", "depth", "tree_status"
     )
 
 

@@ -54,7 +54,8 @@ def missing_task_top_projects(spark: SparkSession, source: Source, settings: Set
     per_project = missing.groupBy("project_id").agg(F.sum("count").alias("entries")).join(names, "project_id", "left")
     # The window sees only the ten rows that the limit lets through.
     place = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return per_project.orderBy(*order).limit(TOP_PROJECTS).select(place.alias("place"), "project_id", "project_name", "entries")
+    top = per_project.orderBy(*order).limit(TOP_PROJECTS)
+    return top.select(place.alias("place"), "project_id", "project_name", "entries")
 
 
 def unresolved_timelog_users(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

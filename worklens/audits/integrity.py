@@ -46,9 +46,10 @@ def measure_fill(frames: Mapping[str, DataFrame], settings: Settings) -> tuple[l
     """Fill rates of the always-populated columns of the named tables, with a warning for each that is low."""
 
     def counts(name: str, rows: DataFrame) -> DataFrame:
+        filled = {column: is_populated(rows.schema[column]) for column in schemas.ALWAYS_POPULATED[name]}
         figures = {
-            column: {"total_rows": F.count("*"), "populated_rows": F.count_if(is_populated(column, rows.schema[column].dataType))}
-            for column in schemas.ALWAYS_POPULATED[name]
+            column: {"total_rows": F.count("*"), "populated_rows": F.count_if(is_filled)}
+            for column, is_filled in filled.items()
         }
         return labelled_rows(rows, "column_name", figures).select(F.lit(name).alias("table_name"), "*")
 
@@ -72,7 +73,7 @@ def fill_rates(spark: SparkSession, source: Source, settings: Settings = DEFAULT
 
 def row_fingerprint(rows: DataFrame) -> Column:
     """A 64-bit hash of the whole row. Spark's hash skips nulls, so which columns are null is hashed too."""
-    return F.xxhash64(*rows.columns, *[F.isnull(name) for name in rows.columns], *_list_sizes(rows))
+    return F.xxhash64(*rows.columns, *map(F.isnull, rows.columns), *map(F.array_size, _list_columns(rows)))
 
 
 def key_profile(rows: DataFrame, key: str) -> DataFrame:
@@ -120,7 +121,7 @@ def dangling_reference_audit(spark: SparkSession, source: Source, settings: Sett
             F.struct(
                 F.lit(number).alias("link"),
                 F.lit(targets.index(target)).alias("target"),
-                (F.col(column) if isinstance(rows.schema[column].dataType, ArrayType) else F.array(column)).alias("ids"),
+                (F.col(column) if column in _list_columns(rows) else F.array(column)).alias("ids"),
             )
             for number, (owner, column, target) in enumerate(links)
             if owner == table
@@ -129,7 +130,8 @@ def dangling_reference_audit(spark: SparkSession, source: Source, settings: Sett
 
     used = union_all(map(pointers, LINKS)).where(F.col("id").isNotNull()).groupBy("link", "target", "id").count()
     known = union_all(
-        tables[name].select(F.lit(number).alias("target"), F.col(KEYS[name]).alias("id")) for number, name in enumerate(targets)
+        tables[name].select(F.lit(number).alias("target"), F.col(KEYS[name]).alias("id"))
+        for number, name in enumerate(targets)
     )
     dangles = F.col("is_known").isNull()
     per_link = (
@@ -142,11 +144,13 @@ def dangling_reference_audit(spark: SparkSession, source: Source, settings: Sett
         )
     )
     figures = {
-        f"{table}.{column}": {name: total(F.when(F.col("link") == number, F.col(name))) for name in per_link.columns[1:]}
+        f"{table}.{column}": {
+            name: total(F.when(F.col("link") == number, F.col(name))) for name in per_link.columns[1:]
+        }
         for number, (table, column, _) in enumerate(links)
     }
     return labelled_rows(per_link, "reference", figures)
 
 
-def _list_sizes(rows: DataFrame) -> list[Column]:
-    return [F.array_size(column.name) for column in rows.schema if isinstance(column.dataType, ArrayType)]
+def _list_columns(rows: DataFrame) -> list[str]:
+    return [column.name for column in rows.schema if isinstance(column.dataType, ArrayType)]

@@ -10,7 +10,7 @@ from worklens.functions.payload import json_kind
 from worklens.functions.text import is_true
 from worklens.ingest import projects
 from worklens.ingest.page_index import ENDPOINTS, all_pages, index_pages
-from worklens.ingest.timelogs import timelog_records
+from worklens.ingest.timelogs import OUTSIDE_WINDOW, timelog_records
 from worklens.operators.frames import labelled_rows, union_all
 from worklens.operators.lookup import lookup
 from worklens.settings import DEFAULTS, Settings
@@ -72,7 +72,7 @@ def payload_field_profile(spark: SparkSession, source: Source, settings: Setting
     A field that the loads rely on but the source never sends loads as null without any error; this
     is where that shows.
     """
-    pages = with_records(all_pages(open_tables(spark, source)), dict.fromkeys(ENDPOINTS, "map<string, variant>"))
+    pages = with_records(all_pages(open_tables(spark, source)), ENDPOINTS, "map<string, variant>")
     fields = (
         pages.select("endpoint", F.posexplode_outer("records").alias("index", "record"))
         .where(F.col("index").isNotNull())
@@ -134,7 +134,7 @@ def name_resolution_counts(spark: SparkSession, source: Source, settings: Settin
 
 def tag_counts(records: DataFrame, *key: str) -> DataFrame:
     """Entries that the load flags as out of scope, against those that carry the tag in any form."""
-    is_live = F.col("fate") == LIVE
+    is_live = F.col("fate").isin(LIVE, OUTSIDE_WINDOW)
     counts = records.groupBy(*key).agg(
         F.count_if(is_live & F.col("is_out_of_scope")).alias("marked"),
         F.count_if(is_live & F.col("carries_tag")).alias("source_count"),

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.functions.dates import month_start
-from worklens.functions.numbers import total
 from worklens.functions.text import is_true
 from worklens.ingest.timelogs import Pull, in_own_window, list_pulls, newest_rolling_pull, pages_of, timelog_records
 from worklens.operators.frames import local_frame, union_all
@@ -107,7 +106,9 @@ def timelog_change_feed(spark: SparkSession, source: Source, settings: Settings
         F.max_by(F.struct("log_date", "minutes", (F.col("old_rows") > 0).alias("is_stored")), "arrived").alias("new"),
     )
     change = (
-        F.when(F.col("old_rows") == 0, "insert").when(F.col("new").isNull(), "delete").when(~F.col("new.is_stored"), "update")
+        F.when(F.col("old_rows") == 0, "insert")
+        .when(F.isnull("new"), "delete")
+        .when(~F.col("new.is_stored"), "update")
     )
     return entries.where(change.isNotNull()).select(
         "timelog_id",

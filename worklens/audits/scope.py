@@ -62,7 +62,8 @@ def task_outcomes(tasks: DataFrame, scope: DataFrame) -> DataFrame:
         "kept_deleted": F.count_if(kept & F.col("is_deleted")),
         "kept": F.count_if(kept & ~F.col("is_deleted")),
     }
-    rows, outcomes = settled(labelled_rows(versions, "outcome", {name: {"record_count": n} for name, n in counts.items()}))
+    figures = {name: {"record_count": count} for name, count in counts.items()}
+    rows, outcomes = settled(labelled_rows(versions, "outcome", figures))
     found = dict(rows)
     if found["out_of_scope"]:
         log.warning("%d task records belong to projects that weren't asked for", found["out_of_scope"])

@@ -21,9 +21,8 @@ log = logging.getLogger(__name__)
 
 def budget_findings(tables: Tables, settings: Settings) -> DataFrame:
     """The budget setup findings. Warns only of clients with several budget projects, which inflate a figure."""
-    projects = unique_projects(
-        tables, F.col("name").alias("project_name"), "client_name", "category_name", "budget_type", "budget_capacity", "archived_at"
-    )
+    budget = ("category_name", "budget_type", "budget_capacity", "archived_at")
+    projects = unique_projects(tables, F.col("name").alias("project_name"), "client_name", *budget)
     in_category, has_target = F.col("category_name").eqNullSafe(settings.budget_category), has_budget_target(settings)
     finding = (
         F.when(in_category & has_target, "with_target")
@@ -50,12 +49,16 @@ def budget_setup_report(spark: SparkSession, source: Source, settings: Settings
 
 
 def unmapped_labels(tables: Tables, fields: DataFrame, activity: ActivityField | None) -> DataFrame:
-    offered = activity_options(fields, activity).select(F.col("label").alias("activity"), F.lit(True).alias("is_offered"))
+    offered = activity_options(fields, activity).select(
+        F.col("label").alias("activity"), F.lit(True).alias("is_offered")
+    )
     return (
         union_all([tables["tasks"].select("activity"), offered])
         .where(F.col("activity").isNotNull())
         .groupBy("activity")
-        .agg(is_true(F.bool_or("is_offered")).alias("is_offered"), F.count_if(F.isnull("is_offered")).alias("task_count"))
+        .agg(
+            is_true(F.bool_or("is_offered")).alias("is_offered"), F.count_if(F.isnull("is_offered")).alias("task_count")
+        )
         .join(tables["activity_groups"], "activity", "left_anti")
     )
 

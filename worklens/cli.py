@@ -142,10 +142,9 @@ def import_tables(spark: SparkSession, options: argparse.Namespace, settings: Se
     warehouse, given = Warehouse(spark, options.warehouse), open_tables(spark, options.input)
     refused = []
     for name in options.tables:
+        table, schema = warehouse.table(name), schemas.WAREHOUSE[name]
         try:
-            rows = guarded_replace(
-                warehouse.table(name), given[name], schemas.WAREHOUSE[name], options.allow_shrink, settings.min_replace_ratio
-            )
+            rows = guarded_replace(table, given[name], schema, options.allow_shrink, settings.min_replace_ratio)
             log.info("%s: %d rows", name, rows)
         except RefusedLoad as refusal:
             log.error("%s", refusal)

@@ -18,8 +18,8 @@ def working_day(day: Column | str) -> Column:
     return F.least(F.greatest(F.dayofweek(day) - 1, F.lit(1)), F.lit(5)).cast("long")
 
 
-def working_day_name(order: Column | str) -> Column:
-    return F.get(F.lit(list(WORKING_DAYS)), (F.col(order) if isinstance(order, str) else order).cast("int") - 1)
+def working_day_name(order: Column) -> Column:
+    return F.get(F.lit(list(WORKING_DAYS)), order.cast("int") - 1)
 
 
 def month_start(day: Column | str) -> Column:
@@ -45,14 +45,18 @@ def days_apart(earlier: Column | str, later: Column | str) -> Column:
 
 def months_through(first: Column, last: Column) -> Column:
     """First days of the months from `first` through `last`; null for a range that runs backwards."""
-    offsets = F.when(months_apart(first, last) >= 0, F.sequence(F.lit(0), months_apart(first, last).cast("int")))
+    span = months_apart(first, last).cast("int")
+    offsets = F.when(span >= 0, F.sequence(F.lit(0), span))
     return F.transform(offsets, lambda offset: F.add_months(month_start(first), offset))
 
 
 def wall_clock(instant: Column | str, timezone: str) -> Column:
-    """What a clock in the time zone showed at the instant, as a timestamp without zone."""
-    utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
-    return F.convert_timezone(F.lit("UTC"), F.lit(timezone), utc)
+    """What a clock in the time zone showed at the instant, as a timestamp without zone.
+
+    A cast would go through the session's time zone, so the clock is counted up from the epoch.
+    """
+    micros = F.unix_micros(F.from_utc_timestamp(instant, timezone))
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def local_date(instant: Column | str, timezone: str) -> Column:

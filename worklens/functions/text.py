@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructField
 
 # Unicode's White_Space property. Spark's plain trim removes the space character only.
 _WHITE_SPACE_CODES = (
@@ -32,10 +32,10 @@ def is_true(condition: Column | str) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def is_populated(name: str, kind: DataType) -> Column:
+def is_populated(column: StructField) -> Column:
     """Whether a column holds something. Blank text and empty lists do not; 0 and false do."""
-    if isinstance(kind, StringType):
-        return is_true(trimmed(name) != "")
-    if isinstance(kind, ArrayType):
-        return is_true(F.array_size(name) > 0)
-    return F.col(name).isNotNull()
+    if isinstance(column.dataType, StringType):
+        return is_true(trimmed(column.name) != "")
+    if isinstance(column.dataType, ArrayType):
+        return is_true(F.array_size(column.name) > 0)
+    return F.isnotnull(column.name)

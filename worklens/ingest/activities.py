@@ -102,7 +102,7 @@ def sideload_activities(tables: Tables, fields: DataFrame, activity: ActivityFie
 
 def reply_activities(tables: Tables, fields: DataFrame, activity: ActivityField | None) -> DataFrame:
     """Each reply's first entry for the activity field. A failed fetch leaves the activity unknown."""
-    replies = with_payload(tables["task_field_replies"], f"customfieldTasks: array<{ENTRY}>")
+    replies = with_payload(spread(tables["task_field_replies"]), f"customfieldTasks: array<{ENTRY}>")
     matching = F.filter("payload.customfieldTasks", lambda entry: _is_entry_of(entry, activity))
     values = replies.select(
         "task_id", F.col("payload").isNull().alias("fetch_failed"), F.get(matching, 0)["value"].alias("value")
@@ -149,7 +149,10 @@ def _is_entry_of(entry: Column, activity: ActivityField | None) -> Column:
 
 def _value_columns(value: Column) -> list[Column]:
     """A value is either an object that has its label with it, or text that may be an option's key."""
-    return [option_label(value).alias("own_label"), F.when(json_kind(value) != "object", field(value, "$")).alias("option_key")]
+    return [
+        option_label(value).alias("own_label"),
+        F.when(json_kind(value) != "object", field(value, "$")).alias("option_key"),
+    ]
 
 
 def _labelled(values: DataFrame, fields: DataFrame, activity: ActivityField | None) -> DataFrame:

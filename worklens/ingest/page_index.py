@@ -39,7 +39,7 @@ def index_pages(pages: DataFrame) -> DataFrame:
         "ids": id_list(F.col("records.id")),
         "raw": F.when(F.isnull("payload"), F.col("body")),
     }
-    return with_records(pages, dict.fromkeys(ENDPOINTS, REF), META).withColumns(columns).drop("body", "payload", "records")
+    return with_records(pages, ENDPOINTS, REF, META).withColumns(columns).drop("body", "payload", "records")
 
 
 def page_record_scan(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,11 @@ def newest_rolling_pull(pages: DataFrame) -> int | None:
     return pages.where(F.col("pull_mode") == "rolling").agg(F.max("pull_id")).first()[0]
 
 
+def newest_backfill_pull(pages: DataFrame, month: date) -> int | None:
+    fitting = (F.col("pull_mode") == "backfill") & (F.col("window_start") == F.lit(month))
+    return pages.where(fitting).agg(F.max("pull_id")).first()[0]
+
+
 def pages_of(pages: DataFrame, pull_id: int | None) -> DataFrame:
     """The pages of one pull; none if there is no pull."""
     return pages.where(F.lit(False) if pull_id is None else F.col("pull_id") == pull_id)
@@ -67,9 +73,8 @@ def timelog_records(pages: DataFrame, settings: Settings) -> DataFrame:
     listed = record["tagIds"].try_cast("array<bigint>")
     linked = record["tags"]["id"].try_cast("array<bigint>")
     tag_ids = id_list(F.coalesce(listed, linked))
-    editor = F.coalesce(
-        record["editedByUserId"], field(record["updatedBy"], "$.id", "bigint"), field(record["updatedBy"], "$", "bigint")
-    )
+    updater = record["updatedBy"]
+    editor = F.coalesce(record["editedByUserId"], field(updater, "$.id", "bigint"), field(updater, "$", "bigint"))
 
     def tagged(ids: Column) -> Column:
         return is_true(F.array_contains(ids, settings.out_of_scope_tag_id))

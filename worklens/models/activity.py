@@ -24,15 +24,22 @@ from worklens.storage.scratch import materialize, scratch_folder
 log = logging.getLogger(__name__)
 
 HELD_OUT_MONTHS = 2
-SMOOTHING = 0.1
+# Smoothing is added to every hashed feature, used or not, so it has to be small not to drown rare activities.
+SMOOTHING = 0.01
 SUGGESTIONS = "task_id bigint, known_activity string, suggested_activity string, confidence double"
 
 
 def examples(tables: Tables, train_before: date) -> DataFrame:
     """Undeleted tasks as tokens. Only an activity that the lookup has counts as a label."""
     known = tables["activity_groups"].select("activity", F.col("activity").alias("known_activity"))
-    tasks = lookup(features.tasks_with_category(tables, "description", "activity"), known, "activity", skew_from=tables["tasks"])
-    tokens = F.concat(features.words("name"), features.words("description"), features.labels("tasklist_name", "category_name"))
+    described = features.tasks_with_category(tables, "description", "activity")
+    tasks = lookup(described, known, "activity", skew_from=tables["tasks"])
+    tokens = F.concat(
+        features.words("name"),
+        features.words("name", features.WORD_PAIR),
+        features.words("description"),
+        features.labels("tasklist_name", "category_name"),
+    )
     is_training = F.isnotnull("known_activity") & features.created_before(train_before)
     return tasks.select("task_id", "known_activity", tokens.alias("tokens"), is_training.alias("is_training"))
 
@@ -57,7 +64,8 @@ def suggest(model: PipelineModel, tasks: DataFrame) -> DataFrame:
 
 def accuracy(suggestions: DataFrame) -> dict:
     is_right = (F.col("known_activity") == F.col("suggested_activity")).cast("int")
-    return suggestions.agg(F.count("known_activity").alias("labelled_tasks"), F.avg(is_right).alias("accuracy")).first().asDict()
+    figures = suggestions.agg(F.count("known_activity").alias("labelled_tasks"), F.avg(is_right).alias("accuracy"))
+    return figures.first().asDict()
 
 
 def suggest_missing_activity(

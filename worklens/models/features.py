@@ -17,6 +17,9 @@ from worklens.sources.tables import Tables
 # Hashing fixes a model's size, however many words and projects there are.
 HASHED_FEATURES = 2**15
 
+WORD = r"(\p{L}+)"
+WORD_PAIR = r"(?<!\p{L})(?=(\p{L}++\P{L}++\p{L}++))"
+
 
 def tasks_with_category(tables: Tables, *columns: str) -> DataFrame:
     tasks = undeleted_tasks(tables).select("task_id", "project_id", "name", "tasklist_name", "created_at", *columns)
@@ -28,9 +31,9 @@ def created_before(day: date) -> Column:
     return is_true(F.col("created_at") < F.lit(datetime.combine(day, time.min, UTC)))
 
 
-def words(column: str) -> Column:
+def words(column: str, pattern: str = WORD) -> Column:
     """The lower-cased words of the whole text, marked with their column. Numbers say nothing and are left out."""
-    found = F.regexp_extract_all(F.lower(F.coalesce(column, F.lit(""))), F.lit(r"(\p{L}+)"))
+    found = F.regexp_extract_all(F.lower(F.coalesce(column, F.lit(""))), F.lit(pattern))
     return F.transform(found, lambda word: F.concat(F.lit(f"{column}:"), word))
 
 

@@ -6,63 +6,82 @@ spread. Medians and quartiles are used because the entries being looked for woul
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.functions.text import is_true
+from worklens.operators.frames import concurrently
 from worklens.operators.lookup import Lookup, enrich, lookup
 from worklens.operators.running import with_total_before
 from worklens.reports import common, exceptions
 from worklens.settings import DEFAULTS, Settings
-from worklens.sources.tables import Source, open_tables
+from worklens.sources.tables import Source, Tables, open_tables
 from worklens.storage.scratch import materialize
 
 MIN_SCORE = 3.5
-# A person's own figures weigh as much as everyone's once they rest on this many entries.
-PRIOR_ENTRIES = {"length": 10, "rate": 2}
-# Spreads below these log distances are not believed: any discount would be extreme for a fixed rate.
-MIN_SPREAD = {"length": 0.35, "rate": 0.2}
 # The distance between the quartiles of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
 
+SHOWN = ("timelog_id", "log_date", "user_id", "project_id", "task_id", "activity", "minutes", "billable_rate")
+
 
-def usual(entries: DataFrame, measure: str, group: Column, own: Column) -> DataFrame:
-    """Centre and spread of a measure for each `own` key, drawn towards those of its `group` if it has few entries.
+@dataclass(frozen=True)
+class Measure:
+    """A log-scale column, and how to learn what is usual for it.
 
-    Values are counted first, in steps of 1%, so a group's state is a small histogram at any size.
+    A person is compared with themselves, and with everyone, on entries `alike` in these columns.
+    Their own figures weigh as much as everyone's once they rest on `prior_entries`. A spread below
+    `min_spread` is not believed: against a fixed rate, any discount would look extreme.
     """
-    value = F.round(measure, 2).alias("value")
-    histogram = entries.where(F.isnotnull(measure)).groupBy(group.alias("group"), own.alias("own"), value).count()
-    quartiles = F.percentile("value", [0.25, 0.5, 0.75], F.col("count"))
-    figures = {"centre": F.get(quartiles, 1), "spread": (F.get(quartiles, 2) - F.get(quartiles, 0)) / NORMAL_IQR}
-    everyone = histogram.groupBy("group").agg(*[figure.alias(f"common_{name}") for name, figure in figures.items()])
-    each = materialize(
-        histogram.groupBy("group", "own").agg(F.sum("count").alias("n"), *[figure.alias(name) for name, figure in figures.items()])
-    )
-    weight = F.col("n") / (F.col("n") + PRIOR_ENTRIES[measure])
 
-    def blend(name: str) -> Column:
-        return weight * F.col(name) + (1 - weight) * F.col(f"common_{name}")
+    name: str
+    alike: tuple[str, ...]
+    prior_entries: int
+    min_spread: float
 
-    return lookup(each, materialize(everyone), "group").select(
-        F.col("own").alias(f"{measure}_key"),
-        blend("centre").alias(f"{measure}_centre"),
-        F.greatest(blend("spread"), F.lit(MIN_SPREAD[measure])).alias(f"{measure}_spread"),
-    )
+    def keys(self) -> dict[str, Column]:
+        """Keys as structs, in which a missing person or activity is a value like any other."""
+        group = F.struct(F.lit(self.name).alias("measure"), *self.alike)
+        return {f"{self.name}_group": group, f"{self.name}_key": F.struct("user_id", *self.alike)}
 
+    def usual(self, entries: DataFrame) -> DataFrame:
+        """Centre and spread per person. Values are rounded to 1% first, which bounds a group's state."""
+        group, key = self.keys()
+        values = entries.where(F.isnotnull(self.name)).select(group, key, F.round(self.name, 2).alias("value"))
+        quartiles = F.percentile("value", [0.25, 0.5, 0.75], F.col("count"))
+        centre, spread = F.get(quartiles, 1), (F.get(quartiles, 2) - F.get(quartiles, 0)) / NORMAL_IQR
+        histogram = values.groupBy(group, key, "value").count()
+        everyone = histogram.groupBy(group).agg(centre.alias("common_centre"), spread.alias("common_spread"))
+        own = histogram.groupBy(group, key).agg(
+            F.sum("count").alias("n"), centre.alias("centre"), spread.alias("spread")
+        )
+        weight = F.col("n") / (F.col("n") + self.prior_entries)
 
-def unusual_time_entries(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Entries far longer than the person usually takes for the activity, or billed far from their usual rate.
+        def blend(figure: str) -> Column:
+            return weight * F.col(figure) + (1 - weight) * F.col(f"common_{figure}")
 
-    Every entry that scores at least 3.5 spreads is returned, with its `place` by score, the
-    `reason` and what would have been usual. `caught_by_rules` tells whether a fixed exception rule
-    lists it too, if only among thousands. Leave is not scored, and short entries are no finding.
-    """
-    tables = open_tables(spark, source)
+        blended = lookup(own, materialize(everyone), group, skew_from=values).select(
+            key,
+            blend("centre").alias(f"{self.name}_centre"),
+            F.greatest(blend("spread"), F.lit(self.min_spread)).alias(f"{self.name}_spread"),
+        )
+        return materialize(blended)
+
+    def deviation(self) -> Column:
+        return (F.col(self.name) - F.col(f"{self.name}_centre")) / F.col(f"{self.name}_spread")
+
+
+LENGTH = Measure("length", ("activity",), prior_entries=10, min_spread=0.35)
+RATE = Measure("rate", (), prior_entries=2, min_spread=0.2)
+
+
+def measured_entries(tables: Tables, settings: Settings) -> DataFrame:
+    """Entries with time, other than leave, with their measures. Only billed entries have a rate."""
     worked = common.worked_entries(tables).where(~common.is_leave(settings))
-    shown = ("timelog_id", "log_date", "user_id", "project_id", "task_id", "minutes", "billable_rate")
-    in_context = enrich(
-        worked.select(*shown, "hours", "is_billable"),
+    entries = enrich(
+        worked.select(*[name for name in SHOWN if name != "activity"], "hours", "is_billable"),
         Lookup(tables["tasks"].select("task_id", "activity"), "task_id"),
         Lookup(common.unique_projects(tables, "category_name"), "project_id"),
     )
@@ -71,39 +90,41 @@ def unusual_time_entries(spark: SparkSession, source: Source, settings: Settings
         | (exceptions.is_billed_time() & exceptions.is_internal_project(settings))
         | exceptions.is_recent_without_task(settings)
     )
-    rated = F.col("is_billable") & F.isnotnull("billable_rate")
-    entries = materialize(
-        in_context.select(
-            *shown,
-            "activity",
-            is_true(caught).alias("caught_by_rules"),
-            F.log("minutes").alias("length"),
-            F.when(rated, F.log1p(F.greatest("billable_rate", F.lit(0.0)))).alias("rate"),
-            # Keys as text, so that a missing person or activity is a group like any other.
-            F.to_json(F.struct("user_id", "activity")).alias("length_key"),
-            F.to_json(F.struct("user_id")).alias("rate_key"),
-        )
-    )
-    scored = enrich(
-        entries,
-        Lookup(usual(entries, "length", F.to_json(F.struct("activity")), F.col("length_key")), "length_key"),
-        Lookup(usual(entries, "rate", F.lit("firm"), F.col("rate_key")), "rate_key"),
+    is_rated = F.col("is_billable") & F.isnotnull("billable_rate")
+    return entries.select(
+        *SHOWN,
+        is_true(caught).alias("caught_by_rules"),
+        F.log("minutes").alias(LENGTH.name),
+        F.when(is_rated, F.log1p(F.greatest("billable_rate", F.lit(0.0)))).alias(RATE.name),
     )
-    too_long = (F.col("length") - F.col("length_centre")) / F.col("length_spread")
-    off_rate = (F.col("rate") - F.col("rate_centre")) / F.col("rate_spread")
-    reason = F.when(F.abs(off_rate) > too_long, F.when(off_rate > 0, "rate_too_high").otherwise("rate_too_low"))
-    findings = materialize(
-        scored.select(
-            *shown,
-            "activity",
-            F.round(F.greatest(too_long, F.abs(off_rate)), 2).alias("score"),
-            reason.otherwise("too_long").alias("reason"),
-            F.round(F.exp("length_centre"), 1).alias("usual_minutes"),
-            F.round(F.expm1("rate_centre"), 2).alias("usual_rate"),
-            "caught_by_rules",
-        ).where(F.col("score") >= MIN_SCORE)
-    )
-    # Places come from the number of entries per score, so the findings are never sorted in one task.
+
+
+def with_place(findings: DataFrame) -> DataFrame:
+    """Ranks by score, ties sharing a place. Entries are counted per score, and never sorted in one task."""
     steps = findings.groupBy("score").count().withColumn("step", F.round(F.col("score") * -100).cast("long"))
-    places = with_total_before(steps, [], "step", "count", "ahead").select("score", (F.col("ahead") + 1).alias("place"))
+    ranked = with_total_before(steps, [], "step", "count", "ahead")
+    places = ranked.select("score", (F.col("ahead") + 1).alias("place"))
     return lookup(findings, places, "score").select("place", *findings.columns)
+
+
+def unusual_time_entries(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Entries far longer than the person usually takes for the activity, or billed far from their usual rate.
+
+    Every entry that scores at least 3.5 spreads is returned, with its `place` by score, the
+    `reason` and what would have been usual. `caught_by_rules` tells whether a fixed exception rule
+    lists it too, if only among thousands. Leave is not scored, and short entries are no finding.
+    """
+    measured = materialize(measured_entries(open_tables(spark, source), settings))
+    entries = measured.withColumns(LENGTH.keys() | RATE.keys())
+    usual = concurrently(spark, {"length_key": lambda: LENGTH.usual(entries), "rate_key": lambda: RATE.usual(entries)})
+    too_long, off_rate = LENGTH.deviation(), RATE.deviation()
+    reason = F.when(F.abs(off_rate) > too_long, F.when(off_rate > 0, "rate_too_high").otherwise("rate_too_low"))
+    scored = enrich(entries, *[Lookup(table, key) for key, table in usual.items()]).select(
+        *SHOWN,
+        F.round(F.greatest(too_long, F.abs(off_rate)), 2).alias("score"),
+        reason.otherwise("too_long").alias("reason"),
+        F.round(F.exp("length_centre"), 1).alias("usual_minutes"),
+        F.round(F.expm1("rate_centre"), 2).alias("usual_rate"),
+        "caught_by_rules",
+    )
+    return with_place(materialize(scored.where(F.col("score") >= MIN_SCORE)))

@@ -63,6 +63,26 @@ def enrich(rows: DataFrame, *lookups: Lookup, skew_from: DataFrame | None = None
     return joined
 
 
+def enrich_wide(rows: DataFrame, *bundles: Sequence[Lookup]) -> DataFrame:
+    """Left lookups for wide rows, which are shuffled once per bundle instead of once per lookup.
+
+    The keys of a bundle should occur in few combinations, such as an entry's three people. Its
+    lookups are made on those combinations, and the outcome is joined to the rows as one table.
+    """
+    lookups: list[Lookup] = []
+    combined: dict[str, Column] = {}
+    for bundle in bundles:
+        if sum(not fits_broadcast(each.table) for each in bundle) < 2:
+            lookups += bundle
+            continue
+        keys, name = [each.key for each in bundle], f"_keys_{len(combined)}"
+        # Structs are equal even where their fields are null, so every row finds its combination.
+        combined[name] = F.struct(*keys)
+        resolved = enrich(rows.select(*keys).distinct(), *bundle, skew_from=rows)
+        lookups.append(Lookup(resolved.withColumn(name, combined[name]).drop(*keys), name))
+    return enrich(rows.withColumns(combined), *lookups).drop(*combined)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return limit > 0 and input_bytes(table) <= limit

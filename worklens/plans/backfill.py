@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -11,21 +10,24 @@ from pyspark.sql import functions as F
 
 from worklens.functions.dates import month_label
 from worklens.functions.numbers import or_zero
-from worklens.ingest.timelogs import Pull, list_pulls
+from worklens.ingest.timelogs import newest_backfill_pull
 from worklens.operators.frames import concurrently, local_frame, union_all
 from worklens.periods import DateWindow, parse_months
 from worklens.plans import stages
-from worklens.plans.run import SUCCESS, Run
+from worklens.plans.run import SUCCESS, Run, Stage
 from worklens.plans.sync import history_audits, trial_run
 from worklens.settings import DEFAULTS, Settings
 
 SAMPLE_MONTHS = "2026-05, 2026-03,2025-12,2026-03,,2025-11"
+MONTH_REPORT = (
+    "month_label string, status string, rows_before bigint, rows_pulled bigint, rows_written bigint, "
+    "removed_entries bigint"
+)
 
 
-def prepare_month(run: Run, month: date, pulls: Sequence[Pull]) -> stages.PreparedWindow:
+def prepare_month(run: Run, month: date) -> stages.PreparedWindow:
     """Stages the newest backfill pull that starts with the month; no such pull means no records."""
-    fitting = [pull.pull_id for pull in pulls if pull.mode == "backfill" and pull.window.start == month]
-    return stages.prepare_window(run, DateWindow.month(month), max(fitting, default=None))
+    return stages.prepare_window(run, DateWindow.month(month), partial(newest_backfill_pull, month=month))
 
 
 def run_backfill(run: Run, months: str) -> dict:
@@ -36,10 +38,9 @@ def run_backfill(run: Run, months: str) -> dict:
     """
     wanted = parse_months(months)
     run.warehouse.prepare(["timelogs"])
-    pulls = list_pulls(run.landing["timelog_pages"])
 
-    def reload(month: date):
-        return prepare_month(run, month, pulls).commit()
+    def reload(month: date) -> Stage:
+        return prepare_month(run, month).commit()
 
     done = concurrently(run.spark, {f"{month:%Y-%m}": partial(reload, month) for month in wanted})
     return run.finish(
@@ -56,19 +57,12 @@ def backfill_months(
     """Trial of a backfill: for each month its status, its rows before and after, and the entries it lost."""
     windows = [DateWindow.month(month) for month in parse_months(months)]
     run = trial_run(spark, folder, settings, "timelogs", "projects", "tasks")
-    reported = [
-        (
-            label, stage["status"], stage["rows_before"], stage["rows_pulled"], stage["rows_written"] or 0,
-            (stage["checks"].get("removed_entries") or {}).get("removed") if stage["status"] == SUCCESS else 0,
-        )
-        for label, stage in run_backfill(run, months)["months"].items()
-    ]
-    outcome = local_frame(
-        spark,
-        reported,
-        "month_label string, status string, rows_before bigint, rows_pulled bigint, rows_written bigint, "
-        "removed_entries bigint",
-    )
+    reported = []
+    for label, stage in run_backfill(run, months)["months"].items():
+        removals = (stage["checks"]["removed_entries"] or {}) if stage["status"] == SUCCESS else {"removed": 0}
+        counts = stage["rows_before"], stage["rows_pulled"], stage["rows_written"] or 0, removals.get("removed")
+        reported.append((label, stage["status"], *counts))
+    outcome = local_frame(spark, reported, MONTH_REPORT)
     table = run.warehouse.table("timelogs")
     stored = (
         union_all(table.read(window) for window in windows)

@@ -3,6 +3,7 @@ when a sync is killed or two jobs overlap."""
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date
 
@@ -10,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens import schemas
-from worklens.ingest.timelogs import list_pulls
 from worklens.operators.frames import concurrently, union_all
 from worklens.plans.backfill import prepare_month
 from worklens.plans.maintenance import monthly_totals
@@ -38,12 +38,10 @@ def full_sync_restart(spark: SparkSession, folder: str, settings: Settings = DEF
         if table == "timelogs":
             raise Killed
 
-    first = replace(trial_run(spark, folder, settings, *schemas.SYNCED, "activity_groups"), before_commit=kill_before_time)
+    first = trial_run(spark, folder, settings, *schemas.SYNCED, "activity_groups")
     path = first.warehouse.folder.path
-    try:
-        run_sync(first)
-    except Killed:
-        pass
+    with suppress(Killed):
+        run_sync(replace(first, before_commit=kill_before_time))
     stopped = _table_figures(Warehouse(spark, path), "stopped", settings)
     run_sync(Run(Warehouse(spark, path), open_tables(spark, folder), settings))
     return stopped.unionByName(_table_figures(Warehouse(spark, path), "restarted", settings))
@@ -59,11 +57,7 @@ def overlapping_sync_and_backfill(
     sync = trial_run(spark, folder, settings, "timelogs", "projects")
     backfill = Run(Warehouse(spark, sync.warehouse.folder.path), sync.landing, settings)
     prepared = concurrently(
-        spark,
-        {
-            "sync": lambda: prepare_rolling_window(sync),
-            "backfill": lambda: prepare_month(backfill, month, list_pulls(backfill.landing["timelog_pages"])),
-        },
+        spark, {"sync": lambda: prepare_rolling_window(sync), "backfill": lambda: prepare_month(backfill, month)}
     )
     concurrently(spark, {name: window.commit for name, window in prepared.items()})
     fresh = F.count_if(F.col("synced_at") == F.lit(settings.now))

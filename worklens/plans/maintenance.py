@@ -82,7 +82,10 @@ def rebuild_timelogs_by_month(spark: SparkSession, folder: str, settings: Settin
     table = Warehouse.trial(spark, folder, "timelogs").table("timelogs")
     rebuild_by_month(table)
     return monthly_totals(
-        table.read(), first_log_date=F.min("log_date"), last_log_date=F.max("log_date"), last_synced_at=F.max("synced_at")
+        table.read(),
+        first_log_date=F.min("log_date"),
+        last_log_date=F.max("log_date"),
+        last_synced_at=F.max("synced_at"),
     )
 
 

@@ -98,9 +98,8 @@ def run_publish(run: Run, waves: Sequence[Sequence[Report]] = REPORT_WAVES) -> d
     results: dict[str, dict] = {}
     for wave in waves:
         tables = Tables(**readable)
-        done = concurrently(
-            run.spark, {report.__name__: partial(publish_report, warehouse, report, tables, run.settings) for report in wave}
-        )
+        jobs = {report.__name__: partial(publish_report, warehouse, report, tables, run.settings) for report in wave}
+        done = concurrently(run.spark, jobs)
         readable |= {name: warehouse.report(name).read() for name, result in done.items() if result["status"] == OK}
         results |= done
 
@@ -111,7 +110,7 @@ def run_publish(run: Run, waves: Sequence[Sequence[Report]] = REPORT_WAVES) -> d
 
 
 def refresh_client_months(warehouse: Warehouse, window: DateWindow, settings: Settings) -> None:
-    """Recomputes the stored client report for the whole months of a window, reading only their entries."""
+    """Recomputes the published client report for the whole months of a window, reading only their entries."""
     tables = warehouse.tables().replacing(timelogs=warehouse.table("timelogs").read(window))
     report = warehouse.report("client_month")
     report.replace_windows([window], report.stage(clients.client_month(warehouse.spark, tables, settings)).parts)
@@ -141,7 +140,7 @@ def refresh_client_month(spark: SparkSession, folder: str, settings: Settings =
     def publish() -> None:
         report.replace(report.stage(clients.client_month(spark, run.warehouse.tables(), settings)))
 
-    stage = concurrently(spark, {"report": publish, "window": lambda: prepare_rolling_window(run)})["window"].commit()
-    if stage.status == SUCCESS:
+    prepared = concurrently(spark, {"report": publish, "window": partial(prepare_rolling_window, run)})["window"]
+    if prepared.commit().status == SUCCESS:
         refresh_client_months(run.warehouse, settings.rolling_window, settings)
     return report.read()

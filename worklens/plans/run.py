@@ -6,7 +6,7 @@ import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
 
@@ -78,19 +78,21 @@ class Stage:
     fill_rates: dict[str, float] | None = None
     underfilled_columns: list[str] | None = None
     checks: dict[str, object] = field(default_factory=dict)
+    error: Exception | None = None
 
     def as_json(self) -> dict:
-        return asdict(self)
+        return {name: value for name, value in vars(self).items() if name != "error"}
 
 
 @contextmanager
-def isolated(name: str, stage: Stage) -> Iterator[Stage]:
+def isolated(name: str, stage: Stage | None = None) -> Iterator[Stage]:
     """An error in here fails the stage, and only the stage."""
+    stage = stage or Stage()
     try:
         yield stage
     except Exception as error:
         log.error("stage %s failed: %s", name, error, exc_info=not isinstance(error, RefusedLoad))
-        stage.status, stage.reason = FAILED, str(error)
+        stage.status, stage.reason, stage.error = FAILED, str(error), error
 
 
 def run_checks(spark: SparkSession, checks: Mapping[str, Callable[[], object]]) -> dict[str, object]:

@@ -1,5 +1,5 @@
-"""The four loads. Each parses its pages once, quarantines what it cannot use, stages the new rows,
-checks them, and only then lets them take effect."""
+"""The four loads. Each parses its pages once, stages the new rows, quarantines what it cannot use,
+checks the rows, and only then lets them take effect."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ from worklens.plans.run import SUCCESS, Run, Stage, as_records, counts_by, diges
 from worklens.sources.pages import EMPTY_PAGE, HARMLESS_FATES, UNREADABLE_PAGE, live, rejects
 from worklens.sources.tables import Tables
 from worklens.storage.guards import RefusedLoad, check_full_load, check_window_load
-from worklens.storage.table import Load
+from worklens.storage.table import ALL_DATES, Load
 
 log = logging.getLogger(__name__)
 
@@ -30,63 +30,71 @@ Checks = Mapping[str, Callable[[], object]]
 def load_projects(run: Run) -> Stage:
     """Replaces the projects table."""
     parsers = projects.project_records, projects.budget_records, projects.category_records, projects.company_records
-    with isolated("projects", Stage()) as stage, cached(*[parse(run.landing) for parse in parsers]) as records:
+    with isolated("projects") as stage, cached(*[parse(run.landing) for parse in parsers]) as records:
         pulled, budgets, categories, companies = records
-
-        def checks(new: DataFrame) -> Checks:
-            return {
-                "name_resolution": lambda: as_records(landing.name_resolution(pulled, categories, companies)),
-                "task_scope": lambda: counts_by(
-                    scope.scope_breakdown(pulled, run.settings), "scope_bucket", F.col("record_count")
-                ),
-                "budget_setup": lambda: counts_by(setup.budget_findings(Tables(projects=new), run.settings), "finding"),
-                "junk_amounts": lambda: _junk_amounts(budgets, "budgets"),
-            }
-
-        _replace_table(run, "projects", stage, records, lambda: projects.project_rows(*records, run.settings), checks)
+        load = _stage(run, "projects", projects.project_rows(*records, run.settings))
+        new = Tables(projects=load.read())
+        checks = {
+            "name_resolution": lambda: as_records(landing.name_resolution(pulled, categories, companies)),
+            "task_scope": lambda: counts_by(
+                scope.scope_breakdown(pulled, run.settings), "scope_bucket", F.col("record_count")
+            ),
+            "budget_setup": lambda: counts_by(setup.budget_findings(new, run.settings), "finding"),
+            "junk_amounts": lambda: _junk_amounts(budgets, "budgets"),
+        }
+        _inspect(run, stage, load, records, checks)
+        _replace_table(run, stage, load)
     return stage
 
 
 def load_tasks(run: Run) -> Stage:
     """Replaces the tasks table with the tasks of the projects that this landing puts in scope."""
     with (
-        isolated("tasks", Stage()) as stage,
+        isolated("tasks") as stage,
         cached(
             tasks.task_records(run.landing),
             activities.field_records(run.landing),
             projects.task_scope(projects.project_records(run.landing), run.settings),
         ) as (pulled, fields, in_scope),
     ):
-        found = concurrently(run.spark, {"no_scope": in_scope.isEmpty, "activity": lambda: _activities(run, fields)})
-        if found["no_scope"]:
-            raise RefusedLoad("tasks", "an empty project scope", 0, run.warehouse.table("tasks").count())
-        field, source, labels = found["activity"]
-
-        def checks(new: DataFrame) -> Checks:
-            tables = run.warehouse.tables().replacing(tasks=new)
-            return {
-                "outcomes": lambda: dict(scope.task_outcomes(pulled, in_scope).collect()),
-                "activity": lambda: {"source": source, "tasks_resolved": new.where("activity IS NOT NULL").count()},
-                "failed_fetches": lambda: labels.where("fetch_failed").count() if source == "per_task_replies" else 0,
-                "unmapped_activities": lambda: digest(
-                    setup.unmapped_labels(tables, fields, field), "activity", warning="activities have no group"
-                ),
-                "activity_color_drift": lambda: digest(
-                    setup.color_drift(tables, fields, field), "activity", warning="activities have changed colour"
-                ),
-            }
-
-        _replace_table(
-            run, "tasks", stage, (pulled, fields), lambda: tasks.task_rows(pulled, in_scope, labels, run.settings), checks
+        found = concurrently(
+            run.spark,
+            {
+                "projects": in_scope.count,
+                "field": lambda: activities.find_activity_field(fields, run.settings),
+                "sideload": lambda: activities.has_sideload(run.landing),
+            },
         )
+        if not found["projects"]:
+            raise RefusedLoad("tasks", "an empty project scope", 0, run.warehouse.table("tasks").count())
+        field = found["field"]
+        source, labels = _activity_labels(run, fields, field, found["sideload"])
+        load = _stage(run, "tasks", tasks.task_rows(pulled, in_scope, labels, run.settings))
+        new = run.warehouse.tables().replacing(tasks=load.read())
+        checks = {
+            "outcomes": lambda: dict(scope.task_outcomes(pulled, in_scope).collect()),
+            "tasks_with_activity": new["tasks"].where(F.isnotnull("activity")).count,
+            "unmapped_activities": lambda: digest(
+                setup.unmapped_labels(new, fields, field), "activity", warning="activities have no group"
+            ),
+            "activity_color_drift": lambda: digest(
+                setup.color_drift(new, fields, field), "activity", warning="activities have changed colour"
+            ),
+        }
+        if source == "per_task_replies":
+            checks["failed_fetches"] = labels.where("fetch_failed").count
+        _inspect(run, stage, load, [pulled, fields], checks)
+        stage.checks |= {"projects_in_scope": found["projects"], "activity_source": source}
+        _replace_table(run, stage, load)
     return stage
 
 
 def load_people(run: Run) -> Stage:
     """Replaces the people table."""
-    with isolated("people", Stage()) as stage, cached(people.people_records(run.landing)) as (pulled,):
-        checks = {"junk_amounts": lambda: _junk_amounts(pulled, "people")}
-        _replace_table(run, "people", stage, [pulled], lambda: people.people_rows(pulled, run.settings), lambda _: checks)
+    with isolated("people") as stage, cached(people.people_records(run.landing)) as (pulled,):
+        load = _stage(run, "people", people.people_rows(pulled, run.settings))
+        _inspect(run, stage, load, [pulled], {"junk_amounts": lambda: _junk_amounts(pulled, "people")})
+        _replace_table(run, stage, load)
     return stage
 
 
@@ -97,7 +105,7 @@ class PreparedWindow:
     run: Run
     window: DateWindow
     stage: Stage
-    load: Load | None
+    load: Load | None = None
 
     def commit(self) -> Stage:
         """Swaps the window, keeping whatever other runs have done to other dates in the meantime."""
@@ -112,90 +120,83 @@ class PreparedWindow:
         return self.stage
 
 
-def prepare_window(run: Run, window: DateWindow, pull_id: int | None) -> PreparedWindow:
-    """Stages one pull's entries for a window. The stage's row counts are those of the window."""
-    with isolated(f"timelogs {window}", Stage()) as stage:
-        table = run.warehouse.table("timelogs")
-        pages = timelogs.pages_of(run.landing["timelog_pages"], pull_id)
-        with cached(timelogs.timelog_records(pages, run.settings)) as (parsed,):
-            records = timelogs.confined(parsed, window.holds("log_date"))
-            stored = table.read(window)
-            _account(run, f"timelogs-{window.start}", stage, [records], stored.count)
-            load = table.stage(live(records).withColumn("synced_at", F.lit(run.settings.now)), schemas.TIMELOGS)
-            old, new = (rows.withColumn("pull_id", F.lit(0)) for rows in (stored, load.read()))
+def prepare_window(run: Run, window: DateWindow, choose_pull: Callable[[DataFrame], int | None]) -> PreparedWindow:
+    """Stages a window's entries from the pull chosen among the pages. Row counts are those of the window."""
+    with isolated(f"timelogs {window}") as stage:
+        all_pages = run.landing["timelog_pages"]
+        pull_id = choose_pull(all_pages)
+        parsed = timelogs.timelog_records(timelogs.pages_of(all_pages, pull_id), run.settings)
+        with cached(timelogs.confined(parsed, window.holds("log_date"))) as (records,):
+            load = _stage(run, "timelogs", live(records).withColumn("synced_at", F.lit(run.settings.now)))
+            old, new = (rows.withColumn("pull_id", F.lit(0)) for rows in (load.table.read(window), load.read()))
             checks = {
                 "removed_entries": lambda: _removed_entries(run, window, old, new),
-                "removed_by_project": lambda: as_records(pulls.removals_by_project(old, new).drop("pull_id")),
-                "out_of_scope_tag": lambda: _tag_cross_check(parsed),
+                "out_of_scope_tag": lambda: _tag_cross_check(records),
             }
-            _inspect(run, stage, load, checks)
+            _inspect(run, stage, load, [records], checks, window)
+        stage.checks["pull_id"] = pull_id
         check_window_load(load, window, stage.rows_before)
         return PreparedWindow(run, window, stage, load)
-    return PreparedWindow(run, window, stage, None)
+    return PreparedWindow(run, window, stage)
 
 
-def _replace_table(
-    run: Run,
-    name: str,
-    stage: Stage,
-    records: Sequence[DataFrame],
-    new_rows: Callable[[], DataFrame],
-    checks: Callable[[DataFrame], Checks],
-) -> None:
-    table = run.warehouse.table(name)
-    _account(run, name, stage, records, table.count)
-    load = table.stage(new_rows(), schemas.SYNCED[name])
-    _inspect(run, stage, load, checks(load.read()))
-    check_full_load(load, stage.rows_before, run.allow_shrink, run.settings.min_replace_ratio)
-    run.before_commit(name)
-    table.replace(load)
-    _succeed(stage, load)
+def _stage(run: Run, name: str, rows: DataFrame) -> Load:
+    """The first job over a stage's cached records, so that those after it never parse a page again."""
+    return run.warehouse.table(name).stage(rows, schemas.SYNCED[name])
 
 
-def _account(
-    run: Run, name: str, stage: Stage, records: Sequence[DataFrame], count_stored: Callable[[], int | None]
+def _inspect(
+    run: Run, stage: Stage, load: Load, records: Sequence[DataFrame], checks: Checks, window: DateWindow = ALL_DATES
 ) -> None:
-    """Counts what was pulled, by fate, and quarantines the unusable. The first frame is the stage's own endpoint."""
-    rejected = union_all(map(rejects, records))
-    results = concurrently(
+    """Counts what is stored, pulled and staged, quarantines the unusable and runs the stage's audits.
+
+    The first of `records` is the stage's own endpoint; the others are those that it looks things up in.
+    """
+    name = load.table.name
+    quarantine = run.warehouse.quarantine_path(run.run_id, name if window == ALL_DATES else f"{name}-{window.start}")
+    checks = {"fill": lambda: measure_fill({name: load.read()}, run.settings)[0], **checks}
+    done = concurrently(
         run.spark,
         {
-            "stored": count_stored,
+            "staged": lambda: load.rows,
+            "stored": lambda: load.table.count(window),
             "fates": lambda: counts_by(records[0], "fate"),
-            "quarantine": lambda: rejected.write.parquet(run.warehouse.quarantine_path(run.run_id, name)),
+            "quarantine": lambda: union_all(map(rejects, records)).write.parquet(quarantine),
+            "checks": lambda: run_checks(run.spark, checks),
         },
     )
-    stage.rows_before = stage.rows_after = results["stored"]
-    stage.fates = results["fates"]
+    stage.rows_before = stage.rows_after = done["stored"]
+    stage.fates, stage.checks = done["fates"], done["checks"]
     stage.rows_pulled = sum(n for fate, n in stage.fates.items() if fate not in (EMPTY_PAGE, UNREADABLE_PAGE))
     if unusable := {fate: n for fate, n in stage.fates.items() if fate not in HARMLESS_FATES}:
-        log.warning("%s: quarantined %s", name, unusable)
-
-
-def _inspect(run: Run, stage: Stage, load: Load, checks: Checks) -> None:
-    """Counts the staged rows and runs the stage's audits on them, before the guard decides."""
-    fill = {"fill": lambda: measure_fill({load.table.name: load.read()}, run.settings)[0]}
-    results = concurrently(run.spark, {"rows": lambda: load.rows, "checks": lambda: run_checks(run.spark, {**fill, **checks})})
-    stage.checks = results["checks"]
+        log.warning("%s: quarantined %s in %s", name, unusable, quarantine)
     if (rates := stage.checks.pop("fill")) is not None:
         stage.fill_rates = {row.column_name: row.fill_rate for row in rates}
         stage.underfilled_columns = sorted(row.column_name for row in rates if row.underfilled)
 
 
+def _replace_table(run: Run, stage: Stage, load: Load) -> None:
+    check_full_load(load, stage.rows_before, run.allow_shrink, run.settings.min_replace_ratio)
+    run.before_commit(load.table.name)
+    load.table.replace(load)
+    _succeed(stage, load)
+
+
 def _succeed(stage: Stage, load: Load) -> None:
     stage.status, stage.rows_written, stage.rows_after = SUCCESS, load.rows, load.rows
 
 
-def _activities(run: Run, fields: DataFrame) -> tuple[activities.ActivityField | None, str | None, DataFrame | None]:
-    """The activity field, the source of its values and the values. Tasks load without them if need be."""
-    field = activities.find_activity_field(fields, run.settings)
+def _activity_labels(
+    run: Run, fields: DataFrame, field: activities.ActivityField | None, has_sideload: bool
+) -> tuple[str | None, DataFrame | None]:
+    """Where the tasks' activities come from, and the activities. Tasks load without them if need be."""
     if field is None:
         log.warning("there is no custom field %r; tasks get no activity", run.settings.activity_field_name)
-        return None, None, None
-    if activities.has_sideload(run.landing):
-        return field, "sideload", activities.sideload_activities(run.landing, fields, field)
+        return None, None
+    if has_sideload:
+        return "sideload", activities.sideload_activities(run.landing, fields, field)
     log.warning("the task pages have no sideload; using the per-task replies")
-    return field, "per_task_replies", activities.reply_activities(run.landing, fields, field)
+    return "per_task_replies", activities.reply_activities(run.landing, fields, field)
 
 
 def _junk_amounts(records: DataFrame, endpoint: str) -> int:
@@ -209,6 +210,8 @@ def _removed_entries(run: Run, window: DateWindow, old: DataFrame, new: DataFram
     found = as_records(pulls.removal_counts(old, new, run.warehouse.tables(), run.settings).drop("pull_id"))
     nothing = {"previously_stored": 0, "removed": 0, "removed_on_archived_projects": 0, "warning": "none"}
     report = found[0] if found else nothing
+    by_project = pulls.removals_by_project(old, new).drop("pull_id").orderBy("place")
+    report["by_project"] = as_records(by_project) if report["removed"] else []
     if report["warning"] != "none":
         log.warning("the pull for %s lacks stored entries and may be short: %s", window, report)
     return report

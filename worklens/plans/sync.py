@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from worklens.audits.coverage import missing_task_top_projects, timelog_join_cov
 from worklens.ingest.timelogs import newest_rolling_pull
 from worklens.operators.frames import concurrently, local_frame
 from worklens.plans import stages
-from worklens.plans.run import SKIPPED, SUCCESS, Run, Stage, as_records, digest, isolated, run_checks
+from worklens.plans.run import SKIPPED, SUCCESS, Run, Stage, as_records, digest, run_checks
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.tables import open_tables
+from worklens.storage.guards import RefusedLoad
 from worklens.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,20 +40,22 @@ def run_sync(run: Run) -> dict:
     other run side by side. Time takes effect last, so that entries never get ahead of their tasks.
     """
     columns_added = run.warehouse.prepare(schemas.WAREHOUSE)
-    first = concurrently(run.spark, {"projects": lambda: stages.load_projects(run), "people": lambda: stages.load_people(run)})
+    loads = {"projects": partial(stages.load_projects, run), "people": partial(stages.load_people, run)}
+    done = concurrently(run.spark, loads)
 
     def load_tasks() -> Stage:
-        if first["projects"].status == SUCCESS:
+        if done["projects"].status == SUCCESS:
             return stages.load_tasks(run)
         log.warning("tasks are skipped because projects failed")
         return Stage(SKIPPED, "projects failed, so the task scope is unknown")
 
-    second = concurrently(run.spark, {"tasks": load_tasks, "timelogs": lambda: prepare_rolling_window(run)})
-    done = {**first, "tasks": second["tasks"], "timelogs": second["timelogs"].commit()}
+    done |= concurrently(run.spark, {"tasks": load_tasks, "timelogs": partial(prepare_rolling_window, run)})
+    done["timelogs"] = done["timelogs"].commit()
+    window = run.settings.rolling_window
     return run.finish(
         "sync",
         all(stage.status == SUCCESS for stage in done.values()),
-        window=[run.settings.rolling_window.start.isoformat(), run.settings.rolling_window.end.isoformat()],
+        window=[window.start.isoformat(), window.end.isoformat()],
         columns_added=columns_added,
         stages={name: done[name].as_json() for name in schemas.SYNCED},
         audits=history_audits(run),
@@ -60,10 +64,7 @@ def run_sync(run: Run) -> dict:
 
 def prepare_rolling_window(run: Run) -> stages.PreparedWindow:
     """Stages the newest rolling pull for the current month and those just before it."""
-    window = run.settings.rolling_window
-    with isolated("timelogs", Stage()) as stage:
-        return stages.prepare_window(run, window, newest_rolling_pull(run.landing["timelog_pages"]))
-    return stages.PreparedWindow(run, window, stage, None)
+    return stages.prepare_window(run, run.settings.rolling_window, newest_rolling_pull)
 
 
 def history_audits(run: Run, with_users: bool = True) -> dict:
@@ -83,7 +84,7 @@ def history_audits(run: Run, with_users: bool = True) -> dict:
     }
     if with_users:
         checks["unresolved_users"] = lambda: digest(
-            unresolved_timelog_users(run.spark, tables), F.desc("hours"), "user_id", warning="user ids own time but aren't in people"
+            unresolved_timelog_users(run.spark, tables), F.desc("hours"), warning="user ids with time aren't in people"
         )
     return run_checks(run.spark, checks)
 
@@ -134,6 +135,9 @@ def sync_timelogs_window(spark: SparkSession, folder: str, settings: Settings =
 
 
 def _trial_stage(run: Run, name: str, load: Callable[[Run], Stage]) -> DataFrame:
+    """A refusal is an outcome, and leaves the stored rows. Any other failure is raised."""
     stage = load(run)
     run.finish(f"sync_{name}", stage.status == SUCCESS, stages={name: stage.as_json()})
+    if stage.error and not isinstance(stage.error, RefusedLoad):
+        raise stage.error
     return run.warehouse.table(name).read()

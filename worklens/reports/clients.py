@@ -109,8 +109,7 @@ def client_activity_analysis(spark: SparkSession, source: Source, settings: Sett
     window, months = settings.client_window, settings.client_window_months
     columns = group_columns(_ordered_groups(tables))
 
-    in_window = tables["timelogs"].where(window.holds("log_date"))
-    billed = in_window.where("is_billable").select(
+    billed = tables["timelogs"].where(window.holds("log_date") & F.col("is_billable")).select(
         "timelog_id", "project_id", "task_id", "minutes", common.revenue().alias("revenue")
     )
     clients = common.unique_projects(tables, "client_name", "company_id").where(common.is_external(settings))
@@ -132,9 +131,12 @@ def client_activity_analysis(spark: SparkSession, source: Source, settings: Sett
         .where(denoised(F.col("total_revenue")) >= settings.min_client_revenue)
     )
 
-    published = tables.given("client_month")
-    monthly = client_month(spark, tables.replacing(timelogs=in_window), settings) if published is None else published
-    budgets = monthly.where(window.holds("month_start")).groupBy("client_name").agg(F.sum("monthly_budget").alias("budget"))
+    budgets = (
+        common.built_on(client_month, spark, tables, settings, window)
+        .where(window.holds("month_start"))
+        .groupBy("client_name")
+        .agg(F.sum("monthly_budget").alias("budget"))
+    )
     return per_client.join(budgets, "client_name", "left").select(
         "client_name",
         F.lit(window.start).alias("window_start"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from worklens.functions.numbers import total
 from worklens.functions.text import is_true
 from worklens.operators.lookup import Lookup, lookup
+from worklens.periods import DateWindow
 from worklens.settings import Settings
 from worklens.sources.tables import Source, Tables
 
@@ -21,10 +22,16 @@ LEAVE_GROUP, INTERNAL_GROUP, MISSING_GROUP = ("PTO", 970), ("Internal", 980), ("
 PROJECT_HEADING = ("project_id", "project_name", "category_name", "client_name", "proj_owner")
 
 
-def built_on(report: Report, spark: SparkSession, tables: Tables, settings: Settings) -> DataFrame:
-    """Another report: the copy published in this run if there is one, else computed afresh."""
+def built_on(
+    report: Report, spark: SparkSession, tables: Tables, settings: Settings, needed: DateWindow | None = None
+) -> DataFrame:
+    """Another report: the copy published in this run, or else computed from the `needed` dates' entries."""
     published = tables.given(report.__name__)
-    return report(spark, tables, settings) if published is None else published
+    if published is not None:
+        return published
+    if needed:
+        tables = tables.replacing(timelogs=tables["timelogs"].where(needed.holds("log_date")))
+    return report(spark, tables, settings)
 
 
 def hours_of(condition: Column | str | None = None) -> Column:

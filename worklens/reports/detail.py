@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from worklens.functions import dates
 from worklens.functions.numbers import or_zero, percent
 from worklens.functions.text import is_true
-from worklens.operators.lookup import Lookup, enrich
+from worklens.operators.lookup import Lookup, enrich, enrich_wide
 from worklens.reports import common
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.tables import Source, open_tables
@@ -68,14 +68,13 @@ def timelog_detail(spark: SparkSession, source: Source, settings: Settings = DEF
         common.activity_groups(tables),
     )
     people = tables["people"].select("user_id", "first_name", "email", "user_type", "is_deleted")
-    entries = enrich(
-        tables["timelogs"],
+    by_person = [
         Lookup(people.toDF("user_id", "user_name", "user_email", "user_type", "user_is_deleted"), "user_id"),
         common.full_name(tables, "logged_by_user_id", "logged_by_name"),
         common.full_name(tables, "edited_by_user_id", "edited_by_name"),
-        Lookup(common.described_projects(tables), "project_id"),
-        Lookup(tasks, "task_id"),
-    )
+    ]
+    by_work = [Lookup(common.described_projects(tables), "project_id"), Lookup(tasks, "task_id")]
+    entries = enrich_wide(tables["timelogs"], by_person, by_work)
     join_status = (
         F.when(F.col("task_id").isNull(), "No task (project-level time)")
         .when(F.col("known_task_id").isNull(), "Task outside tasks-table scope")

@@ -55,8 +55,9 @@ def exception_missing_activity_no_time(spark: SparkSession, source: Source, sett
     tables = open_tables(spark, source)
     candidates = common.undeleted_tasks(tables).where(_lacks_activity() & ~common.is_completed())
     count = "missing_activity_no_time_task_count"
+    listed = candidates.select("task_id", "project_id", "tasklist_id", "tasklist_name")
     return (
-        _in_context(candidates.select("task_id", "project_id", "tasklist_id", "tasklist_name"), tables, _is_monitored(settings))
+        _in_context(listed, tables, _is_monitored(settings))
         .where(~F.col("has_time_logged"))
         .groupBy(*PROJECT_HEADING, "tasklist_id", "tasklist_name")
         .agg(F.count("*").alias(count))
@@ -228,7 +229,8 @@ def _in_context(tasks: DataFrame, tables: Tables, project_rule: Column) -> DataF
 
 def _with_assignees(found: DataFrame, candidates: DataFrame, tables: Tables) -> DataFrame:
     """Names are resolved from the unjoined candidates, so that the joins behind `found` run once."""
-    return found.join(common.assignee_names(candidates, tables), "task_id", "left").withColumnRenamed("name", "task_name")
+    names = common.assignee_names(candidates, tables)
+    return found.join(names, "task_id", "left").withColumnRenamed("name", "task_name")
 
 
 def _entry_findings(tables: Tables, rule: Column, project: Lookup) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens import periods
@@ -14,7 +17,29 @@ from worklens.reports import common
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.tables import Source, open_tables
 
-DAYS_A_WEEK = FRIDAY = len(dates.WORKING_DAYS)
+DAYS_A_WEEK = len(dates.WORKING_DAYS)
+
+
+@dataclass(frozen=True)
+class _Calendar:
+    """The working days of the weekly report, numbered from 0. Those below `elapsed` are over."""
+
+    first_week: date
+    this_week: date
+    elapsed: int
+    last: int
+
+    @classmethod
+    def of(cls, settings: Settings) -> _Calendar:
+        first_week, this_week = periods.week_start(settings.prior_quarter_start), periods.week_start(settings.today)
+        before_this_week = (this_week - first_week).days // 7 * DAYS_A_WEEK
+        # Sunday's work counts as Monday's, so no day is over until Tuesday.
+        over_this_week = max((settings.today - this_week).days - 1, 0)
+        return cls(first_week, this_week, before_this_week + over_this_week, before_this_week + DAYS_A_WEEK - 1)
+
+    @property
+    def window(self) -> periods.DateWindow:
+        return periods.DateWindow(self.first_week, self.this_week + timedelta(weeks=1))
 
 
 def user_minimum_targets(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -39,10 +64,9 @@ def user_minimum_targets(spark: SparkSession, source: Source, settings: Settings
 
 def billable_by_working_day(entries: DataFrame) -> DataFrame:
     """Billable entries, hours and revenue per person, week and working day; for batches and streams."""
-    return (
-        entries.where("is_billable")
-        .groupBy("user_id", dates.week_start("log_date").alias("week_start"), dates.working_day("log_date").alias("day_order"))
-        .agg(F.count("*").alias("entries"), F.sum("hours").alias("hours"), F.sum(common.revenue()).alias("billable_revenue"))
+    day = dates.week_start("log_date").alias("week_start"), dates.working_day("log_date").alias("day_order")
+    return entries.where("is_billable").groupBy("user_id", *day).agg(
+        F.count("*").alias("entries"), F.sum("hours").alias("hours"), F.sum(common.revenue()).alias("billable_revenue")
     )
 
 
@@ -50,7 +74,7 @@ def user_daily_billable_hours(spark: SparkSession, source: Source, settings: Set
     """Billable hours and revenue per person and working day, with weekend work on Monday and Friday."""
     return billable_by_working_day(open_tables(spark, source)["timelogs"]).select(
         "user_id",
-        dates.working_day_name("day_order").alias("day_bucket"),
+        dates.working_day_name(F.col("day_order")).alias("day_bucket"),
         "day_order",
         "week_start",
         F.col("week_start").cast("string").alias("week_label"),
@@ -65,62 +89,26 @@ def user_weekly_billable_hours(spark: SparkSession, source: Source, settings: Se
     Days that are over show what was logged. From today on, Monday to Thursday are projected at the
     daily minimum, and Friday is the plug: whatever is then still needed to reach the week's minimum.
     """
-    tables = open_tables(spark, source)
-    first_week, this_week = periods.week_start(settings.prior_quarter_start), periods.week_start(settings.today)
-    today_order = (settings.today - this_week).days
-    recent = periods.DateWindow(first_week, settings.today + (settings.today.resolution * 7))
-
-    published = tables.given("user_daily_billable_hours")
-    daily = billable_by_working_day(tables["timelogs"].where(recent.holds("log_date"))) if published is None else published
-    # Working days are numbered from the first week on; those before `elapsed` are over.
-    weeks_over = (this_week - first_week).days // 7
-    elapsed = weeks_over * DAYS_A_WEEK + min(max(today_order - 1, 0), DAYS_A_WEEK)
-    last_slot = (weeks_over + 1) * DAYS_A_WEEK - 1
-    slot = (F.datediff("week_start", F.lit(first_week)) / 7).cast("int") * DAYS_A_WEEK + F.col("day_order") - 1
-    this_weeks = F.col("week_start") == F.lit(this_week)
-    # A person's days travel as one map, which the calendar limits to two quarters.
-    logged = (
-        daily.withColumn("slot", slot.cast("int"))
-        .where(F.col("week_start").between(F.lit(first_week), F.lit(this_week)) & (F.col("slot") < elapsed))
-        .groupBy("user_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("slot", F.struct("hours", "billable_revenue")))).alias("logged"),
-            total(F.when(this_weeks, F.col("hours"))).alias("hours_so_far"),
-            total(F.when(this_weeks, F.col("billable_revenue"))).alias("revenue_so_far"),
-        )
-    )
-
+    tables, calendar = open_tables(spark, source), _Calendar.of(settings)
+    daily = common.built_on(user_daily_billable_hours, spark, tables, settings, calendar.window)
     targets = common.built_on(user_minimum_targets, spark, tables, settings).withColumn(
         "daily_min_revenue", F.col("daily_min_bill") * F.col("user_rate")
     )
-    # The plug is set against all of a person's Monday-to-Thursday lines, so a second sheet row counts too.
-    days_ahead = max(last_slot - elapsed, 0)
-    pace = (
-        targets.groupBy("user_id")
-        .agg(F.count("*").alias("lines"), total("daily_min_bill").alias("hours_a_day"), total("daily_min_revenue").alias("revenue_a_day"))
-        .join(logged, "user_id", "left")
-        .select(
-            "user_id",
-            "logged",
-            (F.col("lines") * or_zero("hours_so_far") + days_ahead * F.col("hours_a_day")).alias("hours_pace"),
-            (F.col("lines") * or_zero("revenue_so_far") + days_ahead * F.col("revenue_a_day")).alias("revenue_pace"),
-        )
-    )
-
     days = (
-        lookup(targets, pace, "user_id", skew_from=tables["user_minimums"])
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(last_slot))))
-        .withColumn("day", F.try_element_at("logged", F.col("slot")))
+        lookup(targets, _progress(targets, daily, calendar), "user_id", skew_from=tables["user_minimums"])
+        .withColumn("day_no", F.explode(F.sequence(F.lit(0), F.lit(calendar.last))))
+        .withColumn("day", F.try_element_at("logged", F.col("day_no")))
     )
-    is_over, is_plug = F.col("slot") < elapsed, F.col("slot") == last_slot
+    day_no = F.col("day_no")
+    is_over, is_plug = day_no < calendar.elapsed, day_no == calendar.last
 
-    def figure(actual: str, minimum: str, on_pace: str):
-        plug = at_least_zero(DAYS_A_WEEK * F.col(minimum) - F.col(on_pace))
+    def figure(actual: str, minimum: str, by_thursday: str) -> Column:
+        plug = at_least_zero(DAYS_A_WEEK * F.col(minimum) - F.col(by_thursday))
         return F.when(is_over, or_zero(f"day.{actual}")).when(is_plug, plug).otherwise(F.col(minimum))
 
-    week_start = F.date_add(F.lit(first_week), (F.col("slot") / DAYS_A_WEEK).cast("int") * 7)
-    day_order = (F.col("slot") % DAYS_A_WEEK + 1).cast("long")
-    hours = figure("hours", "daily_min_bill", "hours_pace")
+    week_start = F.date_add(F.lit(calendar.first_week), (day_no / DAYS_A_WEEK).cast("int") * 7)
+    day_order = (day_no % DAYS_A_WEEK + 1).cast("long")
+    hours = figure("hours", "daily_min_bill", "hours_by_thursday")
     return days.select(
         "user_id",
         F.col("email").alias("user_email"),
@@ -134,7 +122,7 @@ def user_weekly_billable_hours(spark: SparkSession, source: Source, settings: Se
         "daily_min_revenue",
         F.when(is_over, "actual").when(is_plug, "plug").otherwise("minimum").alias("value_type"),
         hours.alias("hours"),
-        figure("billable_revenue", "daily_min_revenue", "revenue_pace").alias("billable_revenue"),
+        figure("billable_revenue", "daily_min_revenue", "revenue_by_thursday").alias("billable_revenue"),
         F.try_divide(hours, "daily_min_bill").alias("pct_of_min"),
     )
 
@@ -156,9 +144,9 @@ def user_daily_time_split(spark: SparkSession, source: Source, settings: Setting
         ).withColumns(common.activity_bucket(settings))
 
     activity = ("activity", "activity_group", "ag_sort", "activity_sort", "color")
-    classes = common.time_classes(settings)
+    classes, minutes = common.time_classes(settings), F.col("minutes")
     days = entries.groupBy("log_date", "user_id", "company_id", "client_name", *activity).agg(
-        *[(F.sum(F.when(member, F.col("minutes")).otherwise(0)) / 60).alias(name) for name, member in classes.items()],
+        *[(F.sum(F.when(member, minutes).otherwise(0)) / 60).alias(name) for name, member in classes.items()],
         (F.sum("minutes") / 60).alias("total_hours"),
         F.count("*").alias("time_entry_count"),
     )
@@ -182,3 +170,34 @@ def user_daily_time_split(spark: SparkSession, source: Source, settings: Setting
         "total_hours",
         "time_entry_count",
     )
+
+
+def _progress(targets: DataFrame, daily: DataFrame, calendar: _Calendar) -> DataFrame:
+    """Per person: what they `logged` on each day that is over, and where they will stand by Thursday night.
+
+    The days travel as one map, which the calendar limits to two quarters. Someone who is on the
+    sheet twice has two lines for every day, and the plug is set against all of them.
+    """
+    weeks = (F.datediff("week_start", F.lit(calendar.first_week)) / 7).cast("int")
+    day_no = weeks * DAYS_A_WEEK + F.col("day_order").cast("int") - 1
+    this_week = F.col("week_start") == F.lit(calendar.this_week)
+    days = F.collect_list(F.struct(day_no, F.struct("hours", "billable_revenue")))
+    logged = daily.where((day_no >= 0) & (day_no < calendar.elapsed)).groupBy("user_id").agg(
+        F.map_from_entries(days).alias("logged"),
+        F.sum(F.when(this_week, F.col("hours"))).alias("hours"),
+        F.sum(F.when(this_week, F.col("billable_revenue"))).alias("revenue"),
+    )
+    sheet = targets.groupBy("user_id").agg(
+        F.count("*").alias("lines"),
+        total("daily_min_bill").alias("hours_a_day"),
+        total("daily_min_revenue").alias("revenue_a_day"),
+    )
+    days_ahead = max(calendar.last - calendar.elapsed, 0)
+    return sheet.join(logged, "user_id", "left").select(
+        "user_id",
+        "logged",
+        *[
+            (F.col("lines") * or_zero(name) + days_ahead * F.col(f"{name}_a_day")).alias(f"{name}_by_thursday")
+            for name in ("hours", "revenue")
+        ],
+    )

@@ -12,6 +12,10 @@ OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a method above 8,000 bytes, which the wide record projections exceed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Hash instead of sorting wide rows, where every partition of the other side is measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Cached records are read by several jobs; let adaptive execution size their partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }

@@ -6,7 +6,7 @@ disappears unaccounted. The column `fate` says what each row is.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,10 @@ OTHER_KEYS = {"companies": "Companies", "projectcategories": "projectCategories"
 REF = "struct<id: bigint>"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
+_MARKER = "_end: boolean"
+# Spark gives an input below this size to one task.
 _MIN_SPLIT_BYTES = 4 * 2**20
+_WORTH_SPREADING_BYTES = 128 * 2**10
 
 
 def arrival() -> Column:
@@ -53,38 +56,41 @@ def with_payload(pages: DataFrame, fields: str) -> DataFrame:
         well_ended = (F.array_size(items) == 2) & F.get(items, 1)["_end"]
         return parsed["_error"].isNull() & well_ended & F.get(items, 0).isNotNull()
 
-    parsed, marker = F.col("_parsed"), "_end: boolean"
-    payload = F.when(is_whole(parsed), F.get(parsed["items"], 0)).when(
-        is_whole(enclosed(marker)), F.from_json("body", f"struct<{fields}, {marker}>")
+    first_pass, second_pass = F.col("_first"), F.col("_second")
+    payload = F.when(is_whole(first_pass), F.get(first_pass["items"], 0)).when(
+        is_whole(second_pass), F.from_json("body", f"struct<{fields}, {_MARKER}>")
+    )
+    return (
+        pages.withColumn("_first", enclosed(fields, _MARKER))
+        .withColumn("_second", F.when(first_pass["_error"].isNotNull(), enclosed(_MARKER)))
+        .withColumn("payload", payload)
+        .drop("_first", "_second")
     )
-    return pages.withColumn("_parsed", enclosed(fields, marker)).withColumn("payload", payload).drop("_parsed")
 
 
 def spread(pages: DataFrame) -> DataFrame:
-    """Deals a small input out to all cores. Compressed JSON is far more work than its size suggests."""
+    """Deals a modest input out to all cores. Compressed JSON is far more work than its size suggests."""
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if _MIN_SPLIT_BYTES // 8 < input_bytes(pages) < cores * _MIN_SPLIT_BYTES:
+    if _WORTH_SPREADING_BYTES < input_bytes(pages) < cores * _MIN_SPLIT_BYTES:
         return pages.repartition(cores, pages.columns[0])
     return pages
 
 
-def with_records(pages: DataFrame, endpoints: Mapping[str, str], more_fields: str = "") -> DataFrame:
-    """Adds `payload` and `records`, the list under the page's own endpoint, given each one's record type."""
-    lists = {key: kind for name, kind in endpoints.items() for key in (name, OTHER_KEYS.get(name)) if key}
-    declared = [f"`{key}`: array<{kind}>" for key, kind in lists.items()]
-    parsed = with_payload(pages, ", ".join(filter(None, [*declared, more_fields])))
-    # Keys that differ only in case are ambiguous by name, so the fields are renamed by position.
-    slots = {key: f"list_{index}" for index, key in enumerate(lists)}
-    renamed = [f"{slots[key]}: array<{kind}>" for key, kind in lists.items()]
-    shape = ", ".join(filter(None, [*renamed, more_fields, "_end: boolean"]))
-    by_endpoint = [
-        F.when(F.col("endpoint") == name, F.col("payload")[slots[key]])
-        for name in endpoints
-        for key in (name, OTHER_KEYS.get(name))
-        if key
-    ]
-    return parsed.withColumn("payload", F.col("payload").cast(f"struct<{shape}>")).withColumn(
-        "records", F.coalesce(*by_endpoint)
+def with_records(pages: DataFrame, endpoints: Sequence[str], record: str, more_fields: str = "") -> DataFrame:
+    """Adds `payload`, with `more_fields`, and `records`: the list under the page's own endpoint."""
+    keys = [(name, key) for name in endpoints for key in (name, OTHER_KEYS.get(name)) if key]
+
+    def declare(names: Iterable[str]) -> str:
+        return ", ".join(filter(None, [*(f"{name}: array<{record}>" for name in names), more_fields]))
+
+    # Keys that differ only in case are ambiguous by name, so the lists are renamed by position.
+    slots = [f"list_{index}" for index in range(len(keys))]
+    payload = F.col("payload")
+    own_lists = [F.when(F.col("endpoint") == name, payload[slot]) for (name, _), slot in zip(keys, slots)]
+    return (
+        with_payload(pages, declare(key for _, key in keys))
+        .withColumn("payload", payload.cast(f"struct<{declare(slots)}, {_MARKER}>"))
+        .withColumn("records", F.coalesce(*own_lists))
     )
 
 
@@ -103,20 +109,18 @@ def read_records(
     text in `raw`.
     """
     own_pages = spread(pages.where(F.col("endpoint") == endpoint))
-    unreadable = F.col("payload").isNull()
+    page_columns, unreadable = ("endpoint", "page_seq", *keep), F.isnull("payload")
     rows = (
-        with_records(own_pages, {endpoint: f"struct<{fields}>"})
+        with_records(own_pages, [endpoint], f"struct<{fields}>")
         .withColumns({"_bad": unreadable, "_body": F.when(unreadable, F.col("body"))})
-        .select("endpoint", "page_seq", *keep, "_bad", "_body", F.posexplode_outer("records").alias("_index", "record"))
+        .select(*page_columns, "_bad", "_body", F.posexplode_outer("records").alias("_index", "record"))
     )
     fate = F.when(F.col("_bad"), UNREADABLE_PAGE).when(F.col("_index").isNull(), EMPTY_PAGE)
     for name, condition in fates.items():
         fate = fate.when(condition, name)
     return rows.withColumn("fate", fate.otherwise(LIVE)).select(
-        "endpoint",
-        "page_seq",
+        *page_columns,
         (F.col("_index") + 1).cast("long").alias("position"),
-        *keep,
         "fate",
         F.when(~F.col("fate").isin(*HARMLESS_FATES), F.coalesce("_body", F.to_json("record"))).alias("raw"),
         *[value.alias(name) for name, value in columns.items()],

@@ -113,9 +113,7 @@ class Table:
 
         `origin_as` names an extra column for the origin that each row was staged with.
         """
-        version = version or self.current()
-        if version is None:
-            raise FileNotFoundError(f"there is no table at {self.folder.path}")
+        version = version or self._existing(self.current())
         by_origin = defaultdict(list)
         for part in version.parts:
             if part.window & window:
@@ -179,7 +177,7 @@ class Table:
         windows = list(windows)
 
         def change(version: Version) -> Version:
-            kept = version.parts
+            kept = self._existing(version).parts
             for window in windows:
                 kept = [part.within(piece) for part in kept for piece in part.window.minus(window)]
             added = [part.within(window) for window in windows for part in parts if part.window & window]
@@ -206,7 +204,7 @@ class Table:
         added: list[str] = []
 
         def change(version: Version) -> Version | None:
-            missing = [column for column in schema if column.name not in version.schema.names]
+            missing = [column for column in schema if column.name not in self._existing(version).schema.names]
             required = [c.name for c in missing if not c.nullable and not isinstance(c.dataType, ArrayType)]
             if required:
                 raise SchemaError(f"{self.name}: old rows have no value for required {', '.join(required)}")
@@ -217,11 +215,19 @@ class Table:
         return added
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the newest version doesn't read, for an operator to expire."""
+        """Data folders that the newest version doesn't read.
+
+        They are for an operator to expire, once no reader, running job or waiting pull can need them.
+        """
         version = self.current()
         used = {"/".join(part.folder.split("/")[:2]) for part in (version.parts if version else ())}
         return [f"{self.folder.path}/data/{name}" for name in self.folder.names("data") if f"data/{name}" not in used]
 
+    def _existing(self, version: Version | None) -> Version:
+        if version is None:
+            raise FileNotFoundError(f"there is no table at {self.folder.path}")
+        return version
+
     def _scan(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
         def files(folders: Iterable[str]) -> DataFrame:
             paths = [f"{self.folder.path}/{name}" if name.startswith("data/") else name for name in folders]

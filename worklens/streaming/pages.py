@@ -23,7 +23,7 @@ from worklens.settings import DEFAULTS, Settings
 from worklens.sources.pages import DELETED, LIVE, live, rejects
 from worklens.storage.changes import ChangeTable
 from worklens.storage.files import Folder, Journal
-from worklens.storage.table import Part, Table
+from worklens.storage.table import Load, Part, Table
 from worklens.storage.warehouse import Warehouse
 from worklens.streaming.job import StreamJob
 
@@ -59,11 +59,8 @@ class TimelogUpsert(StreamJob):
     def apply_batch(self, pages: DataFrame, batch_id: int) -> None:
         with cached(timelog_records(pages, self.settings)) as (records,):
             changes = self.entries.latest(records.where(F.col("fate").isin(LIVE, DELETED)))
-            actions = {
-                "entries": lambda: self.entries.upsert(changes, batch_id),
-                "quarantine": lambda: _append(self.quarantine, rejects(records), batch_id),
-            }
-            concurrently(self.spark, actions)
+            self.entries.upsert(changes, batch_id)
+            _append(self.quarantine, rejects(records), batch_id)
 
     def read(self) -> DataFrame:
         return live(self.entries.read()).select(*ENTRY_COLUMNS, "page_seq")
@@ -114,21 +111,26 @@ class WindowReplace(StreamJob):
         self._journal.update(lambda *_: {**state, **more, "pulls": state["pulls"] | pulls})
 
     def _take_in(self, pages: DataFrame, batch_id: int) -> None:
-        with cached(confined(timelog_records(pages, self.settings), in_own_window())) as (records,):
-            rows = live(records).withColumn("synced_at", F.lit(self.settings.now))
-            actions = {
-                "load": lambda: self.table.stage(rows, schemas.TIMELOGS, origin="pull_id"),
-                "pulls": lambda: list_pulls(pages),
-                "seen": lambda: _append(self.pages_seen, page_status(pages), batch_id),
-                "quarantine": lambda: _append(self.quarantine, rejects(records), batch_id),
-            }
-            done = concurrently(self.spark, actions)
+        def stage_rows() -> Load:
+            with cached(confined(timelog_records(pages, self.settings), in_own_window())) as (records,):
+                rows = live(records).withColumn("synced_at", F.lit(self.settings.now))
+                load = self.table.stage(rows, schemas.TIMELOGS, origin="pull_id")
+                _append(self.quarantine, rejects(records), batch_id)
+                return load
+
+        actions = {
+            "load": stage_rows,
+            "pulls": lambda: list_pulls(pages),
+            "seen": lambda: _append(self.pages_seen, page_status(pages), batch_id),
+        }
+        done = concurrently(self.spark, actions)
         known, touched = self._state()["pulls"], {}
         for pull in done["pulls"]:
             before = known.get(str(pull.pull_id), {"parts": [], "in_effect": False})
             staged = [part.to_json() for part in done["load"].parts if part.origin == pull.pull_id]
             window = [pull.window.start.isoformat(), pull.window.end.isoformat()]
-            touched[str(pull.pull_id)] = {**before, "window": window, "status": WAITING, "parts": before["parts"] + staged}
+            parts = before["parts"] + staged
+            touched[str(pull.pull_id)] = before | {"window": window, "status": WAITING, "parts": parts}
         self._save(touched, last_batch=batch_id)
 
     def _fully_landed(self, pull_ids: Collection[int]) -> list[int]:
