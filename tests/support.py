@@ -18,7 +18,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from worklens import schemas
 from worklens.session import build_session
 
-DECLARED = schemas.WAREHOUSE | schemas.LANDED
 LOADED_AT = datetime(2026, 10, 14, 12, tzinfo=UTC)
 FILLERS = {
     "synced_at": LOADED_AT,
@@ -47,7 +46,7 @@ def sample_folder(scale: str) -> str:
 
 def write_rows(path: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Writes rows of the named table; a required column that a row leaves out gets a filler."""
-    schema = to_arrow_schema(DECLARED[name])
+    schema = to_arrow_schema(schemas.ALL[name])
     rows = list(rows)
     assert all(set(row) <= set(schema.names) for row in rows), f"unknown column for {name}"
     pq.write_table(pa.Table.from_pylist([FILLERS | dict(row) for row in rows], schema), path)
@@ -55,9 +54,9 @@ def write_rows(path: Path, name: str, rows: Iterable[Mapping]) -> None:
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A folder with every table, empty unless given."""
-    assert set(tables) <= set(DECLARED)
+    assert set(tables) <= set(schemas.ALL)
     folder.mkdir(parents=True, exist_ok=True)
-    for name in DECLARED:
+    for name in schemas.ALL:
         write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
@@ -98,7 +97,7 @@ def by_key(frame: DataFrame, key: str) -> dict:
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in DECLARED:
+        for name in schemas.ALL:
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
         return database.sql(statement).to_arrow_table()
 

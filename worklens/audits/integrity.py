@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +16,7 @@ from pyspark.sql.types import ArrayType
 from worklens import schemas
 from worklens.functions.numbers import total
 from worklens.functions.text import is_populated
-from worklens.operators.frames import labelled_rows, settled, union_all
+from worklens.operators.frames import aliased, concurrently, labelled_rows, local_frame, union_all
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.tables import Source, open_tables
 
@@ -41,25 +45,35 @@ LINKS = {
     "user_minimums": {"user_id": "people"},
 }
 
+FILL_REPORT = (
+    "table_name string, column_name string, total_rows bigint, populated_rows bigint, fill_rate double, "
+    "underfilled boolean"
+)
 
-def measure_fill(frames: Mapping[str, DataFrame], settings: Settings) -> tuple[list, DataFrame]:
-    """Fill rates of the always-populated columns of the named tables, with a warning for each that is low."""
 
-    def counts(name: str, rows: DataFrame) -> DataFrame:
-        filled = {column: is_populated(rows.schema[column]) for column in schemas.ALWAYS_POPULATED[name]}
-        figures = {
-            column: {"total_rows": F.count("*"), "populated_rows": F.count_if(is_filled)}
-            for column, is_filled in filled.items()
-        }
-        return labelled_rows(rows, "column_name", figures).select(F.lit(name).alias("table_name"), "*")
+class Fill(NamedTuple):
+    table_name: str
+    column_name: str
+    total_rows: int
+    populated_rows: int
+    fill_rate: float
+    underfilled: bool
+
+
+def populated_counts(table: str) -> dict[str, Column]:
+    """Aggregates: for each column of a synced table that should always be filled, the rows where it is."""
+    return {name: F.count_if(is_populated(schemas.SYNCED[table][name])) for name in schemas.ALWAYS_POPULATED[table]}
 
-    rate = F.round(F.try_divide("populated_rows", "total_rows"), 4)
-    rates = union_all(counts(name, rows) for name, rows in frames.items()).where(F.col("total_rows") > 0)
-    rows, measured = settled(rates.withColumns({"fill_rate": rate, "underfilled": rate < settings.min_fill_rate}))
-    for row in rows:
-        if row.underfilled:
-            log.warning("%s.%s is only %.2f%% filled", row.table_name, row.column_name, 100 * row.fill_rate)
-    return rows, measured
+
+def rate_fill(table: str, total_rows: int, populated: Mapping[str, int], settings: Settings) -> list[Fill]:
+    """Rates to four decimals from the `populated_counts`, with a warning for each that is low."""
+    fills = []
+    for column in schemas.ALWAYS_POPULATED[table] if total_rows else ():
+        rate = float((Decimal(populated[column]) / total_rows).quantize(Decimal("0.0001"), ROUND_HALF_UP))
+        fills.append(Fill(table, column, total_rows, populated[column], rate, rate < settings.min_fill_rate))
+        if fills[-1].underfilled:
+            log.warning("%s.%s is only %.2f%% filled", table, column, 100 * rate)
+    return fills
 
 
 def fill_rates(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -68,7 +82,13 @@ def fill_rates(spark: SparkSession, source: Source, settings: Settings = DEFAULT
     An empty table has no rate, rather than a rate of 0.
     """
     tables = open_tables(spark, source)
-    return measure_fill({name: tables[name] for name in schemas.ALWAYS_POPULATED}, settings)[1]
+
+    def measure(name: str) -> list[Fill]:
+        counts = tables[name].agg(F.count("*").alias("total_rows"), *aliased(populated_counts(name))).first()
+        return rate_fill(name, counts.total_rows, counts.asDict(), settings)
+
+    measured = concurrently(spark, {name: partial(measure, name) for name in schemas.SYNCED})
+    return local_frame(spark, chain.from_iterable(measured.values()), FILL_REPORT)
 
 
 def row_fingerprint(rows: DataFrame) -> Column:

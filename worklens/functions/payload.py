@@ -26,13 +26,12 @@ def iso_date(text: Column) -> Column:
 
 def iso_instant(text: Column) -> Column:
     """The instant that the text names, in UTC unless it states an offset."""
-    zoned = (
-        F.when(text.endswith("Z"), text)
-        .when(F.length(text) == 10, F.concat(text, F.lit("T00:00:00Z")))
-        .when(text.rlike(_ENDS_IN_OFFSET), text)
-        .otherwise(F.concat(text, F.lit("Z")))
+    zone = (
+        F.when(text.endswith("Z") | text.rlike(_ENDS_IN_OFFSET), "")
+        .when(F.length(text) == 10, "T00:00:00Z")
+        .otherwise("Z")
     )
-    return F.when(text.rlike(_ISO_DATE), zoned.try_cast("timestamp"))
+    return F.when(text.rlike(_ISO_DATE), F.concat(text, zone).try_cast("timestamp"))
 
 
 def id_list(ids: Column) -> Column:

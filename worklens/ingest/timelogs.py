@@ -26,6 +26,7 @@ FIELDS = f"""
     tagIds: array<string>, tags: array<struct<id: string>>, deleted: boolean, deletedAt: string
 """
 ENTRY_COLUMNS = [name for name in schemas.TIMELOGS.names if name != "synced_at"]
+PAGE_COLUMNS = ("pull_id", "window_start", "window_end", "fetched_at")
 OUTSIDE_WINDOW = "outside_window"
 MAX_PULLS = 100_000
 
@@ -106,7 +107,7 @@ def timelog_records(pages: DataFrame, settings: Settings) -> DataFrame:
         DELETED: record["deleted"] | (record["deletedAt"] != ""),
         "no_date": log_date.isNull(),
     }
-    return read_records(pages, "timelogs", FIELDS, columns, fates, keep=("pull_id", "window_start", "window_end"))
+    return read_records(pages, "timelogs", FIELDS, columns, fates, keep=PAGE_COLUMNS)
 
 
 def confined(records: DataFrame, inside: Column) -> DataFrame:
@@ -137,6 +138,7 @@ def normalize_timelog_records(
     `quarantine`, by default one in scratch space.
     """
     parsed = timelog_records(open_tables(spark, source)["timelog_pages"], settings)
-    records = materialize(parsed.drop("window_start", "window_end", "carries_tag"))
+    shown = ["pull_id", "page_seq", "position", *ENTRY_COLUMNS]
+    records = materialize(parsed.select(*shown, "endpoint", "fate", "raw"))
     rejects(records).write.mode("append").parquet(quarantine or scratch_folder(spark, "quarantine"))
-    return live(records).select("pull_id", "page_seq", "position", *ENTRY_COLUMNS)
+    return live(records).select(*shown)

@@ -20,6 +20,10 @@ CONCURRENT_JOBS = 8
 T = TypeVar("T")
 
 
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as a DataFrame that is held in the plan, so that its size is known exactly."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -40,22 +44,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def labelled_rows(frame: DataFrame, label: str, rows: Mapping[str, Mapping[str, Column]]) -> DataFrame:
     """Aggregates the frame once and lays the figures out as one row per label, even over no input."""
-    figures = [
-        F.struct(F.lit(name).alias(label), *[figure.alias(column) for column, figure in row.items()])
-        for name, row in rows.items()
-    ]
+    figures = [F.struct(F.lit(name).alias(label), *aliased(row)) for name, row in rows.items()]
     return frame.agg(F.array(*figures).alias("rows")).select(F.inline("rows"))
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """Bytes of the files and in-plan rows that the frame is computed from; huge where unknown.
-
-    Spark's estimate for the frame itself is of no use after a join, as it multiplies the sides.
-    """
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
-
-
 @contextmanager
 def cached(*frames: DataFrame) -> Iterator[tuple[DataFrame, ...]]:
     """Keeps frames that several jobs read. Lineage stays, so a lost executor costs only a recompute."""

@@ -1,11 +1,9 @@
 """Joins from many rows to a keyed table, safe under hot keys.
 
 The leave task, the internal project and the null key each hold a large share of all time entries,
-and every keyed table grows with the data. So each lookup is planned by size:
-
-* a table whose input is within `spark.sql.autoBroadcastJoinThreshold` is broadcast;
-* otherwise one sampling pass finds the hot keys. The rows of each are salted over as many pieces
-  as its share calls for, and only the table rows of those keys are copied to every piece.
+and every keyed table grows with the data. So a table is broadcast only after a check of its size.
+For a larger one, a sample of the key column finds the hot keys. The rows of each are salted over as
+many pieces as its share calls for, and only the table rows of those keys are copied to every piece.
 
 The salt is a hash of the row's own values, so a task that is run again after losing an executor
 routes its rows as before. Both sides of a salted join have a shuffle of their own, which lets
@@ -14,20 +12,25 @@ adaptive execution split what a hash cannot: masses of identical rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType
 
-from worklens.operators.frames import input_bytes, local_frame
+from worklens.operators.frames import local_frame
+from worklens.operators.sizes import broadcast_limit, fits_broadcast, input_bytes
 
 PIECES_PER_PARTITION = 4
-SAMPLED_BYTES = 256 * 2**20
+SAMPLED_BYTES = 16 * 2**20
 MIN_SAMPLE_FRACTION = 0.001
 
+# For a key column, the hash of each hot value and the number of pieces that it needs.
+HotKeys = Mapping[int, int]
+
 
 @dataclass(frozen=True, eq=False)
 class Lookup:
@@ -37,6 +40,10 @@ class Lookup:
     key: str
     how: str = "left"
 
+    @cached_property
+    def is_large(self) -> bool:
+        return not fits_broadcast(self.table)
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "left", skew_from: DataFrame | None = None
@@ -50,17 +57,8 @@ def enrich(rows: DataFrame, *lookups: Lookup, skew_from: DataFrame | None = None
 
     `skew_from` is sampled instead of `rows` where those are a stream or costly to compute twice.
     """
-    large = [each for each in lookups if not fits_broadcast(each.table)]
-    hot = hot_keys(rows if skew_from is None else skew_from, [each.key for each in large]) if large else {}
-    joined = rows
-    for each in lookups:
-        if each not in large:
-            joined = joined.join(F.broadcast(each.table), each.key, each.how)
-        elif hot[each.key]:
-            joined = _salted_join(joined, each, hot[each.key], _row_hash(rows))
-        else:
-            joined = joined.join(each.table, each.key, each.how)
-    return joined
+    shuffled_keys = [each.key for each in lookups if each.is_large]
+    return _joined(rows, lookups, hot_keys(rows if skew_from is None else skew_from, shuffled_keys))
 
 
 def enrich_wide(rows: DataFrame, *bundles: Sequence[Lookup]) -> DataFrame:
@@ -69,32 +67,29 @@ def enrich_wide(rows: DataFrame, *bundles: Sequence[Lookup]) -> DataFrame:
     The keys of a bundle should occur in few combinations, such as an entry's three people. Its
     lookups are made on those combinations, and the outcome is joined to the rows as one table.
     """
-    lookups: list[Lookup] = []
-    combined: dict[str, Column] = {}
-    for bundle in bundles:
-        if sum(not fits_broadcast(each.table) for each in bundle) < 2:
-            lookups += bundle
-            continue
-        keys, name = [each.key for each in bundle], f"_keys_{len(combined)}"
-        # Structs are equal even where their fields are null, so every row finds its combination.
-        combined[name] = F.struct(*keys)
-        resolved = enrich(rows.select(*keys).distinct(), *bundle, skew_from=rows)
-        lookups.append(Lookup(resolved.withColumn(name, combined[name]).drop(*keys), name))
-    return enrich(rows.withColumns(combined), *lookups).drop(*combined)
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit > 0 and input_bytes(table) <= limit
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[int, int]]:
-    """For each key column, the hashes of its hot values and the number of pieces that each needs.
+    lookups = [each for bundle in bundles for each in bundle]
+    large = {f"_keys_{index}": [each for each in bundle if each.is_large] for index, bundle in enumerate(bundles)}
+    bundled = {name: members for name, members in large.items() if len(members) > 1}
+    # Structs are equal even where their fields are null, so every row finds its combination.
+    combinations = {name: F.struct(*[each.key for each in members]) for name, members in bundled.items()}
+    keyed = rows.withColumns(combinations)
+    hot = hot_keys(keyed, [*(each.key for each in lookups if each.is_large), *combinations])
+    for name, members in bundled.items():
+        keys = [each.key for each in members]
+        resolved = _joined(rows.select(*keys).distinct(), members, hot).withColumn(name, combinations[name])
+        lookups = [Lookup(resolved.drop(*keys), name), *(each for each in lookups if each not in members)]
+    return _joined(keyed, lookups, hot).drop(*combinations)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, HotKeys]:
+    """The hot values of each key column that has any. Rows that one task handles with ease have none.
 
     With p pieces in all, a value is hot above a share of 1/p, so a column has fewer than p of them.
     """
+    if not keys or (size := input_bytes(rows)) <= broadcast_limit(rows):
+        return {}
     pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLED_BYTES / max(input_bytes(rows), 1)))
+    fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLED_BYTES / max(size, 1)))
     # The constant in the last slot counts the sample itself.
     slots = F.array(*[F.xxhash64(key) for key in keys], F.lit(0).cast("long"))
     counts = (
@@ -107,29 +102,44 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[int, int]]:
         .limit(pieces * len(keys) + 1)
         .collect()
     )
-    hot: dict[str, dict[int, int]] = {key: {} for key in keys}
+    hot: dict[str, dict[int, int]] = {}
     for slot, digest, count in counts:
         needed = ceil(pieces * count / counts[0]["count"])
         if slot < len(keys) and needed > 1:
-            hot[keys[slot]][digest] = needed
+            hot.setdefault(keys[slot], {})[digest] = needed
     return hot
 
 
+def _joined(rows: DataFrame, lookups: Sequence[Lookup], hot: Mapping[str, HotKeys]) -> DataFrame:
+    """Broadcasts that only add columns come last, so that those columns are never shuffled."""
+    joined = rows
+    for each in sorted(lookups, key=lambda each: each.how == "left" and not each.is_large):
+        if not each.is_large:
+            joined = joined.join(F.broadcast(each.table), each.key, each.how)
+        elif each.key in hot:
+            joined = _salted_join(joined, each, hot[each.key], _row_hash(rows))
+        else:
+            joined = joined.join(each.table, each.key, each.how)
+    return joined
+
+
 def _row_hash(rows: DataFrame) -> Column:
     """Hash of the ids, counts and dates. Float sums are left out, as a rerun may change their last bit."""
     stable = [column.name for column in rows.schema if isinstance(column.dataType, (IntegralType, DateType))]
     return F.xxhash64(F.lit(0), *stable)
 
 
-def _salted_join(rows: DataFrame, each: Lookup, hot: dict[int, int], row_hash: Column) -> DataFrame:
+def _salted_join(rows: DataFrame, each: Lookup, hot: HotKeys, row_hash: Column) -> DataFrame:
     plan = F.broadcast(local_frame(rows.sparkSession, hot.items(), "_digest bigint, _pieces bigint"))
     digest = F.xxhash64(F.col(each.key).try_cast(rows.schema[each.key].dataType))
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        planned = side.withColumn("_digest", digest).join(plan, "_digest", "left")
-        return planned.withColumn("_salt", salt).drop("_digest", "_pieces")
+        planned = side.withColumn("_digest", digest).join(plan, "_digest", "left").withColumn("_salt", salt)
+        # The slot tells nearly all keys apart too, so that the join sorts by one number whatever the key is.
+        slot = F.col("_digest").bitwiseXOR(F.col("_salt"))
+        return planned.withColumn("_slot", slot).drop("_digest", "_pieces", "_salt")
 
     left = salted(rows, F.pmod(row_hash, pieces))
     right = salted(each.table, F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)))
-    return left.join(right, [each.key, "_salt"], each.how).drop("_salt")
+    return left.join(right, ["_slot", each.key], each.how).drop("_slot")

@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from worklens.operators.frames import aliased
+
 
 def keep_greatest(rows: DataFrame, key: Sequence[str], rank: Column, **figures: Column) -> DataFrame:
     """The whole row with the greatest `rank` per key, plus any aggregates over all rows of the key."""
     rest = F.struct(*[name for name in rows.columns if name not in key])
-    named = [figure.alias(name) for name, figure in figures.items()]
-    return rows.groupBy(*key).agg(F.max_by(rest, rank).alias("_kept"), *named).select(*key, "_kept.*", *figures)
+    kept = rows.groupBy(*key).agg(F.max_by(rest, rank).alias("_kept"), *aliased(figures))
+    return kept.select(*key, "_kept.*", *figures)
 
 
 def top_places(rows: DataFrame, key: Sequence[str], order: Sequence[Column], places: int) -> DataFrame:

@@ -56,6 +56,13 @@ class DateWindow:
     def inclusive(cls, first: date, last: date) -> DateWindow:
         return cls(first, last + timedelta(days=1))
 
+    @classmethod
+    def from_json(cls, days: Iterable[str]) -> DateWindow:
+        return cls(*map(date.fromisoformat, days))
+
+    def to_json(self) -> list[str]:
+        return [self.start.isoformat(), self.end.isoformat()]
+
     def __bool__(self) -> bool:
         return self.start < self.end
 

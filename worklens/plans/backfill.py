@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import date
 from functools import partial
 
@@ -14,7 +15,7 @@ from worklens.ingest.timelogs import newest_backfill_pull
 from worklens.operators.frames import concurrently, local_frame, union_all
 from worklens.periods import DateWindow, parse_months
 from worklens.plans import stages
-from worklens.plans.run import SUCCESS, Run, Stage
+from worklens.plans.run import SUCCESS, Run, Stage, raise_on_error
 from worklens.plans.sync import history_audits, trial_run
 from worklens.settings import DEFAULTS, Settings
 
@@ -46,7 +47,7 @@ def run_backfill(run: Run, months: str) -> dict:
     return run.finish(
         "backfill",
         all(stage.status == SUCCESS for stage in done.values()),
-        months={label: stage.as_json() for label, stage in done.items()},
+        months={label: asdict(stage) for label, stage in done.items()},
         audits=history_audits(run, with_users=False),
     )
 
@@ -57,8 +58,9 @@ def backfill_months(
     """Trial of a backfill: for each month its status, its rows before and after, and the entries it lost."""
     windows = [DateWindow.month(month) for month in parse_months(months)]
     run = trial_run(spark, folder, settings, "timelogs", "projects", "tasks")
-    reported = []
-    for label, stage in run_backfill(run, months)["months"].items():
+    done, reported = run_backfill(run, months)["months"], []
+    raise_on_error(done)
+    for label, stage in done.items():
         removals = (stage["checks"]["removed_entries"] or {}) if stage["status"] == SUCCESS else {"removed": 0}
         counts = stage["rows_before"], stage["rows_pulled"], stage["rows_written"] or 0, removals.get("removed")
         reported.append((label, stage["status"], *counts))

@@ -4,7 +4,7 @@ when a sync is killed or two jobs overlap."""
 from __future__ import annotations
 
 from contextlib import suppress
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from worklens import schemas
 from worklens.operators.frames import concurrently, union_all
 from worklens.plans.backfill import prepare_month
 from worklens.plans.maintenance import monthly_totals
-from worklens.plans.run import Run
+from worklens.plans.run import Run, raise_on_error
 from worklens.plans.sync import prepare_rolling_window, run_sync, trial_run
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.tables import open_tables
@@ -43,7 +43,7 @@ def full_sync_restart(spark: SparkSession, folder: str, settings: Settings = DEF
     with suppress(Killed):
         run_sync(replace(first, before_commit=kill_before_time))
     stopped = _table_figures(Warehouse(spark, path), "stopped", settings)
-    run_sync(Run(Warehouse(spark, path), open_tables(spark, folder), settings))
+    raise_on_error(run_sync(Run(Warehouse(spark, path), open_tables(spark, folder), settings))["stages"])
     return stopped.unionByName(_table_figures(Warehouse(spark, path), "restarted", settings))
 
 
@@ -59,7 +59,8 @@ def overlapping_sync_and_backfill(
     prepared = concurrently(
         spark, {"sync": lambda: prepare_rolling_window(sync), "backfill": lambda: prepare_month(backfill, month)}
     )
-    concurrently(spark, {name: window.commit for name, window in prepared.items()})
+    committed = concurrently(spark, {name: window.commit for name, window in prepared.items()})
+    raise_on_error({name: asdict(stage) for name, stage in committed.items()})
     fresh = F.count_if(F.col("synced_at") == F.lit(settings.now))
     return monthly_totals(sync.warehouse.table("timelogs").read(), fresh_rows=fresh)
 

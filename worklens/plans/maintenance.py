@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from worklens.functions.dates import month_start
 from worklens.functions.numbers import or_zero, total
-from worklens.operators.frames import union_all
+from worklens.operators.frames import aliased, union_all
 from worklens.operators.lookup import lookup
 from worklens.settings import DEFAULTS, Settings
 from worklens.storage.scratch import materialize
@@ -21,7 +21,7 @@ def monthly_totals(entries: DataFrame, **more: Column) -> DataFrame:
         F.count("*").alias("row_count"),
         F.count_distinct("timelog_id").alias("distinct_ids"),
         total("minutes").alias("total_minutes"),
-        *[figure.alias(name) for name, figure in more.items()],
+        *aliased(more),
     )
 
 
@@ -31,9 +31,9 @@ def rewrite(table: Table, original: Version, rows: DataFrame, expected_rows: int
     Rebalancing by day keeps a month's rows together while splitting any day that is too large.
     """
     load = table.stage(rows.hint("rebalance", table.date_column), original.schema)
-    if load.rows != expected_rows:
+    if (on_disk := load.read().count()) != expected_rows:
         load.discard()
-        raise RuntimeError(f"{table.name}: the rewrite holds {load.rows} rows instead of {expected_rows}")
+        raise RuntimeError(f"{table.name}: the rewrite holds {on_disk} rows instead of {expected_rows}")
     table.replace(load, based_on=original)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from worklens import schemas
 from worklens.operators.frames import cached, concurrently, local_frame
 from worklens.periods import DateWindow
-from worklens.plans.run import EXAMPLES, SUCCESS, Run, as_records
+from worklens.plans.run import EXAMPLES, SUCCESS, Run, as_records, raise_on_error
 from worklens.plans.sync import prepare_rolling_window, trial_run
 from worklens.reports import clients, detail, exceptions, freshness, staff
 from worklens.reports.common import Report
@@ -71,9 +72,8 @@ def publish_report(warehouse: Warehouse, report: Report, tables: Tables, setting
     try:
         table = warehouse.report(report.__name__)
         load = table.stage(report(warehouse.spark, tables, settings))
-        count = load.rows
         table.replace(load)
-        return {"status": OK, "row_count": count}
+        return {"status": OK, "row_count": load.rows}
     except Exception as error:
         log.exception("report %s failed", report.__name__)
         return {"status": FAILED, "row_count": None, "reason": str(error)}
@@ -141,6 +141,8 @@ def refresh_client_month(spark: SparkSession, folder: str, settings: Settings =
         report.replace(report.stage(clients.client_month(spark, run.warehouse.tables(), settings)))
 
     prepared = concurrently(spark, {"report": publish, "window": partial(prepare_rolling_window, run)})["window"]
-    if prepared.commit().status == SUCCESS:
+    stage = prepared.commit()
+    raise_on_error({"timelogs": asdict(stage)})
+    if stage.status == SUCCESS:
         refresh_client_months(run.warehouse, settings.rolling_window, settings)
     return report.read()

@@ -66,10 +66,14 @@ class Run:
 
 @dataclass
 class Stage:
-    """What happened to one table, or to one month of it. A figure that is unknown is None."""
+    """What happened to one table, or to one month of it. A figure that is unknown is None.
+
+    A failed stage was either `refused` by a guard, which points to the input, or hit an error.
+    """
 
     status: str = FAILED
     reason: str | None = None
+    refused: bool = False
     rows_before: int | None = None
     rows_pulled: int | None = None
     rows_written: int | None = None
@@ -78,10 +82,6 @@ class Stage:
     fill_rates: dict[str, float] | None = None
     underfilled_columns: list[str] | None = None
     checks: dict[str, object] = field(default_factory=dict)
-    error: Exception | None = None
-
-    def as_json(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "error"}
 
 
 @contextmanager
@@ -91,8 +91,15 @@ def isolated(name: str, stage: Stage | None = None) -> Iterator[Stage]:
     try:
         yield stage
     except Exception as error:
-        log.error("stage %s failed: %s", name, error, exc_info=not isinstance(error, RefusedLoad))
-        stage.status, stage.reason, stage.error = FAILED, str(error), error
+        stage.status, stage.reason, stage.refused = FAILED, str(error), isinstance(error, RefusedLoad)
+        log.error("stage %s failed: %s", name, error, exc_info=not stage.refused)
+
+
+def raise_on_error(stages: Mapping[str, Mapping]) -> None:
+    """For trials, given a summary's stages: a refusal is an outcome to show, but an error is not."""
+    for name, stage in stages.items():
+        if stage["status"] == FAILED and not stage["refused"]:
+            raise RuntimeError(f"stage {name} failed: {stage['reason']}")
 
 
 def run_checks(spark: SparkSession, checks: Mapping[str, Callable[[], object]]) -> dict[str, object]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from worklens import schemas
 from worklens.audits import landing, pulls, scope, setup
-from worklens.audits.integrity import measure_fill
+from worklens.audits.integrity import populated_counts, rate_fill
 from worklens.ingest import activities, people, projects, tasks, timelogs
 from worklens.operators.frames import cached, concurrently, union_all
 from worklens.periods import DateWindow
@@ -142,7 +142,7 @@ def prepare_window(run: Run, window: DateWindow, choose_pull: Callable[[DataFram
 
 def _stage(run: Run, name: str, rows: DataFrame) -> Load:
     """The first job over a stage's cached records, so that those after it never parse a page again."""
-    return run.warehouse.table(name).stage(rows, schemas.SYNCED[name])
+    return run.warehouse.table(name).stage(rows, schemas.SYNCED[name], figures=populated_counts(name))
 
 
 def _inspect(
@@ -154,11 +154,9 @@ def _inspect(
     """
     name = load.table.name
     quarantine = run.warehouse.quarantine_path(run.run_id, name if window == ALL_DATES else f"{name}-{window.start}")
-    checks = {"fill": lambda: measure_fill({name: load.read()}, run.settings)[0], **checks}
     done = concurrently(
         run.spark,
         {
-            "staged": lambda: load.rows,
             "stored": lambda: load.table.count(window),
             "fates": lambda: counts_by(records[0], "fate"),
             "quarantine": lambda: union_all(map(rejects, records)).write.parquet(quarantine),
@@ -170,9 +168,9 @@ def _inspect(
     stage.rows_pulled = sum(n for fate, n in stage.fates.items() if fate not in (EMPTY_PAGE, UNREADABLE_PAGE))
     if unusable := {fate: n for fate, n in stage.fates.items() if fate not in HARMLESS_FATES}:
         log.warning("%s: quarantined %s in %s", name, unusable, quarantine)
-    if (rates := stage.checks.pop("fill")) is not None:
-        stage.fill_rates = {row.column_name: row.fill_rate for row in rates}
-        stage.underfilled_columns = sorted(row.column_name for row in rates if row.underfilled)
+    fills = rate_fill(name, load.rows, load.figures, run.settings)
+    stage.fill_rates = {fill.column_name: fill.fill_rate for fill in fills}
+    stage.underfilled_columns = sorted(fill.column_name for fill in fills if fill.underfilled)
 
 
 def _replace_table(run: Run, stage: Stage, load: Load) -> None:

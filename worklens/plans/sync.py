@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,9 @@ from worklens.audits.coverage import missing_task_top_projects, timelog_join_cov
 from worklens.ingest.timelogs import newest_rolling_pull
 from worklens.operators.frames import concurrently, local_frame
 from worklens.plans import stages
-from worklens.plans.run import SKIPPED, SUCCESS, Run, Stage, as_records, digest, run_checks
+from worklens.plans.run import SKIPPED, SUCCESS, Run, Stage, as_records, digest, raise_on_error, run_checks
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.tables import open_tables
-from worklens.storage.guards import RefusedLoad
 from worklens.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -51,13 +51,12 @@ def run_sync(run: Run) -> dict:
 
     done |= concurrently(run.spark, {"tasks": load_tasks, "timelogs": partial(prepare_rolling_window, run)})
     done["timelogs"] = done["timelogs"].commit()
-    window = run.settings.rolling_window
     return run.finish(
         "sync",
         all(stage.status == SUCCESS for stage in done.values()),
-        window=[window.start.isoformat(), window.end.isoformat()],
+        window=run.settings.rolling_window.to_json(),
         columns_added=columns_added,
-        stages={name: done[name].as_json() for name in schemas.SYNCED},
+        stages={name: asdict(done[name]) for name in schemas.SYNCED},
         audits=history_audits(run),
     )
 
@@ -102,6 +101,7 @@ def full_sync_run(spark: SparkSession, folder: str, settings: Settings = DEFAULT
         return concurrently(spark, {name: run.warehouse.table(name).count for name in schemas.SYNCED})
 
     before, summary, after = sizes(), run_sync(run), sizes()
+    raise_on_error(summary["stages"])
     rows = []
     for name, stage in summary["stages"].items():
         load = stage if stage["status"] == SUCCESS else {}
@@ -135,9 +135,6 @@ def sync_timelogs_window(spark: SparkSession, folder: str, settings: Settings =
 
 
 def _trial_stage(run: Run, name: str, load: Callable[[Run], Stage]) -> DataFrame:
-    """A refusal is an outcome, and leaves the stored rows. Any other failure is raised."""
     stage = load(run)
-    run.finish(f"sync_{name}", stage.status == SUCCESS, stages={name: stage.as_json()})
-    if stage.error and not isinstance(stage.error, RefusedLoad):
-        raise stage.error
+    raise_on_error(run.finish(f"sync_{name}", stage.status == SUCCESS, stages={name: asdict(stage)})["stages"])
     return run.warehouse.table(name).read()

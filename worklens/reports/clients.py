@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from worklens.functions import dates
 from worklens.functions.numbers import denoised, or_zero, total
 from worklens.functions.text import is_true
+from worklens.operators.frames import aliased
 from worklens.operators.lookup import Lookup, enrich, lookup
 from worklens.reports import common
 from worklens.settings import DEFAULTS, Settings
@@ -49,7 +50,7 @@ def by_client(entries: DataFrame, projects: DataFrame, period: Column, **sums: C
     Entries are summed per project first, so the join sees one row per project and period however
     hot a project is. Every aggregate must be additive.
     """
-    per_project = entries.groupBy("project_id", period).agg(*[value.alias(name) for name, value in sums.items()])
+    per_project = entries.groupBy("project_id", period).agg(*aliased(sums))
     clients = projects.where(F.col("client_name").isNotNull()).select("project_id", "client_name")
     return (
         per_project.join(clients, "project_id")
@@ -109,15 +110,16 @@ def client_activity_analysis(spark: SparkSession, source: Source, settings: Sett
     window, months = settings.client_window, settings.client_window_months
     columns = group_columns(_ordered_groups(tables))
 
-    billed = tables["timelogs"].where(window.holds("log_date") & F.col("is_billable")).select(
-        "timelog_id", "project_id", "task_id", "minutes", common.revenue().alias("revenue")
+    billed = tables["timelogs"].where(window.holds("log_date") & F.col("is_billable"))
+    per_task = billed.groupBy("project_id", "task_id").agg(
+        F.sum("minutes").alias("minutes"), F.sum(common.revenue()).alias("revenue")
     )
     clients = common.unique_projects(tables, "client_name", "company_id").where(common.is_external(settings))
     groups = tables["activity_groups"].select("activity", "activity_group")
     tasks = lookup(tables["tasks"].select("task_id", "activity"), groups, "activity")
-    entries = enrich(billed, Lookup(clients, "project_id", "inner"), Lookup(tasks, "task_id")).withColumn(
-        "activity_group", common.activity_bucket(settings)["activity_group"]
-    )
+    entries = enrich(
+        per_task, Lookup(clients, "project_id", "inner"), Lookup(tasks, "task_id"), skew_from=billed
+    ).withColumn("activity_group", common.activity_bucket(settings)["activity_group"])
     group = F.col("activity_group")
     shares = {column: group == name for column, name in columns.items()}
     shares["avg_revenue_ungrouped"] = ~is_true(group.isin(*columns.values()))

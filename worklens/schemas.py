@@ -79,6 +79,7 @@ LANDED = {
     "task_field_replies": declare(task_id=LONG, fetched_at=INSTANT, body=TEXT),
     "reference_files": declare(file_name=TEXT, content=TEXT),
 }
+ALL = WAREHOUSE | LANDED
 
 # Columns that the source always fills, so that a gap means that a field stopped loading.
 ALWAYS_POPULATED = {

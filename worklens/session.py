@@ -6,22 +6,40 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-OPTIONS = {
+START_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# None of these changes a result, and each gives way to a value that the cluster or the caller sets.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles a method above 8,000 bytes, which the wide record projections exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Hash instead of sorting wide rows, where every partition of the other side is measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Split an oversized join partition even if the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Cached records are read by several jobs; let adaptive execution size their partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Row counts come from the Parquet footers.
+    "spark.sql.parquet.aggregatePushdown": "true",
+    # Streams keep their state for good, so it belongs on disk rather than on the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Starts or joins a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("worklens").config(map={**OPTIONS, **(options or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("worklens").config(map={**START_OPTIONS, **(options or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if not chosen.contains(key):
+            spark.conf.set(key, value)
+    return spark

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worklens.operators.frames import input_bytes
+from worklens.operators.sizes import input_bytes
 
 LIVE, DELETED, EMPTY_PAGE, UNREADABLE_PAGE = "live", "deleted", "empty_page", "unreadable_page"
 HARMLESS_FATES = (LIVE, DELETED, EMPTY_PAGE)

@@ -3,10 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from worklens import schemas
+from worklens.storage.files import Folder
+
+# Text formats fail on a value of the wrong type instead of reading it as null, and take instants as UTC.
+_TEXT = {"mode": "FAILFAST", "timeZone": "UTC"}
+FORMATS = {
+    "parquet": {},
+    "json": _TEXT,
+    "csv": {
+        **_TEXT,
+        "header": "true",
+        "enforceSchema": "false",
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "true",
+        "ignoreTrailingWhiteSpace": "true",
+    },
+}
 
 
 class Tables:
@@ -32,13 +50,25 @@ class Tables:
 Source = str | Tables
 
 
-def table_path(folder: str, name: str) -> str:
-    return f"{str(folder).rstrip('/')}/{name}.parquet"
+def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
+    return f"{str(folder).rstrip('/')}/{name}.{file_format}"
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """NAME.parquet, NAME.json (one object a line) or NAME.csv, each a file or a folder, with its declared schema.
+
+    The versions of the activity lookup may also lie in a folder `reference_files`, as the CSV files they are.
+    """
+    location = Folder(spark, folder)
+    for file_format, options in FORMATS.items():
+        if location.has(f"{name}.{file_format}"):
+            return spark.read.load(table_path(folder, name, file_format), file_format, schemas.ALL[name], **options)
+    if name == "reference_files" and location.has(name):
+        files = spark.read.text(f"{location.path}/{name}", wholetext=True, pathGlobFilter="*.csv")
+        return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
+    raise FileNotFoundError(f"{location.path} has no table {name}")
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """Accepts ready tables, or a folder with one NAME.parquet (a file or a folder) per table."""
-    if isinstance(source, Tables):
-        return source
-    declared = schemas.WAREHOUSE | schemas.LANDED
-    return Tables(lambda name: spark.read.schema(declared[name]).parquet(table_path(source, name)))
+    """Accepts ready tables, or a folder to read them from."""
+    return source if isinstance(source, Tables) else Tables(partial(read_table, spark, source))

@@ -36,7 +36,7 @@ class ChangeTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Applies a batch that has at most one row per key. Applying it again changes nothing."""
-        self.table.append_batch(self.table.stage(changes, self.schema), batch_id)
+        self.table.append_batch(changes, batch_id, self.schema)
         version = self.table.current()
         if len(version.parts) > MAX_PARTS:
             oldest, *newer = [self.table.folder.size(part.folder) for part in version.parts]

@@ -9,18 +9,18 @@ never changed: a reader keeps the version it opened, and a run that stops leaves
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
-from functools import cached_property, reduce
+from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from worklens.functions.dates import month_label
-from worklens.operators.frames import local_frame, union_all
+from worklens.operators.frames import aliased, local_frame, union_all
 from worklens.periods import DateWindow
 from worklens.storage.files import Folder, Journal, OwnFolder
 
@@ -48,13 +48,12 @@ class Part:
         narrowed = self.window & window
         return replace(self, window=narrowed, trimmed=self.trimmed or narrowed != self.window)
 
-    def to_json(self) -> list:
-        return [self.folder, self.window.start.isoformat(), self.window.end.isoformat(), self.trimmed, self.origin]
+    def to_json(self) -> dict:
+        return vars(self) | {"window": self.window.to_json()}
 
     @classmethod
-    def from_json(cls, values: Sequence) -> Part:
-        folder, start, end, trimmed, origin = values
-        return cls(folder, DateWindow(date.fromisoformat(start), date.fromisoformat(end)), trimmed, origin)
+    def from_json(cls, saved: Mapping) -> Part:
+        return cls(**{**saved, "window": DateWindow.from_json(saved["window"])})
 
 
 @dataclass(frozen=True)
@@ -69,26 +68,18 @@ class Version:
 
 @dataclass(frozen=True)
 class Load:
-    """Rows that are written but not yet part of their table."""
+    """Rows that are written but not yet part of their table, with what was measured while writing them."""
 
     table: Table
     schema: StructType
     parts: Sequence[Part]
     own_folder: OwnFolder
+    rows: int
+    figures: Mapping[str, int]
 
     def read(self) -> DataFrame:
         return self.table.read(version=Version(self.schema, self.parts))
 
-    @cached_property
-    def rows(self) -> int:
-        """The row count on disk, taken in the same pass as the check of the required columns."""
-        required = [column.name for column in self.schema if not column.nullable]
-        count, *filled = self.read().agg(F.count("*"), *map(F.count, required)).first()
-        if gaps := [name for name, present in zip(required, filled) if present < count]:
-            self.discard()
-            raise SchemaError(f"{self.table.name}: required columns hold nulls: {', '.join(gaps)}")
-        return count
-
     def discard(self) -> None:
         self.own_folder.remove()
 
@@ -132,29 +123,44 @@ class Table:
         version = self.current()
         return None if version is None else self.read(window, version).count()
 
-    def stage(self, rows: DataFrame, schema: StructType | None = None, origin: str | None = None) -> Load:
+    def stage(
+        self,
+        rows: DataFrame,
+        schema: StructType | None = None,
+        origin: str | None = None,
+        figures: Mapping[str, Column] | None = None,
+    ) -> Load:
         """Writes the schema's columns of `rows` where no reader and no other run sees them.
 
-        Rows with different values in the integer column `origin` go to different parts.
+        The row count, the check of required columns and the aggregates in `figures` ride on the
+        write, so the rows are not read again. Rows with different values in the integer column
+        `origin` go to different parts.
         """
-        schema = schema or rows.schema
+        schema, figures = schema or rows.schema, figures or {}
         if missing := [name for name in schema.names if name not in rows.columns]:
             raise SchemaError(f"{self.name}: the rows lack the columns {', '.join(missing)}")
-        given = rows.schema
         columns = [
-            name if given[name].dataType == schema[name].dataType else F.col(name).cast(schema[name].dataType)
+            name if rows.schema[name].dataType == schema[name].dataType else F.col(name).cast(schema[name].dataType)
             for name in schema.names
         ]
         levels = {"part_origin": F.col(origin)} if origin else {}
         if self.date_column:
             levels["part_month"] = month_label(self.date_column)
-        folder = self.folder.reserve("data")
-        laid_out = rows.select(*columns, *[value.alias(name) for name, value in levels.items()])
+        doubted = [column.name for column in schema if not column.nullable and rows.schema[column.name].nullable]
+        measures = {"_rows": F.count("*"), **{f"_set_{name}": F.count(name) for name in doubted}, **figures}
+
+        folder, observation = self.folder.reserve("data"), Observation()
+        laid_out = rows.select(*columns, *aliased(levels)).observe(observation, *aliased(measures))
         laid_out.write.partitionBy(*levels).parquet(folder.path)
+        measured = observation.get
+        if gaps := [name for name in doubted if measured[f"_set_{name}"] < measured["_rows"]]:
+            folder.remove()
+            raise SchemaError(f"{self.name}: required columns hold nulls: {', '.join(gaps)}")
+
         parts = [Part(folder.name)]
         for _ in levels:
             parts = [_subpart(part, name) for part in parts for name in self.folder.names(part.folder)]
-        return Load(self, schema, parts, folder)
+        return Load(self, schema, parts, folder, measured["_rows"], {name: measured[name] for name in figures})
 
     def create(self, schema: StructType, existing_rows: str | None = None) -> bool:
         """Creates the table unless it exists: empty, or over Parquet that stays where and as it is."""
@@ -185,15 +191,17 @@ class Table:
 
         self._commit(change)
 
-    def append_batch(self, load: Load, batch_id: int) -> None:
+    def append_batch(self, rows: DataFrame, batch_id: int, schema: StructType | None = None) -> None:
         """Adds the rows of a stream batch, unless a run that stopped had already added them."""
+        load = self.stage(rows, schema)
+        added = load.parts if load.rows else []
 
         def change(version: Version | None) -> Version | None:
             if version and batch_id <= version.last_batch:
                 return None
-            return Version(load.schema, [*(version.parts if version else ()), *load.parts], batch_id)
+            return Version(load.schema, [*(version.parts if version else ()), *added], batch_id)
 
-        if not self._commit(change):
+        if not (self._commit(change) and added):
             load.discard()
 
     def add_columns(self, schema: StructType) -> list[str]:

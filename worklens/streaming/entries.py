@@ -96,12 +96,18 @@ class BudgetBurn(_TotalsJob):
 class EntryExceptions(StreamJob):
     """Appends an alert for each entry-level exception rule that an entry meets, once however often it comes.
 
-    Which projects are internal is read when the job starts.
+    Alerts are remembered by an aggregation, which unlike a stream's `dropDuplicates` folds copies
+    before the shuffle. Which projects are internal is read when the job starts.
     """
 
     name, streamed_table, stored_tables = "entry_exceptions", "timelogs", ("projects",)
     alert = declare(rule=TEXT, timelog_id=LONG, user_id=LONG, project_id=LONG, log_date=DATE, minutes=LONG)
 
+    def __init__(self, warehouse: Warehouse, settings: Settings = DEFAULTS):
+        super().__init__(warehouse, settings)
+        self.alerts = self.own_table("alerts")
+        self.alerts.create(self.alert)
+
     def writer(self, arriving: DataFrame, landed: DataFrame) -> DataStreamWriter:
         projects = self.warehouse.tables()["projects"].where(exceptions.is_internal_project(self.settings))
         internal = materialize(projects.select("project_id", F.lit(True).alias("is_internal")).distinct())
@@ -110,18 +116,24 @@ class EntryExceptions(StreamJob):
             "billable_internal": exceptions.is_billed_time() & F.col("is_internal"),
             "no_task": exceptions.is_recent_without_task(self.settings),
         }
-        entries = arriving.select(*self.alert.names[1:], "task_id", "hours", "is_billable")
-        alerts = (
+        suspects = arriving.where(rules["long_entry"] | rules["no_task"] | exceptions.is_billed_time())
+        entries = suspects.select(*self.alert.names[1:], "task_id", "hours", "is_billable")
+        seen = (
             lookup(entries, internal, "project_id", skew_from=landed)
             .withColumn("rule", F.explode(F.array(*[F.when(is_met, rule) for rule, is_met in rules.items()])))
             .where(F.isnotnull("rule"))
-            .select(*self.alert.names)
-            .dropDuplicates()
+            # In a stream this is the batch's own timestamp, which stays the same if the batch is run again.
+            .withColumn("batch", F.current_timestamp())
+            .groupBy(*self.alert.names)
+            .agg((F.min("batch") == F.max("batch")).alias("is_new"))
         )
-        return alerts.writeStream.format("parquet").option("path", f"{self.path}/alerts")
+        return seen.writeStream.outputMode("update").foreachBatch(self.append_new)
+
+    def append_new(self, seen: DataFrame, batch_id: int) -> None:
+        self.alerts.append_batch(seen.where("is_new"), batch_id, self.alert)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.alert).parquet(f"{self.path}/alerts")
+        return self.alerts.read()
 
 
 def stream_daily_billable_hours(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

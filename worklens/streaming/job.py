@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from worklens import schemas
+from worklens.operators.sizes import input_bytes
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.tables import open_tables, table_path
+from worklens.storage.files import Folder
 from worklens.storage.scratch import scratch_folder
 from worklens.storage.table import Table
 from worklens.storage.warehouse import Warehouse
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
+REPLAY_FILE_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -29,14 +32,15 @@ class Feed:
 
     @classmethod
     def of_stored(cls, spark: SparkSession, folder: str, name: str) -> Feed:
-        """A stored table as a feed of several batches. Only one with too few files for that is copied."""
+        """A stored table as a feed of several batches. It is copied unless it has enough Parquet files."""
         rows = open_tables(spark, folder)[name]
         files = len(rows.inputFiles())
-        if files >= REPLAY_BATCHES:
+        if files >= REPLAY_BATCHES and Folder(spark, folder).has(f"{name}.parquet"):
             return cls(table_path(folder, name), min(files // REPLAY_BATCHES, FILES_PER_BATCH))
         path = f"{scratch_folder(spark, 'feed')}/{name}"
-        rows.repartition(REPLAY_BATCHES).write.parquet(path)
-        return cls(path, 1)
+        files_per_batch = 1 + input_bytes(rows) // (REPLAY_BATCHES * REPLAY_FILE_BYTES)
+        rows.repartition(REPLAY_BATCHES * files_per_batch).write.parquet(path)
+        return cls(path, files_per_batch)
 
 
 class StreamJob(ABC):
@@ -52,7 +56,7 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse, settings: Settings = DEFAULTS):
         self.warehouse, self.settings, self.spark = warehouse, settings, warehouse.spark
         self.path = warehouse.stream_path(self.name)
-        self.input_schema = (schemas.WAREHOUSE | schemas.LANDED)[self.streamed_table]
+        self.input_schema = schemas.ALL[self.streamed_table]
 
     @abstractmethod
     def writer(self, arriving: DataFrame, landed: DataFrame) -> DataStreamWriter:

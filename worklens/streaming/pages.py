@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
-from datetime import date
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +32,22 @@ log = logging.getLogger(__name__)
 WAITING, APPLIED, REFUSED, NOTHING_TO_DO = "waiting", "applied", "refused", "nothing_to_do"
 
 
-def _append(table: Table, rows: DataFrame, batch_id: int) -> None:
-    table.append_batch(table.stage(rows), batch_id)
+@dataclass(frozen=True)
+class PullState:
+    """How far a pull has got. `in_effect` stays true while it waits to be applied again with more pages."""
+
+    window: DateWindow
+    parts: tuple[Part, ...] = ()
+    status: str = WAITING
+    in_effect: bool = False
+
+    def to_json(self) -> dict:
+        return vars(self) | {"window": self.window.to_json(), "parts": [part.to_json() for part in self.parts]}
+
+    @classmethod
+    def from_json(cls, saved: Mapping) -> PullState:
+        parts = tuple(map(Part.from_json, saved["parts"]))
+        return cls(DateWindow.from_json(saved["window"]), parts, saved["status"], saved["in_effect"])
 
 
 class TimelogUpsert(StreamJob):
@@ -60,7 +74,7 @@ class TimelogUpsert(StreamJob):
         with cached(timelog_records(pages, self.settings)) as (records,):
             changes = self.entries.latest(records.where(F.col("fate").isin(LIVE, DELETED)))
             self.entries.upsert(changes, batch_id)
-            _append(self.quarantine, rejects(records), batch_id)
+            self.quarantine.append_batch(rejects(records), batch_id)
 
     def read(self) -> DataFrame:
         return live(self.entries.read()).select(*ENTRY_COLUMNS, "page_seq")
@@ -82,12 +96,15 @@ class WindowReplace(StreamJob):
         self.table = warehouse.table("timelogs")
         self.pages_seen, self.quarantine = self.own_table("pages_seen"), self.own_table("quarantine")
         self._journal = Journal(Folder(self.spark, self.path), "pulls")
+        saved = self._journal.latest()[1] or {"last_batch": -1, "pulls": {}}
+        self._last_batch: int = saved["last_batch"]
+        self.pulls = {int(pull_id): PullState.from_json(pull) for pull_id, pull in saved["pulls"].items()}
 
     def writer(self, arriving: DataFrame, landed: DataFrame) -> DataStreamWriter:
         return arriving.writeStream.foreachBatch(self.apply_batch)
 
     def apply_batch(self, pages: DataFrame, batch_id: int) -> None:
-        if batch_id > self._state()["last_batch"]:
+        if batch_id > self._last_batch:
             self._take_in(pages, batch_id)
         if waiting := self.pulls_with_status(WAITING):
             self._apply(self._fully_landed(waiting))
@@ -97,41 +114,32 @@ class WindowReplace(StreamJob):
         self._apply(self.pulls_with_status(WAITING))
 
     def pulls_with_status(self, status: str) -> list[int]:
-        return sorted(int(pull_id) for pull_id, pull in self._state()["pulls"].items() if pull["status"] == status)
+        return sorted(pull_id for pull_id, pull in self.pulls.items() if pull.status == status)
 
     def read(self) -> DataFrame:
         """The time table, with the `pull_id` that each row came from; null for rows stored otherwise."""
         return self.table.read(origin_as="pull_id")
 
-    def _state(self) -> dict:
-        return self._journal.latest()[1] or {"last_batch": -1, "pulls": {}}
-
-    def _save(self, pulls: dict[str, dict], **more: int) -> None:
-        state = self._state()
-        self._journal.update(lambda *_: {**state, **more, "pulls": state["pulls"] | pulls})
-
     def _take_in(self, pages: DataFrame, batch_id: int) -> None:
         def stage_rows() -> Load:
             with cached(confined(timelog_records(pages, self.settings), in_own_window())) as (records,):
-                rows = live(records).withColumn("synced_at", F.lit(self.settings.now))
+                # A stream has no run instant; its rows are as fresh as the pages that they came on.
+                rows = live(records).withColumn("synced_at", F.col("fetched_at"))
                 load = self.table.stage(rows, schemas.TIMELOGS, origin="pull_id")
-                _append(self.quarantine, rejects(records), batch_id)
+                self.quarantine.append_batch(rejects(records), batch_id)
                 return load
 
         actions = {
             "load": stage_rows,
             "pulls": lambda: list_pulls(pages),
-            "seen": lambda: _append(self.pages_seen, page_status(pages), batch_id),
+            "seen": lambda: self.pages_seen.append_batch(page_status(pages), batch_id),
         }
-        done = concurrently(self.spark, actions)
-        known, touched = self._state()["pulls"], {}
+        done, touched = concurrently(self.spark, actions), {}
         for pull in done["pulls"]:
-            before = known.get(str(pull.pull_id), {"parts": [], "in_effect": False})
-            staged = [part.to_json() for part in done["load"].parts if part.origin == pull.pull_id]
-            window = [pull.window.start.isoformat(), pull.window.end.isoformat()]
-            parts = before["parts"] + staged
-            touched[str(pull.pull_id)] = before | {"window": window, "status": WAITING, "parts": parts}
-        self._save(touched, last_batch=batch_id)
+            before = self.pulls.get(pull.pull_id, PullState(pull.window))
+            staged = [part for part in done["load"].parts if part.origin == pull.pull_id]
+            touched[pull.pull_id] = replace(before, status=WAITING, parts=(*before.parts, *staged))
+        self._save(touched, batch_id)
 
     def _fully_landed(self, pull_ids: Collection[int]) -> list[int]:
         seen = self.pages_seen.read().where(F.col("pull_id").isin(*pull_ids))
@@ -140,20 +148,29 @@ class WindowReplace(StreamJob):
 
     def _apply(self, pull_ids: Collection[int]) -> None:
         for pull_id in sorted(pull_ids):
-            pulls = self._state()["pulls"]
-            pull = pulls[str(pull_id)]
-            if pull["parts"]:
-                windows = [_window(pull)]
-                for later in (each for other, each in pulls.items() if int(other) > pull_id and each["in_effect"]):
-                    windows = [piece for window in windows for piece in window.minus(_window(later))]
-                self.table.replace_windows(windows, [Part.from_json(part) for part in pull["parts"]])
-                outcome = {"status": APPLIED, "in_effect": True}
-            elif self.table.read(_window(pull)).isEmpty():
-                outcome = {"status": NOTHING_TO_DO}
+            pull = self.pulls[pull_id]
+            if pull.parts:
+                self.table.replace_windows(self._dates_left_for(pull_id), pull.parts)
+                pull = replace(pull, status=APPLIED, in_effect=True)
+            elif self.table.read(pull.window).isEmpty():
+                pull = replace(pull, status=NOTHING_TO_DO)
             else:
-                log.warning("pull %d is refused: it is empty, but %s holds entries", pull_id, _window(pull))
-                outcome = {"status": REFUSED}
-            self._save({str(pull_id): pull | outcome})
+                log.warning("pull %d is refused: it is empty, but %s holds entries", pull_id, pull.window)
+                pull = replace(pull, status=REFUSED)
+            self._save({pull_id: pull}, self._last_batch)
+
+    def _dates_left_for(self, pull_id: int) -> list[DateWindow]:
+        windows = [self.pulls[pull_id].window]
+        for other_id, other in self.pulls.items():
+            if other_id > pull_id and other.in_effect:
+                windows = [piece for window in windows for piece in window.minus(other.window)]
+        return windows
+
+    def _save(self, changed: Mapping[int, PullState], last_batch: int) -> None:
+        pulls = {**self.pulls, **changed}
+        document = {"last_batch": last_batch, "pulls": {pull_id: pull.to_json() for pull_id, pull in pulls.items()}}
+        self._journal.update(lambda *_: document)
+        self.pulls, self._last_batch = pulls, last_batch
 
 
 def stream_timelog_upsert(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -171,7 +188,3 @@ def stream_window_replace(spark: SparkSession, folder: str, settings: Settings =
         total("minutes").alias("total_minutes"),
         minutes_of("is_billable").alias("billable_minutes"),
     )
-
-
-def _window(pull: dict) -> DateWindow:
-    return DateWindow(*map(date.fromisoformat, pull["window"]))
