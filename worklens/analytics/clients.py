@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from worklens import periods
 from worklens.functions import dates
 from worklens.functions.numbers import denoised, or_zero, total
-from worklens.functions.text import is_true
+from worklens.functions.text import is_true, labels_that_hold
 from worklens.ingest.projects import budget_records
 from worklens.operators.picks import keep_greatest
 from worklens.periods import DateWindow
@@ -35,10 +35,9 @@ def client_budget_attainment(spark: SparkSession, source: Source, settings: Sett
     }
     needed = DateWindow(min(span.start for span in spans.values()), spans["year_to_date"].end)
     months = common.built_on(client_month, spark, tables, settings, needed)
-    memberships = F.array(*[F.when(span.holds("month_start"), name) for name, span in spans.items()])
+    memberships = labels_that_hold(**{name: span.holds("month_start") for name, span in spans.items()})
     return (
         months.withColumn("period", F.explode(memberships))
-        .where(F.col("period").isNotNull())
         .groupingSets([["period", "client_name"], ["period"]], "period", "client_name")
         .agg(
             F.count("*").alias("client_months"),

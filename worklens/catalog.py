@@ -1,8 +1,8 @@
 """The read-only queries by name, for the command line. Each takes (spark, source, settings)."""
 
 from worklens.analytics import clients as client_analyses
-from worklens.analytics import effort, entries, sketches, task_tree
-from worklens.audits import coverage, integrity, landing, pulls, scope, setup
+from worklens.analytics import effort, entries, sketches, task_tree, timesheets
+from worklens.audits import coverage, history, integrity, landing, preview, pulls, scope, setup
 from worklens.ingest import activities, page_index, projects, timelogs
 from worklens.models.activity import suggest_missing_activity
 from worklens.models.effort import predict_task_effort
@@ -33,6 +33,9 @@ QUERIES = {
         pulls.removed_entries_report,
         pulls.removed_entries_top_projects,
         pulls.timelog_change_feed,
+        preview.sync_change_preview,
+        history.backfill_candidates,
+        history.misplaced_time_audit,
         integrity.fill_rates,
         integrity.duplicate_key_probe,
         integrity.dangling_reference_audit,
@@ -54,6 +57,8 @@ QUERIES = {
         entries.entries_changed_by_others,
         entries.billable_rate_check,
         entries.user_weekly_time_mix,
+        timesheets.overlapping_time,
+        timesheets.timesheet_gaps,
         task_tree.task_tree_roots,
         task_tree.task_subtree_totals,
         sketches.approx_distinct_activity,

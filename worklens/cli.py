@@ -60,7 +60,11 @@ def read_settings(path: str | None, now: datetime | None) -> Settings:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="worklens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    helps = {"input": "folder of landed tables, one NAME.parquet each", "warehouse": "warehouse folder"}
+    helps = {
+        "input": "folder of landed tables, each as NAME.parquet, NAME.json or NAME.csv",
+        "warehouse": "warehouse folder",
+        "output": "new folder for the whole result as Parquet; without it, some rows are shown",
+    }
 
     def add(name: str, command, *folders: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
@@ -90,7 +94,11 @@ def build_parser() -> argparse.ArgumentParser:
     ask.add_argument("name", choices=list(QUERIES), metavar="NAME", help=", ".join(QUERIES))
     ask.add_argument("--input", help=helps["input"])
     ask.add_argument("--warehouse", help="warehouse folder; without it, stored tables are read from the input")
-    ask.add_argument("--output", help="new folder for the whole result as Parquet; without it, some rows are shown")
+    ask.add_argument("--output", help=helps["output"])
+
+    run_sql = add("sql", sql, "warehouse")
+    run_sql.add_argument("statement", help="Spark SQL over the tables and published reports")
+    run_sql.add_argument("--output", help=helps["output"])
 
     watch = add("stream", stream, "warehouse")
     watch.add_argument("name", choices=list(STREAMS))
@@ -184,12 +192,13 @@ def query(spark: SparkSession, options: argparse.Namespace, settings: Settings)
             raise SystemExit(f"{options.name} reads {name}; give --input")
         return open_tables(spark, options.input)[name]
 
-    result = QUERIES[options.name](spark, Tables(open_table), settings)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
-    return True
+    return _deliver(QUERIES[options.name](spark, Tables(open_table), settings), options.output)
+
+
+def sql(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> bool:
+    """Run a SQL statement, in which the tables and published reports go by their names."""
+    Warehouse(spark, options.warehouse).register_views()
+    return _deliver(spark.sql(options.statement), options.output)
 
 
 def stream(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> bool:
@@ -211,6 +220,14 @@ def _report(summary: dict) -> bool:
     return summary["succeeded"]
 
 
+def _deliver(result: DataFrame, output: str | None) -> bool:
+    if output:
+        result.write.parquet(output)
+    else:
+        _show(result)
+    return True
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 

@@ -32,6 +32,11 @@ def is_true(condition: Column | str) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def labels_that_hold(**conditions: Column) -> Column:
+    """The names of the conditions that are true, as a list in the order given."""
+    return F.array_remove(F.array(*[F.when(holds, name).otherwise("") for name, holds in conditions.items()]), "")
+
+
 def is_populated(column: StructField) -> Column:
     """Whether a column holds something. Blank text and empty lists do not; 0 and false do."""
     if isinstance(column.dataType, StringType):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from worklens.functions.payload import color_name, field, json_kind, option_label
 from worklens.functions.text import folded
+from worklens.operators.frames import local_frame
 from worklens.operators.lookup import lookup
 from worklens.operators.picks import keep_greatest
 from worklens.settings import DEFAULTS, Settings
@@ -110,6 +111,15 @@ def reply_activities(tables: Tables, fields: DataFrame, activity: ActivityField
     return _labelled(values, fields, activity).select("task_id", "activity", "fetch_failed")
 
 
+def task_activities(
+    tables: Tables, fields: DataFrame, activity: ActivityField | None, from_sideload: bool
+) -> DataFrame:
+    """(task_id, activity) from the sideload or the replies. Without an activity field, neither is read."""
+    if activity is None:
+        return local_frame(fields.sparkSession, [], "task_id bigint, activity string")
+    return (sideload_activities if from_sideload else reply_activities)(tables, fields, activity)
+
+
 def custom_field_options(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The options of every custom field with label and colour name; those of the activity field are marked."""
     fields = field_records(open_tables(spark, source))

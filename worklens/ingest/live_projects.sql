@@ -1,6 +1,6 @@
 -- Every live projects record, typed, with what decides its task scope.
 WITH raw AS (
-    SELECT from_json(record, '{
+    SELECT page_seq, position, from_json(record, '{
         "id": "BIGINT", "name": "VARCHAR", "description": "VARCHAR", "status": "VARCHAR", "subStatus": "VARCHAR",
         "categoryId": "BIGINT", "category": {"id": "BIGINT"}, "companyId": "BIGINT", "company": {"id": "BIGINT"},
         "projectOwnerId": "BIGINT", "ownerId": "BIGINT", "isBillable": "BOOLEAN", "startAt": "VARCHAR",
@@ -9,7 +9,7 @@ WITH raw AS (
         "completedAt": "VARCHAR", "completedBy": "BIGINT", "archivedAt": "VARCHAR", "deletedAt": "VARCHAR"}') AS r
     FROM ${landed_records} WHERE source_table = 'entity_pages' AND endpoint = 'projects'
 ), parsed AS (
-    SELECT r,
+    SELECT *,
            [CASE WHEN t >= '1900' THEN try_cast(left(t, 10) AS DATE) END FOR t IN [
                coalesce(nullif(r.startAt, ''), r.startDate), coalesce(nullif(r.endAt, ''), r.endDate), r.archivedAt]] AS days,
            [CASE WHEN t >= '1900' THEN try_cast(t AS TIMESTAMPTZ) END FOR t IN [
@@ -26,5 +26,5 @@ SELECT r.id AS project_id, r.name AS name, r.description AS description, r.statu
        instants[2] AS updated_at, r.updatedBy AS updated_by, instants[3] AS completed_at, r.completedBy AS completed_by,
        instants[4] AS archived_at, days[3] AS archived_on, coalesce(r.archivedAt, '') AS archive_text,
        coalesce(lower(regexp_replace(r.status, '^[\s\x0B\x85\pZ]+|[\s\x0B\x85\pZ]+$', '', 'g')), '') AS plain_status,
-       coalesce(archived_on >= DATE '2026-01-01', plain_status = 'active') AS in_scope
+       coalesce(archived_on >= DATE '2026-01-01', plain_status = 'active') AS in_scope, page_seq, position
 FROM parsed

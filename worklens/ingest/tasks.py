@@ -59,13 +59,10 @@ def task_records(tables: Tables) -> DataFrame:
     return read_records(tables["task_pages"], "tasks", FIELDS, columns, fates)
 
 
-def task_rows(tasks: DataFrame, scope: DataFrame, activities: DataFrame | None, settings: Settings) -> DataFrame:
-    """The new tasks table: the last in-scope version of each task, with its activity if there are any."""
+def task_rows(tasks: DataFrame, scope: DataFrame, activities: DataFrame, settings: Settings) -> DataFrame:
+    """The new tasks table: the last in-scope version of each task, with its activity if it has one."""
     in_scope = lookup(live(tasks).drop("endpoint", "fate", "raw"), scope, "project_id", "left_semi")
     latest = keep_greatest(in_scope, ["task_id"], arrival())
-    if activities is None:
-        labelled = latest.withColumn("activity", F.lit(None).cast("string"))
-    else:
-        labelled = latest.join(activities.select("task_id", "activity"), "task_id", "left")
+    labelled = latest.join(activities.select("task_id", "activity"), "task_id", "left")
     stamps = {"web_link": web_link(settings, "/app/tasks/", "task_id"), "synced_at": F.lit(settings.now)}
     return labelled.withColumns(stamps).select(*schemas.TASKS.names)

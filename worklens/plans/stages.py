@@ -68,7 +68,8 @@ def load_tasks(run: Run) -> Stage:
         if not found["projects"]:
             raise RefusedLoad("tasks", "an empty project scope", 0, run.warehouse.table("tasks").count())
         field = found["field"]
-        source, labels = _activity_labels(run, fields, field, found["sideload"])
+        source = _activity_source(run, field, found["sideload"])
+        labels = activities.task_activities(run.landing, fields, field, found["sideload"])
         load = _stage(run, "tasks", tasks.task_rows(pulled, in_scope, labels, run.settings))
         new = run.warehouse.tables().replacing(tasks=load.read())
         checks = {
@@ -184,17 +185,14 @@ def _succeed(stage: Stage, load: Load) -> None:
     stage.status, stage.rows_written, stage.rows_after = SUCCESS, load.rows, load.rows
 
 
-def _activity_labels(
-    run: Run, fields: DataFrame, field: activities.ActivityField | None, has_sideload: bool
-) -> tuple[str | None, DataFrame | None]:
-    """Where the tasks' activities come from, and the activities. Tasks load without them if need be."""
+def _activity_source(run: Run, field: activities.ActivityField | None, has_sideload: bool) -> str | None:
+    """Where the tasks' activities come from, with a warning unless that is the usual way."""
     if field is None:
         log.warning("there is no custom field %r; tasks get no activity", run.settings.activity_field_name)
-        return None, None
-    if has_sideload:
-        return "sideload", activities.sideload_activities(run.landing, fields, field)
-    log.warning("the task pages have no sideload; using the per-task replies")
-    return "per_task_replies", activities.reply_activities(run.landing, fields, field)
+        return None
+    if not has_sideload:
+        log.warning("the task pages have no sideload; using the per-task replies")
+    return "sideload" if has_sideload else "per_task_replies"
 
 
 def _junk_amounts(records: DataFrame, endpoint: str) -> int:

@@ -21,7 +21,7 @@ DAYS_A_WEEK = len(dates.WORKING_DAYS)
 
 
 @dataclass(frozen=True)
-class _Calendar:
+class WorkingDays:
     """The working days of the weekly report, numbered from 0. Those below `elapsed` are over."""
 
     first_week: date
@@ -30,7 +30,7 @@ class _Calendar:
     last: int
 
     @classmethod
-    def of(cls, settings: Settings) -> _Calendar:
+    def of(cls, settings: Settings) -> WorkingDays:
         first_week, this_week = periods.week_start(settings.prior_quarter_start), periods.week_start(settings.today)
         before_this_week = (this_week - first_week).days // 7 * DAYS_A_WEEK
         # Sunday's work counts as Monday's, so no day is over until Tuesday.
@@ -41,6 +41,15 @@ class _Calendar:
     def window(self) -> periods.DateWindow:
         return periods.DateWindow(self.first_week, self.this_week + timedelta(weeks=1))
 
+    def number_of(self, day: Column | str) -> Column:
+        """The number of the working day that a date in the window counts for."""
+        weeks = F.floor(F.datediff(day, F.lit(self.first_week)) / 7)
+        return (weeks * DAYS_A_WEEK + dates.working_day(day) - 1).cast("int")
+
+    def date_of(self, number: Column) -> Column:
+        weeks = (number / DAYS_A_WEEK).cast("int")
+        return F.date_add(F.lit(self.first_week), weeks * 7 + number % DAYS_A_WEEK + 1)
+
 
 def user_minimum_targets(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Weekly and daily minimum hours of current staff, from the hand-kept sheet.
@@ -89,7 +98,7 @@ def user_weekly_billable_hours(spark: SparkSession, source: Source, settings: Se
     Days that are over show what was logged. From today on, Monday to Thursday are projected at the
     daily minimum, and Friday is the plug: whatever is then still needed to reach the week's minimum.
     """
-    tables, calendar = open_tables(spark, source), _Calendar.of(settings)
+    tables, calendar = open_tables(spark, source), WorkingDays.of(settings)
     daily = common.built_on(user_daily_billable_hours, spark, tables, settings, calendar.window)
     targets = common.built_on(user_minimum_targets, spark, tables, settings).withColumn(
         "daily_min_revenue", F.col("daily_min_bill") * F.col("user_rate")
@@ -106,7 +115,7 @@ def user_weekly_billable_hours(spark: SparkSession, source: Source, settings: Se
         plug = at_least_zero(DAYS_A_WEEK * F.col(minimum) - F.col(by_thursday))
         return F.when(is_over, or_zero(f"day.{actual}")).when(is_plug, plug).otherwise(F.col(minimum))
 
-    week_start = F.date_add(F.lit(calendar.first_week), (day_no / DAYS_A_WEEK).cast("int") * 7)
+    week_start = dates.week_start(calendar.date_of(day_no))
     day_order = (day_no % DAYS_A_WEEK + 1).cast("long")
     hours = figure("hours", "daily_min_bill", "hours_by_thursday")
     return days.select(
@@ -172,14 +181,13 @@ def user_daily_time_split(spark: SparkSession, source: Source, settings: Setting
     )
 
 
-def _progress(targets: DataFrame, daily: DataFrame, calendar: _Calendar) -> DataFrame:
+def _progress(targets: DataFrame, daily: DataFrame, calendar: WorkingDays) -> DataFrame:
     """Per person: what they `logged` on each day that is over, and where they will stand by Thursday night.
 
     The days travel as one map, which the calendar limits to two quarters. Someone who is on the
     sheet twice has two lines for every day, and the plug is set against all of them.
     """
-    weeks = (F.datediff("week_start", F.lit(calendar.first_week)) / 7).cast("int")
-    day_no = weeks * DAYS_A_WEEK + F.col("day_order").cast("int") - 1
+    day_no = calendar.number_of(F.date_add("week_start", F.col("day_order").cast("int")))
     this_week = F.col("week_start") == F.lit(calendar.this_week)
     days = F.collect_list(F.struct(day_no, F.struct("hours", "billable_revenue")))
     logged = daily.where((day_no >= 0) & (day_no < calendar.elapsed)).groupBy("user_id").agg(

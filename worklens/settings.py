@@ -45,6 +45,7 @@ class Settings:
     estimate_exempt_tasklists: tuple[str, ...] = ("Client Management", "Client Management v2", "HR Advisory")
     long_entry_hours: float = 2.0
     min_idle_tasks: int = 3
+    min_gap_days: int = 3
 
     # Client reports
     budget_category: str = "Monthly Close"

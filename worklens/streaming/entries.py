@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from worklens.functions.dates import month_start
 from worklens.functions.numbers import total
+from worklens.functions.text import labels_that_hold
 from worklens.operators.lookup import lookup
 from worklens.reports import common, exceptions
 from worklens.reports.clients import monthly_budgets
@@ -120,8 +121,7 @@ class EntryExceptions(StreamJob):
         entries = suspects.select(*self.alert.names[1:], "task_id", "hours", "is_billable")
         seen = (
             lookup(entries, internal, "project_id", skew_from=landed)
-            .withColumn("rule", F.explode(F.array(*[F.when(is_met, rule) for rule, is_met in rules.items()])))
-            .where(F.isnotnull("rule"))
+            .withColumn("rule", F.explode(labels_that_hold(**rules)))
             # In a stream this is the batch's own timestamp, which stays the same if the batch is run again.
             .withColumn("batch", F.current_timestamp())
             .groupBy(*self.alert.names)
