@@ -8,7 +8,7 @@ import random
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
-from tests.support import write_tables
+from tests.support import page, write_tables
 
 ABSENT = object()
 BIG = 2**40
@@ -16,16 +16,21 @@ BIG = 2**40
 USERS = [1, 2, 3, 4, 5, 6, BIG + 7]
 PROJECTS = [9, 10, 11, 12, 13, 14, 15, 16, 17, 18, 100, 101, BIG + 19]
 TASKS = [7001, *range(200, 260), BIG + 20]
-CATEGORIES = ["Books Maintenance", "Monthly Close", "Monthly Close", "Non-Monthly", "Payroll", "payroll", "Functional", "", None]
+CATEGORIES = [
+    "Books Maintenance", "Monthly Close", "Monthly Close", "Non-Monthly", "Payroll", "payroll", "Functional", "", None,
+]
 NAMES = ["Ann", "ann", "Åsa", "Zoë 𝒵", "ﬀ", " padded\u2003", "\u00a0", "", None]
 GROUPS = ["Ledger Work", "Cash & Billing", "People Ops", "Planning", "Assurance", "Account Care"]
+TASKLISTS = ["Close 2026-08", "Close 2026-08", "Close 2026-13", "Close 2026-08\n", "HR Advisory", None]
 ACTIVITIES = [f"Work {number}" for number in range(6)]
 DAYS = [
     date(2025, 12, 31), date(2026, 1, 1), date(2026, 3, 8), date(2026, 3, 31), date(2026, 5, 2), date(2026, 6, 27),
     date(2026, 6, 28), date(2026, 6, 30), date(2026, 7, 1), date(2026, 8, 31), date(2026, 9, 1), date(2026, 9, 30),
     *(date(2026, 10, day) for day in (1, 10, 11, 12, 13, 14, 15, 17, 31)), date(2026, 11, 1), date(2027, 1, 3),
 ]
-BROKEN_BODIES = [None, "", "null", "[]", "<html>", '{"timelogs":[{"id":1},', '{"tasks":[{"id":1}]} trailing', "{'a':1}", "{}{}"]
+BROKEN_BODIES = [
+    None, "", "null", "[]", "<html>", '{"timelogs":[{"id":1},', '{"tasks":[{"id":1}]} trailing', "{'a':1}", "{}{}",
+]
 PULLS = [
     (1, "backfill", date(2025, 12, 1), date(2026, 1, 1)),
     (2, "backfill", date(2026, 3, 1), date(2026, 4, 1)),
@@ -61,7 +66,8 @@ class _Maker:
 
     def instant(self, *others):
         day = self.one(*DAYS)
-        return self.one(datetime(day.year, day.month, day.day, tzinfo=UTC) + timedelta(hours=self.one(0, 3, 6.5, 23)), *others)
+        midnight = datetime(day.year, day.month, day.day, tzinfo=UTC)
+        return self.one(midnight + timedelta(hours=self.one(0, 3, 6.5, 23)), *others)
 
     def user(self):
         return self.one(*USERS, 99, None)
@@ -81,8 +87,8 @@ class _Maker:
                 for _ in range(12)
             ],
             "activity_groups": [
-                {"activity": activity, "activity_group": group, "ag_sort": place, "activity_sort": place, "color": "blue"}
-                for place, (activity, group) in enumerate(zip(ACTIVITIES, GROUPS))
+                {"activity": name, "activity_group": group, "ag_sort": place, "activity_sort": place, "color": "blue"}
+                for place, (name, group) in enumerate(zip(ACTIVITIES, GROUPS))
             ],
         }
 
@@ -90,9 +96,10 @@ class _Maker:
         return {
             "project_id": number, "name": self.one(*NAMES), "status": self.one("active", " ", None),
             "category_name": self.one(*CATEGORIES), "company_id": self.one(501, 502, 503, None),
-            "client_name": self.one("Acme", "Acme", "acme", "", None), "owner_id": self.user(), "is_billable": self.flag(),
-            "start_date": self.one(self.day(), None), "end_date": self.one(self.day(), None),
-            "budget_capacity": self.one(0.0, -5.0, 20.0, 1000.0, None), "budget_used": self.one(0.0, 0.23, 1000.5, None),
+            "client_name": self.one("Acme", "Acme", "acme", "", None), "owner_id": self.user(),
+            "is_billable": self.flag(), "start_date": self.one(self.day(), None),
+            "end_date": self.one(self.day(), None), "budget_capacity": self.one(0.0, -5.0, 20.0, 1000.0, None),
+            "budget_used": self.one(0.0, 0.23, 1000.5, None),
             "budget_type": self.one("FINANCIAL", "FINANCIAL", "TIME", "", None), "created_by": self.user(),
             "completed_by": self.user(), "updated_at": self.instant(None), "completed_at": self.instant(None, None),
             "archived_at": self.instant(None, None, None),
@@ -101,9 +108,10 @@ class _Maker:
     def task(self, number: int) -> dict:
         return {
             "task_id": number, "project_id": self.one(*PROJECTS[:6], 77, None), "tasklist_id": self.one(1, 1, 1, None),
-            "tasklist_name": self.one("Close 2026-08", "Close 2026-08", "Close 2026-13", "Close 2026-08\n", "HR Advisory", None),
-            "parent_task_id": self.one(self.one(*TASKS), number - 1, number, 88, None, None), "sequence_id": self.one(4, None),
-            "name": self.one(*NAMES), "description": self.one(*NAMES), "status": self.one("completed", "Completed", "new", None),
+            "tasklist_name": self.one(*TASKLISTS),
+            "parent_task_id": self.one(self.one(*TASKS), number - 1, number, 88, None, None),
+            "sequence_id": self.one(4, None), "name": self.one(*NAMES), "description": self.one(*NAMES),
+            "status": self.one("completed", "Completed", "new", None),
             "estimate_minutes": self.one(0, -30, 16, 400, None), "due_date": self.day(),
             "assignee_user_ids": self.some(*USERS, 99), "activity": self.one(*ACTIVITIES[:3], "Other", "", *[None] * 6),
             "updated_at": self.instant(None), "is_deleted": self.one(True, False, False, False, None),
@@ -111,8 +119,9 @@ class _Maker:
 
     def person(self, number: int) -> dict:
         return {
-            "user_id": number, "first_name": self.one(*NAMES), "full_name": self.one(*NAMES), "email": self.one("a@x.test", None),
-            "is_deleted": self.one(True, False, False, None), "user_rate": self.one(0.0, 100.0, 100.1, None),
+            "user_id": number, "first_name": self.one(*NAMES), "full_name": self.one(*NAMES),
+            "email": self.one("a@x.test", None), "is_deleted": self.one(True, False, False, None),
+            "user_rate": self.one(0.0, 100.0, 100.1, None),
         }
 
     def entry(self) -> dict:
@@ -121,10 +130,10 @@ class _Maker:
             "timelog_id": self.dice.randint(1, 300), "task_id": self.one(*TASKS[:25], 7001, 88, None, None),
             "project_id": self.one(*PROJECTS, 77, None), "user_id": self.user(), "logged_by_user_id": self.user(),
             "edited_by_user_id": self.user(), "log_date": self.one(*DAYS), "minutes": minutes,
-            "hours": self.one(None if minutes is None else round(minutes / 60, 4), 2.0, None), "is_billable": self.flag(),
-            "billable_rate": self.one(0.0, 100.0, 100.1, 5005.0, None), "cost_rate": self.one(40.5, None),
-            "created_at": self.instant(None), "updated_at": self.instant(None), "tag_ids": self.some(9037, 5),
-            "is_out_of_scope": self.flag(),
+            "hours": self.one(None if minutes is None else round(minutes / 60, 4), 2.0, None),
+            "is_billable": self.flag(), "billable_rate": self.one(0.0, 100.0, 100.1, 5005.0, None),
+            "cost_rate": self.one(40.5, None), "created_at": self.instant(None), "updated_at": self.instant(None),
+            "tag_ids": self.some(9037, 5), "is_out_of_scope": self.flag(), "logged_at": self.instant(None),
         }
 
     def landed(self) -> dict:
@@ -149,10 +158,14 @@ class _Maker:
             "task_field_replies": [
                 {"task_id": number, "body": self.one(*[self.reply()] * 30, *BROKEN_BODIES)} for number in TASKS
             ],
-            "reference_files": [{"file_name": f"v{number:02}.csv", "content": self.lookup_file()} for number in range(25)],
+            "reference_files": [
+                {"file_name": f"v{number:02}.csv", "content": self.lookup_file()} for number in range(25)
+            ],
         }
 
-    def request(self, endpoint: str, record, size: int, other_key: str | None = None, with_sideload: bool = False) -> list[dict]:
+    def request(
+        self, endpoint: str, record, size: int, other_key: str | None = None, with_sideload: bool = False
+    ) -> list[dict]:
         request_id, pages = self.page_seq, []
         for page_no in (1, 2, self.one(2, 3), self.one(3, 5), 2):
             self.page_seq += self.one(1, 700, BIG)
@@ -163,7 +176,7 @@ class _Maker:
             key = self.one(*[endpoint] * 6, *[other_key or endpoint] * 3, endpoint.upper())
             whole = json.dumps({key: [record() for _ in range(size)], "included": included, "meta": {"page": meta}})
             body = self.one(*[whole] * 50, whole[:-1], *BROKEN_BODIES)
-            pages.append({"page_seq": self.page_seq, "endpoint": endpoint, "request_id": request_id, "page_no": page_no, "body": body})
+            pages.append(page(self.page_seq, endpoint, body, request_id=request_id, page_no=page_no))
         self.dice.shuffle(pages)
         return pages
 
@@ -185,13 +198,15 @@ class _Maker:
 
     def time_record(self) -> dict:
         return self.sparse({
-            "id": self.one(*[self.dice.randint(0, 300)] * 9, None), "taskId": self.either(*TASKS[:3]), "task": self.link(201),
-            "projectId": self.either(*PROJECTS), "project": self.link(10), "userId": self.either(*USERS), "user": self.link(2),
-            "loggedByUserId": self.either(1), "loggedBy": self.either(2), "editedByUserId": self.either(3),
-            "updatedBy": self.either(4, {"id": 5}, {"id": 0}, {}), "timeLogged": self.stamp(), "minutes": self.either(1, 49),
-            "isBillable": self.flag(), "billable": self.flag(), "billableRate": self.either(100, 100.1), "costRate": self.either(4),
-            "description": self.one(*NAMES), "isLocked": self.flag(), "createdAt": self.stamp(), "dateCreated": self.stamp(),
-            "updatedAt": self.stamp(), "dateEdited": self.stamp(), "tagIds": self.one(self.some(9037, "9037", 5, None), None),
+            "id": self.one(*[self.dice.randint(0, 300)] * 9, None), "taskId": self.either(*TASKS[:3]),
+            "task": self.link(201), "projectId": self.either(*PROJECTS), "project": self.link(10),
+            "userId": self.either(*USERS), "user": self.link(2), "loggedByUserId": self.either(1),
+            "loggedBy": self.either(2), "editedByUserId": self.either(3),
+            "updatedBy": self.either(4, {"id": 5}, {"id": 0}, {}), "timeLogged": self.stamp(),
+            "minutes": self.either(1, 49), "isBillable": self.flag(), "billable": self.flag(),
+            "billableRate": self.either(100, 100.1), "costRate": self.either(4), "description": self.one(*NAMES),
+            "isLocked": self.flag(), "createdAt": self.stamp(), "dateCreated": self.stamp(), "updatedAt": self.stamp(),
+            "dateEdited": self.stamp(), "tagIds": self.one(self.some(9037, "9037", 5, None), None),
             "tags": self.one([{"id": tag} for tag in self.some(9037, 6, None)], None),
             "deleted": self.one(*[False] * 9, True, None), "deletedAt": self.one(*[""] * 9, "x", None),
         })
@@ -201,11 +216,12 @@ class _Maker:
         return self.sparse({
             "id": self.one(*TASKS, None), "tasklist": self.one(self.sparse({"id": self.one(1, 0), "meta": meta}), None),
             "projectId": self.either(*PROJECTS), "project": self.link(*PROJECTS), "tasklistId": self.either(2),
-            "parentTaskId": self.either(200), "sequenceId": self.either(3), "sequence": self.link(4), "name": self.one(*NAMES),
-            "status": self.one("new", None), "progress": self.either(50), "estimateMinutes": self.either(30),
-            "startDate": self.stamp(), "dueDate": self.stamp(), "assigneeUserIds": self.one(self.some(*USERS), None),
-            "tagIds": self.one(self.some(2, 1), None), "isPrivate": self.flag(), "isArchived": self.flag(),
-            "createdAt": self.stamp(), "createdByUserId": self.either(1), "createdBy": self.either(2), "updatedAt": self.stamp(),
+            "parentTaskId": self.either(200), "sequenceId": self.either(3), "sequence": self.link(4),
+            "name": self.one(*NAMES), "status": self.one("new", None), "progress": self.either(50),
+            "estimateMinutes": self.either(30), "startDate": self.stamp(), "dueDate": self.stamp(),
+            "assigneeUserIds": self.one(self.some(*USERS), None), "tagIds": self.one(self.some(2, 1), None),
+            "isPrivate": self.flag(), "isArchived": self.flag(), "createdAt": self.stamp(),
+            "createdByUserId": self.either(1), "createdBy": self.either(2), "updatedAt": self.stamp(),
             "dateUpdated": self.stamp(), "updatedBy": self.either(3), "deletedAt": self.one("", "x", None),
         })
 
@@ -213,25 +229,28 @@ class _Maker:
         return self.sparse({
             "id": self.one(*PROJECTS, None), "name": self.one(*NAMES), "Name": "another key",
             "status": self.one("active", "active", "\u2003ACTIVE\n", "inactive", "deleted", "Deleted", " ", None),
-            "categoryId": self.either(1, 2, 9), "category": self.link(3), "companyId": self.either(1, 9), "company": self.link(2),
-            "projectOwnerId": self.either(1), "ownerId": self.either(2), "startAt": self.stamp(), "startDate": self.stamp(),
-            "endAt": self.stamp(), "endDate": self.stamp(), "tagIds": self.one(self.some(2, 1), None), "createdAt": self.stamp(),
-            "createdBy": self.either(1), "completedAt": self.stamp(), "archivedAt": self.one(self.stamp(), None),
+            "categoryId": self.either(1, 2, 9), "category": self.link(3), "companyId": self.either(1, 9),
+            "company": self.link(2), "projectOwnerId": self.either(1), "ownerId": self.either(2),
+            "startAt": self.stamp(), "startDate": self.stamp(), "endAt": self.stamp(), "endDate": self.stamp(),
+            "tagIds": self.one(self.some(2, 1), None), "createdAt": self.stamp(), "createdBy": self.either(1),
+            "completedAt": self.stamp(), "archivedAt": self.one(self.stamp(), None),
             "deletedAt": self.one(*[""] * 5, "x", None),
         })
 
     def budget_record(self) -> dict:
         return self.sparse({
             "id": self.dice.randint(1, 99), "projectId": self.either(*PROJECTS[:5]), "project": self.link(10, 77),
-            "status": self.one("ACTIVE", "active", "CLOSED", None), "startDate": self.one(self.stamp(), "2026-03-08T00:00:00Z"),
-            "type": self.one("FINANCIAL", "FINANCIAL", "TIME", None), "capacity": self.cents(), "capacityUsed": self.cents(),
+            "status": self.one("ACTIVE", "active", "CLOSED", None),
+            "startDate": self.one(self.stamp(), "2026-03-08T00:00:00Z"),
+            "type": self.one("FINANCIAL", "FINANCIAL", "TIME", None), "capacity": self.cents(),
+            "capacityUsed": self.cents(),
         })
 
     def person_record(self) -> dict:
         return self.sparse({
-            "id": self.one(*USERS, None), "firstName": self.one(*NAMES), "lastName": self.one(*NAMES), "type": "account",
-            "companyId": self.either(501), "company": self.link(502), "deleted": self.flag(), "lastLogin": self.stamp(),
-            "userCost": self.cents(), "userRate": self.cents(),
+            "id": self.one(*USERS, None), "firstName": self.one(*NAMES), "lastName": self.one(*NAMES),
+            "type": "account", "companyId": self.either(501), "company": self.link(502), "deleted": self.flag(),
+            "lastLogin": self.stamp(), "userCost": self.cents(), "userRate": self.cents(),
         })
 
     def named_record(self) -> dict:
@@ -240,12 +259,14 @@ class _Maker:
     def field_record(self) -> dict:
         choices = [self.one(self.choice(), self.choice(), "stray", '{"id":"text"}') for _ in range(12)]
         options = self.one(choices, {"choices": choices}, {"choices": choices}, {}, None)
-        return self.sparse({"id": self.one(811, 812, None), "name": self.one("\u00a0ACTIVITY ", "Size", None), "options": options})
+        name = self.one("\N{NO-BREAK SPACE}ACTIVITY ", "Size", None)
+        return self.sparse({"id": self.one(811, 812, None), "name": name, "options": options})
 
     def choice(self) -> dict:
         text = [*ACTIVITIES[:3], "Other", "", None]
         color = self.one("#4461D7", "#4ecd97", "#123ABC", "", None)
-        return self.sparse({"id": self.one("a", "b", "", None), "color": color} | {key: self.one(*text) for key in ("label", "name", "value")})
+        labels = {key: self.one(*text) for key in ("label", "name", "value")}
+        return self.sparse({"id": self.one("a", "b", "", None), "color": color, **labels})
 
     def field_entry(self) -> dict:
         value = self.one("a", "b", "", "Other", "free text", '{"label":"only text"}', None, self.choice())
@@ -255,12 +276,14 @@ class _Maker:
         })
 
     def reply(self) -> str:
-        return json.dumps(self.sparse({"customfieldTasks": [self.field_entry() for _ in range(self.dice.randint(0, 4))]}))
+        entries = [self.field_entry() for _ in range(self.dice.randint(0, 4))]
+        return json.dumps(self.sparse({"customfieldTasks": entries}))
 
     def lookup_file(self) -> str:
         header = "activity_group,ag_sort,activity,activity_sort,color"
         rows = [
-            "A,1,x,10,blue", ' A ,+01,"y, ""z""",11,green,extra', "B,2,w,-3,yellow", "\u2003,,,,,note", "", "B,2,X,12,purple",
+            "A,1,x,10,blue", ' A ,+01,"y, ""z""",11,green,extra', "B,2,w,-3,yellow",
+            "\u2003,,,,,note", "", "B,2,X,12,purple",
         ]
         mistakes = ["A,2,v,13,blue", "C,1,u,14,blue", "A,1,x,010,blue", "A,one,t,1.5,Blue", "A,1", "A,1,,15,"]
         lines = [

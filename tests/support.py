@@ -6,7 +6,9 @@ import json
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -34,12 +36,22 @@ def local_session() -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "6g",
+        # Queries this small are over before the JVM's optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     spark = build_session("local[8]", options)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
+def session_with(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    """A second session with other SQL options, which leaves the first as it is."""
+    other = spark.newSession()
+    for key, value in options.items():
+        other.conf.set(key, value)
+    return other
+
+
 def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
@@ -82,6 +94,16 @@ def time_record(timelog_id: int | None, day: str = "2026-10-01", **fields) -> di
     return {"id": timelog_id, "timeLogged": f"{day}T10:00:00Z", "minutes": 60, **fields}
 
 
+def instant(text: str) -> datetime:
+    return datetime.fromisoformat(text).replace(tzinfo=UTC)
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows in a fixed order, with instants in UTC."""
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
