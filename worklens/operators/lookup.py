@@ -131,7 +131,8 @@ def _row_hash(rows: DataFrame) -> Column:
 
 def _salted_join(rows: DataFrame, each: Lookup, hot: HotKeys, row_hash: Column) -> DataFrame:
     plan = F.broadcast(local_frame(rows.sparkSession, hot.items(), "_digest bigint, _pieces bigint"))
-    digest = F.xxhash64(F.col(each.key).try_cast(rows.schema[each.key].dataType))
+    # Equal keys hash alike only in one type. Its text form drops "not null", which a cast could not promise.
+    digest = F.xxhash64(F.col(each.key).try_cast(rows.schema[each.key].dataType.simpleString()))
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
