@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import by_key, page, rows_of, time_page, time_record
 from worklens import Settings
-from worklens.ingest import activities, people, projects
+from worklens.ingest import activities, people, projects, tasks
 from worklens.ingest.page_index import page_record_scan
 from worklens.ingest.timelogs import normalize_timelog_records
 from worklens.settings import DEFAULTS
@@ -113,7 +113,8 @@ def test_the_last_sideload_entry_wins_in_either_shape(spark, folder_with):
 @pytest.mark.parametrize("sideload, is_present", [([], True), ({}, True), (None, False)])
 def test_an_empty_sideload_is_not_a_missing_one(spark, folder_with, sideload, is_present):
     folder = folder_with(task_pages=[page(1, "tasks", [], {"customfieldTasks": sideload})])
-    assert activities.has_sideload(open_tables(spark, folder)) is is_present
+    for read in (activities.page_sideloads, tasks.task_records):
+        assert activities.has_sideload(read(open_tables(spark, folder))) is is_present
 
 
 def test_a_reply_gives_its_first_entry_and_a_failed_fetch_none(spark, folder_with):

@@ -60,9 +60,10 @@ class Fill(NamedTuple):
     underfilled: bool
 
 
-def populated_counts(table: str) -> dict[str, Column]:
+def populated_counts(table: str, among: Column | bool = True) -> dict[str, Column]:
     """Aggregates: for each column of a synced table that should always be filled, the rows where it is."""
-    return {name: F.count_if(is_populated(schemas.SYNCED[table][name])) for name in schemas.ALWAYS_POPULATED[table]}
+    columns = [schemas.SYNCED[table][name] for name in schemas.ALWAYS_POPULATED[table]]
+    return {column.name: F.count_if(is_populated(column) & among) for column in columns}
 
 
 def rate_fill(table: str, total_rows: int, populated: Mapping[str, int], settings: Settings) -> list[Fill]:

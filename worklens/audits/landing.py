@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.functions.numbers import or_zero, total
@@ -10,11 +10,11 @@ from worklens.functions.payload import json_kind
 from worklens.functions.text import is_true
 from worklens.ingest import projects
 from worklens.ingest.page_index import ENDPOINTS, all_pages, index_pages
-from worklens.ingest.timelogs import OUTSIDE_WINDOW, timelog_records
-from worklens.operators.frames import labelled_rows, union_all
+from worklens.ingest.timelogs import timelog_records
+from worklens.operators.frames import aliased, labelled_rows, union_all
 from worklens.operators.lookup import lookup
 from worklens.settings import DEFAULTS, Settings
-from worklens.sources.pages import LIVE, live, with_records
+from worklens.sources.pages import LIVE, OUTSIDE_WINDOW, has_fate, live, with_records
 from worklens.sources.tables import Source, open_tables
 from worklens.storage.scratch import materialize
 
@@ -111,7 +111,7 @@ def name_resolution(project_records: DataFrame, categories: DataFrame, companies
     )
     used, has_id, has_name = F.col("projects"), F.col("id").isNotNull(), F.col("name").isNotNull()
 
-    def figures(own):
+    def figures(own: Column) -> dict[str, Column]:
         return {
             "lookup_ids": F.count_if(own & F.col("is_listed")),
             "project_records": total(F.when(own, used)),
@@ -132,16 +132,17 @@ def name_resolution_counts(spark: SparkSession, source: Source, settings: Settin
     )
 
 
-def tag_counts(records: DataFrame, *key: str) -> DataFrame:
-    """Entries that the load flags as out of scope, against those that carry the tag in any form."""
-    is_live = F.col("fate").isin(LIVE, OUTSIDE_WINDOW)
-    counts = records.groupBy(*key).agg(
-        F.count_if(is_live & F.col("is_out_of_scope")).alias("marked"),
-        F.count_if(is_live & F.col("carries_tag")).alias("source_count"),
-    )
-    return counts.withColumn("mismatch", F.col("marked") != F.col("source_count"))
+def tag_counts() -> dict[str, Column]:
+    """Aggregates: entries that the load flags as out of scope, and those that carry the tag in any form."""
+    is_live = has_fate(LIVE, OUTSIDE_WINDOW)
+    return {
+        "marked": F.count_if(is_live & F.col("is_out_of_scope")),
+        "source_count": F.count_if(is_live & F.col("carries_tag")),
+    }
 
 
 def tag_flag_cross_check(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Out-of-scope entries of each pull counted two ways, so that a change in how tags arrive is noticed."""
-    return tag_counts(timelog_records(open_tables(spark, source)["timelog_pages"], settings), "pull_id")
+    records = timelog_records(open_tables(spark, source)["timelog_pages"], settings)
+    counts = records.groupBy("pull_id").agg(*aliased(tag_counts()))
+    return counts.withColumn("mismatch", F.col("marked") != F.col("source_count"))

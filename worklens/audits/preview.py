@@ -1,16 +1,22 @@
-"""What a sync would change in the three tables that it replaces whole, without writing anything."""
+"""What a sync would change in the three tables that it replaces whole, without touching the warehouse."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from worklens.functions.numbers import total
 from worklens.ingest import activities, people, projects, tasks
-from worklens.operators.frames import labelled_rows, union_all
+from worklens.operators.frames import local_frame, side_by_side, union_all
 from worklens.operators.picks import keep_greatest
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.pages import arrival, live
 from worklens.sources.tables import Source, Tables, open_tables
+from worklens.storage.scratch import materialize
+
+CHANGES = ("unchanged", "changed", "filled", "emptied")
 
 
 def column_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -21,30 +27,38 @@ def column_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     paired = old.alias("old").join(new.alias("new"), F.col(f"old.{key}") == F.col(f"new.{key}"), "full")
     stays = F.isnotnull(f"old.{key}") & F.isnotnull(f"new.{key}")
 
-    def figures(name: str) -> dict[str, Column]:
+    def change(name: str) -> Column:
         before, after = F.col(f"old.{name}"), F.col(f"new.{name}")
-        covered = F.lit(True) if name == key else stays
-        return {
-            "unchanged": F.count_if(covered & before.eqNullSafe(after)),
-            "changed": F.count_if(before != after),
-            "filled": F.count_if(covered & before.isNull() & after.isNotNull()),
-            "emptied": F.count_if(covered & before.isNotNull() & after.isNull()),
-        }
+        kind = (
+            F.when(before.eqNullSafe(after), "unchanged")
+            .when(before.isNull(), "filled")
+            .when(after.isNull(), "emptied")
+            .otherwise("changed")
+        )
+        return (kind if name == key else F.when(stays, kind)).alias(name)
 
-    return labelled_rows(paired, "column_name", {name: figures(name) for name in old.columns})
+    # Rows change in few patterns, so those are counted first and only then taken apart by column.
+    patterns = paired.groupBy(*map(change, old.columns)).agg(F.count("*").alias("_rows"))
+    every_column = local_frame(old.sparkSession, [(name,) for name in old.columns], "column_name string")
+    return (
+        union_all([patterns.unpivot("_rows", None, "column_name", "change"), every_column])
+        .groupBy("column_name")
+        .agg(*[total(F.when(F.col("change") == kind, F.col("_rows"))).alias(kind) for kind in CHANGES])
+    )
 
 
-def offered_tables(landing: Tables, settings: Settings) -> dict[str, DataFrame]:
+def offered_tables(spark: SparkSession, landing: Tables, settings: Settings) -> dict[str, DataFrame]:
     """The projects, tasks and people that a sync would offer, each id in its last version."""
-    project_records, fields = projects.project_records(landing), activities.field_records(landing)
+    read_twice = projects.project_records, tasks.task_records
+    project_records, task_records = side_by_side(spark, *[partial(materialize, read(landing)) for read in read_twice])
     lookups = projects.budget_records(landing), projects.category_records(landing), projects.company_records(landing)
+    fields = activities.field_records(landing)
     field = activities.find_activity_field(fields, settings)
-    labels = activities.task_activities(landing, fields, field, activities.has_sideload(landing))
-    scope = projects.task_scope(project_records, settings)
+    _, labels = activities.task_activities(landing, task_records, fields, field)
     last_projects = keep_greatest(live(project_records), ["project_id"], arrival())
     return {
         "projects": projects.project_rows(last_projects, *lookups, settings),
-        "tasks": tasks.task_rows(tasks.task_records(landing), scope, labels, settings),
+        "tasks": tasks.task_rows(task_records, projects.task_scope(project_records, settings), labels, settings),
         "people": people.people_rows(people.people_records(landing), settings),
     }
 
@@ -62,4 +76,4 @@ def sync_change_preview(spark: SparkSession, source: Source, settings: Settings
         stored = tables[name].dropDuplicates([key]) if name == "projects" else tables[name]
         return column_changes(stored.drop("synced_at"), offered, key).select(F.lit(name).alias("table_name"), "*")
 
-    return union_all(compared(name, offered) for name, offered in offered_tables(tables, settings).items())
+    return union_all(compared(name, offered) for name, offered in offered_tables(spark, tables, settings).items())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -20,67 +21,77 @@ from worklens.reports.common import archived_projects
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.pages import arrival, live
 from worklens.sources.tables import Source, Tables, open_tables
+from worklens.storage.scratch import materialize
 
 TOP_PROJECTS = 10
 TRACKED_COLUMNS = ("task_id", "project_id", "user_id", "log_date", "minutes", "is_billable")
 
 
-def removal_counts(stored: DataFrame, pulled: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
-    """Per pull_id: stored ids, those that the pull lacks, and whether that looks like a short pull.
+@dataclass(frozen=True)
+class Removals:
+    """The stored entries that pulls lack. Ids are compared, not totals, because new entries would hide a loss.
 
-    Both sides have pull_id and timelog_id; a stored row without an id only makes its pull show up.
-    Ids are compared, not totals, because new entries would hide a loss. Archived projects are
-    read-only in the tool, so an entry that vanishes there was missed, not deleted.
+    `tally` has a row for each pull_id and removed timelog_id, and one without an id for all others
+    of the pull; `stored_ids` says how many stored ids a row stands for. `entries` has each removed
+    id once for every project_id that it is stored under.
     """
-    archived = archived_projects(tables).withColumn("is_archived", F.lit(True))
-    old = lookup(stored.select("pull_id", "timelog_id", "project_id"), archived, "project_id")
-    new = pulled.select("pull_id", "timelog_id", F.lit(True).alias("is_pulled"))
-    ids = (
-        union_all([old, new])
-        .groupBy("pull_id", "timelog_id")
-        .agg(
-            F.bool_or(F.col("is_pulled").isNull() & F.col("timelog_id").isNotNull()).alias("is_stored"),
-            is_true(F.bool_or("is_pulled")).alias("is_pulled"),
-            is_true(F.bool_or("is_archived")).alias("is_archived"),
+
+    tally: DataFrame
+    entries: DataFrame
+
+    @classmethod
+    def between(cls, stored: DataFrame, pulled: DataFrame) -> Removals:
+        """Both sides have pull_id and timelog_id. Their ids are shuffled once; later steps see only those removed."""
+        entry, is_stored = ["pull_id", "timelog_id"], F.col("is_stored")
+        sides = [stored.withColumn("is_stored", F.lit(True)), pulled.withColumn("is_stored", F.lit(False))]
+        tally = materialize(
+            union_all(side.select(*entry, is_stored) for side in sides)
+            .groupBy(*entry)
+            .agg(F.bool_or(is_stored).alias("is_stored"), F.bool_and(is_stored).alias("is_removed"))
+            .groupBy("pull_id", F.when(F.col("is_removed"), F.col("timelog_id")).alias("timelog_id"))
+            .agg(F.count_if(is_stored).alias("stored_ids"))
         )
-    )
-    removed = F.col("is_stored") & ~F.col("is_pulled")
-    counts = ids.groupBy("pull_id").agg(
-        F.count_if("is_stored").alias("previously_stored"),
-        F.count_if(removed).alias("removed"),
-        F.count_if(removed & F.col("is_archived")).alias("removed_on_archived_projects"),
-    )
-    share = F.try_divide("removed", "previously_stored")
-    warning = F.when(F.col("removed_on_archived_projects") > 0, "archived").when(
-        share > settings.removed_warn_fraction, "over_threshold"
-    )
-    return counts.withColumn("warning", warning.otherwise("none"))
 
+        def keyed(rows: DataFrame, *columns: str) -> DataFrame:
+            return rows.select(F.struct(*entry).alias("entry"), *columns)
 
-def removals_by_project(stored: DataFrame, pulled: DataFrame) -> DataFrame:
-    """Per pull_id, the projects that lose the most entries; ties go by the id as text."""
-    entry = ["pull_id", "timelog_id"]
-    # Copies are folded first, so an id comes to the join at most once per project.
-    lost = stored.select(*entry, "project_id").distinct().join(pulled.select(*entry).distinct(), entry, "left_anti")
-    counts = lost.groupBy("pull_id", "project_id").agg(F.count("*").alias("entries"))
-    order = [F.desc("entries"), F.col("project_id").cast("string").asc_nulls_last()]
-    return top_places(counts, ["pull_id"], order, TOP_PROJECTS).select("pull_id", "place", "project_id", "entries")
+        lost = lookup(keyed(stored, "project_id"), keyed(tally), "entry", "left_semi")
+        return cls(tally, lost.select("entry.*", "project_id").distinct())
+
+    def counts(self, tables: Tables, settings: Settings) -> DataFrame:
+        """Per pull_id: stored ids, those removed, and whether that looks like a short pull.
+
+        Archived projects are read-only in the tool, so an entry that vanishes there was missed, not deleted.
+        """
+        archived = lookup(self.entries, archived_projects(tables), "project_id", "left_semi")
+        flagged = archived.select("pull_id", F.col("timelog_id").alias("archived_id")).distinct()
+        counts = union_all([self.tally, flagged]).groupBy("pull_id").agg(
+            F.sum("stored_ids").alias("previously_stored"),
+            F.count("timelog_id").alias("removed"),
+            F.count("archived_id").alias("removed_on_archived_projects"),
+        )
+        share = F.try_divide("removed", "previously_stored")
+        warning = F.when(F.col("removed_on_archived_projects") > 0, "archived").when(
+            share > settings.removed_warn_fraction, "over_threshold"
+        )
+        return counts.withColumn("warning", warning.otherwise("none"))
+
+    def by_project(self) -> DataFrame:
+        """Per pull_id, the projects that lose the most entries; ties go by the id as text."""
+        counts = self.entries.groupBy("pull_id", "project_id").agg(F.count("*").alias("entries"))
+        order = [F.desc("entries"), F.col("project_id").cast("string").asc_nulls_last()]
+        return top_places(counts, ["pull_id"], order, TOP_PROJECTS).select("pull_id", "place", "project_id", "entries")
 
 
 def removed_entries_report(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """For each pull, how many stored entries of its window it lacks, and so would delete."""
     tables = open_tables(spark, source)
-    pulls = list_pulls(tables["timelog_pages"])
-    every_pull = local_frame(spark, [(pull.pull_id,) for pull in pulls], "pull_id bigint")
-    stored = union_all([_stored_by_pull(spark, tables, pulls), every_pull])
-    return removal_counts(stored, _pulled(tables, settings), tables, settings)
+    return _removals_of_all_pulls(spark, tables, settings).counts(tables, settings)
 
 
 def removed_entries_top_projects(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """For each pull, the ten projects that would lose the most entries, as a place to start looking."""
-    tables = open_tables(spark, source)
-    stored = _stored_by_pull(spark, tables, list_pulls(tables["timelog_pages"]))
-    return removals_by_project(stored, _pulled(tables, settings))
+    return _removals_of_all_pulls(spark, open_tables(spark, source), settings).by_project()
 
 
 def timelog_change_feed(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -120,8 +131,14 @@ def timelog_change_feed(spark: SparkSession, source: Source, settings: Settings
     )
 
 
-def _pulled(tables: Tables, settings: Settings) -> DataFrame:
-    return live(timelog_records(tables["timelog_pages"], settings)).where(in_own_window())
+def _removals_of_all_pulls(spark: SparkSession, tables: Tables, settings: Settings) -> Removals:
+    pulls = list_pulls(tables["timelog_pages"])
+    pulled = live(timelog_records(tables["timelog_pages"], settings)).where(in_own_window())
+    # A row without an id makes a pull show up even if both it and its window are empty.
+    every_pull = local_frame(spark, [(pull.pull_id,) for pull in pulls], "pull_id bigint")
+    return Removals.between(
+        _stored_by_pull(spark, tables, pulls), union_all([pulled.select("pull_id", "timelog_id"), every_pull])
+    )
 
 
 def _stored_by_pull(spark: SparkSession, tables: Tables, pulls: Sequence[Pull]) -> DataFrame:

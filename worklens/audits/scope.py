@@ -3,59 +3,73 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.functions.numbers import total
 from worklens.functions.text import first_text, folded
 from worklens.ingest.projects import is_active, is_recently_archived, project_records, task_scope
-from worklens.ingest.tasks import task_records
-from worklens.operators.frames import cached, labelled_rows, settled, union_all
+from worklens.ingest.tasks import task_keys
+from worklens.operators.frames import labelled_rows, settled, side_by_side, union_all
 from worklens.operators.lookup import lookup
 from worklens.settings import DEFAULTS, Settings
-from worklens.sources.pages import LIVE, arrival, live
-from worklens.sources.tables import Source, open_tables
+from worklens.sources.pages import LIVE, NO_ID, NO_PROJECT_ID, arrival, live
+from worklens.sources.tables import Source, Tables, open_tables
+from worklens.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 SCOPES = ("A", "B", "C", "D")
 
 
-def scope_breakdown(projects: DataFrame, settings: Settings) -> DataFrame:
+def scope_buckets(settings: Settings) -> dict[str, Column]:
+    """Four conditions of which every live projects record meets exactly one, by the name of its bucket."""
+    archived, recently, active = F.isnotnull("archived_on"), is_recently_archived(settings), is_active(settings)
+    return {
+        "in_scope_active": active,
+        "in_scope_archived_on_or_after_cutoff": recently,
+        "excluded_not_active": ~archived & ~active,
+        "excluded_archived_before_cutoff": archived & ~recently,
+    }
+
+
+def task_scope_breakdown(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Pulled projects by status, quality of the archive date and scope, to show why tasks are skipped."""
+    bucket = F.coalesce(*[F.when(holds, name) for name, holds in scope_buckets(settings).items()])
     archived = F.col("archived_on").isNotNull()
-    bucket = (
-        F.when(is_recently_archived(settings), "in_scope_archived_on_or_after_cutoff")
-        .when(archived, "excluded_archived_before_cutoff")
-        .when(is_active(settings), "in_scope_active")
-        .otherwise("excluded_not_active")
-    )
     quality = F.when(archived, "real").when(F.col("has_archive_text"), "sentinel_or_invalid").otherwise("unset")
     status = F.coalesce(first_text(folded("status")), F.lit("(null)"))
     return (
-        live(projects)
+        live(project_records(open_tables(spark, source)))
         .groupBy(bucket.alias("scope_bucket"), status.alias("status"), quality.alias("archive_quality"))
         .agg(F.count("*").alias("record_count"), F.count_distinct("project_id").alias("project_count"))
     )
 
 
-def task_scope_breakdown(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Pulled projects by status, quality of the archive date and scope, to show why tasks are skipped."""
-    return scope_breakdown(project_records(open_tables(spark, source)), settings)
+def warn_of_dropped_tasks(outcomes: Mapping[str, int]) -> None:
+    if outcomes["out_of_scope"]:
+        log.warning("%d task records belong to projects that weren't asked for", outcomes["out_of_scope"])
+    if outcomes["duplicate"]:
+        log.warning("%d task records were superseded by a later one with the same id", outcomes["duplicate"])
 
 
-def task_outcomes(tasks: DataFrame, scope: DataFrame) -> DataFrame:
-    """One row per outcome with its number of task records. Warns of those out of scope or repeated."""
-    records = tasks.where(F.col("position").isNotNull()).select(
-        "task_id", "project_id", "fate", "is_deleted", "page_seq", "position"
-    )
+def task_drop_accounting(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Gives every pulled task record exactly one outcome, which explains the size of the tasks table.
+
+    Warns of records that are out of scope or repeated.
+    """
+    tables = open_tables(spark, source)
+    records, scope = _written_with_tasks(tables, task_scope(project_records(tables), settings))
     in_scope = lookup(records, scope.withColumn("in_scope", F.lit(True)), "project_id")
     outcome = F.when(F.col("fate") != LIVE, F.col("fate")).when(F.col("in_scope"), "kept").otherwise("out_of_scope")
     versions = in_scope.groupBy(outcome.alias("outcome"), "task_id").agg(
         F.count("*").alias("records"), F.max_by("is_deleted", arrival()).alias("is_deleted")
     )
     kept = F.col("outcome") == "kept"
-    dropped = ("no_id", "no_project_id", "out_of_scope")
+    dropped = (NO_ID, NO_PROJECT_ID, "out_of_scope")
     counts = {
         **{name: total(F.when(F.col("outcome") == name, F.col("records"))) for name in dropped},
         "duplicate": total(F.when(kept, F.col("records") - 1)),
@@ -64,20 +78,10 @@ def task_outcomes(tasks: DataFrame, scope: DataFrame) -> DataFrame:
     }
     figures = {name: {"record_count": count} for name, count in counts.items()}
     rows, outcomes = settled(labelled_rows(versions, "outcome", figures))
-    found = dict(rows)
-    if found["out_of_scope"]:
-        log.warning("%d task records belong to projects that weren't asked for", found["out_of_scope"])
-    if found["duplicate"]:
-        log.warning("%d task records were superseded by a later one with the same id", found["duplicate"])
+    warn_of_dropped_tasks(dict(rows))
     return outcomes
 
 
-def task_drop_accounting(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Gives every pulled task record exactly one outcome, which explains the size of the tasks table."""
-    tables = open_tables(spark, source)
-    return task_outcomes(task_records(tables), task_scope(project_records(tables), settings))
-
-
 def explain_task_scope(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How many projects and tasks each candidate scope would cover, beside the whole site.
 
@@ -93,19 +97,26 @@ def explain_task_scope(spark: SparkSession, source: Source, settings: Settings =
         .when(F.col("archived_on").isNull(), 2)
         .otherwise(3)
     )
-    with cached(live(project_records(tables)).groupBy("project_id").agg(F.min(width).alias("width"))) as (projects,):
-        records = task_records(tables).where(F.col("task_id").isNotNull()).select("task_id", "project_id")
-        tasks = lookup(records, projects, "project_id").groupBy("task_id").agg(F.min("width").alias("width"))
-        is_task, site = F.col("task_id").isNotNull(), F.count("task_id")
-        counts = {
-            name: (F.count_if(~is_task & (F.col("width") <= index)), F.count_if(is_task & (F.col("width") <= index)))
-            for index, name in enumerate(SCOPES)
-        } | {"site": (F.lit(None).cast("long"), site)}
-        figures = {
-            name: {"project_count": project_count, "task_count": task_count, "narrower_than_site": task_count < site}
-            for name, (project_count, task_count) in counts.items()
-        }
-        rows, scopes = settled(labelled_rows(union_all([projects, tasks]), "scope", figures))
+    widths = live(project_records(tables)).groupBy("project_id").agg(F.min(width).alias("width"))
+    records, projects = _written_with_tasks(tables, widths)
+    is_task, site = F.col("task_id").isNotNull(), F.count("task_id")
+    placed = lookup(records.where(is_task).select("task_id", "project_id"), projects, "project_id")
+    tasks = placed.groupBy("task_id").agg(F.min("width").alias("width"))
+    counts = {
+        name: (F.count_if(~is_task & (F.col("width") <= index)), F.count_if(is_task & (F.col("width") <= index)))
+        for index, name in enumerate(SCOPES)
+    } | {"site": (F.lit(None).cast("long"), site)}
+    figures = {
+        name: {"project_count": project_count, "task_count": task_count, "narrower_than_site": task_count < site}
+        for name, (project_count, task_count) in counts.items()
+    }
+    rows, scopes = settled(labelled_rows(union_all([projects, tasks]), "scope", figures))
     if not rows[0].narrower_than_site:
         log.warning("the narrowest task scope is no smaller than the whole site; the project filter has no effect")
     return scopes
+
+
+def _written_with_tasks(tables: Tables, projects: DataFrame) -> list[DataFrame]:
+    """The task records' keys and the projects, written down so that sizing up their join parses no page twice."""
+    records = task_keys(tables).where(F.col("position").isNotNull()).drop("endpoint", "raw")
+    return side_by_side(projects.sparkSession, partial(materialize, records), partial(materialize, projects))

@@ -6,6 +6,7 @@ come from one reply per task instead.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +18,13 @@ from worklens.operators.frames import local_frame
 from worklens.operators.lookup import lookup
 from worklens.operators.picks import keep_greatest
 from worklens.settings import DEFAULTS, Settings
-from worklens.sources.pages import arrival, live, read_records, reverse_arrival, spread, with_payload
+from worklens.sources.pages import NO_ID, arrival, live, read_records, reverse_arrival, spread, with_payload
 from worklens.sources.tables import Source, Tables, open_tables
 
+log = logging.getLogger(__name__)
+
+SIDELOAD, PER_TASK_REPLIES = "sideload", "per_task_replies"
+SIDELOAD_KEY = "customfieldTasks"
 ENTRY = "struct<customfield: variant, customfieldId: bigint, taskId: bigint, task: variant, value: variant>"
 CHOICES = "array<variant>"
 
@@ -47,7 +52,7 @@ def field_records(tables: Tables) -> DataFrame:
     )
     columns = {"field_id": record["id"], "field_name": record["name"], "choices": choices}
     fields = "id: bigint, name: string, options: variant"
-    return read_records(tables["lookup_pages"], "customfields", fields, columns, {"no_id": record["id"].isNull()})
+    return read_records(tables["lookup_pages"], "customfields", fields, columns, {NO_ID: record["id"].isNull()})
 
 
 def find_activity_field(fields: DataFrame, settings: Settings) -> ActivityField | None:
@@ -74,20 +79,25 @@ def activity_options(fields: DataFrame, activity: ActivityField | None) -> DataF
     return field_options(fields.where(_is_field(F.col("field_id"), activity))).select("option_key", "label")
 
 
-def has_sideload(tables: Tables) -> bool:
+def page_sideloads(tables: Tables) -> DataFrame:
+    """(page_seq, sideload) of the task pages. It stays text, as it is a list on some and an object on others."""
+    parsed = with_payload(spread(tables["task_pages"]), f"included: struct<{SIDELOAD_KEY}: string>")
+    return parsed.select("page_seq", F.col(f"payload.included.{SIDELOAD_KEY}").alias("sideload"))
+
+
+def has_sideload(sideloads: DataFrame) -> bool:
     """Whether any readable task page has a sideload. An empty one counts: it says that nothing is set."""
-    return not _sideloads(tables["task_pages"]).where(F.col("sideload").isNotNull()).isEmpty()
+    return not sideloads.where(F.col("sideload").isNotNull()).isEmpty()
 
 
-def sideload_activities(tables: Tables, fields: DataFrame, activity: ActivityField | None) -> DataFrame:
+def sideload_activities(sideloads: DataFrame, fields: DataFrame, activity: ActivityField | None) -> DataFrame:
     """Each task's last sideload entry for the activity field, even if that entry clears the value."""
     sideload, entry = F.col("sideload"), F.col("entry")
     entries = F.when(sideload.startswith("{"), F.map_values(F.from_json(sideload, f"map<string, {ENTRY}>"))).when(
         sideload.startswith("["), F.from_json(sideload, f"array<{ENTRY}>")
     )
     values = (
-        _sideloads(spread(tables["task_pages"]))
-        .select("page_seq", F.posexplode_outer(entries).alias("position", "entry"))
+        sideloads.select("page_seq", F.posexplode_outer(entries).alias("position", "entry"))
         .where(_is_entry_of(entry, activity))
         .select(
             F.coalesce(entry["taskId"], field(entry["task"], "$.id", "bigint")).alias("task_id"),
@@ -112,12 +122,16 @@ def reply_activities(tables: Tables, fields: DataFrame, activity: ActivityField
 
 
 def task_activities(
-    tables: Tables, fields: DataFrame, activity: ActivityField | None, from_sideload: bool
-) -> DataFrame:
-    """(task_id, activity) from the sideload or the replies. Without an activity field, neither is read."""
+    tables: Tables, sideloads: DataFrame, fields: DataFrame, activity: ActivityField | None
+) -> tuple[str | None, DataFrame]:
+    """Where the activities come from, and (task_id, activity) from there. Warns unless that is the sideload."""
     if activity is None:
-        return local_frame(fields.sparkSession, [], "task_id bigint, activity string")
-    return (sideload_activities if from_sideload else reply_activities)(tables, fields, activity)
+        log.warning("no custom field has the activity field's name; tasks get no activity")
+        return None, local_frame(fields.sparkSession, [], "task_id bigint, activity string")
+    if has_sideload(sideloads):
+        return SIDELOAD, sideload_activities(sideloads, fields, activity)
+    log.warning("the task pages have no sideload; using the per-task replies")
+    return PER_TASK_REPLIES, reply_activities(tables, fields, activity)
 
 
 def custom_field_options(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -133,7 +147,7 @@ def task_activity_sideload(spark: SparkSession, source: Source, settings: Settin
     """One activity label per task, merged from the sideloads of all task pages."""
     tables = open_tables(spark, source)
     fields = field_records(tables)
-    return sideload_activities(tables, fields, find_activity_field(fields, settings))
+    return sideload_activities(page_sideloads(tables), fields, find_activity_field(fields, settings))
 
 
 def task_activity_fallback(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -143,12 +157,6 @@ def task_activity_fallback(spark: SparkSession, source: Source, settings: Settin
     return reply_activities(tables, fields, find_activity_field(fields, settings))
 
 
-def _sideloads(pages: DataFrame) -> DataFrame:
-    """The sideload stays text at first, as it is a list on some pages and an object on others."""
-    parsed = with_payload(pages, "included: struct<customfieldTasks: string>")
-    return parsed.select("page_seq", F.col("payload.included.customfieldTasks").alias("sideload"))
-
-
 def _is_field(field_id: Column, activity: ActivityField | None) -> Column:
     return field_id == activity.field_id if activity else F.lit(False)
 

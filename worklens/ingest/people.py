@@ -10,7 +10,7 @@ from worklens.functions.payload import dollars, first_id, is_junk_amount, iso_in
 from worklens.functions.text import first_text, trimmed
 from worklens.operators.picks import keep_greatest
 from worklens.settings import Settings
-from worklens.sources.pages import REF, arrival, live, read_records
+from worklens.sources.pages import NO_ID, REF, arrival, live, read_records
 from worklens.sources.tables import Tables
 
 FIELDS = f"""
@@ -42,7 +42,7 @@ def people_records(tables: Tables) -> DataFrame:
         "updated_at": iso_instant(record["updatedAt"]),
         "has_junk_amount": is_junk_amount(record["userCost"]) | is_junk_amount(record["userRate"]),
     }
-    return read_records(tables["entity_pages"], "people", FIELDS, columns, {"no_id": record["id"].isNull()})
+    return read_records(tables["entity_pages"], "people", FIELDS, columns, {NO_ID: record["id"].isNull()})
 
 
 def people_rows(people: DataFrame, settings: Settings) -> DataFrame:

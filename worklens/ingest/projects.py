@@ -11,7 +11,7 @@ from worklens.functions.text import first_text, folded, is_true
 from worklens.operators.lookup import Lookup, enrich
 from worklens.operators.picks import keep_greatest
 from worklens.settings import DEFAULTS, Settings
-from worklens.sources.pages import DELETED, REF, arrival, live, read_records, reverse_arrival
+from worklens.sources.pages import DELETED, NO_ID, NO_PROJECT_ID, REF, arrival, live, read_records, reverse_arrival
 from worklens.sources.tables import Source, Tables, open_tables
 
 PROJECT_FIELDS = f"""
@@ -54,7 +54,7 @@ def project_records(tables: Tables) -> DataFrame:
         "archived_on": iso_date(record["archivedAt"]),
         "has_archive_text": is_true(record["archivedAt"] != ""),
     }
-    fates = {"no_id": record["id"].isNull(), DELETED: (record["status"] == "deleted") | (record["deletedAt"] != "")}
+    fates = {NO_ID: record["id"].isNull(), DELETED: (record["status"] == "deleted") | (record["deletedAt"] != "")}
     return read_records(tables["entity_pages"], "projects", PROJECT_FIELDS, columns, fates)
 
 
@@ -74,7 +74,8 @@ def budget_records(tables: Tables) -> DataFrame:
         "budget_used": F.when(is_money, dollars(record["capacityUsed"])),
         "has_junk_amount": is_junk_amount(record["capacity"]) | is_junk_amount(record["capacityUsed"]),
     }
-    return read_records(tables["entity_pages"], "budgets", BUDGET_FIELDS, columns, {"no_project": project_id.isNull()})
+    fates = {NO_PROJECT_ID: project_id.isNull()}
+    return read_records(tables["entity_pages"], "budgets", BUDGET_FIELDS, columns, fates)
 
 
 def category_records(tables: Tables) -> DataFrame:
@@ -145,4 +146,4 @@ def current_project_budget(spark: SparkSession, source: Source, settings: Settin
 def _named_records(pages: DataFrame, endpoint: str) -> DataFrame:
     record = F.col("record")
     columns = {"id": record["id"], "name": record["name"]}
-    return read_records(pages, endpoint, "id: bigint, name: string", columns, {"no_id": record["id"].isNull()})
+    return read_records(pages, endpoint, "id: bigint, name: string", columns, {NO_ID: record["id"].isNull()})

@@ -2,37 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worklens import schemas
 from worklens.functions.payload import first_id, id_list, iso_date, iso_instant
 from worklens.functions.text import first_text, is_true
+from worklens.ingest.activities import SIDELOAD_KEY
 from worklens.ingest.projects import web_link
 from worklens.operators.lookup import lookup
 from worklens.operators.picks import keep_greatest
 from worklens.settings import Settings
-from worklens.sources.pages import REF, arrival, live, read_records
+from worklens.sources.pages import NO_ID, NO_PROJECT_ID, REF, arrival, live, read_records
 from worklens.sources.tables import Tables
 
-FIELDS = f"""
+KEY_FIELDS = f"""
     id: bigint, tasklist: struct<id: bigint, meta: struct<projectId: bigint, name: string>>,
-    projectId: bigint, project: {REF}, tasklistId: bigint, parentTaskId: bigint, sequenceId: bigint, sequence: {REF},
+    projectId: bigint, project: {REF}, deletedAt: string
+"""
+FIELDS = f"""
+    {KEY_FIELDS}, tasklistId: bigint, parentTaskId: bigint, sequenceId: bigint, sequence: {REF},
     name: string, description: string, status: string, priority: string, progress: bigint, estimateMinutes: bigint,
     startDate: string, dueDate: string, assigneeUserIds: array<bigint>, tagIds: array<bigint>,
     isPrivate: boolean, isArchived: boolean, createdAt: string, createdByUserId: bigint, createdBy: bigint,
-    updatedAt: string, dateUpdated: string, updatedBy: bigint, deletedAt: string
+    updatedAt: string, dateUpdated: string, updatedBy: bigint
 """
 
 
+def task_keys(tables: Tables) -> DataFrame:
+    """Every tasks record with just what decides whether it is loaded. The parser skips all other fields."""
+    return read_records(tables["task_pages"], "tasks", KEY_FIELDS, _key_columns(), _fates())
+
+
 def task_records(tables: Tables) -> DataFrame:
-    """Every tasks record, typed."""
+    """Every tasks record, typed. The first row of a page has its `sideload` of custom-field values."""
     record = F.col("record")
     tasklist = record["tasklist"]
-    project_id = first_id(tasklist["meta"]["projectId"], record["projectId"], record["project"]["id"])
     columns = {
-        "task_id": record["id"],
-        "project_id": project_id,
+        **_key_columns(),
         "tasklist_id": first_id(record["tasklistId"], tasklist["id"]),
         "tasklist_name": tasklist["meta"]["name"],
         "parent_task_id": first_id(record["parentTaskId"]),
@@ -53,16 +60,28 @@ def task_records(tables: Tables) -> DataFrame:
         "created_by": first_id(record["createdByUserId"], record["createdBy"]),
         "updated_at": iso_instant(first_text(record["updatedAt"], record["dateUpdated"])),
         "updated_by": record["updatedBy"],
-        "is_deleted": is_true(record["deletedAt"] != ""),
     }
-    fates = {"no_id": record["id"].isNull(), "no_project_id": project_id.isNull()}
-    return read_records(tables["task_pages"], "tasks", FIELDS, columns, fates)
+    return read_records(tables["task_pages"], "tasks", FIELDS, columns, _fates(), sideload=SIDELOAD_KEY)
 
 
 def task_rows(tasks: DataFrame, scope: DataFrame, activities: DataFrame, settings: Settings) -> DataFrame:
-    """The new tasks table: the last in-scope version of each task, with its activity if it has one."""
-    in_scope = lookup(live(tasks).drop("endpoint", "fate", "raw"), scope, "project_id", "left_semi")
-    latest = keep_greatest(in_scope, ["task_id"], arrival())
+    """The new tasks table: the last of each task's in-scope `versions`, with its activity if it has one."""
+    in_scope = lookup(live(tasks).drop("endpoint", "fate", "raw", "sideload"), scope, "project_id", "left_semi")
+    latest = keep_greatest(in_scope, ["task_id"], arrival(), versions=F.count("*"))
     labelled = latest.join(activities.select("task_id", "activity"), "task_id", "left")
     stamps = {"web_link": web_link(settings, "/app/tasks/", "task_id"), "synced_at": F.lit(settings.now)}
-    return labelled.withColumns(stamps).select(*schemas.TASKS.names)
+    return labelled.withColumns(stamps).select(*schemas.TASKS.names, "versions")
+
+
+def _key_columns() -> dict[str, Column]:
+    record = F.col("record")
+    return {
+        "task_id": record["id"],
+        "project_id": first_id(record["tasklist"]["meta"]["projectId"], record["projectId"], record["project"]["id"]),
+        "is_deleted": is_true(record["deletedAt"] != ""),
+    }
+
+
+def _fates() -> dict[str, Column]:
+    keys = _key_columns()
+    return {NO_ID: keys["task_id"].isNull(), NO_PROJECT_ID: keys["project_id"].isNull()}

@@ -13,7 +13,7 @@ from worklens.functions.payload import field, first_id, id_list, iso_date, iso_i
 from worklens.functions.text import first_text, is_true
 from worklens.periods import DateWindow
 from worklens.settings import DEFAULTS, Settings
-from worklens.sources.pages import DELETED, LIVE, REF, live, read_records, rejects
+from worklens.sources.pages import DELETED, LIVE, NO_DATE, NO_ID, OUTSIDE_WINDOW, REF, live, read_records, rejects
 from worklens.sources.tables import Source, open_tables
 from worklens.storage.scratch import materialize, scratch_folder
 
@@ -27,7 +27,6 @@ FIELDS = f"""
 """
 ENTRY_COLUMNS = [name for name in schemas.TIMELOGS.names if name != "synced_at"]
 PAGE_COLUMNS = ("pull_id", "window_start", "window_end", "fetched_at")
-OUTSIDE_WINDOW = "outside_window"
 MAX_PULLS = 100_000
 
 
@@ -103,9 +102,9 @@ def timelog_records(pages: DataFrame, settings: Settings) -> DataFrame:
         "carries_tag": tagged(listed) | tagged(linked),
     }
     fates = {
-        "no_id": record["id"].isNull(),
+        NO_ID: record["id"].isNull(),
         DELETED: record["deleted"] | (record["deletedAt"] != ""),
-        "no_date": log_date.isNull(),
+        NO_DATE: log_date.isNull(),
     }
     return read_records(pages, "timelogs", FIELDS, columns, fates, keep=PAGE_COLUMNS)
 

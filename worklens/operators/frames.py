@@ -63,3 +63,8 @@ def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
     return {name: future.result() for name, future in running.items()}
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Like `concurrently`, with the results in the order of the actions."""
+    return list(concurrently(spark, {str(place): action for place, action in enumerate(actions)}).values())

@@ -61,7 +61,7 @@ def backfill_months(
     done, reported = run_backfill(run, months)["months"], []
     raise_on_error(done)
     for label, stage in done.items():
-        removals = (stage["checks"]["removed_entries"] or {}) if stage["status"] == SUCCESS else {"removed": 0}
+        removals = (stage["checks"]["removed_entries"] or {}) if stage["rows_written"] else {"removed": 0}
         counts = stage["rows_before"], stage["rows_pulled"], stage["rows_written"] or 0, removals.get("removed")
         reported.append((label, stage["status"], *counts))
     outcome = local_frame(spark, reported, MONTH_REPORT)

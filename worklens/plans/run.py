@@ -129,6 +129,6 @@ def digest(findings: DataFrame, *order: Column | str, warning: str | None = None
     return {"count": count, "examples": examples}
 
 
-def counts_by(rows: DataFrame, label: str, amount: Column | None = None) -> dict[str, int]:
-    """Row counts, or sums of `amount`, by a column with a fixed set of labels."""
-    return dict(rows.groupBy(label).agg(F.count("*") if amount is None else F.sum(amount)).collect())
+def counts_by(rows: DataFrame, label: str) -> dict[str, int]:
+    """Row counts by a column with a fixed set of labels."""
+    return dict(rows.groupBy(label).count().collect())

@@ -6,94 +6,108 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worklens import schemas
 from worklens.audits import landing, pulls, scope, setup
 from worklens.audits.integrity import populated_counts, rate_fill
 from worklens.ingest import activities, people, projects, tasks, timelogs
-from worklens.operators.frames import cached, concurrently, union_all
+from worklens.ingest.parsed import Parsed, parse_once
+from worklens.operators.frames import side_by_side, union_all
 from worklens.periods import DateWindow
 from worklens.plans.run import SUCCESS, Run, Stage, as_records, counts_by, digest, isolated, run_checks
-from worklens.sources.pages import EMPTY_PAGE, HARMLESS_FATES, UNREADABLE_PAGE, live, rejects
+from worklens.sources.pages import FATES, LIVE, NO_ID, NO_PROJECT_ID, has_fate, rejects, trace_unless
 from worklens.sources.tables import Tables
 from worklens.storage.guards import RefusedLoad, check_full_load, check_window_load
+from worklens.storage.scratch import materialize_counting
 from worklens.storage.table import ALL_DATES, Load
 
 log = logging.getLogger(__name__)
 
 Checks = Mapping[str, Callable[[], object]]
 
+# An empty lookup pull shows as projects that have the id but not the name.
+RESOLVED_COLUMNS = ("category_id", "category_name", "company_id", "client_name")
+
 
 def load_projects(run: Run) -> Stage:
     """Replaces the projects table."""
-    parsers = projects.project_records, projects.budget_records, projects.category_records, projects.company_records
-    with isolated("projects") as stage, cached(*[parse(run.landing) for parse in parsers]) as records:
-        pulled, budgets, categories, companies = records
-        load = _stage(run, "projects", projects.project_rows(*records, run.settings))
+    with isolated("projects") as stage:
+        buckets = scope.scope_buckets(run.settings)
+        pulled, budgets, *_ = parsed = side_by_side(
+            run.spark,
+            lambda: parse_once(projects.project_records(run.landing), **buckets),
+            lambda: parse_once(projects.budget_records(run.landing), junk_amounts=F.col("has_junk_amount")),
+            lambda: parse_once(projects.category_records(run.landing)),
+            lambda: parse_once(projects.company_records(run.landing)),
+        )
+        rows = projects.project_rows(*[endpoint.records for endpoint in parsed], run.settings)
+        load = _stage(run, "projects", rows, **{name: F.count(name) for name in RESOLVED_COLUMNS})
         new = Tables(projects=load.read())
         checks = {
-            "name_resolution": lambda: as_records(landing.name_resolution(pulled, categories, companies)),
-            "task_scope": lambda: counts_by(
-                scope.scope_breakdown(pulled, run.settings), "scope_bucket", F.col("record_count")
-            ),
+            "name_resolution": lambda: {f"with_{name}": load.figures[name] for name in RESOLVED_COLUMNS},
+            "task_scope": lambda: {bucket: pulled.counts[bucket] for bucket in buckets},
             "budget_setup": lambda: counts_by(setup.budget_findings(new, run.settings), "finding"),
             "junk_amounts": lambda: _junk_amounts(budgets, "budgets"),
         }
-        _inspect(run, stage, load, records, checks)
+        _inspect(run, stage, load, parsed, checks)
         _replace_table(run, stage, load)
     return stage
 
 
 def load_tasks(run: Run) -> Stage:
     """Replaces the tasks table with the tasks of the projects that this landing puts in scope."""
-    with (
-        isolated("tasks") as stage,
-        cached(
-            tasks.task_records(run.landing),
-            activities.field_records(run.landing),
-            projects.task_scope(projects.project_records(run.landing), run.settings),
-        ) as (pulled, fields, in_scope),
-    ):
-        found = concurrently(
-            run.spark,
-            {
-                "projects": in_scope.count,
-                "field": lambda: activities.find_activity_field(fields, run.settings),
-                "sideload": lambda: activities.has_sideload(run.landing),
-            },
-        )
-        if not found["projects"]:
+
+    def read_scope() -> tuple[DataFrame, dict[str, int]]:
+        in_scope = projects.task_scope(projects.project_records(run.landing), run.settings)
+        return materialize_counting(in_scope, projects_in_scope=F.lit(True))
+
+    def read_fields() -> tuple[Parsed, activities.ActivityField | None]:
+        fields = parse_once(activities.field_records(run.landing))
+        return fields, activities.find_activity_field(fields.records, run.settings)
+
+    def read_tasks() -> Parsed:
+        return parse_once(tasks.task_records(run.landing))
+
+    with isolated("tasks") as stage:
+        (in_scope, counts), (fields, field), pulled = side_by_side(run.spark, read_scope, read_fields, read_tasks)
+        if not counts["projects_in_scope"]:
             raise RefusedLoad("tasks", "an empty project scope", 0, run.warehouse.table("tasks").count())
-        field = found["field"]
-        source = _activity_source(run, field, found["sideload"])
-        labels = activities.task_activities(run.landing, fields, field, found["sideload"])
-        load = _stage(run, "tasks", tasks.task_rows(pulled, in_scope, labels, run.settings))
+        source, labels = activities.task_activities(run.landing, pulled.records, fields.records, field)
+        load = _stage(
+            run,
+            "tasks",
+            tasks.task_rows(pulled.records, in_scope, labels, run.settings),
+            versions=F.sum("versions"),
+            deleted=F.count_if("is_deleted"),
+            with_activity=F.count("activity"),
+        )
         new = run.warehouse.tables().replacing(tasks=load.read())
         checks = {
-            "outcomes": lambda: dict(scope.task_outcomes(pulled, in_scope).collect()),
-            "tasks_with_activity": new["tasks"].where(F.isnotnull("activity")).count,
+            "outcomes": lambda: _task_outcomes(pulled, load),
             "unmapped_activities": lambda: digest(
-                setup.unmapped_labels(new, fields, field), "activity", warning="activities have no group"
+                setup.unmapped_labels(new, fields.records, field), "activity", warning="activities have no group"
             ),
             "activity_color_drift": lambda: digest(
-                setup.color_drift(new, fields, field), "activity", warning="activities have changed colour"
+                setup.color_drift(new, fields.records, field), "activity", warning="activities have changed colour"
             ),
         }
-        if source == "per_task_replies":
+        if source == activities.PER_TASK_REPLIES:
             checks["failed_fetches"] = labels.where("fetch_failed").count
         _inspect(run, stage, load, [pulled, fields], checks)
-        stage.checks |= {"projects_in_scope": found["projects"], "activity_source": source}
+        stage.checks |= {**counts, "activity_source": source, "tasks_with_activity": load.figures["with_activity"]}
         _replace_table(run, stage, load)
     return stage
 
 
 def load_people(run: Run) -> Stage:
     """Replaces the people table."""
-    with isolated("people") as stage, cached(people.people_records(run.landing)) as (pulled,):
-        load = _stage(run, "people", people.people_rows(pulled, run.settings))
+    with isolated("people") as stage:
+        pulled = parse_once(people.people_records(run.landing), junk_amounts=F.col("has_junk_amount"))
+        load = _stage(run, "people", people.people_rows(pulled.records, run.settings))
         _inspect(run, stage, load, [pulled], {"junk_amounts": lambda: _junk_amounts(pulled, "people")})
         _replace_table(run, stage, load)
     return stage
@@ -122,58 +136,65 @@ class PreparedWindow:
 
 
 def prepare_window(run: Run, window: DateWindow, choose_pull: Callable[[DataFrame], int | None]) -> PreparedWindow:
-    """Stages a window's entries from the pull chosen among the pages. Row counts are those of the window."""
+    """Stages a window's entries from the pull chosen among the pages. Row counts are those of the window.
+
+    This is the largest load, and it takes one pass without a shuffle: pages go in, and monthly
+    files, the rows for quarantine and all counts come out.
+    """
     with isolated(f"timelogs {window}") as stage:
         all_pages = run.landing["timelog_pages"]
         pull_id = choose_pull(all_pages)
-        parsed = timelogs.timelog_records(timelogs.pages_of(all_pages, pull_id), run.settings)
-        with cached(timelogs.confined(parsed, window.holds("log_date"))) as (records,):
-            load = _stage(run, "timelogs", live(records).withColumn("synced_at", F.lit(run.settings.now)))
-            old, new = (rows.withColumn("pull_id", F.lit(0)) for rows in (load.table.read(window), load.read()))
-            checks = {
-                "removed_entries": lambda: _removed_entries(run, window, old, new),
-                "out_of_scope_tag": lambda: _tag_cross_check(records),
-            }
-            _inspect(run, stage, load, [records], checks, window)
+        records = timelogs.timelog_records(timelogs.pages_of(all_pages, pull_id), run.settings)
+        rows = timelogs.confined(records, window.holds("log_date")).withColumn("synced_at", F.lit(run.settings.now))
+        figures = {
+            **populated_counts("timelogs", among=has_fate(LIVE)),
+            **{fate: F.count_if(has_fate(fate)) for fate in FATES},
+            **landing.tag_counts(),
+        }
+        load = run.warehouse.table("timelogs").stage(rows, schemas.TIMELOGS, figures=figures, aside=trace_unless(LIVE))
+        checks = {
+            "removed_entries": lambda: _removed_entries(run, window, load),
+            "out_of_scope_tag": lambda: _tag_cross_check(load),
+        }
+        _inspect(run, stage, load, [Parsed(load.set_aside(), load.figures)], checks, window)
         stage.checks["pull_id"] = pull_id
         check_window_load(load, window, stage.rows_before)
         return PreparedWindow(run, window, stage, load)
     return PreparedWindow(run, window, stage)
 
 
-def _stage(run: Run, name: str, rows: DataFrame) -> Load:
-    """The first job over a stage's cached records, so that those after it never parse a page again."""
-    return run.warehouse.table(name).stage(rows, schemas.SYNCED[name], figures=populated_counts(name))
+def _stage(run: Run, name: str, rows: DataFrame, **figures: Column) -> Load:
+    return run.warehouse.table(name).stage(rows, schemas.SYNCED[name], figures=populated_counts(name) | figures)
 
 
 def _inspect(
-    run: Run, stage: Stage, load: Load, records: Sequence[DataFrame], checks: Checks, window: DateWindow = ALL_DATES
+    run: Run, stage: Stage, load: Load, parsed: Sequence[Parsed], checks: Checks, window: DateWindow = ALL_DATES
 ) -> None:
-    """Counts what is stored, pulled and staged, quarantines the unusable and runs the stage's audits.
+    """Counts what is stored, quarantines the unusable, runs the stage's audits and notes it all in `stage`.
 
-    The first of `records` is the stage's own endpoint; the others are those that it looks things up in.
+    The first of `parsed` is the stage's own endpoint; the others are those that it looks things up in.
     """
     name = load.table.name
-    quarantine = run.warehouse.quarantine_path(run.run_id, name if window == ALL_DATES else f"{name}-{window.start}")
-    done = concurrently(
+    rows_stored, stage.checks, _ = side_by_side(
         run.spark,
-        {
-            "stored": lambda: load.table.count(window),
-            "fates": lambda: counts_by(records[0], "fate"),
-            "quarantine": lambda: union_all(map(rejects, records)).write.parquet(quarantine),
-            "checks": lambda: run_checks(run.spark, checks),
-        },
+        partial(load.table.count, window),
+        partial(run_checks, run.spark, checks),
+        partial(_quarantine, run, name if window == ALL_DATES else f"{name}-{window.start}", parsed),
     )
-    stage.rows_before = stage.rows_after = done["stored"]
-    stage.fates, stage.checks = done["fates"], done["checks"]
-    stage.rows_pulled = sum(n for fate, n in stage.fates.items() if fate not in (EMPTY_PAGE, UNREADABLE_PAGE))
-    if unusable := {fate: n for fate, n in stage.fates.items() if fate not in HARMLESS_FATES}:
-        log.warning("%s: quarantined %s in %s", name, unusable, quarantine)
+    stage.rows_before = stage.rows_after = rows_stored
+    stage.fates, stage.rows_pulled = parsed[0].fates, parsed[0].rows_pulled
     fills = rate_fill(name, load.rows, load.figures, run.settings)
     stage.fill_rates = {fill.column_name: fill.fill_rate for fill in fills}
     stage.underfilled_columns = sorted(fill.column_name for fill in fills if fill.underfilled)
 
 
+def _quarantine(run: Run, label: str, parsed: Sequence[Parsed]) -> None:
+    if faulty := [endpoint for endpoint in parsed if endpoint.unusable]:
+        path = run.warehouse.quarantine_path(run.run_id, label)
+        union_all(rejects(endpoint.records) for endpoint in faulty).write.mode("append").parquet(path)
+        log.warning("%s: quarantined %s in %s", label, [endpoint.unusable for endpoint in faulty], path)
+
+
 def _replace_table(run: Run, stage: Stage, load: Load) -> None:
     check_full_load(load, stage.rows_before, run.allow_shrink, run.settings.min_replace_ratio)
     run.before_commit(load.table.name)
@@ -185,36 +206,46 @@ def _succeed(stage: Stage, load: Load) -> None:
     stage.status, stage.rows_written, stage.rows_after = SUCCESS, load.rows, load.rows
 
 
-def _activity_source(run: Run, field: activities.ActivityField | None, has_sideload: bool) -> str | None:
-    """Where the tasks' activities come from, with a warning unless that is the usual way."""
-    if field is None:
-        log.warning("there is no custom field %r; tasks get no activity", run.settings.activity_field_name)
-        return None
-    if not has_sideload:
-        log.warning("the task pages have no sideload; using the per-task replies")
-    return "sideload" if has_sideload else "per_task_replies"
-
-
-def _junk_amounts(records: DataFrame, endpoint: str) -> int:
-    count = live(records).where("has_junk_amount").count()
-    if count:
+def _junk_amounts(parsed: Parsed, endpoint: str) -> int:
+    if count := parsed.counts["junk_amounts"]:
         log.warning("%d %s records have an amount that isn't a number; it is stored as null", count, endpoint)
     return count
 
 
-def _removed_entries(run: Run, window: DateWindow, old: DataFrame, new: DataFrame) -> dict:
-    found = as_records(pulls.removal_counts(old, new, run.warehouse.tables(), run.settings).drop("pull_id"))
-    nothing = {"previously_stored": 0, "removed": 0, "removed_on_archived_projects": 0, "warning": "none"}
-    report = found[0] if found else nothing
-    by_project = pulls.removals_by_project(old, new).drop("pull_id").orderBy("place")
-    report["by_project"] = as_records(by_project) if report["removed"] else []
+def _task_outcomes(pulled: Parsed, load: Load) -> dict[str, int]:
+    """The figures of `task_drop_accounting`, from what the load has counted anyway."""
+    in_scope = load.figures["versions"] or 0
+    outcomes = {
+        NO_ID: pulled.counts[NO_ID],
+        NO_PROJECT_ID: pulled.counts[NO_PROJECT_ID],
+        "out_of_scope": pulled.counts[LIVE] - in_scope,
+        "duplicate": in_scope - load.rows,
+        "kept_deleted": load.figures["deleted"],
+        "kept": load.rows - load.figures["deleted"],
+    }
+    scope.warn_of_dropped_tasks(outcomes)
+    return outcomes
+
+
+def _removed_entries(run: Run, window: DateWindow, load: Load) -> dict | None:
+    """What the window would lose. An empty load never replaces anything, so it is not compared."""
+    if not load.rows:
+        return None
+    old, new = (rows.withColumn("pull_id", F.lit(0)) for rows in (load.table.read(window), load.read()))
+    removals = pulls.Removals.between(old, new)
+    (counts,), by_project = side_by_side(
+        run.spark,
+        lambda: as_records(removals.counts(run.warehouse.tables(), run.settings).drop("pull_id")),
+        lambda: as_records(removals.by_project().drop("pull_id")),
+    )
+    report = {**counts, "by_project": sorted(by_project, key=lambda row: row["place"])}
     if report["warning"] != "none":
         log.warning("the pull for %s lacks stored entries and may be short: %s", window, report)
     return report
 
 
-def _tag_cross_check(records: DataFrame) -> dict:
-    (counts,) = as_records(landing.tag_counts(records))
-    if counts["mismatch"]:
-        log.warning("%(marked)d entries are flagged out of scope, but %(source_count)d carry the tag", counts)
-    return counts
+def _tag_cross_check(load: Load) -> dict:
+    marked, source_count = load.figures["marked"], load.figures["source_count"]
+    if marked != source_count:
+        log.warning("%d entries are flagged out of scope, but %d carry the tag", marked, source_count)
+    return {"marked": marked, "source_count": source_count, "mismatch": marked != source_count}

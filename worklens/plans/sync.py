@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from worklens import schemas
 from worklens.audits.coverage import missing_task_top_projects, timelog_join_coverage, unresolved_timelog_users
 from worklens.ingest.timelogs import newest_rolling_pull
-from worklens.operators.frames import concurrently, local_frame
+from worklens.operators.frames import concurrently, local_frame, side_by_side
 from worklens.plans import stages
 from worklens.plans.run import SKIPPED, SUCCESS, Run, Stage, as_records, digest, raise_on_error, run_checks
 from worklens.settings import DEFAULTS, Settings
@@ -40,23 +40,24 @@ def run_sync(run: Run) -> dict:
     other run side by side. Time takes effect last, so that entries never get ahead of their tasks.
     """
     columns_added = run.warehouse.prepare(schemas.WAREHOUSE)
-    loads = {"projects": partial(stages.load_projects, run), "people": partial(stages.load_people, run)}
-    done = concurrently(run.spark, loads)
 
-    def load_tasks() -> Stage:
-        if done["projects"].status == SUCCESS:
-            return stages.load_tasks(run)
+    def load_projects_then_tasks() -> tuple[Stage, Stage]:
+        projects = stages.load_projects(run)
+        if projects.status == SUCCESS:
+            return projects, stages.load_tasks(run)
         log.warning("tasks are skipped because projects failed")
-        return Stage(SKIPPED, "projects failed, so the task scope is unknown")
+        return projects, Stage(SKIPPED, "projects failed, so the task scope is unknown")
 
-    done |= concurrently(run.spark, {"tasks": load_tasks, "timelogs": partial(prepare_rolling_window, run)})
-    done["timelogs"] = done["timelogs"].commit()
+    (projects, tasks), people, window = side_by_side(
+        run.spark, load_projects_then_tasks, partial(stages.load_people, run), partial(prepare_rolling_window, run)
+    )
+    done = {"projects": projects, "tasks": tasks, "people": people, "timelogs": window.commit()}
     return run.finish(
         "sync",
         all(stage.status == SUCCESS for stage in done.values()),
         window=run.settings.rolling_window.to_json(),
         columns_added=columns_added,
-        stages={name: asdict(done[name]) for name in schemas.SYNCED},
+        stages={name: asdict(stage) for name, stage in done.items()},
         audits=history_audits(run),
     )
 

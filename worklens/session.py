@@ -11,6 +11,10 @@ START_OPTIONS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A sync generates more classes than the default of 100, and would compile the same ones over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes of its own, so streams and batches can share one class loader and its compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # None of these changes a result, and each gives way to a value that the cluster or the caller sets.
@@ -22,8 +26,12 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Split an oversized join partition even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Cached records are read by several jobs; let adaptive execution size their partitions.
+    # Let adaptive execution size the partitions of cached rows too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A pull spans few months, so a task keeps a file open for each instead of sorting its rows by month.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
+    # The JVM's own lower-casing will do for labels; ICU's tables take seconds to load in every executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Row counts come from the Parquet footers.
     "spark.sql.parquet.aggregatePushdown": "true",
     # Streams keep their state for good, so it belongs on disk rather than on the executors' heap.

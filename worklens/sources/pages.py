@@ -11,10 +11,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from worklens.functions.text import is_true
 from worklens.operators.sizes import input_bytes
 
 LIVE, DELETED, EMPTY_PAGE, UNREADABLE_PAGE = "live", "deleted", "empty_page", "unreadable_page"
+NO_ID, NO_DATE, NO_PROJECT_ID, OUTSIDE_WINDOW = "no_id", "no_date", "no_project_id", "outside_window"
 HARMLESS_FATES = (LIVE, DELETED, EMPTY_PAGE)
+FATES = (*HARMLESS_FATES, UNREADABLE_PAGE, NO_ID, NO_DATE, NO_PROJECT_ID, OUTSIDE_WINDOW)
 
 # Some replies spell the key of their record list differently from the endpoint.
 OTHER_KEYS = {"companies": "Companies", "projectcategories": "projectCategories"}
@@ -25,7 +28,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 _MARKER = "_end: boolean"
 # Spark gives an input below this size to one task.
 _MIN_SPLIT_BYTES = 4 * 2**20
-_WORTH_SPREADING_BYTES = 128 * 2**10
+_WORTH_A_TASK_BYTES = 256 * 2**10
 
 
 def arrival() -> Column:
@@ -70,9 +73,10 @@ def with_payload(pages: DataFrame, fields: str) -> DataFrame:
 
 def spread(pages: DataFrame) -> DataFrame:
     """Deals a modest input out to all cores. Compressed JSON is far more work than its size suggests."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES < input_bytes(pages) < cores * _MIN_SPLIT_BYTES:
-        return pages.repartition(cores, pages.columns[0])
+    cores, size = pages.sparkSession.sparkContext.defaultParallelism, input_bytes(pages)
+    pieces = min(cores, size // _WORTH_A_TASK_BYTES)
+    if pieces > 1 and size < cores * _MIN_SPLIT_BYTES:
+        return pages.repartition(pieces, pages.columns[0])
     return pages
 
 
@@ -101,38 +105,59 @@ def read_records(
     columns: Mapping[str, Column],
     fates: Mapping[str, Column],
     keep: tuple[str, ...] = (),
+    sideload: str | None = None,
 ) -> DataFrame:
     """The endpoint's records as typed rows: page_seq, position, the page columns in `keep`, `columns`.
 
     `fields` declares the record, which `columns` and `fates` see as the struct `record`. A record's
     fate is the first of `fates` whose condition holds, else live. Rows to be quarantined carry their
-    text in `raw`.
+    text in `raw`. With a `sideload`, the first row of each page has the JSON text that the page
+    includes under that name, so that nobody has to parse the page again for it.
     """
     own_pages = spread(pages.where(F.col("endpoint") == endpoint))
-    page_columns, unreadable = ("endpoint", "page_seq", *keep), F.isnull("payload")
-    rows = (
-        with_records(own_pages, [endpoint], f"struct<{fields}>")
-        .withColumns({"_bad": unreadable, "_body": F.when(unreadable, F.col("body"))})
-        .select(*page_columns, "_bad", "_body", F.posexplode_outer("records").alias("_index", "record"))
-    )
-    fate = F.when(F.col("_bad"), UNREADABLE_PAGE).when(F.col("_index").isNull(), EMPTY_PAGE)
+    included = f"included: struct<{sideload}: string>" if sideload else ""
+    parsed = with_records(own_pages, [endpoint], f"struct<{fields}>", included)
+    page_columns, unreadable = ["endpoint", "page_seq", *keep], F.isnull("payload")
+    page_fate = F.when(unreadable, UNREADABLE_PAGE).when(~is_true(F.array_size("records") > 0), EMPTY_PAGE)
+    parsed = parsed.withColumns({"_page_fate": page_fate, "_body": F.when(unreadable, F.col("body"))})
+    carried = (*page_columns, "_page_fate", "_body")
+    if sideload:
+        # Zipped with the records, the text is not copied to every one of them.
+        text = F.array(f"payload.included.{sideload}").alias("sideload")
+        items = F.arrays_zip(F.coalesce("records", F.array()).alias("record"), text)
+        rows = parsed.select(*carried, F.posexplode_outer(items).alias("_index", "item")).select("*", "item.*")
+        page_columns.append("sideload")
+    else:
+        rows = parsed.select(*carried, F.posexplode_outer("records").alias("_index", "record"))
+
+    is_record = F.isnull("_page_fate")
+    fate = F.when(~is_record, F.col("_page_fate"))
     for name, condition in fates.items():
         fate = fate.when(condition, name)
     return rows.withColumn("fate", fate.otherwise(LIVE)).select(
         *page_columns,
-        (F.col("_index") + 1).cast("long").alias("position"),
+        F.when(is_record, F.col("_index") + 1).cast("long").alias("position"),
         "fate",
-        F.when(~F.col("fate").isin(*HARMLESS_FATES), F.coalesce("_body", F.to_json("record"))).alias("raw"),
+        F.when(~has_fate(*HARMLESS_FATES), F.coalesce("_body", F.to_json("record"))).alias("raw"),
         *[value.alias(name) for name, value in columns.items()],
     )
 
 
+def has_fate(*fates: str) -> Column:
+    return F.col("fate").isin(*fates)
+
+
 def live(records: DataFrame) -> DataFrame:
-    return records.where(F.col("fate") == LIVE)
+    return records.where(has_fate(LIVE))
+
+
+def trace_unless(*fates: str) -> Column:
+    """For a record of any other fate, a struct of all that `rejects` needs of it; else null."""
+    return F.when(~has_fate(*fates), F.struct("endpoint", "page_seq", "position", "fate", "raw"))
 
 
 def rejects(records: DataFrame) -> DataFrame:
     """What goes to quarantine: where each unreadable page or unusable record is, why, and its text."""
-    return records.where(~F.col("fate").isin(*HARMLESS_FATES)).select(
+    return records.where(~has_fate(*HARMLESS_FATES)).select(
         "endpoint", "page_seq", "position", F.col("fate").alias("reason"), "raw"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from worklens.operators.picks import keep_greatest
-from worklens.storage.table import Table
+from worklens.storage.table import Load, Table
 
 MAX_PARTS = 16
 
@@ -26,21 +26,23 @@ class ChangeTable:
         self.table, self.schema, self.key, self.order = table, schema, key, order
         table.create(schema)
 
-    def latest(self, rows: DataFrame) -> DataFrame:
-        return keep_greatest(rows, self.key, F.struct(*self.order)).select(*self.schema.names)
-
     def read(self) -> DataFrame:
-        version = self.table.current()
-        rows = self.table.read(version=version)
-        return self.latest(rows) if len(version.parts) > 1 else rows
+        return self._latest(self.table.read())
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Applies a batch that has at most one row per key. Applying it again changes nothing."""
-        self.table.append_batch(changes, batch_id, self.schema)
+        """Applies a batch of changed rows. Applying it again changes nothing."""
+        self.apply(self.table.stage(changes, self.schema), batch_id)
+
+    def apply(self, changes: Load, batch_id: int) -> None:
+        """Like `upsert`, for rows that are staged already."""
+        self.table.append(changes, batch_id)
         version = self.table.current()
         if len(version.parts) > MAX_PARTS:
             oldest, *newer = [self.table.folder.size(part.folder) for part in version.parts]
             kept = version.parts[: 1 if oldest > sum(newer) else 0]
-            folded = self.latest(self.table.read(version=replace(version, parts=version.parts[len(kept) :])))
+            folded = self._latest(self.table.read(version=replace(version, parts=version.parts[len(kept) :])))
             load = self.table.stage(folded, self.schema)
             self.table.replace(replace(load, parts=[*kept, *load.parts]), based_on=version)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return keep_greatest(rows, self.key, F.struct(*self.order)).select(*self.schema.names)

@@ -25,6 +25,7 @@ from worklens.periods import DateWindow
 from worklens.storage.files import Folder, Journal, OwnFolder
 
 ALL_DATES = DateWindow()
+_ASIDE = "set_aside"
 
 
 class SchemaError(ValueError):
@@ -76,10 +77,20 @@ class Load:
     own_folder: OwnFolder
     rows: int
     figures: Mapping[str, int]
+    aside_schema: StructType
 
     def read(self) -> DataFrame:
         return self.table.read(version=Version(self.schema, self.parts))
 
+    def set_aside(self) -> DataFrame:
+        """What was kept of the rows that were left out of the load. It goes when the load is discarded."""
+        spark, folder = self.table.spark, f"{self.own_folder.name}/part_kept=false"
+        if self.table.folder.has(folder):
+            rows = spark.read.schema(self.aside_schema).parquet(f"{self.table.folder.path}/{folder}")
+        else:
+            rows = local_frame(spark, [], self.aside_schema)
+        return rows.select(f"{_ASIDE}.*")
+
     def discard(self) -> None:
         self.own_folder.remove()
 
@@ -129,38 +140,42 @@ class Table:
         schema: StructType | None = None,
         origin: str | None = None,
         figures: Mapping[str, Column] | None = None,
+        aside: Column | None = None,
     ) -> Load:
         """Writes the schema's columns of `rows` where no reader and no other run sees them.
 
         The row count, the check of required columns and the aggregates in `figures` ride on the
         write, so the rows are not read again. Rows with different values in the integer column
-        `origin` go to different parts.
+        `origin` go to different parts. Rows for which the struct `aside` is not null are left out
+        of the load, but not out of the figures, and that struct is kept of them.
         """
         schema, figures = schema or rows.schema, figures or {}
-        if missing := [name for name in schema.names if name not in rows.columns]:
-            raise SchemaError(f"{self.name}: the rows lack the columns {', '.join(missing)}")
-        columns = [
-            name if rows.schema[name].dataType == schema[name].dataType else F.col(name).cast(schema[name].dataType)
-            for name in schema.names
-        ]
-        levels = {"part_origin": F.col(origin)} if origin else {}
+        rows = self._conformed(rows, schema)
+        kept, levels, beside = F.lit(True), {}, StructType()
+        if aside is not None:
+            rows = rows.withColumn(_ASIDE, aside)
+            kept = levels["part_kept"] = F.isnull(_ASIDE)
+            beside.add(rows.schema[_ASIDE])
+        if origin:
+            levels["part_origin"] = F.col(origin)
         if self.date_column:
-            levels["part_month"] = month_label(self.date_column)
+            levels["part_month"] = F.when(kept, month_label(self.date_column))
         doubted = [column.name for column in schema if not column.nullable and rows.schema[column.name].nullable]
-        measures = {"_rows": F.count("*"), **{f"_set_{name}": F.count(name) for name in doubted}, **figures}
+        nulls = {f"_null_{name}": F.count_if(kept & F.isnull(name)) for name in doubted}
 
         folder, observation = self.folder.reserve("data"), Observation()
-        laid_out = rows.select(*columns, *aliased(levels)).observe(observation, *aliased(measures))
-        laid_out.write.partitionBy(*levels).parquet(folder.path)
+        observed = rows.observe(observation, *aliased({"_rows": F.count_if(kept), **nulls, **figures}))
+        observed.select(*schema.names, *beside.names, *aliased(levels)).write.partitionBy(*levels).parquet(folder.path)
         measured = observation.get
-        if gaps := [name for name in doubted if measured[f"_set_{name}"] < measured["_rows"]]:
+        if gaps := [name for name in doubted if measured[f"_null_{name}"]]:
             folder.remove()
             raise SchemaError(f"{self.name}: required columns hold nulls: {', '.join(gaps)}")
 
         parts = [Part(folder.name)]
         for _ in levels:
-            parts = [_subpart(part, name) for part in parts for name in self.folder.names(part.folder)]
-        return Load(self, schema, parts, folder, measured["_rows"], {name: measured[name] for name in figures})
+            below = ((part, name) for part in parts for name in self.folder.names(part.folder))
+            parts = [_subpart(part, name) for part, name in below if name != "part_kept=false"]
+        return Load(self, schema, parts, folder, measured["_rows"], {name: measured[name] for name in figures}, beside)
 
     def create(self, schema: StructType, existing_rows: str | None = None) -> bool:
         """Creates the table unless it exists: empty, or over Parquet that stays where and as it is."""
@@ -192,8 +207,11 @@ class Table:
         self._commit(change)
 
     def append_batch(self, rows: DataFrame, batch_id: int, schema: StructType | None = None) -> None:
-        """Adds the rows of a stream batch, unless a run that stopped had already added them."""
-        load = self.stage(rows, schema)
+        """Stages and appends the rows of a stream batch."""
+        self.append(self.stage(rows, schema), batch_id)
+
+    def append(self, load: Load, batch_id: int) -> None:
+        """Adds the load of a stream batch, unless a run that stopped had already added that batch."""
         added = load.parts if load.rows else []
 
         def change(version: Version | None) -> Version | None:
@@ -231,6 +249,12 @@ class Table:
         used = {"/".join(part.folder.split("/")[:2]) for part in (version.parts if version else ())}
         return [f"{self.folder.path}/data/{name}" for name in self.folder.names("data") if f"data/{name}" not in used]
 
+    def _conformed(self, rows: DataFrame, schema: StructType) -> DataFrame:
+        if missing := [name for name in schema.names if name not in rows.columns]:
+            raise SchemaError(f"{self.name}: the rows lack the columns {', '.join(missing)}")
+        retyped = [column for column in schema if rows.schema[column.name].dataType != column.dataType]
+        return rows.withColumns({c.name: F.col(c.name).cast(c.dataType) for c in retyped}) if retyped else rows
+
     def _existing(self, version: Version | None) -> Version:
         if version is None:
             raise FileNotFoundError(f"there is no table at {self.folder.path}")
@@ -277,6 +301,6 @@ def _subpart(parent: Part, name: str) -> Part:
     part = replace(parent, folder=f"{parent.folder}/{name}")
     if level == "part_origin":
         return replace(part, origin=int(value))
-    if value == "__HIVE_DEFAULT_PARTITION__":
+    if level == "part_kept" or value == "__HIVE_DEFAULT_PARTITION__":
         return part
     return replace(part, window=DateWindow.month(date.fromisoformat(f"{value}-01")))

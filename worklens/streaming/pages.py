@@ -16,11 +16,11 @@ from worklens.audits.landing import request_progress
 from worklens.functions.numbers import total
 from worklens.ingest.page_index import page_status
 from worklens.ingest.timelogs import ENTRY_COLUMNS, confined, in_own_window, list_pulls, timelog_records
-from worklens.operators.frames import cached, concurrently
+from worklens.operators.frames import concurrently
 from worklens.periods import DateWindow
 from worklens.reports.common import minutes_of
 from worklens.settings import DEFAULTS, Settings
-from worklens.sources.pages import DELETED, LIVE, live, rejects
+from worklens.sources.pages import DELETED, LIVE, live, rejects, trace_unless
 from worklens.storage.changes import ChangeTable
 from worklens.storage.files import Folder, Journal
 from worklens.storage.table import Load, Part, Table
@@ -71,10 +71,10 @@ class TimelogUpsert(StreamJob):
         return arriving.writeStream.foreachBatch(self.apply_batch)
 
     def apply_batch(self, pages: DataFrame, batch_id: int) -> None:
-        with cached(timelog_records(pages, self.settings)) as (records,):
-            changes = self.entries.latest(records.where(F.col("fate").isin(LIVE, DELETED)))
-            self.entries.upsert(changes, batch_id)
-            self.quarantine.append_batch(rejects(records), batch_id)
+        records = timelog_records(pages, self.settings)
+        changes = self.entries.table.stage(records, self.entries.schema, aside=trace_unless(LIVE, DELETED))
+        self.quarantine.append_batch(rejects(changes.set_aside()), batch_id)
+        self.entries.apply(changes, batch_id)
 
     def read(self) -> DataFrame:
         return live(self.entries.read()).select(*ENTRY_COLUMNS, "page_seq")
@@ -122,12 +122,12 @@ class WindowReplace(StreamJob):
 
     def _take_in(self, pages: DataFrame, batch_id: int) -> None:
         def stage_rows() -> Load:
-            with cached(confined(timelog_records(pages, self.settings), in_own_window())) as (records,):
-                # A stream has no run instant; its rows are as fresh as the pages that they came on.
-                rows = live(records).withColumn("synced_at", F.col("fetched_at"))
-                load = self.table.stage(rows, schemas.TIMELOGS, origin="pull_id")
-                self.quarantine.append_batch(rejects(records), batch_id)
-                return load
+            records = confined(timelog_records(pages, self.settings), in_own_window())
+            # A stream has no run instant; its rows are as fresh as the pages that they came on.
+            rows = records.withColumn("synced_at", F.col("fetched_at"))
+            load = self.table.stage(rows, schemas.TIMELOGS, origin="pull_id", aside=trace_unless(LIVE))
+            self.quarantine.append_batch(rejects(load.set_aside()), batch_id)
+            return load
 
         actions = {
             "load": stage_rows,
