@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from tests.support import instant, rows_of, run_sql, sample_folder
-from worklens.analytics import sketches, timesheets
+from worklens.analytics import clients, recurrence, sketches, timesheets
 
 EXACT_DISTINCT = """
     SELECT category_name, period, count(*), count(DISTINCT user_id), count(DISTINCT task_id), count(DISTINCT project_id)
@@ -69,6 +69,40 @@ def test_overlaps_cross_midnight_but_touching_entries_and_copies_are_none(spark,
     ]
 
 
+def test_work_is_double_entered_under_two_ids_but_not_by_copies_of_one(spark, folder_with):
+    texts = [(1, None), (2, ""), (2, ""), (3, "call"), (3, "call")]
+    stored = [{"timelog_id": number, "user_id": 1, "minutes": 30, "description": text} for number, text in texts]
+    found = timesheets.double_entered_time(spark, folder_with(timelogs=stored))
+    assert rows_of(found, "first_timelog_id", "last_timelog_id", "entries", "surplus_hours") == [(1, 2, 2, 0.5)]
+
+
+def test_the_pace_adds_the_usual_rest_of_the_month_and_shows_idle_clients(spark, folder_with):
+    budget = {"category_name": "Monthly Close", "budget_type": "FINANCIAL", "budget_capacity": 1000}
+    hour = {"timelog_id": 1, "project_id": 0, "minutes": 60, "is_billable": True, "billable_rate": 300}
+    days = [(6, 30), (7, 13), (8, 14), (9, 30), (10, 13), (10, 14)]
+    folder = folder_with(
+        projects=[{"project_id": n, "client_name": name, **budget} for n, name in enumerate(["Acme", "Idle"])],
+        timelogs=[hour | {"log_date": date(2026, *day)} for day in days],
+    )
+    pace = clients.client_budget_pace(spark, folder)
+    assert rows_of(pace, "client_name", "revenue_so_far", "usual_so_far", "projected_ratio") == [
+        ("Acme", 300, 100, 0.5), ("Idle", 0, 0, 0)
+    ]
+
+
+def test_a_series_lapses_once_its_next_task_is_late_and_none_is_open(spark, folder_with):
+    due_days = {1: [1, 7], 2: [2, 8], 3: [1, 1], 4: [1, 2], 5: [None, None]}
+    done = [
+        {"sequence_id": series, "status": "completed", "due_date": day and date(2026, 10, day)}
+        for series, days in due_days.items()
+        for day in days
+    ]
+    others = [{"sequence_id": 4}, {"sequence_id": 1, "is_deleted": True}]
+    tasks = [{"task_id": number, "project_id": 5, **task} for number, task in enumerate(done + others)]
+    lapsed = recurrence.lapsed_recurring_series(spark, folder_with(tasks=tasks, projects=[{"project_id": 5}]))
+    assert rows_of(lapsed, "sequence_id", "usual_gap_days", "days_lapsed") == [(1, 6, 1)]
+
+
 def test_gaps_skip_weekends_and_include_those_who_logged_nothing(spark, folder_with):
     days = [date(2026, 6, 28), date(2026, 7, 2), date(2026, 7, 8), date(2026, 10, 10)]
     folder = folder_with(

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests.support import instant, page, rows_of, time_page, time_record
-from worklens.audits import history, integrity, landing, preview, pulls, scope, setup
+from worklens.audits import history, integrity, landing, preview, pulls, restatement, scope, setup
 from worklens.settings import DEFAULTS
 
 
@@ -20,6 +20,20 @@ def test_new_entries_never_hide_removed_ones(spark, folder_with, lacking, warnin
     assert rows_of(report, "previously_stored", "removed", "warning") == [(100, len(lacking), warning)]
 
 
+def test_only_client_months_that_a_pull_changes_are_restated(spark, folder_with):
+    stored = {"project_id": 5, "minutes": 60, "is_billable": True, "billable_rate": 100}
+    sent = {"projectId": 5, "isBillable": True, "billableRate": 100}
+    pulled = [time_record(1, "2026-09-01", **sent | {"billableRate": 80}), time_record(3, "2026-10-09", **sent)]
+    folder = folder_with(
+        projects=[{"project_id": 5, "client_name": "Acme"}],
+        timelogs=[{"timelog_id": 1, "log_date": date(2026, 9, 1), **stored}, {"timelog_id": 2, **stored}],
+        timelog_pages=[time_page(1, pulled), time_page(2, [], pull_id=2)],
+    )
+    assert rows_of(restatement.revenue_restatement(spark, folder)) == [
+        (1, "Acme", date(2026, 9, 1), 1.0, 1.0, 100.0, 80.0, -20.0, True)
+    ]
+
+
 def test_a_retry_completes_a_request_but_a_gap_or_an_open_end_does_not(spark, folder_with):
     def attempt(page_seq, request_id, page_no, ids, **meta):
         records = ids and [{"id": number} for number in ids]

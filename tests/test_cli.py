@@ -4,7 +4,8 @@ import json
 
 import pytest
 
-from tests.support import page, rows_of, sample_folder
+from tests.support import instant, page, rows_of, sample_folder
+from worklens import schemas
 from worklens.cli import main
 from worklens.reports.clients import client_month
 
@@ -34,6 +35,32 @@ def test_from_an_empty_warehouse_to_a_query_on_a_published_report(spark, warehou
     assert [run["job"] for run in warehouse.summaries()] == ["sync", "backfill", "publish", "repair"]
 
 
+def test_a_live_report_needs_no_publishing_and_follows_the_clock(spark, warehouse, folder_with, tmp_path):
+    warehouse.adopt(folder_with(people=[{"user_id": 1}]), schemas.SYNCED)
+    for day, is_stale in [("2026-10-15", False), ("2026-10-16", True)]:
+        options = ("--warehouse", warehouse.folder.path, "--now", day, "--output", str(tmp_path / day))
+        assert main(["sql", *options, "--live", "data_freshness", "SELECT is_stale FROM data_freshness"]) == 0
+        assert rows_of(spark.read.parquet(str(tmp_path / day))) == [(is_stale,)]
+
+
+def test_histories_and_models_are_kept_in_the_warehouse(spark, warehouse, folder_with):
+    budget = {"projectId": 5, "type": "FINANCIAL", "startDate": "2026-09-01", "capacity": 100}
+    folder = folder_with(
+        tasks=[{"task_id": 1, "status": "completed", "created_at": instant("2026-01-05")}, {"task_id": 2}],
+        timelogs=[{"timelog_id": 1, "task_id": 1, "minutes": 40}],
+        entity_pages=[page(1, "budgets", [budget])],
+    )
+    warehouse.adopt(folder, schemas.WAREHOUSE)
+    target = ("--warehouse", warehouse.folder.path, *NOW)
+    assert main(["keep-history", *target, "--input", folder]) == 0
+    assert main(["keep-history", *target, "--input", folder_with()]) == 1
+    assert [warehouse.table(name).count() for name in ("task_history", "budget_history")] == [2, 2]
+
+    assert main(["learn", *target, "effort_predictions"]) == 0
+    assert rows_of(warehouse.table("effort_predictions").read()) == [(2, None, 40.0)]
+    assert warehouse.folder.has(f"models/effort_predictions/{warehouse.summaries()[-1]['run_id']}/quality.json")
+
+
 def test_a_failed_stage_or_refused_import_fails_the_command(spark, warehouse, folder_with):
     both = ("--input", folder_with(), "--warehouse", warehouse.folder.path)
     assert main(["sync", *both, "--allow-shrink"]) == 1
@@ -48,8 +75,8 @@ def test_an_incomplete_landing_fails_its_check(spark, folder_with, has_more, exi
 
 def test_a_query_takes_its_settings_from_a_file(spark, folder_with, tmp_path):
     settings, output = tmp_path / "firm.json", str(tmp_path / "result")
-    settings.write_text('{"long_entry_hours": 5}')
-    folder = folder_with(timelogs=[{"timelog_id": hours, "hours": hours} for hours in (4, 6)])
+    settings.write_text('{"long_entry_hours": 5, "long_entry_exempt_task_ids": [8]}')
+    folder = folder_with(timelogs=[{"timelog_id": hours, "task_id": hours, "hours": hours} for hours in (4, 6, 8)])
     options = ("--input", folder, "--settings", str(settings), "--output", output)
     assert main(["query", "exception_long_time_entries", *options]) == 0
     assert rows_of(spark.read.parquet(output), "timelog_id") == [(6,)]

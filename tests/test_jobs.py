@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import page, rows_of, time_page, time_record
-from worklens import Tables, schemas
-from worklens.plans import maintenance, publish, stages, sync
+from worklens import Settings, Tables, schemas
+from worklens.audits.scope import task_drop_accounting
+from worklens.plans import maintenance, publish, stages, sync, task_history
 from worklens.plans.backfill import run_backfill
 from worklens.plans.drills import Killed
 from worklens.plans.run import Run, run_checks
@@ -86,6 +87,37 @@ def test_tasks_load_without_a_sideload_or_an_activity_field(warehouse, run_over,
     assert rows_of(warehouse.table("tasks").read(), "task_id", "activity") == [(1, activity)]
 
 
+def test_the_tasks_stage_accounts_for_every_record_as_the_audit_does(spark, run_over):
+    kept = {"id": 1, "projectId": 5}
+    records = [{}, *[{"id": 3}] * 2, *[kept | {"projectId": 6}] * 3, *[kept] * 5, kept | {"id": 2, "deletedAt": "x"}]
+    pages = [page(1, "tasks", records), page(2, "tasks", []), page(3, "tasks", None)]
+    run = run_over(entity_pages=[ACTIVE_PROJECT], task_pages=pages)
+    stage = stages.load_tasks(run)
+    assert list(stage.checks["outcomes"].values()) == [1, 2, 3, 4, 1, 1] and stage.rows_pulled == len(records)
+    assert stage.checks["outcomes"] == dict(rows_of(task_drop_accounting(spark, run.landing)))
+
+
+def test_a_pull_that_is_narrower_than_the_window_is_warned_of(run_over, caplog):
+    run = run_over(timelog_pages=[time_page(1, [time_record(1)])])
+    prepared = sync.prepare_rolling_window(replace(run, settings=Settings(months_back=2)))
+    assert prepared.stage.checks["dates_not_pulled"] == [["2026-08-01", "2026-09-01"]]
+    assert "empties those dates" in caplog.text
+
+
+def test_task_history_grows_only_by_what_changed(spark, warehouse, folder_with):
+    table, added = warehouse.table("tasks"), []
+    for estimates in [{1: 30, 2: None}, {1: 30, 2: None}, {1: 45}, {1: 45}, {1: 45, 2: None}]:
+        folder = folder_with(tasks=[{"task_id": key, "estimate_minutes": value} for key, value in estimates.items()])
+        table.replace(table.stage(open_tables(spark, folder)["tasks"]))
+        added.append(task_history.record_tasks(warehouse, Settings()))
+    assert added == [2, 0, 2, 0, 1]
+    history = task_history.read_history(warehouse).withColumn("is_current", F.isnull("valid_to"))
+    assert rows_of(history, "task_id", "version", "change", "changed_columns", "is_current") == [
+        (1, 1, "added", [], False), (1, 2, "changed", ["estimate_minutes"], True),
+        (2, 1, "added", [], False), (2, 2, "removed", [], False), (2, 3, "added", [], True),
+    ]
+
+
 def test_a_killed_window_load_changes_nothing_and_reruns_double_nothing(warehouse, run_over):
     def kill(table: str) -> None:
         raise Killed

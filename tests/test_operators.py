@@ -12,6 +12,7 @@ from worklens.operators.frames import local_frame
 from worklens.operators.lookup import Lookup, enrich_wide, hot_keys, lookup
 from worklens.operators.picks import keep_greatest, top_places
 from worklens.operators.running import with_total_before
+from worklens.storage.scratch import materialize
 
 PARTITIONS = 16
 
@@ -39,6 +40,14 @@ def test_salted_lookup_equals_a_plain_join(fixed_spark, how):
     assert rows_of(lookup(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))
 
 
+def test_a_struct_key_is_salted_alike_whichever_fields_are_required(fixed_spark):
+    pair = F.struct(F.lit("kind").alias("kind"), "key").alias("pair")
+    rows = skewed_rows(fixed_spark, 3000).select("id", pair)
+    table = materialize(names(fixed_spark).select(pair, "key_name"))
+    expected = rows.join(table, "pair", "left")
+    assert rows_of(lookup(rows, table, "pair"), "id", "key_name") == rows_of(expected, "id", "key_name")
+
+
 def test_salted_lookup_spreads_hot_keys(fixed_spark):
     rows, table = skewed_rows(fixed_spark, 60_000), names(fixed_spark)
 

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import rows_of, session_with
 from worklens import Warehouse
@@ -73,6 +74,15 @@ def test_staged_rows_are_invisible_and_open_readers_keep_their_version(table, ro
     assert len(table.unused_folders()) == 1
 
 
+@pytest.mark.parametrize("faulty", [[], [(7, None), (8, None)]])
+def test_rows_set_aside_are_counted_and_kept_but_never_part_of_the_table(table, rows, faulty):
+    aside = F.when(F.isnull("day"), F.struct("id"))
+    load = table.stage(rows((9, MARCH), *faulty), SCHEMA, figures={"offered": F.count("*")}, aside=aside)
+    table.replace(load)
+    assert (load.rows, load.figures["offered"]) == (1, 1 + len(faulty))
+    assert (ids(table.read()), ids(load.set_aside())) == ([9], [number for number, _ in faulty])
+
+
 def test_a_window_replace_empties_its_months_and_leaves_other_files_alone(table, rows):
     january_files = table.read(DateWindow.month(JANUARY)).inputFiles()
     load = table.stage(rows((8, JANUARY), (9, MARCH)), SCHEMA)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import LOADED_AT, rows_of, time_page, time_record, write_rows
+from worklens.sources.tables import open_tables
 from worklens.storage.table import Table
 from worklens.streaming.entries import BudgetBurn, DailyBillableHours, EntryExceptions
 from worklens.streaming.job import Feed
@@ -83,6 +84,15 @@ def test_a_late_page_neither_overwrites_nor_revives(deliver, deliver_with_crash)
     assert rows_of(job.quarantine.read(), "reason") == [("no_id",), ("unreadable_page",)]
 
 
+def test_a_batch_of_pages_that_is_applied_twice_is_stored_once(spark, warehouse, folder_with):
+    folder = folder_with(timelog_pages=[time_page(1, [time_record(1), time_record(1, minutes=5), time_record(None)])])
+    job = TimelogUpsert(warehouse)
+    for _ in range(2):
+        job.apply_batch(open_tables(spark, folder)["timelog_pages"], 0)
+    assert rows_of(job.read(), "timelog_id", "minutes") == [(1, 5)]
+    assert (job.entries.table.count(), job.quarantine.count()) == (2, 1)
+
+
 def test_a_pull_takes_effect_when_its_last_page_has_landed(warehouse, folder_with, deliver, deliver_with_crash):
     warehouse.adopt(folder_with(timelogs=[{"timelog_id": 99}]), ["timelogs"])
     job = deliver(WindowReplace, time_page(2, [time_record(2)], request_id=1, page_no=2))

@@ -13,7 +13,7 @@ from worklens.ingest.projects import budget_records
 from worklens.operators.picks import keep_greatest
 from worklens.periods import DateWindow
 from worklens.reports import common
-from worklens.reports.clients import by_client, client_month
+from worklens.reports.clients import by_client, client_month, monthly_budgets
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.pages import live, reverse_arrival
 from worklens.sources.tables import Source, Tables, open_tables
@@ -49,6 +49,38 @@ def client_budget_attainment(spark: SparkSession, source: Source, settings: Sett
     )
 
 
+def client_budget_pace(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Where each budgeted client's current month is heading, including clients without any time yet.
+
+    Work is not spread evenly over a month, so the days that are over are not scaled up. Instead
+    the client's average revenue from today's day of the month on, over the last complete months,
+    is added to them.
+    """
+    tables, today = open_tables(spark, source), settings.today
+    this_month, months = F.lit(periods.month_start(today)), settings.client_window_months
+    phase = (
+        F.when(F.col("log_date") >= this_month, "now")
+        .when(F.dayofmonth("log_date") < today.day, "early")
+        .otherwise("late")
+    )
+    billed = tables["timelogs"].where(DateWindow(settings.client_window.start, today).holds("log_date"))
+    projects = common.unique_projects(tables, "client_name")
+    phases = by_client(billed.where("is_billable"), projects, phase.alias("phase"), revenue=total(common.revenue()))
+    revenue = phases.groupBy("client_name").pivot("phase", ["now", "early", "late"]).sum("revenue")
+    budgets = monthly_budgets(tables, settings).where(F.isnotnull("client_name") & (F.col("month_start") == this_month))
+    projected = or_zero("now") + or_zero("late") / months
+    return budgets.join(revenue, "client_name", "left").select(
+        "client_name",
+        "month_start",
+        "monthly_budget",
+        or_zero("now").alias("revenue_so_far"),
+        (or_zero("early") / months).alias("usual_so_far"),
+        (or_zero("late") / months).alias("usual_still_to_come"),
+        projected.alias("projected_revenue"),
+        (projected / F.col("monthly_budget")).alias("projected_ratio"),
+    )
+
+
 def budget_history(tables: Tables, settings: Settings) -> DataFrame:
     """The dollar budget in force for each project and month: the latest to have started by then."""
     window = settings.budget_window

@@ -15,6 +15,27 @@ from worklens.sources.tables import Source, open_tables
 MINUTES_A_DAY = 24 * 60
 
 
+def double_entered_time(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Work that a person entered more than once: the same day, project, task, length and text under several ids.
+
+    Unlike the copies that overlapping pages leave, these are in the tool itself, so no repair of
+    the warehouse removes them.
+    """
+    work = ("user_id", "log_date", "project_id", "task_id", "minutes", "description")
+    entries = common.worked_entries(open_tables(spark, source)).where(F.isnotnull("user_id"))
+    return (
+        entries.fillna({"description": ""})
+        .groupBy(*work)
+        .agg(
+            F.count_distinct("timelog_id").alias("entries"),
+            F.min("timelog_id").alias("first_timelog_id"),
+            F.max("timelog_id").alias("last_timelog_id"),
+        )
+        .where(F.col("entries") > 1)
+        .withColumn("surplus_hours", (F.col("entries") - 1) * F.col("minutes") / 60)
+    )
+
+
 def overlapping_time(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The UTC days on which a person's entries overlap on the clock, so that minutes may be billed twice.
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.functions.dates import month_start
-from worklens.functions.text import is_true
 from worklens.ingest.timelogs import Pull, in_own_window, list_pulls, newest_rolling_pull, pages_of, timelog_records
 from worklens.operators.frames import local_frame, union_all
 from worklens.operators.lookup import lookup
@@ -136,18 +135,18 @@ def _removals_of_all_pulls(spark: SparkSession, tables: Tables, settings: Settin
     pulled = live(timelog_records(tables["timelog_pages"], settings)).where(in_own_window())
     # A row without an id makes a pull show up even if both it and its window are empty.
     every_pull = local_frame(spark, [(pull.pull_id,) for pull in pulls], "pull_id bigint")
-    return Removals.between(
-        _stored_by_pull(spark, tables, pulls), union_all([pulled.select("pull_id", "timelog_id"), every_pull])
-    )
+    stored = stored_by_pull(tables, pulls)
+    return Removals.between(stored, union_all([pulled.select("pull_id", "timelog_id"), every_pull]))
 
 
-def _stored_by_pull(spark: SparkSession, tables: Tables, pulls: Sequence[Pull]) -> DataFrame:
+def stored_by_pull(tables: Tables, pulls: Sequence[Pull], *more_columns: str) -> DataFrame:
     """Each stored entry once for every pull whose window holds it, matched by month rather than by range."""
+    stored = tables["timelogs"]
     months = local_frame(
-        spark,
+        stored.sparkSession,
         [(month, pull.pull_id, pull.window.start, pull.window.end) for pull in pulls for month in pull.window.months()],
         "month date, pull_id bigint, window_start date, window_end date",
     )
     in_any = reduce(or_, [window.holds("log_date") for window in merged(pull.window for pull in pulls)], F.lit(False))
-    entries = tables["timelogs"].where(in_any).select("timelog_id", "project_id", "log_date")
+    entries = stored.where(in_any).select("timelog_id", "project_id", "log_date", *more_columns)
     return lookup(entries.withColumn("month", month_start("log_date")), months, "month", "inner").where(in_own_window())

@@ -1,20 +1,20 @@
 """The read-only queries by name, for the command line. Each takes (spark, source, settings)."""
 
 from worklens.analytics import clients as client_analyses
-from worklens.analytics import effort, entries, sketches, task_tree, timesheets
-from worklens.audits import coverage, history, integrity, landing, preview, pulls, scope, setup
+from worklens.analytics import effort, entries, recurrence, sketches, task_tree, timesheets
+from worklens.audits import coverage, history, integrity, landing, preview, pulls, restatement, scope, setup
 from worklens.ingest import activities, page_index, projects, timelogs
 from worklens.models.activity import suggest_missing_activity
 from worklens.models.effort import predict_task_effort
 from worklens.models.unusual import unusual_time_entries
-from worklens.plans.publish import REPORT_WAVES
+from worklens.plans.publish import REPORTS
 from worklens.reports.exceptions import exception_scorecard
 from worklens.sources.lookup_files import reference_file_violations
 
 QUERIES = {
     query.__name__: query
     for query in (
-        *(report for wave in REPORT_WAVES for report in wave),
+        *REPORTS.values(),
         exception_scorecard,
         page_index.page_record_scan,
         timelogs.normalize_timelog_records,
@@ -33,6 +33,7 @@ QUERIES = {
         pulls.removed_entries_report,
         pulls.removed_entries_top_projects,
         pulls.timelog_change_feed,
+        restatement.revenue_restatement,
         preview.sync_change_preview,
         history.backfill_candidates,
         history.misplaced_time_audit,
@@ -46,6 +47,7 @@ QUERIES = {
         setup.unmapped_activities,
         setup.activity_color_drift,
         client_analyses.client_budget_attainment,
+        client_analyses.client_budget_pace,
         client_analyses.budget_history_by_month,
         client_analyses.client_margin_by_quarter,
         client_analyses.out_of_scope_work,
@@ -53,10 +55,12 @@ QUERIES = {
         effort.rollup_estimate_vs_actual,
         effort.close_effort_spread,
         effort.assignee_open_workload,
+        recurrence.lapsed_recurring_series,
         entries.late_change_window_sizing,
         entries.entries_changed_by_others,
         entries.billable_rate_check,
         entries.user_weekly_time_mix,
+        timesheets.double_entered_time,
         timesheets.overlapping_time,
         timesheets.timesheet_gaps,
         task_tree.task_tree_roots,

@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens import schemas
+from worklens.analytics.clients import budget_history
 from worklens.audits.landing import page_completeness_audit
 from worklens.audits.scope import explain_task_scope, task_scope_breakdown
 from worklens.catalog import QUERIES
+from worklens.models.activity import suggest_missing_activity
+from worklens.models.effort import predict_task_effort
 from worklens.periods import parse_months
-from worklens.plans import maintenance, publish
+from worklens.plans import maintenance, publish, task_history
 from worklens.plans.backfill import run_backfill
 from worklens.plans.run import Run
 from worklens.plans.sync import run_sync
@@ -34,6 +37,7 @@ from worklens.streaming.pages import TimelogUpsert, WindowReplace
 log = logging.getLogger(__name__)
 
 STREAMS = {job.name: job for job in (TimelogUpsert, WindowReplace, DailyBillableHours, EntryExceptions, BudgetBurn)}
+MODELS = {"activity_suggestions": suggest_missing_activity, "effort_predictions": predict_task_effort}
 SHOWN_ROWS = 50
 
 
@@ -80,6 +84,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("backfill", backfill, "input", "warehouse").add_argument("months", type=_month_list, help="YYYY-MM,YYYY-MM,...")
     add("publish", publish_reports, "input", "warehouse")
     add("refresh-client-month", refresh_client_month, "warehouse")
+    add("keep-history", keep_history, "input", "warehouse")
+    add("learn", learn, "warehouse").add_argument("name", choices=list(MODELS))
     add("explain-scope", explain_scope, "input")
     add("check-landing", check_landing, "input")
     add("rebuild", rebuild, "warehouse")
@@ -98,6 +104,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     run_sql = add("sql", sql, "warehouse")
     run_sql.add_argument("statement", help="Spark SQL over the tables and published reports")
+    run_sql.add_argument(
+        "--live", action="append", default=[], choices=list(publish.REPORTS), metavar="REPORT",
+        help="compute this report from the tables as they are now, instead of reading its published copy",
+    )
     run_sql.add_argument("--output", help=helps["output"])
 
     watch = add("stream", stream, "warehouse")
@@ -130,15 +140,36 @@ def refresh_client_month(spark: SparkSession, options: argparse.Namespace, setti
     return True
 
 
+def keep_history(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> bool:
+    """After a sync, keep what it discards: changed tasks in task_history, past budgets in budget_history."""
+    run = _run(spark, options, settings)
+    outcome = {"task_versions_added": task_history.record_tasks(run.warehouse, settings)}
+    budgets = budget_history(run.landing, settings)
+    try:
+        outcome["budget_months"] = guarded_replace(run.warehouse.table("budget_history"), budgets, budgets.schema)
+    except RefusedLoad as refusal:
+        outcome["refusal"] = str(refusal)
+    return _report(run.finish("keep_history", "refusal" not in outcome, **outcome))
+
+
+def learn(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> bool:
+    """Train a model, keep it in the warehouse, and store what it predicts as the table of its name."""
+    run = Run(Warehouse(spark, options.warehouse), Tables(), settings)
+    folder, table = run.warehouse.model_path(options.name, run.run_id), run.warehouse.table(options.name)
+    load = table.stage(MODELS[options.name](spark, run.warehouse.tables(), settings, folder))
+    table.replace(load)
+    return _report(run.finish("learn", True, table=options.name, rows_written=load.rows, model_folder=folder))
+
+
 def explain_scope(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> bool:
-    """Show which projects and tasks each candidate task scope covers. Writes nothing."""
+    """Show which projects and tasks each candidate task scope covers."""
     _show(task_scope_breakdown(spark, options.input, settings).orderBy(F.desc("record_count")))
     _show(explain_task_scope(spark, options.input, settings))
     return True
 
 
 def check_landing(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> bool:
-    """Show the paged requests that are incomplete or short, and fail if any is incomplete. Writes nothing."""
+    """Show the paged requests that are incomplete or short, and fail if any is incomplete."""
     requests = page_completeness_audit(spark, options.input, settings)
     incomplete = ~F.col("is_complete")
     _show(requests.where(incomplete | (F.col("shortfall") > 0)).orderBy("is_complete", F.desc("shortfall")))
@@ -197,7 +228,9 @@ def query(spark: SparkSession, options: argparse.Namespace, settings: Settings)
 
 def sql(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> bool:
     """Run a SQL statement, in which the tables and published reports go by their names."""
-    Warehouse(spark, options.warehouse).register_views()
+    warehouse = Warehouse(spark, options.warehouse)
+    warehouse.register_views()
+    publish.register_live_reports(warehouse, settings, options.live)
     return _deliver(spark.sql(options.statement), options.output)
 
 

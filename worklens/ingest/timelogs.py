@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from worklens import schemas
@@ -26,7 +26,7 @@ FIELDS = f"""
     tagIds: array<string>, tags: array<struct<id: string>>, deleted: boolean, deletedAt: string
 """
 ENTRY_COLUMNS = [name for name in schemas.TIMELOGS.names if name != "synced_at"]
-PAGE_COLUMNS = ("pull_id", "window_start", "window_end", "fetched_at")
+PULL_COLUMNS = ("pull_id", "pull_mode", "window_start", "window_end")
 MAX_PULLS = 100_000
 
 
@@ -38,28 +38,35 @@ class Pull:
     mode: str
     window: DateWindow
 
+    @classmethod
+    def from_row(cls, row: Row) -> Pull:
+        return cls(row.pull_id, row.pull_mode, DateWindow(row.window_start, row.window_end))
+
 
 def list_pulls(pages: DataFrame) -> list[Pull]:
     """The pulls in a landing, oldest first. Their number follows the schedule, not the data volume."""
-    found = pages.select("pull_id", "pull_mode", "window_start", "window_end").distinct()
-    rows = found.orderBy("pull_id").limit(MAX_PULLS + 1).collect()
+    rows = pages.select(*PULL_COLUMNS).distinct().orderBy("pull_id").limit(MAX_PULLS + 1).collect()
     if len(rows) > MAX_PULLS:
         raise ValueError(f"the landing holds more than {MAX_PULLS} pulls; process it in parts")
-    return [Pull(pull_id, mode, DateWindow(start, end)) for pull_id, mode, start, end in rows]
+    return [Pull.from_row(row) for row in rows]
+
+
+def newest_pull(pages: DataFrame) -> Pull | None:
+    newest = pages.select(*PULL_COLUMNS).orderBy(F.desc("pull_id")).first()
+    return newest and Pull.from_row(newest)
 
 
-def newest_rolling_pull(pages: DataFrame) -> int | None:
-    return pages.where(F.col("pull_mode") == "rolling").agg(F.max("pull_id")).first()[0]
+def newest_rolling_pull(pages: DataFrame) -> Pull | None:
+    return newest_pull(pages.where(F.col("pull_mode") == "rolling"))
 
 
-def newest_backfill_pull(pages: DataFrame, month: date) -> int | None:
-    fitting = (F.col("pull_mode") == "backfill") & (F.col("window_start") == F.lit(month))
-    return pages.where(fitting).agg(F.max("pull_id")).first()[0]
+def newest_backfill_pull(pages: DataFrame, month: date) -> Pull | None:
+    return newest_pull(pages.where((F.col("pull_mode") == "backfill") & (F.col("window_start") == F.lit(month))))
 
 
-def pages_of(pages: DataFrame, pull_id: int | None) -> DataFrame:
+def pages_of(pages: DataFrame, pull: Pull | None) -> DataFrame:
     """The pages of one pull; none if there is no pull."""
-    return pages.where(F.lit(False) if pull_id is None else F.col("pull_id") == pull_id)
+    return pages.where(F.col("pull_id") == pull.pull_id if pull else F.lit(False))
 
 
 def timelog_records(pages: DataFrame, settings: Settings) -> DataFrame:
@@ -106,7 +113,7 @@ def timelog_records(pages: DataFrame, settings: Settings) -> DataFrame:
         DELETED: record["deleted"] | (record["deletedAt"] != ""),
         NO_DATE: log_date.isNull(),
     }
-    return read_records(pages, "timelogs", FIELDS, columns, fates, keep=PAGE_COLUMNS)
+    return read_records(pages, "timelogs", FIELDS, columns, fates, keep=(*PULL_COLUMNS, "fetched_at"))
 
 
 def confined(records: DataFrame, inside: Column) -> DataFrame:

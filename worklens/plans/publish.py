@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict
 from functools import partial
 
@@ -47,6 +47,7 @@ REPORT_WAVES: Sequence[Sequence[Report]] = (
     ),
     (clients.client_activity_analysis, staff.user_weekly_billable_hours, staff.user_daily_time_split),
 )
+REPORTS = {report.__name__: report for wave in REPORT_WAVES for report in wave}
 
 
 def load_lookup(run: Run, files: DataFrame) -> dict:
@@ -109,6 +110,13 @@ def run_publish(run: Run, waves: Sequence[Sequence[Report]] = REPORT_WAVES) -> d
     return run.finish("publish", succeeded, activity_groups=lookup, reports=results, undefined_reports=undefined)
 
 
+def register_live_reports(warehouse: Warehouse, settings: Settings, names: Iterable[str] = tuple(REPORTS)) -> None:
+    """Makes reports readable by name in this session's SQL as views of the newest tables, without publishing."""
+    tables = warehouse.tables()
+    for name in names:
+        REPORTS[name](warehouse.spark, tables, settings).createOrReplaceTempView(name)
+
+
 def refresh_client_months(warehouse: Warehouse, window: DateWindow, settings: Settings) -> None:
     """Recomputes the published client report for the whole months of a window, reading only their entries."""
     tables = warehouse.tables().replacing(timelogs=warehouse.table("timelogs").read(window))

@@ -11,7 +11,6 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from worklens.operators.frames import concurrently
 from worklens.settings import DEFAULTS, Settings

@@ -16,6 +16,7 @@ from worklens.audits import landing, pulls, scope, setup
 from worklens.audits.integrity import populated_counts, rate_fill
 from worklens.ingest import activities, people, projects, tasks, timelogs
 from worklens.ingest.parsed import Parsed, parse_once
+from worklens.ingest.timelogs import Pull
 from worklens.operators.frames import side_by_side, union_all
 from worklens.periods import DateWindow
 from worklens.plans.run import SUCCESS, Run, Stage, as_records, counts_by, digest, isolated, run_checks
@@ -135,7 +136,7 @@ class PreparedWindow:
         return self.stage
 
 
-def prepare_window(run: Run, window: DateWindow, choose_pull: Callable[[DataFrame], int | None]) -> PreparedWindow:
+def prepare_window(run: Run, window: DateWindow, choose_pull: Callable[[DataFrame], Pull | None]) -> PreparedWindow:
     """Stages a window's entries from the pull chosen among the pages. Row counts are those of the window.
 
     This is the largest load, and it takes one pass without a shuffle: pages go in, and monthly
@@ -143,8 +144,8 @@ def prepare_window(run: Run, window: DateWindow, choose_pull: Callable[[DataFram
     """
     with isolated(f"timelogs {window}") as stage:
         all_pages = run.landing["timelog_pages"]
-        pull_id = choose_pull(all_pages)
-        records = timelogs.timelog_records(timelogs.pages_of(all_pages, pull_id), run.settings)
+        pull = choose_pull(all_pages)
+        records = timelogs.timelog_records(timelogs.pages_of(all_pages, pull), run.settings)
         rows = timelogs.confined(records, window.holds("log_date")).withColumn("synced_at", F.lit(run.settings.now))
         figures = {
             **populated_counts("timelogs", among=has_fate(LIVE)),
@@ -154,10 +155,11 @@ def prepare_window(run: Run, window: DateWindow, choose_pull: Callable[[DataFram
         load = run.warehouse.table("timelogs").stage(rows, schemas.TIMELOGS, figures=figures, aside=trace_unless(LIVE))
         checks = {
             "removed_entries": lambda: _removed_entries(run, window, load),
+            "dates_not_pulled": lambda: _dates_not_pulled(window, pull),
             "out_of_scope_tag": lambda: _tag_cross_check(load),
         }
         _inspect(run, stage, load, [Parsed(load.set_aside(), load.figures)], checks, window)
-        stage.checks["pull_id"] = pull_id
+        stage.checks["pull_id"] = pull and pull.pull_id
         check_window_load(load, window, stage.rows_before)
         return PreparedWindow(run, window, stage, load)
     return PreparedWindow(run, window, stage)
@@ -244,6 +246,14 @@ def _removed_entries(run: Run, window: DateWindow, load: Load) -> dict | None:
     return report
 
 
+def _dates_not_pulled(window: DateWindow, pull: Pull | None) -> list[list[str]]:
+    """Parts of the window that the pull never asked for, as when it is stale or `months_back` was raised."""
+    gaps = window.minus(pull.window) if pull else [window]
+    if pull and gaps:
+        log.warning("pull %d did not ask for %s; loading it empties those dates", pull.pull_id, list(map(str, gaps)))
+    return [gap.to_json() for gap in gaps]
+
+
 def _tag_cross_check(load: Load) -> dict:
     marked, source_count = load.figures["marked"], load.figures["source_count"]
     if marked != source_count:

@@ -56,6 +56,7 @@ def run_sync(run: Run) -> dict:
         "sync",
         all(stage.status == SUCCESS for stage in done.values()),
         window=run.settings.rolling_window.to_json(),
+        months_covered=[f"{month:%Y-%m}" for month in run.settings.rolling_window.months()],
         columns_added=columns_added,
         stages={name: asdict(stage) for name, stage in done.items()},
         audits=history_audits(run),

@@ -24,7 +24,8 @@ TASK_DATES = ("due_date", "start_date", "created_at", "updated_at", "synced_at")
 
 
 def is_long_entry(settings: Settings) -> Column:
-    return (F.col("hours") > settings.long_entry_hours) & ~common.is_leave(settings)
+    exempt = is_true(F.col("task_id").isin(settings.leave_task_id, *settings.long_entry_exempt_task_ids))
+    return (F.col("hours") > settings.long_entry_hours) & ~exempt
 
 
 def is_billed_time() -> Column:
@@ -100,7 +101,7 @@ def exception_billable_internal_time(spark: SparkSession, source: Source, settin
 def exception_long_time_entries(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Single entries above the long-entry limit, which should be split or were a forgotten timer.
 
-    Leave is exempt, as it is logged by the day.
+    Leave is exempt, as it is logged by the day, and so are any `long_entry_exempt_task_ids`.
     """
     tables = open_tables(spark, source)
     return _entry_findings(tables, is_long_entry(settings), Lookup(common.described_projects(tables), "project_id"))

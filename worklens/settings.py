@@ -44,6 +44,7 @@ class Settings:
     estimate_exempt_category: str = "Non-Monthly"
     estimate_exempt_tasklists: tuple[str, ...] = ("Client Management", "Client Management v2", "HR Advisory")
     long_entry_hours: float = 2.0
+    long_entry_exempt_task_ids: tuple[int, ...] = ()
     min_idle_tasks: int = 3
     min_gap_days: int = 3
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
@@ -12,11 +13,13 @@ from worklens.storage.files import Folder
 from worklens.storage.scratch import scratch_folder
 from worklens.storage.table import Table
 
+log = logging.getLogger(__name__)
+
 DATE_COLUMNS = {"timelogs": "log_date", "client_month": "month_start"}
 
 
 class Warehouse:
-    """Laid out as tables/NAME, reports/NAME, streams/NAME, quarantine/RUN/STAGE and runs/RUN.json."""
+    """Laid out as tables/NAME, reports/NAME, streams/NAME, models/NAME/RUN, quarantine/RUN/STAGE and runs/RUN.json."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -53,6 +56,8 @@ class Warehouse:
             table = self.table(name)
             table.create(schemas.WAREHOUSE[name])
             added[name] = table.add_columns(schemas.WAREHOUSE[name])
+            if added[name]:
+                log.warning("%s: added %s, which old rows lack until they are reloaded", name, ", ".join(added[name]))
         return added
 
     def existing(self) -> dict[str, Table]:
@@ -72,6 +77,9 @@ class Warehouse:
     def stream_path(self, name: str) -> str:
         return f"{self.folder.path}/streams/{name}"
 
+    def model_path(self, name: str, run_id: str) -> str:
+        return f"{self.folder.path}/models/{name}/{run_id}"
+
     def write_summary(self, run_id: str, summary: dict) -> None:
         self.folder.write_json(f"runs/{run_id}.json", summary)
 

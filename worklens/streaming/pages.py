@@ -23,7 +23,7 @@ from worklens.settings import DEFAULTS, Settings
 from worklens.sources.pages import DELETED, LIVE, live, rejects, trace_unless
 from worklens.storage.changes import ChangeTable
 from worklens.storage.files import Folder, Journal
-from worklens.storage.table import Load, Part, Table
+from worklens.storage.table import Load, Part
 from worklens.storage.warehouse import Warehouse
 from worklens.streaming.job import StreamJob
 
