@@ -62,15 +62,22 @@ def test_failed_projects_skip_tasks_but_not_people_time_or_audits(spark, warehou
     assert warehouse.summaries() == [json.loads(json.dumps(summary, default=str))]
 
 
+def test_tasks_that_were_ready_are_thrown_away_when_projects_are_refused(warehouse, run_over):
+    stored = [{"project_id": number} for number in (7, 8, 9)]
+    run = run_over(projects=stored, tasks=[{"task_id": 9}], entity_pages=[ACTIVE_PROJECT], task_pages=[ONE_TASK])
+    assert sync.run_sync(run)["stages"]["tasks"]["status"] == "skipped"
+    assert stored_ids(warehouse, "tasks") == [9] and warehouse.table("tasks").unused_folders() == []
+
+
 def test_a_shrunken_load_needs_permission(warehouse, run_over):
-    run = run_over(people=[{"user_id": n} for n in (7, 8, 9)], entity_pages=[page(1, "people", [{"id": 1}])])
-    assert stages.load_people(run).refused and stored_ids(warehouse, "people") == [7, 8, 9]
-    stages.load_people(replace(run, allow_shrink=True))
+    run = run_over(people=[{"user_id": n} for n in (7, 8, 9)], entity_pages=[page(1, "people", [{"id": 1}, {}])])
+    assert stages.prepare_people(run).commit().refused and stored_ids(warehouse, "people") == [7, 8, 9]
+    stages.prepare_people(replace(run, allow_shrink=True)).commit()
     assert stored_ids(warehouse, "people") == [1]
 
 
 def test_an_empty_scope_does_not_empty_the_tasks(warehouse, run_over):
-    stage = stages.load_tasks(run_over(tasks=[{"task_id": 9}], task_pages=[ONE_TASK]))
+    stage = stages.prepare_tasks(run_over(tasks=[{"task_id": 9}], task_pages=[ONE_TASK])).commit()
     assert "empty project scope" in stage.reason and stored_ids(warehouse, "tasks") == [9]
 
 
@@ -83,7 +90,7 @@ def test_tasks_load_without_a_sideload_or_an_activity_field(warehouse, run_over,
         lookup_pages=[page(1, "customfields", [{"id": 8, "name": field}])],
         task_field_replies=[{"task_id": 1, "body": reply}],
     )
-    assert stages.load_tasks(run).checks["activity_source"] == source
+    assert stages.prepare_tasks(run).commit().checks["activity_source"] == source
     assert rows_of(warehouse.table("tasks").read(), "task_id", "activity") == [(1, activity)]
 
 
@@ -92,7 +99,7 @@ def test_the_tasks_stage_accounts_for_every_record_as_the_audit_does(spark, run_
     records = [{}, *[{"id": 3}] * 2, *[kept | {"projectId": 6}] * 3, *[kept] * 5, kept | {"id": 2, "deletedAt": "x"}]
     pages = [page(1, "tasks", records), page(2, "tasks", []), page(3, "tasks", None)]
     run = run_over(entity_pages=[ACTIVE_PROJECT], task_pages=pages)
-    stage = stages.load_tasks(run)
+    stage = stages.prepare_tasks(run).commit()
     assert list(stage.checks["outcomes"].values()) == [1, 2, 3, 4, 1, 1] and stage.rows_pulled == len(records)
     assert stage.checks["outcomes"] == dict(rows_of(task_drop_accounting(spark, run.landing)))
 

@@ -18,9 +18,11 @@ from worklens.sources.tables import Source, Tables, open_tables
 
 log = logging.getLogger(__name__)
 
+SEVERAL_PER_CLIENT = "several_per_client"
+
 
 def budget_findings(tables: Tables, settings: Settings) -> DataFrame:
-    """The budget setup findings. Warns only of clients with several budget projects, which inflate a figure."""
+    """One row per budget setup finding and project."""
     budget = ("category_name", "budget_type", "budget_capacity", "archived_at")
     projects = unique_projects(tables, F.col("name").alias("project_name"), "client_name", *budget)
     in_category, has_target = F.col("category_name").eqNullSafe(settings.budget_category), has_budget_target(settings)
@@ -33,19 +35,25 @@ def budget_findings(tables: Tables, settings: Settings) -> DataFrame:
 
     targets = projects.where(in_category & has_target & (F.col("client_name") != ""))
     doubled = targets.groupBy("client_name").count().where(F.col("count") > 1)
-    if clients := doubled.count():
-        log.warning("%d clients have several budget projects, whose targets are added up", clients)
-    several = lookup(targets, doubled, "client_name", "left_semi").withColumn("finding", F.lit("several_per_client"))
+    several = lookup(targets, doubled, "client_name", "left_semi").withColumn("finding", F.lit(SEVERAL_PER_CLIENT))
     return union_all([own, several]).select("finding", "project_id", "project_name", "client_name", "budget_type")
 
 
+def warn_of_several_budgets(projects: int) -> None:
+    """The only finding that is warned of, because it inflates a reported figure."""
+    if projects:
+        log.warning("%d projects are one of several budget projects of a client, whose targets are added up", projects)
+
+
 def budget_setup_report(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Projects held against the rule of one monthly dollar budget per client, on its budget project.
 
     A budget project without a target leaves its client without a budget, a budget elsewhere is
     ignored, and two targets for one client count twice.
     """
-    return budget_findings(open_tables(spark, source), settings)
+    findings = budget_findings(open_tables(spark, source), settings)
+    warn_of_several_budgets(findings.where(F.col("finding") == SEVERAL_PER_CLIENT).count())
+    return findings
 
 
 def unmapped_labels(tables: Tables, fields: DataFrame, activity: ActivityField | None) -> DataFrame:

@@ -26,7 +26,7 @@ MONTH_REPORT = (
 )
 
 
-def prepare_month(run: Run, month: date) -> stages.PreparedWindow:
+def prepare_month(run: Run, month: date) -> stages.Prepared:
     """Stages the newest backfill pull that starts with the month; no such pull means no records."""
     return stages.prepare_window(run, DateWindow.month(month), partial(newest_backfill_pull, month=month))
 

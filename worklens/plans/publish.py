@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens import schemas
-from worklens.operators.frames import cached, concurrently, local_frame
+from worklens.operators.frames import cached, concurrently, local_frame, side_by_side
 from worklens.periods import DateWindow
 from worklens.plans.run import EXAMPLES, SUCCESS, Run, as_records, raise_on_error
 from worklens.plans.sync import prepare_rolling_window, trial_run
@@ -148,7 +148,7 @@ def refresh_client_month(spark: SparkSession, folder: str, settings: Settings =
     def publish() -> None:
         report.replace(report.stage(clients.client_month(spark, run.warehouse.tables(), settings)))
 
-    prepared = concurrently(spark, {"report": publish, "window": partial(prepare_rolling_window, run)})["window"]
+    _, prepared = side_by_side(spark, publish, partial(prepare_rolling_window, run))
     stage = prepared.commit()
     raise_on_error({"timelogs": asdict(stage)})
     if stage.status == SUCCESS:

@@ -1,5 +1,5 @@
-"""The four loads. Each parses its pages once, stages the new rows, quarantines what it cannot use,
-checks the rows, and only then lets them take effect."""
+"""The four loads. Preparing one parses its pages once, stages the new rows, quarantines what it cannot
+use and checks the rows. Readers see none of that until it is committed."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ from worklens.ingest.parsed import Parsed, parse_once
 from worklens.ingest.timelogs import Pull
 from worklens.operators.frames import side_by_side, union_all
 from worklens.periods import DateWindow
-from worklens.plans.run import SUCCESS, Run, Stage, as_records, counts_by, digest, isolated, run_checks
+from worklens.plans.run import SKIPPED, SUCCESS, Run, Stage, as_records, counts_by, digest, isolated, run_checks
 from worklens.sources.pages import FATES, LIVE, NO_ID, NO_PROJECT_ID, has_fate, rejects, trace_unless
 from worklens.sources.tables import Tables
 from worklens.storage.guards import RefusedLoad, check_full_load, check_window_load
@@ -34,8 +34,41 @@ Checks = Mapping[str, Callable[[], object]]
 RESOLVED_COLUMNS = ("category_id", "category_name", "company_id", "client_name")
 
 
-def load_projects(run: Run) -> Stage:
-    """Replaces the projects table."""
+@dataclass(frozen=True)
+class Prepared:
+    """The new rows for a table, or for one window of it, staged and checked. `load` is None if that failed."""
+
+    run: Run
+    stage: Stage
+    load: Load | None = None
+    window: DateWindow | None = None
+
+    def commit(self) -> Stage:
+        """Lets the rows take effect. A window keeps whatever other runs have done to other dates meanwhile."""
+        stage, load = self.stage, self.load
+        if load is None:
+            return stage
+        with isolated(load.table.name, stage):
+            self.run.before_commit(load.table.name)
+            if self.window is None:
+                load.table.replace(load)
+            elif load.rows:
+                load.table.replace_windows([self.window], load.parts)
+            else:
+                load.discard()
+            stage.status, stage.rows_written, stage.rows_after = SUCCESS, load.rows, load.rows
+        return stage
+
+    def skip(self, reason: str) -> Stage:
+        """Throws the rows away and leaves the table as it is."""
+        log.warning(reason)
+        if self.load:
+            self.load.discard()
+        return Stage(SKIPPED, reason)
+
+
+def prepare_projects(run: Run) -> Prepared:
+    """Stages a new projects table."""
     with isolated("projects") as stage:
         buckets = scope.scope_buckets(run.settings)
         pulled, budgets, *_ = parsed = side_by_side(
@@ -47,20 +80,19 @@ def load_projects(run: Run) -> Stage:
         )
         rows = projects.project_rows(*[endpoint.records for endpoint in parsed], run.settings)
         load = _stage(run, "projects", rows, **{name: F.count(name) for name in RESOLVED_COLUMNS})
-        new = Tables(projects=load.read())
         checks = {
             "name_resolution": lambda: {f"with_{name}": load.figures[name] for name in RESOLVED_COLUMNS},
             "task_scope": lambda: {bucket: pulled.counts[bucket] for bucket in buckets},
-            "budget_setup": lambda: counts_by(setup.budget_findings(new, run.settings), "finding"),
+            "budget_setup": lambda: _budget_setup(run, load),
             "junk_amounts": lambda: _junk_amounts(budgets, "budgets"),
         }
         _inspect(run, stage, load, parsed, checks)
-        _replace_table(run, stage, load)
-    return stage
+        return _guarded(run, stage, load)
+    return Prepared(run, stage)
 
 
-def load_tasks(run: Run) -> Stage:
-    """Replaces the tasks table with the tasks of the projects that this landing puts in scope."""
+def prepare_tasks(run: Run) -> Prepared:
+    """Stages a new tasks table, with the tasks of the projects that this landing puts in scope."""
 
     def read_scope() -> tuple[DataFrame, dict[str, int]]:
         in_scope = projects.task_scope(projects.project_records(run.landing), run.settings)
@@ -100,43 +132,21 @@ def load_tasks(run: Run) -> Stage:
             checks["failed_fetches"] = labels.where("fetch_failed").count
         _inspect(run, stage, load, [pulled, fields], checks)
         stage.checks |= {**counts, "activity_source": source, "tasks_with_activity": load.figures["with_activity"]}
-        _replace_table(run, stage, load)
-    return stage
+        return _guarded(run, stage, load)
+    return Prepared(run, stage)
 
 
-def load_people(run: Run) -> Stage:
-    """Replaces the people table."""
+def prepare_people(run: Run) -> Prepared:
+    """Stages a new people table."""
     with isolated("people") as stage:
         pulled = parse_once(people.people_records(run.landing), junk_amounts=F.col("has_junk_amount"))
         load = _stage(run, "people", people.people_rows(pulled.records, run.settings))
         _inspect(run, stage, load, [pulled], {"junk_amounts": lambda: _junk_amounts(pulled, "people")})
-        _replace_table(run, stage, load)
-    return stage
-
-
-@dataclass(frozen=True)
-class PreparedWindow:
-    """The new rows for one date window, staged and checked. `load` is None if preparing them failed."""
-
-    run: Run
-    window: DateWindow
-    stage: Stage
-    load: Load | None = None
-
-    def commit(self) -> Stage:
-        """Swaps the window, keeping whatever other runs have done to other dates in the meantime."""
-        if self.load:
-            with isolated(f"timelogs {self.window}", self.stage):
-                self.run.before_commit("timelogs")
-                if self.load.rows:
-                    self.load.table.replace_windows([self.window], self.load.parts)
-                else:
-                    self.load.discard()
-                _succeed(self.stage, self.load)
-        return self.stage
+        return _guarded(run, stage, load)
+    return Prepared(run, stage)
 
 
-def prepare_window(run: Run, window: DateWindow, choose_pull: Callable[[DataFrame], Pull | None]) -> PreparedWindow:
+def prepare_window(run: Run, window: DateWindow, choose_pull: Callable[[DataFrame], Pull | None]) -> Prepared:
     """Stages a window's entries from the pull chosen among the pages. Row counts are those of the window.
 
     This is the largest load, and it takes one pass without a shuffle: pages go in, and monthly
@@ -161,8 +171,8 @@ def prepare_window(run: Run, window: DateWindow, choose_pull: Callable[[DataFram
         _inspect(run, stage, load, [Parsed(load.set_aside(), load.figures)], checks, window)
         stage.checks["pull_id"] = pull and pull.pull_id
         check_window_load(load, window, stage.rows_before)
-        return PreparedWindow(run, window, stage, load)
-    return PreparedWindow(run, window, stage)
+        return Prepared(run, stage, load, window)
+    return Prepared(run, stage)
 
 
 def _stage(run: Run, name: str, rows: DataFrame, **figures: Column) -> Load:
@@ -197,15 +207,9 @@ def _quarantine(run: Run, label: str, parsed: Sequence[Parsed]) -> None:
         log.warning("%s: quarantined %s in %s", label, [endpoint.unusable for endpoint in faulty], path)
 
 
-def _replace_table(run: Run, stage: Stage, load: Load) -> None:
+def _guarded(run: Run, stage: Stage, load: Load) -> Prepared:
     check_full_load(load, stage.rows_before, run.allow_shrink, run.settings.min_replace_ratio)
-    run.before_commit(load.table.name)
-    load.table.replace(load)
-    _succeed(stage, load)
-
-
-def _succeed(stage: Stage, load: Load) -> None:
-    stage.status, stage.rows_written, stage.rows_after = SUCCESS, load.rows, load.rows
+    return Prepared(run, stage, load)
 
 
 def _junk_amounts(parsed: Parsed, endpoint: str) -> int:
@@ -214,6 +218,12 @@ def _junk_amounts(parsed: Parsed, endpoint: str) -> int:
     return count
 
 
+def _budget_setup(run: Run, load: Load) -> dict[str, int]:
+    counts = counts_by(setup.budget_findings(Tables(projects=load.read()), run.settings), "finding")
+    setup.warn_of_several_budgets(counts.get(setup.SEVERAL_PER_CLIENT, 0))
+    return counts
+
+
 def _task_outcomes(pulled: Parsed, load: Load) -> dict[str, int]:
     """The figures of `task_drop_accounting`, from what the load has counted anyway."""
     in_scope = load.figures["versions"] or 0

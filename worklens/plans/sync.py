@@ -19,7 +19,7 @@ from worklens.audits.coverage import missing_task_top_projects, timelog_join_cov
 from worklens.ingest.timelogs import newest_rolling_pull
 from worklens.operators.frames import concurrently, local_frame, side_by_side
 from worklens.plans import stages
-from worklens.plans.run import SKIPPED, SUCCESS, Run, Stage, as_records, digest, raise_on_error, run_checks
+from worklens.plans.run import SUCCESS, Run, as_records, digest, raise_on_error, run_checks
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.tables import open_tables
 from worklens.storage.warehouse import Warehouse
@@ -36,22 +36,20 @@ def run_sync(run: Run) -> dict:
     """Loads projects, tasks, people and the rolling window of time, audits the result, returns the summary.
 
     A stage that fails leaves its table as it was and doesn't stop the others, except that tasks are
-    skipped after failed projects, which give them their scope. Stages that don't depend on each
-    other run side by side. Time takes effect last, so that entries never get ahead of their tasks.
+    skipped after failed projects, which give them their scope. All four are prepared side by side
+    and then take effect within moments of each other, time last, so that entries never get ahead
+    of their tasks.
     """
     columns_added = run.warehouse.prepare(schemas.WAREHOUSE)
-
-    def load_projects_then_tasks() -> tuple[Stage, Stage]:
-        projects = stages.load_projects(run)
-        if projects.status == SUCCESS:
-            return projects, stages.load_tasks(run)
-        log.warning("tasks are skipped because projects failed")
-        return projects, Stage(SKIPPED, "projects failed, so the task scope is unknown")
-
-    (projects, tasks), people, window = side_by_side(
-        run.spark, load_projects_then_tasks, partial(stages.load_people, run), partial(prepare_rolling_window, run)
-    )
-    done = {"projects": projects, "tasks": tasks, "people": people, "timelogs": window.commit()}
+    loads = stages.prepare_projects, stages.prepare_tasks, stages.prepare_people, prepare_rolling_window
+    projects, tasks, people, window = side_by_side(run.spark, *[partial(prepare, run) for prepare in loads])
+    has_projects = projects.commit().status == SUCCESS
+    done = {
+        "projects": projects.stage,
+        "tasks": tasks.commit() if has_projects else tasks.skip("tasks are skipped because projects failed"),
+        "people": people.commit(),
+        "timelogs": window.commit(),
+    }
     return run.finish(
         "sync",
         all(stage.status == SUCCESS for stage in done.values()),
@@ -63,7 +61,7 @@ def run_sync(run: Run) -> dict:
     )
 
 
-def prepare_rolling_window(run: Run) -> stages.PreparedWindow:
+def prepare_rolling_window(run: Run) -> stages.Prepared:
     """Stages the newest rolling pull for the current month and those just before it."""
     return stages.prepare_window(run, run.settings.rolling_window, newest_rolling_pull)
 
@@ -114,17 +112,17 @@ def full_sync_run(spark: SparkSession, folder: str, settings: Settings = DEFAULT
 
 def sync_projects(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trial of the projects stage; returns the table as it then is, unchanged if the load was refused."""
-    return _trial_stage(trial_run(spark, folder, settings, "projects"), "projects", stages.load_projects)
+    return _trial_stage(trial_run(spark, folder, settings, "projects"), "projects", stages.prepare_projects)
 
 
 def sync_tasks(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trial of the tasks stage; returns the table as it then is, unchanged if the load was refused."""
-    return _trial_stage(trial_run(spark, folder, settings, "tasks", "activity_groups"), "tasks", stages.load_tasks)
+    return _trial_stage(trial_run(spark, folder, settings, "tasks", "activity_groups"), "tasks", stages.prepare_tasks)
 
 
 def sync_people(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trial of the people stage; returns the table as it then is, unchanged if the load was refused."""
-    return _trial_stage(trial_run(spark, folder, settings, "people"), "people", stages.load_people)
+    return _trial_stage(trial_run(spark, folder, settings, "people"), "people", stages.prepare_people)
 
 
 def sync_timelogs_window(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -133,10 +131,10 @@ def sync_timelogs_window(spark: SparkSession, folder: str, settings: Settings =
     Replacing whole months is what carries late entries, edits and deletions into the warehouse.
     """
     run = trial_run(spark, folder, settings, "timelogs", "projects")
-    return _trial_stage(run, "timelogs", lambda run: prepare_rolling_window(run).commit())
+    return _trial_stage(run, "timelogs", prepare_rolling_window)
 
 
-def _trial_stage(run: Run, name: str, load: Callable[[Run], Stage]) -> DataFrame:
-    stage = load(run)
+def _trial_stage(run: Run, name: str, prepare: Callable[[Run], stages.Prepared]) -> DataFrame:
+    stage = prepare(run).commit()
     raise_on_error(run.finish(f"sync_{name}", stage.status == SUCCESS, stages={name: asdict(stage)})["stages"])
     return run.warehouse.table(name).read()

@@ -4,6 +4,7 @@ activity or due date leaves no trace, and past months are reported under today's
 from __future__ import annotations
 
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from pyspark.sql.types import ArrayType
 from worklens import schemas
 from worklens.functions.numbers import or_zero
 from worklens.functions.text import is_true, labels_that_hold
+from worklens.operators.frames import side_by_side
 from worklens.operators.picks import keep_greatest
 from worklens.plans.run import raise_on_error
-from worklens.plans.stages import load_tasks
+from worklens.plans.stages import prepare_tasks
 from worklens.plans.sync import trial_run
 from worklens.schemas import INSTANT, LONG, TEXT, declare
 from worklens.settings import DEFAULTS, Settings
@@ -76,7 +78,7 @@ def read_history(warehouse: Warehouse) -> DataFrame:
 def task_history(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trial of recording the tasks before and after a sync; returns each version and the time it was valid."""
     run = trial_run(spark, folder, settings, "tasks", "activity_groups")
-    record_tasks(run.warehouse, settings)
-    raise_on_error({"tasks": asdict(load_tasks(run))})
+    _, prepared = side_by_side(spark, partial(record_tasks, run.warehouse, settings), partial(prepare_tasks, run))
+    raise_on_error({"tasks": asdict(prepared.commit())})
     record_tasks(run.warehouse, settings)
     return read_history(run.warehouse)

@@ -32,8 +32,6 @@ SQL_DEFAULTS = {
     "spark.sql.maxConcurrentOutputFileWriters": "6",
     # The JVM's own lower-casing will do for labels; ICU's tables take seconds to load in every executor.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # Row counts come from the Parquet footers.
-    "spark.sql.parquet.aggregatePushdown": "true",
     # Streams keep their state for good, so it belongs on disk rather than on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -157,7 +157,7 @@ class Table:
             kept = levels["part_kept"] = F.isnull(_ASIDE)
             beside.add(rows.schema[_ASIDE])
         if origin:
-            levels["part_origin"] = F.col(origin)
+            levels["part_origin"] = F.when(kept, F.col(origin))
         if self.date_column:
             levels["part_month"] = F.when(kept, month_label(self.date_column))
         doubted = [column.name for column in schema if not column.nullable and rows.schema[column.name].nullable]

@@ -16,7 +16,7 @@ from worklens.audits.landing import request_progress
 from worklens.functions.numbers import total
 from worklens.ingest.page_index import page_status
 from worklens.ingest.timelogs import ENTRY_COLUMNS, confined, in_own_window, list_pulls, timelog_records
-from worklens.operators.frames import concurrently
+from worklens.operators.frames import side_by_side
 from worklens.periods import DateWindow
 from worklens.reports.common import minutes_of
 from worklens.settings import DEFAULTS, Settings
@@ -129,15 +129,14 @@ class WindowReplace(StreamJob):
             self.quarantine.append_batch(rejects(load.set_aside()), batch_id)
             return load
 
-        actions = {
-            "load": stage_rows,
-            "pulls": lambda: list_pulls(pages),
-            "seen": lambda: self.pages_seen.append_batch(page_status(pages), batch_id),
-        }
-        done, touched = concurrently(self.spark, actions), {}
-        for pull in done["pulls"]:
+        def note_pages() -> None:
+            self.pages_seen.append_batch(page_status(pages), batch_id)
+
+        load, pulls, _ = side_by_side(self.spark, stage_rows, lambda: list_pulls(pages), note_pages)
+        touched = {}
+        for pull in pulls:
             before = self.pulls.get(pull.pull_id, PullState(pull.window))
-            staged = [part for part in done["load"].parts if part.origin == pull.pull_id]
+            staged = [part for part in load.parts if part.origin == pull.pull_id]
             touched[pull.pull_id] = replace(before, status=WAITING, parts=(*before.parts, *staged))
         self._save(touched, batch_id)
 
