@@ -48,17 +48,24 @@ def test_a_struct_key_is_salted_alike_whichever_fields_are_required(fixed_spark)
     assert rows_of(lookup(rows, table, "pair"), "id", "key_name") == rows_of(expected, "id", "key_name")
 
 
-def test_salted_lookup_spreads_hot_keys(fixed_spark):
-    rows, table = skewed_rows(fixed_spark, 60_000), names(fixed_spark)
+def largest_share(joined) -> float:
+    partitions = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("key_name"))
+    sizes = [partition.rows for partition in partitions.collect()]
+    return max(sizes) / sum(sizes)
 
-    def largest_share(joined) -> float:
-        sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("key_name"))
-        return max(size.rows for size in sizes.collect()) / 60_000
 
+def test_salted_lookup_spreads_hot_keys(fixed_spark):
+    rows, table = skewed_rows(fixed_spark, 60_000), names(fixed_spark)
     assert largest_share(rows.join(table, "key", "left")) > 1 / 3
     assert largest_share(lookup(rows, table, "key")) < 2.5 / PARTITIONS
 
 
+def test_salted_lookup_spreads_exact_copies_of_one_row(fixed_spark):
+    key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id"))
+    rows = fixed_spark.range(0, 60_000, numPartitions=4 * PARTITIONS).select(key.alias("key"))
+    assert largest_share(lookup(rows, names(fixed_spark), "key")) < 2.5 / PARTITIONS
+
+
 def test_only_hot_keys_are_salted(fixed_spark):
     hot = hot_keys(skewed_rows(fixed_spark, 60_000), ["key", "id"])
     assert set(hot) == {"key"}

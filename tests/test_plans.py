@@ -8,14 +8,14 @@ import pytest
 
 from tests.support import plan_of
 from worklens.catalog import QUERIES
-from worklens.plans.publish import REPORT_WAVES
+from worklens.plans.publish import REPORTS
 
 
 def timelog_scans(plan: str) -> list[str]:
     return [step for step in plan.split("\n\n") if "Scan parquet" in step and "timelogs.parquet" in step]
 
 
-@pytest.mark.parametrize("name", [report.__name__ for wave in REPORT_WAVES for report in wave])
+@pytest.mark.parametrize("name", REPORTS)
 def test_reports_stay_in_the_jvm_and_join_only_on_keys(spark, awkward, name):
     assert not re.findall("Cartesian|NestedLoop|Python|ExistingRDD|Window", plan_of(QUERIES[name](spark, awkward)))
 
@@ -35,6 +35,7 @@ def test_queries_that_sum_before_joining_need_no_broadcast(shuffling_spark, awkw
         ("client_budget_attainment", "GreaterThanOrEqual(log_date,2026-01-01)"),
     ],
 )
-def test_filters_and_column_choices_reach_the_scan(spark, awkward, name, pushed):
-    scans = timelog_scans(plan_of(QUERIES[name](spark, awkward)))
-    assert scans and all(pushed in scan and "tag_ids" not in scan for scan in scans)
+def test_filters_and_column_choices_reach_the_scan(spark, shuffling_spark, awkward, name, pushed):
+    for session in (spark, shuffling_spark):
+        scans = timelog_scans(plan_of(QUERIES[name](session, awkward)))
+        assert scans and all(pushed in scan and "tag_ids" not in scan for scan in scans)

@@ -5,9 +5,9 @@ and every keyed table grows with the data. So a table is broadcast only after a
 For a larger one, a sample of the key column finds the hot keys. The rows of each are salted over as
 many pieces as its share calls for, and only the table rows of those keys are copied to every piece.
 
-The salt is a hash of the row's own values, so a task that is run again after losing an executor
-routes its rows as before. Both sides of a salted join have a shuffle of their own, which lets
-adaptive execution split what a hash cannot: masses of identical rows.
+The salt is a hash of the row's values and of the number of the partition that it comes from. Neither
+changes when a task is run again after losing an executor, and the second tells exact copies apart.
+Adaptive execution would miss those: it finds skew by bytes, and copies compress to almost nothing.
 """
 
 from __future__ import annotations
@@ -124,9 +124,12 @@ def _joined(rows: DataFrame, lookups: Sequence[Lookup], hot: Mapping[str, HotKey
 
 
 def _row_hash(rows: DataFrame) -> Column:
-    """Hash of the ids, counts and dates. Float sums are left out, as a rerun may change their last bit."""
+    """Hash of the partition, ids, counts and dates. Float sums are left out, as a rerun may change their last bit.
+
+    Spark pushes no filter through an expression on the partition, so filter rows before looking them up.
+    """
     stable = [column.name for column in rows.schema if isinstance(column.dataType, (IntegralType, DateType))]
-    return F.xxhash64(F.lit(0), *stable)
+    return F.xxhash64(F.spark_partition_id(), *stable)
 
 
 def _salted_join(rows: DataFrame, each: Lookup, hot: HotKeys, row_hash: Column) -> DataFrame:
