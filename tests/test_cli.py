@@ -10,9 +10,10 @@ from worklens.cli import main
 from worklens.reports.clients import client_month
 
 NOW = ("--now", "2026-10-15T02:30:00")
+LOOKUP = "activity_group,ag_sort,activity,activity_sort,color\nTax,1,Filings,10,blue"
 
 
-def test_from_an_empty_warehouse_to_a_query_on_a_published_report(spark, warehouse, tmp_path, capsys):
+def test_from_an_empty_warehouse_to_a_query_on_a_published_report(spark, warehouse, folder_with, tmp_path, capsys):
     target = ("--warehouse", warehouse.folder.path, *NOW)
     both = ("--input", sample_folder("sf0.001"), *target)
     assert main(["sync", *both]) == 0
@@ -22,7 +23,11 @@ def test_from_an_empty_warehouse_to_a_query_on_a_published_report(spark, warehou
 
     assert main(["backfill", *both, "2026-03"]) == 0
     assert main(["import", *both, "user_minimums"]) == 0
-    assert main(["publish", *both]) == 0
+    # The sample's newest lookup file is invalid, which fails the command but none of the reports.
+    assert main(["publish", *both]) == 1
+    assert {report["status"] for report in warehouse.summaries()[-1]["reports"].values()} == {"ok"}
+    mended = folder_with(reference_files=[{"file_name": "mended.csv", "content": LOOKUP}])
+    assert main(["publish", "--input", mended, *target]) == 0
     output = str(tmp_path / "result")
     assert main(["sql", *target, "--output", output, "SELECT client_name, month_label FROM client_month"]) == 0
     published = rows_of(spark.read.parquet(output))
@@ -32,7 +37,7 @@ def test_from_an_empty_warehouse_to_a_query_on_a_published_report(spark, warehou
     for command in ("repair", "rebuild", "refresh-client-month", "unused-folders"):
         assert main([command, *target]) == 0
     assert "/tables/timelogs/data/" in capsys.readouterr().out
-    assert [run["job"] for run in warehouse.summaries()] == ["sync", "backfill", "publish", "repair"]
+    assert [run["job"] for run in warehouse.summaries()] == ["sync", "backfill", "publish", "publish", "repair"]
 
 
 def test_a_live_report_needs_no_publishing_and_follows_the_clock(spark, warehouse, folder_with, tmp_path):

@@ -35,7 +35,7 @@ def deliver(warehouse, tmp_path):
 @pytest.fixture
 def deliver_with_crash(deliver, monkeypatch):
     """Like `deliver`, but the job dies after writing and before Spark notes the batch, and is started again."""
-    append = Table.append_batch
+    append = Table.append
 
     def append_and_die(*arguments):
         append(*arguments)
@@ -43,7 +43,7 @@ def deliver_with_crash(deliver, monkeypatch):
 
     def crash_and_resume(job_type, *rows):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-            patch.setattr(Table, "append_batch", append_and_die)
+            patch.setattr(Table, "append", append_and_die)
             deliver(job_type, *rows)
         return deliver(job_type)
 

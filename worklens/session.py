@@ -28,6 +28,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution size the partitions of cached rows too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A landed page can be hundreds of kilobytes, and the default batch of 4,096 rows would then take a gigabyte.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A pull spans few months, so a task keeps a file open for each instead of sorting its rows by month.
     "spark.sql.maxConcurrentOutputFileWriters": "6",
     # The JVM's own lower-casing will do for labels; ICU's tables take seconds to load in every executor.
