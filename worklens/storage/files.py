@@ -35,6 +35,10 @@ class Folder:
     def size(self, name: str) -> int:
         return self._files.getContentSummary(self._at(name)).getLength()
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"could not rename {self.path}/{name} to {new_name}")
+
     def read_json(self, name: str):
         stream = self._files.open(self._at(name))
         try:

@@ -36,6 +36,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Stores the frame in the shared folder with its partitions, and the order of rows in each, fixed for good."""
+    context = frame.sparkSession.sparkContext
+    folder = shared_folder(frame.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return frame.checkpoint()
+
+
 def materialize_counting(frame: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
     """Like `materialize`, counting the rows that meet each condition while they are written."""
     counts = Observation()
