@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import plan_of, rows_of, session_with
 from worklens.operators.forest import climb, subtree_sums
 from worklens.operators.frames import local_frame
-from worklens.operators.lookup import Lookup, enrich_wide, hot_keys, lookup
+from worklens.operators.lookup import Lookup, enrich, enrich_wide, hot_keys, lookup, lookup_evenly
 from worklens.operators.picks import keep_greatest, top_places
 from worklens.operators.running import with_total_before
 from worklens.storage.scratch import materialize
@@ -79,6 +79,28 @@ def test_bundled_lookups_equal_plain_joins(fixed_spark):
     assert rows_of(bundled, *expected.columns) == rows_of(expected)
 
 
+def test_bundled_lookups_spread_hot_combinations(fixed_spark):
+    rows = skewed_rows(fixed_spark, 60_000).withColumn("other", F.col("key") + 1)
+    bundle = [Lookup(names(fixed_spark), "key"), Lookup(names(fixed_spark, "other"), "other")]
+    assert largest_share(enrich_wide(rows, bundle)) < 2.5 / PARTITIONS
+
+
+def test_an_even_lookup_spreads_keys_that_no_sample_has_shown(fixed_spark):
+    rows, table = skewed_rows(fixed_spark, 6000), names(fixed_spark)
+    assert largest_share(lookup_evenly(rows, table, "key")) < 2.5 / PARTITIONS
+    assert rows_of(lookup_evenly(rows, table, "key")) == rows_of(rows.join(table, "key", "left"))
+
+
+def test_a_join_of_small_tables_is_never_broadcast_as_one(spark):
+    children = spark.range(50_000).select(F.col("id").alias("key"), F.lit(0).cast("long").alias("parent"))
+    parents = local_frame(spark, [(0, "x" * 200_000)], "parent bigint, parent_name string")
+    assert Lookup(children.join(parents, "parent"), "key").is_large
+    joined = enrich(spark.range(3).toDF("key"), Lookup(children, "key", further=[Lookup(parents, "parent")]))
+    broadcasts = [step for step in plan_of(joined).split("\n\n") if ") BroadcastExchange" in step]
+    assert len(broadcasts) == 2 and not any("key#" in step and "parent_name" in step for step in broadcasts)
+    assert rows_of(joined.select(F.length("parent_name"))) == [(200_000,)] * 3
+
+
 @pytest.mark.parametrize("table_rows, is_broadcast", [(1000, True), (10**9, False)])
 def test_a_table_is_broadcast_only_while_it_is_small(spark, table_rows, is_broadcast):
     joined = lookup(spark.range(100), spark.range(table_rows).withColumn("twice", F.col("id") * 2), "id")

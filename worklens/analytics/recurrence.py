@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.functions import dates
-from worklens.operators.lookup import lookup
+from worklens.operators.lookup import enrich
 from worklens.reports import common
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.tables import Source, open_tables
@@ -29,8 +29,8 @@ def lapsed_recurring_series(spark: SparkSession, source: Source, settings: Setti
     )
     days_lapsed = dates.days_apart("last_due_date", F.lit(settings.today)) - F.col("usual_gap_days")
     lapsed = series.where(F.col("is_done") & (days_lapsed > 0))
-    projects = common.described_projects(tables).where(F.isnull("project_archived_at"))
-    return lookup(lapsed, projects, "project_id", "inner", skew_from=recurring).select(
+    projects = common.described_projects(tables, F.isnull("project_archived_at"))
+    return enrich(lapsed, projects, skew_from=recurring).select(
         *common.PROJECT_HEADING,
         "sequence_id", "task_count", "last_due_date", "usual_gap_days",
         days_lapsed.alias("days_lapsed"),

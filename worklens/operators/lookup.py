@@ -12,17 +12,19 @@ Adaptive execution would miss those: it finds skew by bytes, and copies compress
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType
+from pyspark.sql.types import DateType, IntegralType, StructType
 
 from worklens.operators.frames import local_frame
 from worklens.operators.sizes import broadcast_limit, fits_broadcast, input_bytes
+from worklens.storage.scratch import materialize
 
 PIECES_PER_PARTITION = 4
 SAMPLED_BYTES = 16 * 2**20
@@ -34,11 +36,15 @@ HotKeys = Mapping[int, int]
 
 @dataclass(frozen=True, eq=False)
 class Lookup:
-    """A table to join on the column `key`, which has the same name on both sides."""
+    """A table to join on the column `key`, which has the same name on both sides.
+
+    `further` are left lookups on the table's own columns, such as a project's owner.
+    """
 
     table: DataFrame
     key: str
     how: str = "left"
+    further: Sequence[Lookup] = ()
 
     @cached_property
     def is_large(self) -> bool:
@@ -57,51 +63,64 @@ def enrich(rows: DataFrame, *lookups: Lookup, skew_from: DataFrame | None = None
 
     `skew_from` is sampled instead of `rows` where those are a stream or costly to compute twice.
     """
-    shuffled_keys = [each.key for each in lookups if each.is_large]
-    return _joined(rows, lookups, hot_keys(rows if skew_from is None else skew_from, shuffled_keys))
+    steps = list(_steps(lookups))
+    shuffled_keys = [each.key for each in steps if each.is_large]
+    return _joined(rows, steps, hot_keys(rows if skew_from is None else skew_from, shuffled_keys))
 
 
 def enrich_wide(rows: DataFrame, *bundles: Sequence[Lookup]) -> DataFrame:
     """Left lookups for wide rows, which are shuffled once per bundle instead of once per lookup.
 
     The keys of a bundle should occur in few combinations, such as an entry's three people. Its
-    lookups are made on those combinations, and the outcome is joined to the rows as one table.
+    lookups are made on those combinations, and the outcome is joined to the rows as one table. One
+    pass over the key columns finds the combinations of all bundles, and which of them are hot.
     """
-    lookups = [each for bundle in bundles for each in bundle]
-    large = {f"_keys_{index}": [each for each in bundle if each.is_large] for index, bundle in enumerate(bundles)}
-    bundled = {name: members for name, members in large.items() if len(members) > 1}
+    steps = [list(_steps(bundle)) for bundle in bundles]
+    large = {f"_keys_{n}": found for n, bundle in enumerate(steps) if (found := [e for e in bundle if e.is_large])}
+    if all(len(members) == 1 for members in large.values()):
+        return enrich(rows, *chain(*steps))
     # Structs are equal even where their fields are null, so every row finds its combination.
-    combinations = {name: F.struct(*[each.key for each in members]) for name, members in bundled.items()}
-    keyed = rows.withColumns(combinations)
-    hot = hot_keys(keyed, [*(each.key for each in lookups if each.is_large), *combinations])
-    for name, members in bundled.items():
-        keys = [each.key for each in members]
-        resolved = _joined(rows.select(*keys).distinct(), members, hot).withColumn(name, combinations[name])
-        lookups = [Lookup(resolved.drop(*keys), name), *(each for each in lookups if each not in members)]
-    return _joined(keyed, lookups, hot).drop(*combinations)
+    keyed = rows.withColumns({name: F.struct(*[each.key for each in members]) for name, members in large.items()})
+    counted = materialize(keyed.groupingSets([[name] for name in large], *large).count())
 
+    def resolved(name: str) -> Lookup:
+        combinations = counted.where(F.isnotnull(name)).select(name, f"{name}.*")
+        return Lookup(enrich(combinations, *large[name]).drop(*[each.key for each in large[name]]), name)
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, HotKeys]:
-    """The hot values of each key column that has any. Rows that one task handles with ease have none.
+    slots = [F.when(F.isnotnull(name), F.xxhash64(name)) for name in large]
+    slots.append(F.when(F.isnotnull(slots[0]), F.lit(0).cast("long")))
+    hot = _hottest(counted.select(F.posexplode(F.array(*slots)), "count").dropna(), list(large))
+    small = [each for each in chain(*steps) if not each.is_large]
+    return _joined(keyed, [*map(resolved, large), *small], hot).drop(*large)
 
-    With p pieces in all, a value is hot above a share of 1/p, so a column has fewer than p of them.
-    """
+
+def lookup_evenly(rows: DataFrame, table: DataFrame, key: str, how: str = "left", pieces: int = 32) -> DataFrame:
+    """`lookup` for a stream, whose hot keys are not known beforehand: a large table is salted on every key."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(pieces - 1))))
+    salted = rows.withColumn("_salt", F.pmod(_row_hash(rows), F.lit(pieces)))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, HotKeys]:
+    """The hot values of each key column that has any. Rows that one task handles with ease have none."""
     if not keys or (size := input_bytes(rows)) <= broadcast_limit(rows):
         return {}
-    pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLED_BYTES / max(size, 1)))
-    # The constant in the last slot counts the sample itself.
     slots = F.array(*[F.xxhash64(key) for key in keys], F.lit(0).cast("long"))
-    counts = (
-        rows.select(*dict.fromkeys(keys))
-        .sample(fraction, seed=0)
-        .select(F.posexplode(slots))
-        .groupBy("pos", "col")
-        .count()
-        .orderBy(F.desc("count"))
-        .limit(pieces * len(keys) + 1)
-        .collect()
-    )
+    sample = rows.select(*dict.fromkeys(keys)).sample(fraction, seed=0)
+    return _hottest(sample.select(F.posexplode(slots), F.lit(1).alias("count")), keys)
+
+
+def _hottest(seen: DataFrame, keys: Sequence[str]) -> dict[str, HotKeys]:
+    """From counts of each key's (`pos`) hashed values (`col`). A constant after the last key counts the rows.
+
+    With p pieces in all, a value is hot above a share of 1/p, so a column has fewer than p of them.
+    """
+    pieces = PIECES_PER_PARTITION * int(seen.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    totals = seen.groupBy("pos", "col").agg(F.sum("count").alias("count"))
+    counts = totals.orderBy(F.desc("count")).limit(pieces * len(keys) + 1).collect()
     hot: dict[str, dict[int, int]] = {}
     for slot, digest, count in counts:
         needed = ceil(pieces * count / counts[0]["count"])
@@ -110,6 +129,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, HotKeys]:
     return hot
 
 
+def _steps(lookups: Iterable[Lookup]) -> Iterator[Lookup]:
+    """A large further table is joined to its keyed table, which has fewer rows; a small one is broadcast by itself."""
+    for each in lookups:
+        before = [further for further in each.further if further.is_large]
+        yield Lookup(enrich(each.table, *before), each.key, each.how) if each.further else each
+        yield from (further for further in each.further if not further.is_large)
+
+
 def _joined(rows: DataFrame, lookups: Sequence[Lookup], hot: Mapping[str, HotKeys]) -> DataFrame:
     """Broadcasts that only add columns come last, so that those columns are never shuffled."""
     joined = rows
@@ -128,8 +155,15 @@ def _row_hash(rows: DataFrame) -> Column:
 
     Spark pushes no filter through an expression on the partition, so filter rows before looking them up.
     """
-    stable = [column.name for column in rows.schema if isinstance(column.dataType, (IntegralType, DateType))]
-    return F.xxhash64(F.spark_partition_id(), *stable)
+    return F.xxhash64(F.spark_partition_id(), *_stable_columns(rows.schema))
+
+
+def _stable_columns(schema: StructType) -> Iterator[str]:
+    for column in schema:
+        if isinstance(column.dataType, StructType):
+            yield from (f"{column.name}.{name}" for name in _stable_columns(column.dataType))
+        elif isinstance(column.dataType, (IntegralType, DateType)):
+            yield column.name
 
 
 def _salted_join(rows: DataFrame, each: Lookup, hot: HotKeys, row_hash: Column) -> DataFrame:

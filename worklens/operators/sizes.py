@@ -12,15 +12,17 @@ def input_bytes(frame: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a keyed table is within `spark.sql.autoBroadcastJoinThreshold`.
+    """Whether a keyed table is known to be within `spark.sql.autoBroadcastJoinThreshold`.
 
     Either its whole input is, or the part of it that Spark expects the selected columns to take.
-    Spark's figure alone would not do, since it multiplies the sides of every join.
+    Neither says anything about the output of a join or an explode, which can repeat one long value any
+    number of times. Such a table never counts as small, and is left to adaptive execution to measure.
     """
-    limit = broadcast_limit(table)
-    if input_bytes(table) <= limit:
-        return True
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    execution, limit = table._jdf.queryExecution(), broadcast_limit(table)
+    patterns = table.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern
+    if any(execution.analyzed().containsPattern(step) for step in (patterns.JOIN(), patterns.GENERATE())):
+        return False
+    return input_bytes(table) <= limit or int(execution.optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def broadcast_limit(frame: DataFrame) -> int:

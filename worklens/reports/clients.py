@@ -12,7 +12,7 @@ from worklens.functions import dates
 from worklens.functions.numbers import denoised, or_zero, total
 from worklens.functions.text import is_true
 from worklens.operators.frames import aliased
-from worklens.operators.lookup import Lookup, enrich, lookup
+from worklens.operators.lookup import Lookup, enrich
 from worklens.reports import common
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.tables import Source, Tables, open_tables
@@ -116,10 +116,10 @@ def client_activity_analysis(spark: SparkSession, source: Source, settings: Sett
     )
     clients = common.unique_projects(tables, "client_name", "company_id").where(common.is_external(settings))
     groups = tables["activity_groups"].select("activity", "activity_group")
-    tasks = lookup(tables["tasks"].select("task_id", "activity"), groups, "activity")
-    entries = enrich(
-        per_task, Lookup(clients, "project_id", "inner"), Lookup(tasks, "task_id"), skew_from=billed
-    ).withColumn("activity_group", common.activity_bucket(settings)["activity_group"])
+    tasks = Lookup(tables["tasks"].select("task_id", "activity"), "task_id", further=[Lookup(groups, "activity")])
+    entries = enrich(per_task, Lookup(clients, "project_id", "inner"), tasks, skew_from=billed).withColumn(
+        "activity_group", common.activity_bucket(settings)["activity_group"]
+    )
     group = F.col("activity_group")
     shares = {column: group == name for column, name in columns.items()}
     shares["avg_revenue_ungrouped"] = ~is_true(group.isin(*columns.values()))

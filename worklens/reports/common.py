@@ -92,8 +92,11 @@ def full_name(tables: Tables, key: str, name: str) -> Lookup:
     return Lookup(tables["people"].select("user_id", "full_name").toDF(key, name), key)
 
 
-def described_projects(tables: Tables) -> DataFrame:
-    """Each project as reports show it. `known_project_id` tells a match from a miss after a lookup."""
+def described_projects(tables: Tables, rule: Column | None = None) -> Lookup:
+    """Adds a row's project as reports show it; with a `rule`, only rows whose project meets it are kept.
+
+    `known_project_id` tells a match from a miss.
+    """
     projects = unique_projects(
         tables,
         F.col("project_id").alias("known_project_id"),
@@ -106,8 +109,10 @@ def described_projects(tables: Tables) -> DataFrame:
         F.col("is_billable").alias("project_is_billable"),
         F.col("archived_at").alias("project_archived_at"),
     )
-    owners = full_name(tables, "owner_id", "proj_owner")
-    return lookup(projects, owners.table, "owner_id", skew_from=tables["projects"])
+    owner = [full_name(tables, "owner_id", "proj_owner")]
+    if rule is None:
+        return Lookup(projects, "project_id", further=owner)
+    return Lookup(projects.where(rule), "project_id", "inner", owner)
 
 
 def parent_tasks(tables: Tables) -> Lookup:

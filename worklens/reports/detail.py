@@ -53,19 +53,14 @@ def timelog_detail(spark: SparkSession, source: Source, settings: Settings = DEF
     table. Cost rates are left out on purpose, as the report is shared widely.
     """
     tables = open_tables(spark, source)
-    # Parents and groups are joined to the tasks first, which are far fewer than the entries.
-    tasks = enrich(
-        tables["tasks"].select(
-            "task_id",
-            F.col("task_id").alias("known_task_id"),
-            F.col("name").alias("task_name"),
-            F.col("status").alias("task_status"),
-            F.col("is_deleted").alias("task_is_deleted"),
-            F.col("due_date").alias("task_due_date"),
-            "tasklist_id", "tasklist_name", "activity", "estimate_minutes", "parent_task_id", "sequence_id",
-        ),
-        common.parent_tasks(tables),
-        common.activity_groups(tables),
+    tasks = tables["tasks"].select(
+        "task_id",
+        F.col("task_id").alias("known_task_id"),
+        F.col("name").alias("task_name"),
+        F.col("status").alias("task_status"),
+        F.col("is_deleted").alias("task_is_deleted"),
+        F.col("due_date").alias("task_due_date"),
+        "tasklist_id", "tasklist_name", "activity", "estimate_minutes", "parent_task_id", "sequence_id",
     )
     people = tables["people"].select("user_id", "first_name", "email", "user_type", "is_deleted")
     by_person = [
@@ -73,7 +68,10 @@ def timelog_detail(spark: SparkSession, source: Source, settings: Settings = DEF
         common.full_name(tables, "logged_by_user_id", "logged_by_name"),
         common.full_name(tables, "edited_by_user_id", "edited_by_name"),
     ]
-    by_work = [Lookup(common.described_projects(tables), "project_id"), Lookup(tasks, "task_id")]
+    by_work = [
+        common.described_projects(tables),
+        Lookup(tasks, "task_id", further=[common.parent_tasks(tables), common.activity_groups(tables)]),
+    ]
     entries = enrich_wide(tables["timelogs"], by_person, by_work)
     join_status = (
         F.when(F.col("task_id").isNull(), "No task (project-level time)")
@@ -122,7 +120,7 @@ def task_review(spark: SparkSession, source: Source, settings: Settings = DEFAUL
     tasks = (
         enrich(
             live_tasks,
-            Lookup(common.described_projects(tables), "project_id"),
+            common.described_projects(tables),
             common.parent_tasks(tables),
             common.activity_groups(tables),
         )

@@ -94,8 +94,7 @@ def exception_recurring_compliance(spark: SparkSession, source: Source, settings
 def exception_billable_internal_time(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Billable time on the firm's internal projects, where there is nobody to bill."""
     tables = open_tables(spark, source)
-    internal = common.described_projects(tables).where(is_internal_project(settings))
-    return _entry_findings(tables, is_billed_time(), Lookup(internal, "project_id", "inner"))
+    return _entry_findings(tables, is_billed_time(), common.described_projects(tables, is_internal_project(settings)))
 
 
 def exception_long_time_entries(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -104,7 +103,7 @@ def exception_long_time_entries(spark: SparkSession, source: Source, settings: S
     Leave is exempt, as it is logged by the day, and so are any `long_entry_exempt_task_ids`.
     """
     tables = open_tables(spark, source)
-    return _entry_findings(tables, is_long_entry(settings), Lookup(common.described_projects(tables), "project_id"))
+    return _entry_findings(tables, is_long_entry(settings), common.described_projects(tables))
 
 
 def exception_time_without_task(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -112,7 +111,7 @@ def exception_time_without_task(spark: SparkSession, source: Source, settings: S
     tables = open_tables(spark, source)
     entries = enrich(
         tables["timelogs"].where(is_recent_without_task(settings)),
-        Lookup(common.described_projects(tables), "project_id"),
+        common.described_projects(tables),
         Lookup(tables["people"].select("user_id", "first_name", "email"), "user_id"),
         common.full_name(tables, "logged_by_user_id", "logged_by_name"),
     )
@@ -224,8 +223,7 @@ def _with_time_flag(tasks: DataFrame, tables: Tables) -> DataFrame:
 
 def _in_context(tasks: DataFrame, tables: Tables, project_rule: Column) -> DataFrame:
     """The tasks whose project meets the rule, with that project and whether they have time."""
-    projects = common.described_projects(tables).where(project_rule)
-    return _with_time_flag(lookup(tasks, projects, "project_id", "inner"), tables)
+    return _with_time_flag(enrich(tasks, common.described_projects(tables, project_rule)), tables)
 
 
 def _with_assignees(found: DataFrame, candidates: DataFrame, tables: Tables) -> DataFrame:

@@ -145,11 +145,10 @@ def user_daily_time_split(spark: SparkSession, source: Source, settings: Setting
     tables = open_tables(spark, source)
     entries = tables.given("timelog_detail")
     if entries is None:
-        tasks = enrich(tables["tasks"].select("task_id", "activity"), common.activity_groups(tables))
         entries = enrich(
             tables["timelogs"].select("log_date", "user_id", "project_id", "task_id", "minutes", "is_billable"),
             Lookup(common.unique_projects(tables, "company_id", "client_name"), "project_id"),
-            Lookup(tasks, "task_id"),
+            Lookup(tables["tasks"].select("task_id", "activity"), "task_id", further=[common.activity_groups(tables)]),
         ).withColumns(common.activity_bucket(settings))
 
     activity = ("activity", "activity_group", "ag_sort", "activity_sort", "color")
