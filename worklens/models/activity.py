@@ -48,7 +48,7 @@ def train(training: DataFrame, path: str) -> PipelineModel:
     """Naive Bayes only counts, so it takes one pass and gives the same model however rows are partitioned."""
     index = StringIndexer(inputCol="known_activity", outputCol="label", stringOrderType="alphabetAsc")
     bayes = NaiveBayes(smoothing=SMOOTHING)
-    return features.fit_and_reload(Pipeline(stages=[index, features.hashing(), bayes]), training, path)
+    return features.saved_and_reloaded(Pipeline(stages=[index, features.hashing(), bayes]).fit(training), path)
 
 
 def suggest(model: PipelineModel, tasks: DataFrame) -> DataFrame:

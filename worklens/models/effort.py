@@ -24,7 +24,8 @@ log = logging.getLogger(__name__)
 HELD_OUT_MONTHS = 3
 # The ridge penalty, as the number of average tasks that every token is taken to have been seen on.
 PRIOR_TASKS = 10
-MAX_ITERATIONS = 20
+# The fit ends on its tolerance; the solver only insists on being given some number of iterations.
+UNLIMITED_ITERATIONS = 2**31 - 1
 PREDICTIONS = "task_id bigint, actual_minutes bigint, predicted_minutes double"
 
 
@@ -40,13 +41,17 @@ def examples(tables: Tables, settings: Settings, train_before: date) -> DataFram
     )
 
 
-def train(training: DataFrame, tasks: int, path: str) -> PipelineModel:
-    """Ridge regression on the logarithm of the minutes, since the kind and size of a task multiply its length."""
+def train(training: DataFrame, tasks: int, path: str) -> tuple[PipelineModel, int]:
+    """Ridge regression on the logarithm of the minutes, since the kind and size of a task multiply its length.
+
+    Returns the model as it reads back from `path`, and the iterations that it took to converge.
+    """
     ridge = LinearRegression(
-        regParam=PRIOR_TASKS / tasks, standardization=False, solver="l-bfgs", maxIter=MAX_ITERATIONS, tol=1e-4
+        regParam=PRIOR_TASKS / tasks, standardization=False, solver="l-bfgs", maxIter=UNLIMITED_ITERATIONS, tol=1e-4
     )
     labelled = training.withColumn("label", F.log("actual_minutes"))
-    return features.fit_and_reload(Pipeline(stages=[features.hashing(), ridge]), labelled, path)
+    fitted = Pipeline(stages=[features.hashing(), ridge]).fit(labelled)
+    return features.saved_and_reloaded(fitted, path), fitted.stages[-1].summary.totalIterations
 
 
 def predict(model: PipelineModel, tasks: DataFrame) -> DataFrame:
@@ -84,9 +89,9 @@ def predict_task_effort(
         count, median = training.agg(F.count("*"), F.percentile_approx("actual_minutes", 0.5)).first()
         if not count:
             return local_frame(spark, [], PREDICTIONS)
-        model = train(training, count, f"{folder.path}/model")
+        model, iterations = train(training, count, f"{folder.path}/model")
     predictions = materialize(predict(model, tasks.where(~F.col("is_training"))))
-    quality = errors(predictions, median)
+    quality = errors(predictions, median) | {"iterations": iterations}
     folder.write_json("quality.json", quality)
     log.info("effort predictions: %s", quality)
     return predictions

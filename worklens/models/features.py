@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime, time
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ def hashing() -> HashingTF:
     return HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
 
 
-def fit_and_reload(pipeline: Pipeline, training: DataFrame, path: str) -> PipelineModel:
+def saved_and_reloaded(model: PipelineModel, path: str) -> PipelineModel:
     """Saves the fitted model at a new path and returns the saved copy, so that what is scored is what is kept."""
-    pipeline.fit(training).save(path)
+    model.save(path)
     return PipelineModel.load(path)

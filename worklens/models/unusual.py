@@ -110,21 +110,21 @@ def with_place(findings: DataFrame) -> DataFrame:
 def unusual_time_entries(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Entries far longer than the person usually takes for the activity, or billed far from their usual rate.
 
-    Every entry that scores at least 3.5 spreads is returned, with its `place` by score, the
-    `reason` and what would have been usual. `caught_by_rules` tells whether a fixed exception rule
-    lists it too, if only among thousands. Leave is not scored, and short entries are no finding.
+    What is usual is learned from all entries, but only those that no fixed exception rule lists are
+    ranked. Each that scores at least 3.5 spreads is returned, with its `place` by score, the `reason`
+    and what would have been usual. Leave is not scored, and short entries are no finding.
     """
     measured = materialize(measured_entries(open_tables(spark, source), settings))
     entries = measured.withColumns(LENGTH.keys() | RATE.keys())
     usual = concurrently(spark, {"length_key": lambda: LENGTH.usual(entries), "rate_key": lambda: RATE.usual(entries)})
     too_long, off_rate = LENGTH.deviation(), RATE.deviation()
     reason = F.when(F.abs(off_rate) > too_long, F.when(off_rate > 0, "rate_too_high").otherwise("rate_too_low"))
-    scored = enrich(entries, *[Lookup(table, key) for key, table in usual.items()]).select(
+    missed_by_rules = entries.where(~F.col("caught_by_rules"))
+    scored = enrich(missed_by_rules, *[Lookup(table, key) for key, table in usual.items()]).select(
         *SHOWN,
         F.round(F.greatest(too_long, F.abs(off_rate)), 2).alias("score"),
         reason.otherwise("too_long").alias("reason"),
         F.round(F.exp("length_centre"), 1).alias("usual_minutes"),
         F.round(F.expm1("rate_centre"), 2).alias("usual_rate"),
-        "caught_by_rules",
     )
     return with_place(materialize(scored.where(F.col("score") >= MIN_SCORE)))
