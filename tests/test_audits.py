@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import instant, page, rows_of, time_page, time_record
 from worklens.audits import history, integrity, landing, preview, pulls, restatement, scope, setup
+from worklens.operators.frames import local_frame
 from worklens.settings import DEFAULTS
 
 
@@ -107,6 +108,14 @@ def test_the_preview_shows_a_renamed_field_and_a_changed_unit(spark, folder_with
     ]
 
 
+def test_the_preview_takes_blank_text_and_empty_lists_as_empty(spark):
+    schema = "id bigint, assignees array<bigint>, name string"
+    old = local_frame(spark, [(1, [4], "Payroll"), (2, [], ""), (3, [4], None)], schema)
+    new = local_frame(spark, [(1, [], " "), (2, [4], "Filing"), (3, [5], "")], schema)
+    changes = preview.column_changes(old, new, "id")
+    assert rows_of(changes) == [("assignees", 0, 1, 1, 1), ("id", 3, 0, 0, 0), ("name", 1, 0, 1, 1)]
+
+
 def test_each_reason_for_a_backfill_is_found(spark, folder_with):
     def month(number: int, **more) -> dict:
         return {"timelog_id": number, "log_date": date(2026, number, 1), "is_out_of_scope": False, **more}

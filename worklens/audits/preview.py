@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.functions.numbers import total
+from worklens.functions.text import is_populated
 from worklens.ingest import activities, people, projects, tasks
 from worklens.operators.frames import local_frame, side_by_side, union_all
 from worklens.operators.picks import keep_greatest
@@ -22,18 +23,19 @@ CHANGES = ("unchanged", "changed", "filled", "emptied")
 def column_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Per column of two versions of a keyed table, the values that are unchanged, changed, filled and emptied.
 
-    The key's own row counts the ids that stay, come and go. The others cover the ids that stay.
+    The key's own row counts the ids that stay, come and go. The others cover the ids that stay. Null,
+    blank text and an empty list all count as empty.
     """
     paired = old.alias("old").join(new.alias("new"), F.col(f"old.{key}") == F.col(f"new.{key}"), "full")
     stays = F.isnotnull(f"old.{key}") & F.isnotnull(f"new.{key}")
 
     def change(name: str) -> Column:
-        before, after = F.col(f"old.{name}"), F.col(f"new.{name}")
+        had, has = is_populated(old.schema[name], "old"), is_populated(new.schema[name], "new")
         kind = (
-            F.when(before.eqNullSafe(after), "unchanged")
-            .when(before.isNull(), "filled")
-            .when(after.isNull(), "emptied")
-            .otherwise("changed")
+            F.when(had & ~has, "emptied")
+            .when(has & ~had, "filled")
+            .when(had & (F.col(f"old.{name}") != F.col(f"new.{name}")), "changed")
+            .otherwise("unchanged")
         )
         return (kind if name == key else F.when(stays, kind)).alias(name)
 

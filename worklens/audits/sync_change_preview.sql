@@ -15,8 +15,11 @@ WITH last_projects AS (
            unnest(json_keys(coalesce(o.cells, n.cells))) AS column_name
     FROM old_rows o FULL JOIN new_rows n USING (table_name, key, id)
 ), cells AS (
-    SELECT table_name, column_name, json_extract_string(old_cells, column_name) AS before,
-           json_extract_string(new_cells, column_name) AS after,
+    SELECT table_name, column_name,
+           list_transform([json_extract(old_cells, column_name), json_extract(new_cells, column_name)], lambda cell:
+               CASE WHEN cell::VARCHAR <> '[]' AND regexp_matches(cell ->> '$', '[^\p{Z}\x09-\x0D\x{85}]')
+                    THEN cell ->> '$' END) AS filled_values,
+           filled_values[1] AS before, filled_values[2] AS after,
            column_name = key OR (old_cells IS NOT NULL AND new_cells IS NOT NULL) AS counts
     FROM paired WHERE column_name <> 'synced_at'
 )

@@ -37,10 +37,11 @@ def labels_that_hold(**conditions: Column) -> Column:
     return F.array_remove(F.array(*[F.when(holds, name).otherwise("") for name, holds in conditions.items()]), "")
 
 
-def is_populated(column: StructField) -> Column:
+def is_populated(column: StructField, table_alias: str = "") -> Column:
     """Whether a column holds something. Blank text and empty lists do not; 0 and false do."""
+    name = f"{table_alias}.{column.name}" if table_alias else column.name
     if isinstance(column.dataType, StringType):
-        return is_true(trimmed(column.name) != "")
+        return is_true(trimmed(name) != "")
     if isinstance(column.dataType, ArrayType):
-        return is_true(F.array_size(column.name) > 0)
-    return F.isnotnull(column.name)
+        return is_true(F.array_size(name) > 0)
+    return F.isnotnull(name)
