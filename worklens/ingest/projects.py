@@ -19,7 +19,7 @@ PROJECT_FIELDS = f"""
     categoryId: bigint, category: {REF}, companyId: bigint, company: {REF}, projectOwnerId: bigint, ownerId: bigint,
     isBillable: boolean, startAt: string, startDate: string, endAt: string, endDate: string, health: string,
     tagIds: array<bigint>, createdAt: string, createdBy: bigint, updatedAt: string, updatedBy: bigint,
-    completedAt: string, completedBy: bigint, archivedAt: string, deletedAt: string
+    completedAt: string, completedBy: bigint, archivedAt: string, deletedAt: string, meta: struct<webLink: string>
 """
 BUDGET_FIELDS = f"""
     id: bigint, projectId: bigint, project: {REF}, status: string, startDate: string, type: string,
@@ -53,6 +53,7 @@ def project_records(tables: Tables) -> DataFrame:
         "archived_at": iso_instant(record["archivedAt"]),
         "archived_on": iso_date(record["archivedAt"]),
         "has_archive_text": is_true(record["archivedAt"] != ""),
+        "web_link": first_text(record["meta"]["webLink"]),
     }
     fates = {NO_ID: record["id"].isNull(), DELETED: (record["status"] == "deleted") | (record["deletedAt"] != "")}
     return read_records(tables["entity_pages"], "projects", PROJECT_FIELDS, columns, fates)
@@ -112,14 +113,14 @@ def project_rows(
         Lookup(current_budgets(budgets), "project_id"),
     )
     stamps = {
-        "web_link": web_link(settings, "/app/projects/", "project_id", "/tasks/list"),
+        "web_link": F.coalesce(web_link(settings, "/app/projects/", "project_id", "/tasks/list"), "web_link"),
         "synced_at": F.lit(settings.now),
     }
     return rows.withColumns(stamps).select(*schemas.PROJECTS.names)
 
 
 def web_link(settings: Settings, before: str, id_column: str, after: str = "") -> Column:
-    """The tool's page for an id. Its API sends no links; without a base address there is none."""
+    """The tool's page for an id. Without a base address there is none, and the record's own link has to do."""
     base = settings.base_url.rstrip("/")
     return F.concat(F.lit(base + before if base else None), F.col(id_column).cast("string"), F.lit(after))
 

@@ -25,7 +25,7 @@ FIELDS = f"""
     name: string, description: string, status: string, priority: string, progress: bigint, estimateMinutes: bigint,
     startDate: string, dueDate: string, assigneeUserIds: array<bigint>, tagIds: array<bigint>,
     isPrivate: boolean, isArchived: boolean, createdAt: string, createdByUserId: bigint, createdBy: bigint,
-    updatedAt: string, dateUpdated: string, updatedBy: bigint
+    updatedAt: string, dateUpdated: string, updatedBy: bigint, meta: struct<webLink: string>
 """
 
 
@@ -60,6 +60,7 @@ def task_records(tables: Tables) -> DataFrame:
         "created_by": first_id(record["createdByUserId"], record["createdBy"]),
         "updated_at": iso_instant(first_text(record["updatedAt"], record["dateUpdated"])),
         "updated_by": record["updatedBy"],
+        "web_link": first_text(record["meta"]["webLink"]),
     }
     return read_records(tables["task_pages"], "tasks", FIELDS, columns, _fates(), sideload=SIDELOAD_KEY)
 
@@ -69,7 +70,8 @@ def task_rows(tasks: DataFrame, scope: DataFrame, activities: DataFrame, setting
     in_scope = lookup(live(tasks).drop("endpoint", "fate", "raw", "sideload"), scope, "project_id", "left_semi")
     latest = keep_greatest(in_scope, ["task_id"], arrival(), versions=F.count("*"))
     labelled = latest.join(activities.select("task_id", "activity"), "task_id", "left")
-    stamps = {"web_link": web_link(settings, "/app/tasks/", "task_id"), "synced_at": F.lit(settings.now)}
+    link = F.coalesce(web_link(settings, "/app/tasks/", "task_id"), "web_link")
+    stamps = {"web_link": link, "synced_at": F.lit(settings.now)}
     return labelled.withColumns(stamps).select(*schemas.TASKS.names, "versions")
 
 
