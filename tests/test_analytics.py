@@ -69,11 +69,22 @@ def test_overlaps_cross_midnight_but_touching_entries_and_copies_are_none(spark,
     ]
 
 
-def test_work_is_double_entered_under_two_ids_but_not_by_copies_of_one(spark, folder_with):
-    texts = [(1, None), (2, ""), (2, ""), (3, "call"), (3, "call")]
-    stored = [{"timelog_id": number, "user_id": 1, "minutes": 30, "description": text} for number, text in texts]
+def test_only_equal_entries_that_overlap_are_surplus(spark, folder_with):
+    entries = [
+        *[(1, None, "09:00"), (2, "", "09:00"), (2, "", "09:00"), (3, "", "09:29"), (4, "", "09:59")],
+        *[(5, "two sittings", "09:00"), (6, "two sittings", "14:00")],
+        *[(7, "no start", None), (8, "no start", None)],
+        *[(9, "loaded twice", "09:00")] * 2,
+    ]
+    half_hour = {"user_id": 1, "minutes": 30}
+    stored = [
+        half_hour | {"timelog_id": n, "description": text, "logged_at": at and instant(f"2026-10-01T{at}")}
+        for n, text, at in entries
+    ]
     found = timesheets.double_entered_time(spark, folder_with(timelogs=stored))
-    assert rows_of(found, "first_timelog_id", "last_timelog_id", "entries", "surplus_hours") == [(1, 2, 2, 0.5)]
+    assert rows_of(found, "first_timelog_id", "last_timelog_id", "entries", "kind", "surplus_hours") == [
+        (1, 4, 4, "repeated", 1), (5, 6, 2, "look_alike", 0), (7, 8, 2, "look_alike", 0)
+    ]
 
 
 def test_the_pace_adds_the_usual_rest_of_the_month_and_shows_idle_clients(spark, folder_with):
@@ -107,7 +118,7 @@ def test_gaps_skip_weekends_and_include_those_who_logged_nothing(spark, folder_w
     days = [date(2026, 6, 28), date(2026, 7, 2), date(2026, 7, 8), date(2026, 10, 10)]
     folder = folder_with(
         people=[{"user_id": 1}, {"user_id": 2}, {"user_id": 3, "is_deleted": True}, {"user_id": 4}],
-        user_minimums=[{"user_id": number} for number in (1, 2, 2, 3)],
+        user_minimums=[{"user_id": n, "min_bill": hours} for n, hours in [(1, 9), (2, 0), (2, 9), (3, 9), (4, 0)]],
         timelogs=[{"timelog_id": 1, "user_id": 1, "log_date": day, "minutes": 5} for day in days],
     )
     assert rows_of(timesheets.timesheet_gaps(spark, folder).drop("full_name")) == [

@@ -1,10 +1,11 @@
 from __future__ import annotations
 
 import json
+from datetime import date
 
 import pytest
 
-from tests.support import instant, page, rows_of, sample_folder
+from tests.support import instant, page, rows_of, sample_folder, time_page, time_record
 from worklens import schemas
 from worklens.cli import main
 from worklens.reports.clients import client_month
@@ -40,12 +41,33 @@ def test_from_an_empty_warehouse_to_a_query_on_a_published_report(spark, warehou
     assert [run["job"] for run in warehouse.summaries()] == ["sync", "backfill", "publish", "publish", "repair"]
 
 
-def test_a_live_report_needs_no_publishing_and_follows_the_clock(spark, warehouse, folder_with, tmp_path):
-    warehouse.adopt(folder_with(people=[{"user_id": 1}]), schemas.SYNCED)
-    for day, is_stale in [("2026-10-15", False), ("2026-10-16", True)]:
-        options = ("--warehouse", warehouse.folder.path, "--now", day, "--output", str(tmp_path / day))
-        assert main(["sql", *options, "--live", "data_freshness", "SELECT is_stale FROM data_freshness"]) == 0
-        assert rows_of(spark.read.parquet(str(tmp_path / day))) == [(is_stale,)]
+def test_a_published_report_copies_no_rows_and_follows_the_clock(spark, warehouse, folder_with, tmp_path):
+    entries = [{"timelog_id": month, "log_date": date(2026, month, 1)} for month in (8, 9, 10)]
+    folder = folder_with(timelogs=entries, reference_files=[{"file_name": "v1.csv", "content": LOOKUP}])
+    warehouse.adopt(folder, schemas.SYNCED)
+    assert main(["publish", "--input", folder, "--warehouse", warehouse.folder.path, *NOW]) == 0
+    assert not list((tmp_path / "warehouse" / "reports").rglob("*.parquet"))
+    statement = "SELECT is_stale, (SELECT sum(timelog_id) FROM timelog_detail) AS ids FROM DATA_FRESHNESS"
+    for hour, is_stale in [("05", False), ("07", True)]:
+        options = ("--now", f"2026-10-15T{hour}", "--since", "2026-09-01", "--before", "2026-10-01", statement)
+        assert main(["sql", "--warehouse", warehouse.folder.path, "--output", str(tmp_path / hour), *options]) == 0
+        assert rows_of(spark.read.parquet(str(tmp_path / hour))) == [(is_stale, 9)]
+
+
+def test_a_backfill_empties_dates_that_were_not_pulled_only_if_told_to(spark, warehouse, folder_with):
+    half = time_page(1, [time_record(1, "2026-03-02")], window=("2026-03-01", "2026-03-15"), pull_mode="backfill")
+    folder = folder_with(timelogs=[{"timelog_id": 9, "log_date": date(2026, 3, 20)}], timelog_pages=[half])
+    warehouse.adopt(folder, ["timelogs"])
+    command = ("backfill", "--input", folder, "--warehouse", warehouse.folder.path, "2026-03")
+    for flags, exit_code, stored in [([], 1, 9), (["--allow-unpulled"], 0, 1)]:
+        assert main([*command, *flags]) == exit_code
+        assert rows_of(warehouse.table("timelogs").read(), "timelog_id") == [(stored,)]
+
+
+def test_a_check_of_the_landing_delivers_every_faulty_request(spark, folder_with, tmp_path, capsys):
+    folder = folder_with(task_pages=[page(number, "tasks", [], has_more=True) for number in range(60)])
+    assert main(["check-landing", "--input", folder, "--output", str(tmp_path / "faulty")]) == 1
+    assert "60 rows" in capsys.readouterr().out and spark.read.parquet(str(tmp_path / "faulty")).count() == 60
 
 
 def test_histories_and_models_are_kept_in_the_warehouse(spark, warehouse, folder_with):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ from worklens import Settings, Tables, schemas
 from worklens.audits.scope import task_drop_accounting
 from worklens.plans import maintenance, publish, stages, sync, task_history
 from worklens.plans.backfill import run_backfill
-from worklens.plans.drills import Killed
+from worklens.plans.drills import Killed, reports_follow_sync
+from worklens.plans.findings import read_findings
 from worklens.plans.run import Run, run_checks
 from worklens.sources.tables import open_tables
 
@@ -55,7 +56,7 @@ def test_failed_projects_skip_tasks_but_not_people_time_or_audits(spark, warehou
     assert [stored_ids(warehouse, name) for name in schemas.SYNCED] == [[9], [9], [1], [1]]
     people = summary["stages"]["people"]
     assert (people["rows_pulled"], people["underfilled_columns"]) == (2, ["full_name"])
-    assert people["checks"]["junk_amounts"] == summary["audits"]["unresolved_users"]["count"] == 1
+    assert people["checks"]["junk_amounts"] == summary["findings"]["unresolved_user"]["count"] == 1
     assert rows_of(spark.read.parquet(warehouse.quarantine_path(run.run_id, "*")), "endpoint", "reason") == [
         ("people", "no_id"), ("projects", "unreadable_page")
     ]
@@ -69,11 +70,12 @@ def test_tasks_that_were_ready_are_thrown_away_when_projects_are_refused(warehou
     assert stored_ids(warehouse, "tasks") == [9] and warehouse.table("tasks").unused_folders() == []
 
 
-def test_a_shrunken_load_needs_permission(warehouse, run_over):
+def test_a_shrunken_load_needs_permission(warehouse, run_over, caplog):
     run = run_over(people=[{"user_id": n} for n in (7, 8, 9)], entity_pages=[page(1, "people", [{"id": 1}, {}])])
-    assert stages.prepare_people(run).commit().refused and stored_ids(warehouse, "people") == [7, 8, 9]
+    stage = stages.prepare_people(run).commit()
+    assert stage.refused and "--allow-shrink" in stage.reason and stored_ids(warehouse, "people") == [7, 8, 9]
     stages.prepare_people(replace(run, allow_shrink=True)).commit()
-    assert stored_ids(warehouse, "people") == [1]
+    assert stored_ids(warehouse, "people") == [1] and "shrinking from 3 to 1" in caplog.text
 
 
 def test_an_empty_scope_does_not_empty_the_tasks(warehouse, run_over):
@@ -104,11 +106,74 @@ def test_the_tasks_stage_accounts_for_every_record_as_the_audit_does(spark, run_
     assert stage.checks["outcomes"] == dict(rows_of(task_drop_accounting(spark, run.landing)))
 
 
-def test_a_pull_that_is_narrower_than_the_window_is_warned_of(run_over, caplog):
-    run = run_over(timelog_pages=[time_page(1, [time_record(1)])])
-    prepared = sync.prepare_rolling_window(replace(run, settings=Settings(months_back=2)))
-    assert prepared.stage.checks["dates_not_pulled"] == [["2026-08-01", "2026-09-01"]]
-    assert "empties those dates" in caplog.text
+def test_a_pull_that_is_narrower_than_the_window_needs_permission(warehouse, run_over, caplog):
+    august = {"timelog_id": 8, "log_date": date(2026, 8, 31)}
+    run = run_over(timelogs=[august], timelog_pages=[time_page(1, [time_record(1)])])
+    run = replace(run, settings=Settings(months_back=2))
+    stage = sync.prepare_rolling_window(run).commit()
+    assert stage.checks["dates_not_pulled"] == [["2026-08-01", "2026-09-01"]]
+    assert stage.refused and "--allow-unpulled" in stage.reason and stored_ids(warehouse, "timelogs") == [8]
+    sync.prepare_rolling_window(replace(run, allow_unpulled=True)).commit()
+    assert "empties those dates" in caplog.text and stored_ids(warehouse, "timelogs") == [1]
+
+
+@pytest.mark.parametrize("unreadable", ["lookup_pages", "task_field_replies"])
+def test_tasks_load_without_activities_when_those_cannot_be_read(warehouse, run_over, unreadable):
+    run = run_over(
+        entity_pages=[ACTIVE_PROJECT],
+        task_pages=[ONE_TASK],
+        lookup_pages=[page(1, "customfields", [{"id": 8, "name": "Activity"}])],
+        task_field_replies=[{"task_id": 1}],
+    )
+    failing = run.landing[unreadable].withColumn("body", F.raise_error(F.lit("made-up outage")).cast("string"))
+    stage = stages.prepare_tasks(replace(run, landing=run.landing.replacing(**{unreadable: failing}))).commit()
+    assert stage.status == "success" and "made-up outage" in stage.checks["activity_error"]
+    assert rows_of(warehouse.table("tasks").read(), "task_id", "activity") == [(1, None)]
+
+
+def test_without_a_site_address_links_are_those_of_the_records(warehouse, run_over):
+    run = run_over(
+        entity_pages=[page(1, "projects", [{"id": 5, "status": "active", "meta": {"webLink": "https://x.test/5"}}])],
+        task_pages=[page(1, "tasks", [{"id": n, "projectId": 5, "meta": {"webLink": "t" * n}} for n in (0, 1)])],
+    )
+    for prepare in (stages.prepare_projects, stages.prepare_tasks):
+        prepare(replace(run, settings=Settings(base_url=""))).commit()
+    assert rows_of(warehouse.table("projects").read(), "web_link") == [("https://x.test/5",)]
+    assert rows_of(warehouse.table("tasks").read(), "web_link") == [(None,), ("t",)]
+
+
+def test_every_finding_can_be_reached_from_the_summary(spark, warehouse, run_over):
+    budget_projects = [{"id": n, "name": "Close", "status": " On Hold", "categoryId": 3} for n in (5, 6)]
+    run = run_over(
+        timelogs=[{"timelog_id": n, "user_id": n, "log_date": date(2026, 1, 1)} for n in range(25)],
+        entity_pages=[page(1, "projects", budget_projects)],
+        lookup_pages=[page(1, "projectcategories", [{"id": 3, "name": "Monthly Close"}]), page(2, "customfields", [])],
+    )
+    outage = F.when(F.col("endpoint") == "customfields", F.raise_error(F.lit("made-up outage")))
+    failing = run.landing["lookup_pages"].withColumn("body", outage.otherwise(F.col("body")))
+    sync.run_sync(replace(run, landing=run.landing.replacing(lookup_pages=failing)))
+
+    (summary,) = warehouse.summaries()
+    counts = {kind: stored and stored["count"] for kind, stored in summary["findings"].items()}
+    assert [counts[kind] for kind in ("unresolved_user", "outside_category", "color_drift")] == [25, 0, None]
+    found = rows_of(read_findings(spark, summary), "finding", "subject", "project_name", "affected_rows")
+    assert len(found) == sum(filter(None, counts.values()))
+    assert set(found) > {
+        *[("unresolved_user", str(n), None, 1) for n in range(25)],
+        ("without_target", "5", "Close", None),
+        ("excluded_status", "on hold", None, 2),
+        ("join_gap", "missing_project", None, 25),
+        ("underfilled", "timelogs.minutes", None, 25),
+    }
+
+
+def test_every_refused_lookup_file_is_reported(spark, run_over, caplog):
+    files = [{"file_name": f"v{n:02}.csv", "content": LOOKUP.format("" if n else "Filing")} for n in range(26)]
+    run = run_over(reference_files=files)
+    outcome = publish.load_lookup(run, run.landing["reference_files"])
+    assert (outcome["loaded_file"], outcome["refused_files"]["count"]) == ("v00.csv", 25)
+    reasons = rows_of(spark.read.parquet(outcome["refused_files"]["path"]), "file_name", "rule")
+    assert reasons == [(file["file_name"], "blank") for file in files[1:]] and caplog.text.count("is refused") == 25
 
 
 def test_task_history_grows_only_by_what_changed(spark, warehouse, folder_with):
@@ -154,7 +219,8 @@ def test_a_trial_raises_errors_that_are_not_refusals(spark, tmp_path):
 def test_a_failed_month_does_not_stop_the_others(warehouse, run_over):
     april = time_page(1, [time_record(40, "2026-04-02")], window=("2026-04-01", "2026-05-01"), pull_mode="backfill")
     stored = [{"timelog_id": month, "log_date": date(2026, month, 1)} for month in (3, 4, 5)]
-    summary = run_backfill(run_over(timelogs=stored, timelog_pages=[april]), "2026-04,2026-03,2026-02")
+    empty = time_page(2, [], pull_id=2, window=("2026-02-01", "2026-03-01"), pull_mode="backfill")
+    summary = run_backfill(run_over(timelogs=stored, timelog_pages=[april, empty]), "2026-04,2026-03,2026-02")
     assert [month["status"] for month in summary["months"].values()] == ["success", "failed", "success"]
     assert not summary["succeeded"] and stored_ids(warehouse, "timelogs") == [3, 5, 40]
 
@@ -166,24 +232,42 @@ def test_a_malformed_month_is_refused_before_any_write(warehouse):
 
 
 def test_failing_reports_and_lookups_keep_their_last_version(warehouse, run_over):
-    def report(name: str, build):
-        build.__name__ = name
-        return build
-
-    labels = report("labels", lambda spark, tables, settings: tables["activity_groups"].select("activity"))
-    on_top = report("on_top", lambda spark, tables, settings: tables["labels"])
-    retired = report("retired", lambda spark, tables, settings: spark.range(1))
+    reports = {
+        "ratio": lambda spark, tables, settings: spark.range(9).where(F.col("id") / settings.min_idle_tasks == 2),
+        "labels": lambda spark, tables, settings: tables["activity_groups"].select("activity"),
+    }
     files = [{"file_name": "v1.csv", "content": LOOKUP.format("Filing")}]
-    assert publish.run_publish(run_over(reference_files=files), [[labels, retired], [on_top]])["succeeded"]
+    assert publish.run_publish(run_over(reference_files=files), reports | {"retired": reports["labels"]})["succeeded"]
 
-    broken = report("on_top", lambda spark, tables, settings: spark.range(1).select((1 / F.col("id")).alias("ratio")))
     files.append({"file_name": "v2.csv", "content": LOOKUP.format("")})
-    summary = publish.run_publish(run_over(reference_files=files), [[broken], [labels]])
+    run = replace(run_over(reference_files=files), settings=Settings(min_idle_tasks=0))
+    summary = publish.run_publish(run, reports, count_rows=True)
     assert not summary["succeeded"] and summary["undefined_reports"] == ["retired"]
-    assert summary["activity_groups"]["refusals"] == [{"file_name": "v2.csv", "rule": "blank", "violations": 1}]
+    assert summary["activity_groups"]["refused_files"]["count"] == 1
     assert [result["status"] for result in summary["reports"].values()] == ["failed", "ok"]
-    assert rows_of(warehouse.report("on_top").read()) == rows_of(warehouse.report("labels").read()) == [("Filing",)]
-    assert warehouse.report("retired").count() == 1
+    published = [rows_of(publish.read_report(warehouse, name, run.settings.now, reports=reports)) for name in reports]
+    assert published == [[(6,)], [("Filing",)]] and "retired" in warehouse.report_names()
+
+
+def test_published_reports_follow_the_sync_and_the_clock(spark, folder_with):
+    long_day = time_record(2, "2026-10-14", userId=1, billable=True, minutes=720)
+    folder = folder_with(
+        timelogs=[{"timelog_id": 9, "minutes": 30, "synced_at": Settings().now - timedelta(hours=18)}],
+        user_minimums=[{"user_id": 1, "min_bill": 10}],
+        entity_pages=[ACTIVE_PROJECT, page(2, "people", [{"id": 1}])],
+        task_pages=[ONE_TASK],
+        timelog_pages=[time_page(1, [time_record(1), long_day])],
+    )
+    read = {row[:2]: row[2:] for row in rows_of(reports_follow_sync(spark, folder))}
+    assert len(read) == 51
+
+    def phases(report: str) -> list[tuple]:
+        return [read[phase, report] for phase in ("published", "synced", "later")]
+
+    assert phases("timelog_detail") == [(1, 0.5, None), (2, 13, None), (2, 13, None)]
+    assert phases("data_freshness") == [(1, 18, True), (1, 0, False), (1, 19, True)]
+    # On Wednesday the week is projected at its minimum. On Thursday, Wednesday's twelve hours count as well.
+    assert phases("user_weekly_billable_hours") == [(0, None, None), (80, 10, None), (80, 14, None)]
 
 
 def test_repair_keeps_one_row_per_entry_and_the_others_aside(spark, warehouse, run_over, tmp_path):

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
 from tests.support import plan_of
+from worklens import Warehouse, schemas
 from worklens.catalog import QUERIES
+from worklens.operators import lookup
+from worklens.periods import DateWindow
 from worklens.plans.publish import REPORTS
+from worklens.sources.tables import open_tables
+from worklens.storage.scratch import materialize
 
 
 def timelog_scans(plan: str) -> list[str]:
@@ -39,3 +45,40 @@ def test_filters_and_column_choices_reach_the_scan(spark, shuffling_spark, awkwa
     for session in (spark, shuffling_spark):
         scans = timelog_scans(plan_of(QUERIES[name](session, awkward)))
         assert scans and all(pushed in scan and "tag_ids" not in scan for scan in scans)
+
+
+@pytest.fixture(scope="module")
+def by_month(spark, awkward, tmp_path_factory) -> Warehouse:
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("by-month")))
+    entries = spark.range(1, 13).selectExpr("make_date(2026, id, 15) AS log_date")
+    one_entry = open_tables(spark, awkward)["timelogs"].drop("log_date").limit(1)
+    table = warehouse.table("timelogs")
+    table.replace(table.stage(entries.join(one_entry), schemas.TIMELOGS))
+    warehouse.adopt(awkward, schemas.WAREHOUSE)
+    return warehouse
+
+
+@pytest.mark.parametrize(
+    "name, first, last",
+    [
+        ("exception_time_without_task", 7, 12),
+        ("client_activity_analysis", 7, 9),
+        ("user_weekly_billable_hours", 6, 10),
+        ("timesheet_gaps", 6, 10),
+        ("client_budget_pace", 7, 10),
+        ("client_budget_attainment", 1, 10),
+    ],
+)
+def test_only_the_needed_months_are_opened(spark, by_month, name, first, last):
+    files = " ".join(QUERIES[name](spark, by_month.tables()).inputFiles())
+    assert sorted(map(int, re.findall(r"part_month=2026-(\d+)", files))) == list(range(first, last + 1))
+
+
+def test_a_drill_down_into_one_month_reads_only_that_month_and_only_twice(shuffling_spark, awkward, monkeypatch):
+    plans, hot_keys = [], lookup.hot_keys
+    monkeypatch.setattr(lookup, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    monkeypatch.setattr(lookup, "hot_keys", lambda rows, keys: plans.append(plan_of(rows)) or hot_keys(rows, keys))
+    october = open_tables(shuffling_spark, awkward).during(DateWindow.month(date(2026, 10, 1)))
+    plans.append(plan_of(QUERIES["timelog_detail"](shuffling_spark, october)))
+    scans = [scan for plan in plans for scan in timelog_scans(plan)]
+    assert len(scans) == 2 and all("GreaterThanOrEqual(log_date,2026-10-01)" in scan for scan in scans)

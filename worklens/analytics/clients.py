@@ -34,7 +34,7 @@ def client_budget_attainment(spark: SparkSession, source: Source, settings: Sett
         "year_to_date": DateWindow(today.replace(month=1, day=1), periods.month_start(today, 1)),
     }
     needed = DateWindow(min(span.start for span in spans.values()), spans["year_to_date"].end)
-    months = common.built_on(client_month, spark, tables, settings, needed)
+    months = client_month(spark, tables.during(needed), settings)
     memberships = labels_that_hold(**{name: span.holds("month_start") for name, span in spans.items()})
     return (
         months.withColumn("period", F.explode(memberships))
@@ -63,7 +63,7 @@ def client_budget_pace(spark: SparkSession, source: Source, settings: Settings =
         .when(F.dayofmonth("log_date") < today.day, "early")
         .otherwise("late")
     )
-    billed = tables["timelogs"].where(DateWindow(settings.client_window.start, today).holds("log_date"))
+    billed = tables.entries(DateWindow(settings.client_window.start, today))
     projects = common.unique_projects(tables, "client_name")
     phases = by_client(billed.where("is_billable"), projects, phase.alias("phase"), revenue=total(common.revenue()))
     revenue = phases.groupBy("client_name").pivot("phase", ["now", "early", "late"]).sum("revenue")
@@ -118,8 +118,8 @@ def budget_history_by_month(
     history = history or Warehouse.trial(spark).table("budget_history")
     history.replace(history.stage(budget_history(tables, settings)))
     revenue = (
-        tables["timelogs"]
-        .where(settings.budget_window.holds("log_date") & F.col("is_billable"))
+        tables.entries(settings.budget_window)
+        .where("is_billable")
         .groupBy("project_id", dates.month_start("log_date").alias("month_start"))
         .agg(F.sum(common.revenue()).alias("billable_revenue"))
     )

@@ -4,7 +4,7 @@ WITH logged AS (
     FROM timelogs WHERE minutes > 0
 ), days AS (
     SELECT user_id, full_name, DATE '2026-06-29' + unnest(range(107))::INTEGER AS day FROM people
-    WHERE is_deleted IS NOT TRUE AND user_id IN (SELECT user_id FROM user_minimums)
+    WHERE is_deleted IS NOT TRUE AND user_id IN (SELECT user_id FROM user_minimums WHERE min_bill > 0)
 ), runs AS (
     SELECT d.*, l.day IS NULL AS is_empty, count(l.day) OVER (PARTITION BY d.user_id ORDER BY d.day) AS run
     FROM days d LEFT JOIN logged l ON l.user_id = d.user_id AND l.day = d.day

@@ -18,21 +18,36 @@ MINUTES_A_DAY = 24 * 60
 def double_entered_time(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Work that a person entered more than once: the same day, project, task, length and text under several ids.
 
-    Unlike the copies that overlapping pages leave, these are in the tool itself, so no repair of
-    the warehouse removes them.
+    An entry is among the `repeated_entries`, and its hours are surplus, only if it starts together with
+    an equal one or while that still runs. Equal entries at other or unknown times may be separate
+    sittings, so a group of those alone is a `look_alike` without surplus. Unlike the copies that
+    overlapping pages leave, all these are in the tool itself, so no repair of the warehouse removes them.
     """
     work = ("user_id", "log_date", "project_id", "task_id", "minutes", "description")
     entries = common.worked_entries(open_tables(spark, source)).where(F.isnotnull("user_id"))
-    return (
+    starts = (
         entries.fillna({"description": ""})
+        .groupBy(*work, "timelog_id")
+        .agg(F.floor(F.unix_seconds(F.min("logged_at")) / 60).alias("start"))
+        .groupBy(*work, "start")
+        .agg(F.count("*").alias("entries"), F.min("timelog_id").alias("first"), F.max("timelog_id").alias("last"))
+    )
+    # With one row per minute, the window is no longer than a day however many entries it has.
+    previous_end = F.lag("start").over(Window.partitionBy(*work).orderBy("start")) + F.col("minutes")
+    repeats = F.when(F.isnull("start"), 0).when(F.col("start") < previous_end, F.col("entries"))
+    repeated = F.col("repeated_entries")
+    return (
+        starts.withColumn("repeats", repeats.otherwise(F.col("entries") - 1))
         .groupBy(*work)
         .agg(
-            F.count_distinct("timelog_id").alias("entries"),
-            F.min("timelog_id").alias("first_timelog_id"),
-            F.max("timelog_id").alias("last_timelog_id"),
+            F.sum("entries").alias("entries"),
+            F.min("first").alias("first_timelog_id"),
+            F.max("last").alias("last_timelog_id"),
+            F.sum("repeats").alias("repeated_entries"),
         )
         .where(F.col("entries") > 1)
-        .withColumn("surplus_hours", (F.col("entries") - 1) * F.col("minutes") / 60)
+        .withColumn("kind", F.when(repeated > 0, "repeated").otherwise("look_alike"))
+        .withColumn("surplus_hours", repeated * F.col("minutes") / 60)
     )
 
 
@@ -83,7 +98,7 @@ def overlapping_time(spark: SparkSession, source: Source, settings: Settings = D
 
 
 def timesheet_gaps(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Runs of `min_gap_days` or more working days on which someone with a minimum logged nothing, not even leave.
+    """Runs of `min_gap_days` or more working days without any time, of people with a billable minimum above 0.
 
     It covers the days that the weekly report shows as actual. There such days read as 0 hours, the
     same as days spent on unbillable work. A gap that reaches the last of them `is_ongoing`.
@@ -92,12 +107,11 @@ def timesheet_gaps(spark: SparkSession, source: Source, settings: Settings = DEF
     staff = (
         tables["people"]
         .where(~is_true("is_deleted"))
-        .join(tables["user_minimums"].select("user_id").distinct(), "user_id", "left_semi")
+        .join(tables["user_minimums"].where(F.col("min_bill") > 0).select("user_id").distinct(), "user_id", "left_semi")
     )
     day_no = F.col("day_no")
     logged = (
-        common.worked_entries(tables)
-        .where(calendar.window.holds("log_date"))
+        common.worked_entries(tables.during(calendar.window))
         .select("user_id", calendar.number_of("log_date").alias("day_no"))
         .where(day_no < calendar.elapsed)
         .distinct()

@@ -46,8 +46,8 @@ def timelog_join_coverage(spark: SparkSession, source: Source, settings: Setting
 def missing_task_top_projects(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten projects with the most entries on tasks that the warehouse lacks; usually a scope gap."""
     tables = open_tables(spark, source)
-    entries = tables["timelogs"].where(F.col("task_id").isNotNull())
-    per_task = entries.groupBy("task_id", "project_id").count()
+    entries = _time(tables).where(F.col("task_id").isNotNull())
+    per_task = entries.groupBy("task_id", "project_id").agg(F.sum("entries").alias("count"))
     missing = lookup(per_task, tables["tasks"].select("task_id"), "task_id", "left_anti", skew_from=entries)
     order = [F.desc("entries"), F.asc_nulls_last("project_id")]
     names = unique_projects(tables, F.col("name").alias("project_name"))
@@ -65,8 +65,21 @@ def unresolved_timelog_users(spark: SparkSession, source: Source, settings: Sett
     )
 
 
+def time_per_ids(tables: Tables, *more: Column) -> DataFrame:
+    """All time summed per project, task and person. Given under this name, it spares each audit its own scan."""
+    return _time(tables).groupBy("project_id", "task_id", "user_id").agg(*_sums(), *more)
+
+
+def _time(tables: Tables) -> DataFrame:
+    if (summed := tables.given("time_per_ids")) is not None:
+        return summed
+    return tables["timelogs"].withColumns({"entries": F.lit(1), "last_entry": F.col("log_date")})
+
+
+def _sums() -> list[Column]:
+    return [*(F.sum(name).alias(name) for name in ("entries", "minutes")), F.max("last_entry").alias("last_entry")]
+
+
 def _unmatched(tables: Tables, key: str, target: str) -> DataFrame:
-    per_id = tables["timelogs"].groupBy(key).agg(
-        F.count("*").alias("entries"), F.sum("minutes").alias("minutes"), F.max("log_date").alias("last_entry")
-    )
+    per_id = _time(tables).groupBy(key).agg(*_sums())
     return per_id.join(tables[target].select(key).distinct(), key, "left_anti")

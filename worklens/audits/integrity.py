@@ -80,12 +80,16 @@ def rate_fill(table: str, total_rows: int, populated: Mapping[str, int], setting
 def fill_rates(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How full the columns are that should always be, to catch a field that silently stopped loading.
 
-    An empty table has no rate, rather than a rate of 0.
+    An empty table has no rate, rather than a rate of 0. A table is not read if its `total_rows` and
+    `populated_counts` are given as NAME_populated.
     """
     tables = open_tables(spark, source)
 
     def measure(name: str) -> list[Fill]:
-        counts = tables[name].agg(F.count("*").alias("total_rows"), *aliased(populated_counts(name))).first()
+        counted = tables.given(f"{name}_populated")
+        if counted is None:
+            counted = tables[name].agg(F.count("*").alias("total_rows"), *aliased(populated_counts(name)))
+        counts = counted.first()
         return rate_fill(name, counts.total_rows, counts.asDict(), settings)
 
     measured = concurrently(spark, {name: partial(measure, name) for name in schemas.SYNCED})

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worklens.functions.dates import month_start
-from worklens.ingest.timelogs import Pull, in_own_window, list_pulls, newest_rolling_pull, pages_of, timelog_records
-from worklens.operators.frames import local_frame, union_all
+from worklens.functions.dates import month_start, months_through
+from worklens.ingest.timelogs import in_own_window, newest_rolling_pull, pages_of, timelog_records
+from worklens.operators.frames import union_all
 from worklens.operators.lookup import lookup
 from worklens.operators.picks import top_places
-from worklens.periods import merged
+from worklens.periods import DateWindow, merged
 from worklens.reports.common import archived_projects
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.pages import arrival, live
@@ -85,12 +82,12 @@ class Removals:
 def removed_entries_report(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """For each pull, how many stored entries of its window it lacks, and so would delete."""
     tables = open_tables(spark, source)
-    return _removals_of_all_pulls(spark, tables, settings).counts(tables, settings)
+    return _removals_of_all_pulls(tables, settings).counts(tables, settings)
 
 
 def removed_entries_top_projects(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """For each pull, the ten projects that would lose the most entries, as a place to start looking."""
-    return _removals_of_all_pulls(spark, open_tables(spark, source), settings).by_project()
+    return _removals_of_all_pulls(open_tables(spark, source), settings).by_project()
 
 
 def timelog_change_feed(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -102,7 +99,7 @@ def timelog_change_feed(spark: SparkSession, source: Source, settings: Settings
     """
     tables = open_tables(spark, source)
     pages, in_window = tables["timelog_pages"], settings.rolling_window.holds("log_date")
-    old = tables["timelogs"].where(in_window).select("timelog_id", *TRACKED_COLUMNS)
+    old = tables.entries(settings.rolling_window).select("timelog_id", *TRACKED_COLUMNS)
     new = live(timelog_records(pages_of(pages, newest_rolling_pull(pages)), settings)).where(in_window)
     is_old = F.col("arrived").isNull()
     versions = (
@@ -130,23 +127,20 @@ def timelog_change_feed(spark: SparkSession, source: Source, settings: Settings
     )
 
 
-def _removals_of_all_pulls(spark: SparkSession, tables: Tables, settings: Settings) -> Removals:
-    pulls = list_pulls(tables["timelog_pages"])
-    pulled = live(timelog_records(tables["timelog_pages"], settings)).where(in_own_window())
+def _removals_of_all_pulls(tables: Tables, settings: Settings) -> Removals:
+    pages = tables["timelog_pages"]
+    pulled = live(timelog_records(pages, settings)).where(in_own_window())
     # A row without an id makes a pull show up even if both it and its window are empty.
-    every_pull = local_frame(spark, [(pull.pull_id,) for pull in pulls], "pull_id bigint")
-    stored = stored_by_pull(tables, pulls)
-    return Removals.between(stored, union_all([pulled.select("pull_id", "timelog_id"), every_pull]))
+    ids = union_all([pulled.select("pull_id", "timelog_id"), pages.select("pull_id")])
+    return Removals.between(stored_by_pull(tables, pages), ids)
 
 
-def stored_by_pull(tables: Tables, pulls: Sequence[Pull], *more_columns: str) -> DataFrame:
+def stored_by_pull(tables: Tables, pulls: DataFrame, *more_columns: str) -> DataFrame:
     """Each stored entry once for every pull whose window holds it, matched by month rather than by range."""
-    stored = tables["timelogs"]
-    months = local_frame(
-        stored.sparkSession,
-        [(month, pull.pull_id, pull.window.start, pull.window.end) for pull in pulls for month in pull.window.months()],
-        "month date, pull_id bigint, window_start date, window_end date",
-    )
-    in_any = reduce(or_, [window.holds("log_date") for window in merged(pull.window for pull in pulls)], F.lit(False))
-    entries = stored.where(in_any).select("timelog_id", "project_id", "log_date", *more_columns)
+    days = months_through(F.col("window_start"), F.date_sub("window_end", 1))
+    windows = pulls.select("pull_id", "window_start", "window_end").distinct()
+    months = materialize(windows.withColumn("month", F.explode(days)))
+    needed = merged(DateWindow.month(month) for (month,) in months.select("month").distinct().collect())
+    stored = union_all(map(tables.entries, needed)) if needed else tables["timelogs"].where(F.lit(False))
+    entries = stored.select("timelog_id", "project_id", "log_date", *more_columns)
     return lookup(entries.withColumn("month", month_start("log_date")), months, "month", "inner").where(in_own_window())

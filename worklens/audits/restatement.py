@@ -9,7 +9,7 @@ from worklens import periods
 from worklens.audits.pulls import stored_by_pull
 from worklens.functions.dates import month_start
 from worklens.functions.numbers import total
-from worklens.ingest.timelogs import PULL_COLUMNS, in_own_window, list_pulls, timelog_records
+from worklens.ingest.timelogs import PULL_COLUMNS, in_own_window, timelog_records
 from worklens.operators.frames import union_all
 from worklens.reports import common
 from worklens.settings import DEFAULTS, Settings
@@ -37,7 +37,7 @@ def revenue_restatement(spark: SparkSession, source: Source, settings: Settings
 
     offered = live(timelog_records(tables["timelog_pages"], settings)).where(in_own_window())
     pulled = materialize(per_project(offered, "pulled", *PULL_COLUMNS))
-    replaced = stored_by_pull(tables, list_pulls(pulled), "minutes", "is_billable", "billable_rate")
+    replaced = stored_by_pull(tables, pulled, "minutes", "is_billable", "billable_rate")
     months = (
         union_all([pulled, per_project(replaced, "stored", "pull_id")])
         .join(common.unique_projects(tables, "client_name"), "project_id", "left")

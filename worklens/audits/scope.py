@@ -38,12 +38,16 @@ def scope_buckets(settings: Settings) -> dict[str, Column]:
 
 def task_scope_breakdown(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Pulled projects by status, quality of the archive date and scope, to show why tasks are skipped."""
+    return breakdown(project_records(open_tables(spark, source)), settings)
+
+
+def breakdown(projects: DataFrame, settings: Settings) -> DataFrame:
     bucket = F.coalesce(*[F.when(holds, name) for name, holds in scope_buckets(settings).items()])
     archived = F.col("archived_on").isNotNull()
     quality = F.when(archived, "real").when(F.col("has_archive_text"), "sentinel_or_invalid").otherwise("unset")
     status = F.coalesce(first_text(folded("status")), F.lit("(null)"))
     return (
-        live(project_records(open_tables(spark, source)))
+        live(projects)
         .groupBy(bucket.alias("scope_bucket"), status.alias("status"), quality.alias("archive_quality"))
         .agg(F.count("*").alias("record_count"), F.count_distinct("project_id").alias("project_count"))
     )

@@ -11,8 +11,8 @@ from worklens.functions.text import is_true
 from worklens.ingest.activities import ActivityField, activity_options, field_records, find_activity_field
 from worklens.operators.frames import union_all
 from worklens.operators.lookup import lookup
+from worklens.operators.picks import keep_greatest
 from worklens.reports.clients import has_budget_target
-from worklens.reports.common import unique_projects
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.tables import Source, Tables, open_tables
 
@@ -22,9 +22,9 @@ SEVERAL_PER_CLIENT = "several_per_client"
 
 
 def budget_findings(tables: Tables, settings: Settings) -> DataFrame:
-    """One row per budget setup finding and project."""
+    """One row per budget setup finding and project. A project that was pulled in two versions is judged by both."""
     budget = ("category_name", "budget_type", "budget_capacity", "archived_at")
-    projects = unique_projects(tables, F.col("name").alias("project_name"), "client_name", *budget)
+    projects = tables["projects"].select("project_id", F.col("name").alias("project_name"), "client_name", *budget)
     in_category, has_target = F.col("category_name").eqNullSafe(settings.budget_category), has_budget_target(settings)
     finding = (
         F.when(in_category & has_target, "with_target")
@@ -34,9 +34,11 @@ def budget_findings(tables: Tables, settings: Settings) -> DataFrame:
     own = projects.where(F.col("archived_at").isNull() & finding.isNotNull()).withColumn("finding", finding)
 
     targets = projects.where(in_category & has_target & (F.col("client_name") != ""))
-    doubled = targets.groupBy("client_name").count().where(F.col("count") > 1)
+    has_several = F.min("project_id") < F.max("project_id")
+    doubled = targets.groupBy("client_name").agg(has_several.alias("has_several")).where("has_several")
     several = lookup(targets, doubled, "client_name", "left_semi").withColumn("finding", F.lit(SEVERAL_PER_CLIENT))
-    return union_all([own, several]).select("finding", "project_id", "project_name", "client_name", "budget_type")
+    key, shown = ["finding", "project_id"], ["project_name", "client_name", "budget_type"]
+    return keep_greatest(union_all([own, several]).select(*key, *shown), key, F.struct(*shown))
 
 
 def warn_of_several_budgets(projects: int) -> None:

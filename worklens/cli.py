@@ -5,9 +5,10 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ from worklens.audits.scope import explain_task_scope, task_scope_breakdown
 from worklens.catalog import QUERIES
 from worklens.models.activity import suggest_missing_activity
 from worklens.models.effort import predict_task_effort
-from worklens.periods import parse_months
+from worklens.operators.frames import cached
+from worklens.periods import DateWindow, parse_months
 from worklens.plans import maintenance, publish, task_history
 from worklens.plans.backfill import run_backfill
 from worklens.plans.run import Run
@@ -79,15 +81,30 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command)
         return sub
 
+    def add_reading_options(sub: argparse.ArgumentParser) -> None:
+        sub.add_argument("--output", help=helps["output"])
+        day = {"type": date.fromisoformat, "metavar": "DATE"}
+        sub.add_argument("--since", **day, default=date.min, help="open only the time entries from this date on")
+        sub.add_argument("--before", **day, default=date.max, help="open only the time entries before this date")
+
     shrink = {"action": "store_true", "help": "accept a table that shrinks by more than half"}
-    add("sync", sync, "input", "warehouse").add_argument("--allow-shrink", **shrink)
-    add("backfill", backfill, "input", "warehouse").add_argument("months", type=_month_list, help="YYYY-MM,YYYY-MM,...")
-    add("publish", publish_reports, "input", "warehouse")
+    unpulled = {"action": "store_true", "help": "empty the dates of a window that its pull didn't ask for"}
+    scheduled = add("sync", sync, "input", "warehouse")
+    scheduled.add_argument("--allow-shrink", **shrink)
+    scheduled.add_argument("--allow-unpulled", **unpulled)
+
+    reload = add("backfill", backfill, "input", "warehouse")
+    reload.add_argument("months", type=_month_list, help="YYYY-MM,YYYY-MM,...")
+    reload.add_argument("--allow-unpulled", **unpulled)
+
+    add("publish", publish_reports, "input", "warehouse").add_argument(
+        "--count-rows", action="store_true", help="run each report over all history before publishing it"
+    )
     add("refresh-client-month", refresh_client_month, "warehouse")
     add("keep-history", keep_history, "input", "warehouse")
     add("learn", learn, "warehouse").add_argument("name", choices=list(MODELS))
-    add("explain-scope", explain_scope, "input")
-    add("check-landing", check_landing, "input")
+    add("explain-scope", explain_scope, "input").add_argument("--output", help=helps["output"])
+    add("check-landing", check_landing, "input").add_argument("--output", help=helps["output"])
     add("rebuild", rebuild, "warehouse")
     add("repair", repair, "warehouse")
     add("unused-folders", unused_folders, "warehouse")
@@ -100,22 +117,18 @@ def build_parser() -> argparse.ArgumentParser:
     ask.add_argument("name", choices=list(QUERIES), metavar="NAME", help=", ".join(QUERIES))
     ask.add_argument("--input", help=helps["input"])
     ask.add_argument("--warehouse", help="warehouse folder; without it, stored tables are read from the input")
-    ask.add_argument("--output", help=helps["output"])
+    add_reading_options(ask)
 
     run_sql = add("sql", sql, "warehouse")
     run_sql.add_argument("statement", help="Spark SQL over the tables and published reports")
-    run_sql.add_argument(
-        "--live", action="append", default=[], choices=list(publish.REPORTS), metavar="REPORT",
-        help="compute this report from the tables as they are now, instead of reading its published copy",
-    )
-    run_sql.add_argument("--output", help=helps["output"])
+    add_reading_options(run_sql)
 
     watch = add("stream", stream, "warehouse")
     watch.add_argument("name", choices=list(STREAMS))
     watch.add_argument("--feed", required=True, help="folder in which Parquet files land")
     watch.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     watch.add_argument("--every", help="interval such as '1 minute'; without it, stops once it has caught up")
-    watch.add_argument("--final", action="store_true", help="window_replace: also apply pulls that lack pages")
+    watch.add_argument("--final", action="store_true", help="window_replace: also apply pulls that aren't settled")
     return parser
 
 
@@ -131,11 +144,11 @@ def backfill(spark: SparkSession, options: argparse.Namespace, settings: Setting
 
 def publish_reports(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> bool:
     """Reload the activity lookup and publish all reports."""
-    return _report(publish.run_publish(_run(spark, options, settings)))
+    return _report(publish.run_publish(_run(spark, options, settings), count_rows=options.count_rows))
 
 
 def refresh_client_month(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> bool:
-    """Recompute the rolling window's months of the published client report."""
+    """Recompute the rolling window's months of the table stored_client_month."""
     publish.refresh_client_months(Warehouse(spark, options.warehouse), settings.rolling_window, settings)
     return True
 
@@ -163,8 +176,9 @@ def learn(spark: SparkSession, options: argparse.Namespace, settings: Settings)
 
 def explain_scope(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> bool:
     """Show which projects and tasks each candidate task scope covers."""
-    _show(task_scope_breakdown(spark, options.input, settings).orderBy(F.desc("record_count")))
-    _show(explain_task_scope(spark, options.input, settings))
+    breakdown = task_scope_breakdown(spark, options.input, settings)
+    _deliver(breakdown.orderBy(F.desc("record_count")), options.output and f"{options.output}/breakdown")
+    _deliver(explain_task_scope(spark, options.input, settings), options.output and f"{options.output}/scopes")
     return True
 
 
@@ -172,7 +186,8 @@ def check_landing(spark: SparkSession, options: argparse.Namespace, settings: Se
     """Show the paged requests that are incomplete or short, and fail if any is incomplete."""
     requests = page_completeness_audit(spark, options.input, settings)
     incomplete = ~F.col("is_complete")
-    _show(requests.where(incomplete | (F.col("shortfall") > 0)).orderBy("is_complete", F.desc("shortfall")))
+    faulty = requests.where(incomplete | (F.col("shortfall") > 0))
+    _deliver(faulty.orderBy("is_complete", F.desc("shortfall")), options.output)
     return requests.where(incomplete).isEmpty()
 
 
@@ -216,36 +231,49 @@ def unused_folders(spark: SparkSession, options: argparse.Namespace, settings: S
 def query(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> bool:
     """Run a report, audit, analysis or model."""
 
-    def open_table(name: str) -> DataFrame:
+    def home_of(name: str) -> Tables:
         if options.warehouse and name in schemas.WAREHOUSE:
-            return Warehouse(spark, options.warehouse).table(name).read()
+            return stored
         if not options.input:
             raise SystemExit(f"{options.name} reads {name}; give --input")
-        return open_tables(spark, options.input)[name]
+        return open_tables(spark, options.input)
 
-    return _deliver(QUERIES[options.name](spark, Tables(open_table), settings), options.output)
+    stored = Warehouse(spark, options.warehouse).tables() if options.warehouse else None
+    tables = Tables(lambda name: home_of(name)[name], lambda window: home_of("timelogs").entries(window))
+    asked = tables.during(DateWindow(options.since, options.before))
+    _deliver(QUERIES[options.name](spark, asked, settings), options.output)
+    return True
 
 
 def sql(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> bool:
     """Run a SQL statement, in which the tables and published reports go by their names."""
     warehouse = Warehouse(spark, options.warehouse)
-    warehouse.register_views()
-    publish.register_live_reports(warehouse, settings, options.live)
-    return _deliver(spark.sql(options.statement), options.output)
+    tables = warehouse.tables().during(DateWindow(options.since, options.before))
+    mentioned = set(re.findall(r"\w+", options.statement.lower()))
+    for name in mentioned.intersection(warehouse.existing()):
+        tables[name].createOrReplaceTempView(name)
+    for name in mentioned.intersection(warehouse.report_names()):
+        publish.read_report(warehouse, name, settings.now, tables).createOrReplaceTempView(name)
+    _deliver(spark.sql(options.statement), options.output)
+    return True
 
 
 def stream(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> bool:
     """Run a streaming job; started again, it goes on where it stopped."""
     job = STREAMS[options.name](Warehouse(spark, options.warehouse), settings)
-    job.start(Feed(options.feed, options.files_per_batch), options.every).awaitTermination()
+    feed = Feed(options.feed, options.files_per_batch)
+    if options.every:
+        job.follow(feed, options.every)
+    else:
+        job.catch_up(feed)
     if options.final and isinstance(job, WindowReplace):
         job.apply_waiting_pulls()
     return True
 
 
 def _run(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> Run:
-    allow_shrink = getattr(options, "allow_shrink", False)
-    return Run(Warehouse(spark, options.warehouse), open_tables(spark, options.input), settings, allow_shrink)
+    overrides = {name: getattr(options, name, False) for name in ("allow_shrink", "allow_unpulled")}
+    return Run(Warehouse(spark, options.warehouse), open_tables(spark, options.input), settings, **overrides)
 
 
 def _report(summary: dict) -> bool:
@@ -253,16 +281,15 @@ def _report(summary: dict) -> bool:
     return summary["succeeded"]
 
 
-def _deliver(result: DataFrame, output: str | None) -> bool:
+def _deliver(result: DataFrame, output: str | None) -> None:
+    """Writes the whole result, or shows its first rows; either way, says how many there are."""
     if output:
         result.write.parquet(output)
+        print(f"{result.sparkSession.read.parquet(output).count()} rows written to {output}")
     else:
-        _show(result)
-    return True
-
-
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+        with cached(result):
+            result.show(SHOWN_ROWS, truncate=False)
+            print(f"{result.count()} rows in all; --output writes every one of them")
 
 
 def _month_list(text: str) -> str:

@@ -121,13 +121,17 @@ def reply_activities(tables: Tables, fields: DataFrame, activity: ActivityField
     return _labelled(values, fields, activity).select("task_id", "activity", "fetch_failed")
 
 
+def no_activities(spark: SparkSession) -> DataFrame:
+    return local_frame(spark, [], "task_id bigint, activity string")
+
+
 def task_activities(
     tables: Tables, sideloads: DataFrame, fields: DataFrame, activity: ActivityField | None
 ) -> tuple[str | None, DataFrame]:
     """Where the activities come from, and (task_id, activity) from there. Warns unless that is the sideload."""
     if activity is None:
         log.warning("no custom field has the activity field's name; tasks get no activity")
-        return None, local_frame(fields.sparkSession, [], "task_id bigint, activity string")
+        return None, no_activities(fields.sparkSession)
     if has_sideload(sideloads):
         return SIDELOAD, sideload_activities(sideloads, fields, activity)
     log.warning("the task pages have no sideload; using the per-task replies")

@@ -27,7 +27,6 @@ FIELDS = f"""
 """
 ENTRY_COLUMNS = [name for name in schemas.TIMELOGS.names if name != "synced_at"]
 PULL_COLUMNS = ("pull_id", "pull_mode", "window_start", "window_end")
-MAX_PULLS = 100_000
 
 
 @dataclass(frozen=True)
@@ -45,10 +44,7 @@ class Pull:
 
 def list_pulls(pages: DataFrame) -> list[Pull]:
     """The pulls in a landing, oldest first. Their number follows the schedule, not the data volume."""
-    rows = pages.select(*PULL_COLUMNS).distinct().orderBy("pull_id").limit(MAX_PULLS + 1).collect()
-    if len(rows) > MAX_PULLS:
-        raise ValueError(f"the landing holds more than {MAX_PULLS} pulls; process it in parts")
-    return [Pull.from_row(row) for row in rows]
+    return [Pull.from_row(row) for row in sorted(pages.select(*PULL_COLUMNS).distinct().collect())]
 
 
 def newest_pull(pages: DataFrame) -> Pull | None:
@@ -69,7 +65,7 @@ def pages_of(pages: DataFrame, pull: Pull | None) -> DataFrame:
     return pages.where(F.col("pull_id") == pull.pull_id if pull else F.lit(False))
 
 
-def timelog_records(pages: DataFrame, settings: Settings) -> DataFrame:
+def timelog_records(pages: DataFrame, settings: Settings, paging: bool = False) -> DataFrame:
     """Every record of every pull as a typed entry. Deleted records count as such even without a date.
 
     `carries_tag` looks for the out-of-scope tag in both forms of the tag list. It is the second
@@ -113,7 +109,7 @@ def timelog_records(pages: DataFrame, settings: Settings) -> DataFrame:
         DELETED: record["deleted"] | (record["deletedAt"] != ""),
         NO_DATE: log_date.isNull(),
     }
-    return read_records(pages, "timelogs", FIELDS, columns, fates, keep=(*PULL_COLUMNS, "fetched_at"))
+    return read_records(pages, "timelogs", FIELDS, columns, fates, keep=(*PULL_COLUMNS, "fetched_at"), paging=paging)
 
 
 def confined(records: DataFrame, inside: Column) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -58,6 +59,20 @@ def cached(*frames: DataFrame) -> Iterator[tuple[DataFrame, ...]]:
             frame.unpersist()
 
 
+class Shared:
+    """Results that several threads need, each computed by the first to ask. A failure is not remembered."""
+
+    def __init__(self) -> None:
+        self._turns: dict[str, Lock] = {}
+        self._results: dict[str, object] = {}
+
+    def once(self, name: str, compute: Callable[[], T]) -> T:
+        with self._turns.setdefault(name, Lock()):
+            if name not in self._results:
+                self._results[name] = compute()
+            return self._results[name]
+
+
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submits independent Spark actions side by side, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -15,8 +15,9 @@ from worklens.ingest.timelogs import newest_backfill_pull
 from worklens.operators.frames import concurrently, local_frame, union_all
 from worklens.periods import DateWindow, parse_months
 from worklens.plans import stages
+from worklens.plans.findings import audit_warehouse, join_gap
 from worklens.plans.run import SUCCESS, Run, Stage, raise_on_error
-from worklens.plans.sync import history_audits, trial_run
+from worklens.plans.sync import trial_run
 from worklens.settings import DEFAULTS, Settings
 
 SAMPLE_MONTHS = "2026-05, 2026-03,2025-12,2026-03,,2025-11"
@@ -27,7 +28,7 @@ MONTH_REPORT = (
 
 
 def prepare_month(run: Run, month: date) -> stages.Prepared:
-    """Stages the newest backfill pull that starts with the month; no such pull means no records."""
+    """Stages the newest backfill pull that starts with the month."""
     return stages.prepare_window(run, DateWindow.month(month), partial(newest_backfill_pull, month=month))
 
 
@@ -48,7 +49,7 @@ def run_backfill(run: Run, months: str) -> dict:
         "backfill",
         all(stage.status == SUCCESS for stage in done.values()),
         months={label: asdict(stage) for label, stage in done.items()},
-        audits=history_audits(run, with_users=False),
+        **audit_warehouse(run, [join_gap]),
     )
 
 

@@ -1,19 +1,21 @@
 """Recovery drills: real runs in a scratch warehouse that show, on a firm's own data, what readers see
-when a sync is killed or two jobs overlap."""
+when a sync is killed, two jobs overlap or syncs stop."""
 
 from __future__ import annotations
 
 from contextlib import suppress
 from dataclasses import asdict, replace
-from datetime import date
+from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens import schemas
-from worklens.operators.frames import concurrently, union_all
+from worklens.operators.frames import concurrently, local_frame, union_all
 from worklens.plans.backfill import prepare_month
 from worklens.plans.maintenance import monthly_totals
+from worklens.plans.publish import read_report, run_publish, with_shared_totals
 from worklens.plans.run import Run, raise_on_error
 from worklens.plans.sync import prepare_rolling_window, run_sync, trial_run
 from worklens.settings import DEFAULTS, Settings
@@ -21,6 +23,8 @@ from worklens.sources.tables import open_tables
 from worklens.storage.warehouse import Warehouse
 
 SAMPLE_MONTH = date(2026, 3, 1)
+HOURS_COLUMNS = ("hours", "logged_hours", "total_hours", "hours_since_sync")
+READINGS = "phase string, report_name string, row_count bigint, hours double, is_stale boolean"
 
 
 class Killed(BaseException):
@@ -65,6 +69,36 @@ def overlapping_sync_and_backfill(
     return monthly_totals(sync.warehouse.table("timelogs").read(), fresh_rows=fresh)
 
 
+def reports_follow_sync(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publishes once, then reads every report by name: at once, after a sync, and an hour after it went stale.
+
+    Returns each report's rows and hours in each phase. Nobody publishes again, and the readers share
+    nothing with the runs but the warehouse folder.
+    """
+    publishing = trial_run(spark, folder, settings, *schemas.WAREHOUSE)
+    path, later = publishing.warehouse.folder.path, settings.now + timedelta(hours=settings.stale_hours + 1)
+    run_publish(publishing)
+    readings = _report_figures(Warehouse(spark, path), "published", settings.now)
+    syncing = Run(Warehouse(spark, path), publishing.landing, settings, allow_unpulled=publishing.allow_unpulled)
+    raise_on_error(run_sync(syncing)["stages"])
+    readings += _report_figures(Warehouse(spark, path), "synced", settings.now)
+    readings += _report_figures(Warehouse(spark, path), "later", later)
+    return local_frame(spark, readings, READINGS)
+
+
+def _report_figures(warehouse: Warehouse, phase: str, now: datetime) -> list[tuple]:
+    tables = with_shared_totals(warehouse.tables())
+
+    def figures(name: str) -> tuple:
+        report = read_report(warehouse, name, now, tables)
+        hours = next((F.sum(column) for column in HOURS_COLUMNS if column in report.columns), F.lit(None))
+        is_stale = F.bool_or("is_stale") if "is_stale" in report.columns else F.lit(None)
+        return phase, name, *report.agg(F.count("*"), hours, is_stale).first()
+
+    jobs = {name: partial(figures, name) for name in warehouse.report_names()}
+    return list(concurrently(warehouse.spark, jobs).values())
+
+
 def _table_figures(warehouse: Warehouse, phase: str, settings: Settings) -> DataFrame:
     """Figures of the tables at their present versions, which later commits don't alter."""
     return union_all(

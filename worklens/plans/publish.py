@@ -1,41 +1,52 @@
-"""Loading the hand-edited activity lookup, and publishing the reports over the warehouse."""
+"""Loading the hand-edited activity lookup, and publishing the reports over the warehouse.
+
+A published report is a definition, not a copy: its name and the settings that it was published with.
+It is resolved when read, over the tables as they then stand and with the reader's instant as now. So
+readers see every sync without another publish, and freshness turns stale by itself when syncs stop.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict
+from collections.abc import Mapping
+from dataclasses import asdict, replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens import schemas
-from worklens.operators.frames import cached, concurrently, local_frame, side_by_side
+from worklens.operators.frames import cached, concurrently, local_frame, side_by_side, union_all
 from worklens.periods import DateWindow
-from worklens.plans.run import EXAMPLES, SUCCESS, Run, as_records, raise_on_error
+from worklens.plans.run import SUCCESS, Run, raise_on_error
 from worklens.plans.sync import prepare_rolling_window, trial_run
 from worklens.reports import clients, detail, exceptions, freshness, staff
-from worklens.reports.common import Report
+from worklens.reports.common import Report, minutes_per_task
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.lookup_files import csv_lines, typed_rows, violations
 from worklens.sources.tables import Tables
 from worklens.storage.guards import guarded_replace
+from worklens.storage.scratch import materialize
 from worklens.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 OK, FAILED = "ok", "failed"
 
-# Reports of the second wave read the published reports of the first.
-REPORT_WAVES: Sequence[Sequence[Report]] = (
-    (
+# Each report comes after those that it builds on.
+REPORTS: Mapping[str, Report] = {
+    report.__name__: report
+    for report in (
         detail.timelog_detail,
         detail.task_review,
         detail.project_detail,
         clients.client_month,
+        clients.client_activity_analysis,
         staff.user_minimum_targets,
         staff.user_daily_billable_hours,
+        staff.user_weekly_billable_hours,
+        staff.user_daily_time_split,
         exceptions.exception_missing_activity_with_time,
         exceptions.exception_missing_activity_no_time,
         exceptions.exception_missing_estimate,
@@ -44,84 +55,111 @@ REPORT_WAVES: Sequence[Sequence[Report]] = (
         exceptions.exception_recurring_compliance,
         exceptions.exception_time_without_task,
         freshness.data_freshness,
-    ),
-    (clients.client_activity_analysis, staff.user_weekly_billable_hours, staff.user_daily_time_split),
-)
-REPORTS = {report.__name__: report for wave in REPORT_WAVES for report in wave}
+    )
+}
 
 
 def load_lookup(run: Run, files: DataFrame) -> dict:
     """Offers CSV files to the activity lookup in name order, so that it ends as the last valid one.
 
-    All are validated before anything is written. The rules that each refused file breaks go to
-    quarantine, and the first few into the result.
+    All are validated before anything is written. Every rule that a refused file breaks is logged and
+    stored; the result has the number of such files and the folder with their reasons.
     """
-    with cached(csv_lines(files)) as (lines,), cached(violations(lines)) as (broken,):
-        broken.write.parquet(run.warehouse.quarantine_path(run.run_id, "activity_groups"))
-        refusals = as_records(broken.orderBy(F.desc("file_name"), "rule").limit(EXAMPLES))
-        chosen = files.join(broken, "file_name", "left_anti").agg(F.max("file_name")).first()[0]
-        for refusal in refusals:
-            log.warning("%(file_name)s is refused: %(rule)s (%(violations)d)", refusal)
+    path = run.warehouse.quarantine_path(run.run_id, "activity_groups")
+    with cached(csv_lines(files)) as (lines,):
+        found = violations(lines)
+        found.write.parquet(path)
+        broken = run.spark.read.schema(found.schema).parquet(path)
+        for refusal in broken.toLocalIterator():
+            log.warning("%(file_name)s is refused: %(rule)s (%(violations)d)", refusal.asDict())
+        verdicts = union_all([files.select("file_name"), broken]).groupBy("file_name").agg(F.count("rule").alias("n"))
+        is_valid = F.col("n") == 0
+        chosen, refused = verdicts.agg(F.max(F.when(is_valid, F.col("file_name"))), F.count_if(~is_valid)).first()
         if chosen is not None:
             rows = typed_rows(lines.where(F.col("file_name") == chosen))
             guarded_replace(run.warehouse.table("activity_groups"), rows, schemas.ACTIVITY_GROUPS, allow_shrink=True)
-    return {"status": FAILED if chosen is None else OK, "loaded_file": chosen, "refusals": refusals}
-
-
-def publish_report(warehouse: Warehouse, report: Report, tables: Tables, settings: Settings) -> dict:
-    """Replaces one published report. If it fails, readers keep its previous version."""
-    try:
-        table = warehouse.report(report.__name__)
-        load = table.stage(report(warehouse.spark, tables, settings))
-        table.replace(load)
-        return {"status": OK, "row_count": load.rows}
-    except Exception as error:
-        log.exception("report %s failed", report.__name__)
-        return {"status": FAILED, "row_count": None, "reason": str(error)}
+    status = FAILED if chosen is None else OK
+    return {"status": status, "loaded_file": chosen, "refused_files": {"count": refused, "path": path}}
 
 
-def run_publish(run: Run, waves: Sequence[Sequence[Report]] = REPORT_WAVES) -> dict:
+def run_publish(run: Run, reports: Mapping[str, Report] = REPORTS, count_rows: bool = False) -> dict:
     """Reloads the lookup from its newest file, publishes every report and returns the summary.
 
-    All reports read the same versions of the tables, whatever a sync does meanwhile. Published
-    reports that are no longer defined are listed but not dropped, since someone may still read them.
+    Each report must first resolve against the tables, which reads no time entries. With `count_rows`, its
+    rows are counted over all history instead. One that fails keeps its previous definition. Published
+    reports that are no longer defined are listed but not dropped.
     """
     warehouse = run.warehouse
     warehouse.prepare(schemas.WAREHOUSE)
-    try:
-        lookup = load_lookup(run, run.landing["reference_files"].orderBy(F.desc("file_name")).limit(1))
-    except Exception as error:
-        log.exception("the activity lookup could not be loaded")
-        lookup = {"status": FAILED, "reason": str(error)}
-    lookup["row_count"] = warehouse.table("activity_groups").count()
-
-    readable = {name: warehouse.table(name).read() for name in schemas.WAREHOUSE}
-    results: dict[str, dict] = {}
-    for wave in waves:
-        tables = Tables(**readable)
-        jobs = {report.__name__: partial(publish_report, warehouse, report, tables, run.settings) for report in wave}
-        done = concurrently(run.spark, jobs)
-        readable |= {name: warehouse.report(name).read() for name, result in done.items() if result["status"] == OK}
-        results |= done
-
-    if undefined := sorted(set(warehouse.report_names()) - set(results)):
-        log.warning("published but no longer defined, and so going stale: %s", ", ".join(undefined))
+
+    def reload_lookup() -> dict:
+        try:
+            outcome = load_lookup(run, run.landing["reference_files"].orderBy(F.desc("file_name")).limit(1))
+        except Exception as error:
+            log.exception("the activity lookup could not be loaded")
+            outcome = {"status": FAILED, "reason": str(error)}
+        return outcome | {"row_count": warehouse.table("activity_groups").count()}
+
+    def tried_tables() -> Tables:
+        no_dates = DateWindow(run.settings.today, run.settings.today)
+        return with_shared_totals(warehouse.tables()) if count_rows else warehouse.tables().during(no_dates)
+
+    def try_out(name: str) -> dict:
+        try:
+            rows = reports[name](run.spark, run.shared.once("tried_tables", tried_tables), run.settings)
+            return {"status": OK, "row_count": rows.count() if count_rows else None}
+        except Exception as error:
+            log.exception("report %s failed", name)
+            return {"status": FAILED, "row_count": None, "reason": str(error)}
+
+    lookup = reload_lookup()
+    results = concurrently(run.spark, {name: partial(try_out, name) for name in reports})
+    definition = {"run_id": run.run_id, "settings": run.settings.to_mapping()}
+    for name in reports:
+        if results[name]["status"] == OK:
+            warehouse.report_definitions(name).update(lambda *_: definition)
+
+    if undefined := sorted(set(warehouse.report_names()) - set(reports)):
+        log.warning("published but no longer defined: %s", ", ".join(undefined))
     succeeded = all(result["status"] == OK for result in (lookup, *results.values()))
     return run.finish("publish", succeeded, activity_groups=lookup, reports=results, undefined_reports=undefined)
 
 
-def register_live_reports(warehouse: Warehouse, settings: Settings, names: Iterable[str] = tuple(REPORTS)) -> None:
-    """Makes reports readable by name in this session's SQL as views of the newest tables, without publishing."""
-    tables = warehouse.tables()
-    for name in names:
-        REPORTS[name](warehouse.spark, tables, settings).createOrReplaceTempView(name)
+def with_shared_totals(tables: Tables) -> Tables:
+    """For reading many reports at once: sums the time per task, which four of them need, a single time."""
+    return tables.replacing(minutes_per_task=materialize(minutes_per_task(tables)))
+
+
+def read_report(
+    warehouse: Warehouse,
+    name: str,
+    now: datetime,
+    tables: Tables | None = None,
+    reports: Mapping[str, Report] = REPORTS,
+) -> DataFrame:
+    """A published report as it stands at `now`.
+
+    Pass the warehouse's `tables` to read several reports over the same versions, or `tables.during(window)`
+    to have only those dates' entries opened and joined.
+    """
+    _, definition = warehouse.report_definitions(name).latest()
+    if definition is None or name not in reports:
+        raise LookupError(f"{name} is not a published report that this version of the library defines")
+    settings = replace(Settings.from_mapping(definition["settings"]), now=now)
+    return reports[name](warehouse.spark, tables or warehouse.tables(), settings)
 
 
 def refresh_client_months(warehouse: Warehouse, window: DateWindow, settings: Settings) -> None:
-    """Recomputes the published client report for the whole months of a window, reading only their entries."""
-    tables = warehouse.tables().replacing(timelogs=warehouse.table("timelogs").read(window))
-    report = warehouse.report("client_month")
-    report.replace_windows([window], report.stage(clients.client_month(warehouse.spark, tables, settings)).parts)
+    """Keeps the table `stored_client_month`, a copy of the client report for those who read it often.
+
+    It is computed whole the first time. After that, only the window's months are, from their entries alone.
+    """
+    stored, tables = warehouse.table("stored_client_month"), warehouse.tables()
+    if stored.current() is None:
+        stored.replace(stored.stage(clients.client_month(warehouse.spark, tables, settings)))
+    else:
+        months = clients.client_month(warehouse.spark, tables.during(window), settings)
+        stored.replace_windows([window], stored.stage(months).parts)
 
 
 def load_reference_table(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -134,7 +172,7 @@ def load_reference_table(spark: SparkSession, folder: str, settings: Settings =
 
 def publish_reports(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trial of publishing: the status of the lookup and of each report, and the rows that readers get."""
-    summary = run_publish(trial_run(spark, folder, settings, *schemas.WAREHOUSE))
+    summary = run_publish(trial_run(spark, folder, settings, *schemas.WAREHOUSE), count_rows=True)
     objects = {"activity_groups": summary["activity_groups"], **summary["reports"]}
     rows = [(name, result["status"], result["row_count"]) for name, result in objects.items()]
     return local_frame(spark, rows, "object_name string, status string, row_count bigint")
@@ -143,14 +181,10 @@ def publish_reports(spark: SparkSession, folder: str, settings: Settings = DEFAU
 def refresh_client_month(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trial of carrying a new pull through to the stored client report; returns the whole report after it."""
     run = trial_run(spark, folder, settings, "timelogs", "projects")
-    report = run.warehouse.report("client_month")
-
-    def publish() -> None:
-        report.replace(report.stage(clients.client_month(spark, run.warehouse.tables(), settings)))
-
-    _, prepared = side_by_side(spark, publish, partial(prepare_rolling_window, run))
+    refresh = partial(refresh_client_months, run.warehouse, settings.rolling_window, settings)
+    _, prepared = side_by_side(spark, refresh, partial(prepare_rolling_window, run))
     stage = prepared.commit()
     raise_on_error({"timelogs": asdict(stage)})
     if stage.status == SUCCESS:
-        refresh_client_months(run.warehouse, settings.rolling_window, settings)
-    return report.read()
+        refresh()
+    return run.warehouse.table("stored_client_month").read()

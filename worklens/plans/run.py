@@ -10,9 +10,9 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from worklens.operators.frames import concurrently
+from worklens.operators.frames import Shared, concurrently
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.tables import Tables
 from worklens.storage.guards import RefusedLoad
@@ -21,13 +21,14 @@ from worklens.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 SUCCESS, FAILED, SKIPPED = "success", "failed", "skipped"
-EXAMPLES = 20
 
 
 @dataclass(frozen=True)
 class Run:
     """One execution of a job, from `landing` into `warehouse`.
 
+    `allow_shrink` accepts a table that shrinks by more than half, and `allow_unpulled` lets a window
+    be replaced by a pull that didn't ask for all its dates, which empties the others.
     `before_commit` is called with a table's name when its new rows are staged and checked, as the
     last chance to stop without changing it.
     """
@@ -36,9 +37,11 @@ class Run:
     landing: Tables
     settings: Settings = DEFAULTS
     allow_shrink: bool = False
+    allow_unpulled: bool = False
     before_commit: Callable[[str], None] = lambda table: None
     started_at: datetime = field(default_factory=partial(datetime.now, UTC))
     token: str = field(default_factory=lambda: uuid.uuid4().hex[:8])
+    shared: Shared = field(default_factory=Shared, init=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -117,17 +120,3 @@ def run_checks(spark: SparkSession, checks: Mapping[str, Callable[[], object]])
 def as_records(figures: DataFrame) -> list[dict]:
     """The rows of an audit that returns a fixed handful of them, for the summary."""
     return [row.asDict() for row in figures.collect()]
-
-
-def digest(findings: DataFrame, *order: Column | str, warning: str | None = None) -> dict:
-    """The number of findings and the first few, for the summary; the audit itself lists them all."""
-    examples = as_records(findings.orderBy(*order).limit(EXAMPLES))
-    count = len(examples) if len(examples) < EXAMPLES else findings.count()
-    if count and warning:
-        log.warning("%d %s", count, warning)
-    return {"count": count, "examples": examples}
-
-
-def counts_by(rows: DataFrame, label: str) -> dict[str, int]:
-    """Row counts by a column with a fixed set of labels."""
-    return dict(rows.groupBy(label).count().collect())

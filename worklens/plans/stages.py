@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,17 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worklens import schemas
-from worklens.audits import landing, pulls, scope, setup
+from worklens.audits import landing, pulls, scope
 from worklens.audits.integrity import populated_counts, rate_fill
 from worklens.ingest import activities, people, projects, tasks, timelogs
 from worklens.ingest.parsed import Parsed, parse_once
 from worklens.ingest.timelogs import Pull
 from worklens.operators.frames import side_by_side, union_all
 from worklens.periods import DateWindow
-from worklens.plans.run import SKIPPED, SUCCESS, Run, Stage, as_records, counts_by, digest, isolated, run_checks
+from worklens.plans.run import SKIPPED, SUCCESS, Run, Stage, as_records, isolated, run_checks
 from worklens.sources.pages import FATES, LIVE, NO_ID, NO_PROJECT_ID, has_fate, rejects, trace_unless
-from worklens.sources.tables import Tables
-from worklens.storage.guards import RefusedLoad, check_full_load, check_window_load
+from worklens.storage.guards import RefusedLoad, UnpulledDates, check_full_load, check_window_load
 from worklens.storage.scratch import materialize_counting
 from worklens.storage.table import ALL_DATES, Load
 
@@ -67,13 +67,29 @@ class Prepared:
         return Stage(SKIPPED, reason)
 
 
+def pulled_projects(run: Run) -> Parsed:
+    """The landed projects records, which the run parses once for both loads and for its findings."""
+    return run.shared.once(
+        "projects", lambda: parse_once(projects.project_records(run.landing), **scope.scope_buckets(run.settings))
+    )
+
+
+def pulled_fields(run: Run) -> tuple[Parsed, activities.ActivityField | None]:
+    """The landed custom fields, and the one among them that holds activities."""
+
+    def read() -> tuple[Parsed, activities.ActivityField | None]:
+        fields = parse_once(activities.field_records(run.landing))
+        return fields, activities.find_activity_field(fields.records, run.settings)
+
+    return run.shared.once("fields", read)
+
+
 def prepare_projects(run: Run) -> Prepared:
     """Stages a new projects table."""
     with isolated("projects") as stage:
-        buckets = scope.scope_buckets(run.settings)
         pulled, budgets, *_ = parsed = side_by_side(
             run.spark,
-            lambda: parse_once(projects.project_records(run.landing), **buckets),
+            partial(pulled_projects, run),
             lambda: parse_once(projects.budget_records(run.landing), junk_amounts=F.col("has_junk_amount")),
             lambda: parse_once(projects.category_records(run.landing)),
             lambda: parse_once(projects.company_records(run.landing)),
@@ -82,8 +98,7 @@ def prepare_projects(run: Run) -> Prepared:
         load = _stage(run, "projects", rows, **{name: F.count(name) for name in RESOLVED_COLUMNS})
         checks = {
             "name_resolution": lambda: {f"with_{name}": load.figures[name] for name in RESOLVED_COLUMNS},
-            "task_scope": lambda: {bucket: pulled.counts[bucket] for bucket in buckets},
-            "budget_setup": lambda: _budget_setup(run, load),
+            "task_scope": lambda: {bucket: pulled.counts[bucket] for bucket in scope.scope_buckets(run.settings)},
             "junk_amounts": lambda: _junk_amounts(budgets, "budgets"),
         }
         _inspect(run, stage, load, parsed, checks)
@@ -92,46 +107,43 @@ def prepare_projects(run: Run) -> Prepared:
 
 
 def prepare_tasks(run: Run) -> Prepared:
-    """Stages a new tasks table, with the tasks of the projects that this landing puts in scope."""
+    """Stages a new tasks table, with the tasks of the projects that this landing puts in scope.
+
+    If their activities cannot be read, the tasks are staged without, and `activity_error` says why.
+    """
 
     def read_scope() -> tuple[DataFrame, dict[str, int]]:
-        in_scope = projects.task_scope(projects.project_records(run.landing), run.settings)
+        in_scope = projects.task_scope(pulled_projects(run).records, run.settings)
         return materialize_counting(in_scope, projects_in_scope=F.lit(True))
 
-    def read_fields() -> tuple[Parsed, activities.ActivityField | None]:
-        fields = parse_once(activities.field_records(run.landing))
-        return fields, activities.find_activity_field(fields.records, run.settings)
+    def read_fields_ahead() -> None:
+        with suppress(Exception):
+            pulled_fields(run)
 
-    def read_tasks() -> Parsed:
-        return parse_once(tasks.task_records(run.landing))
+    def stage_with(labels: DataFrame) -> Load:
+        rows = tasks.task_rows(pulled.records, in_scope, labels, run.settings)
+        figures = {"versions": F.sum("versions"), "deleted": F.count_if("is_deleted"), "labelled": F.count("activity")}
+        return _stage(run, "tasks", rows, **figures)
 
     with isolated("tasks") as stage:
-        (in_scope, counts), (fields, field), pulled = side_by_side(run.spark, read_scope, read_fields, read_tasks)
-        if not counts["projects_in_scope"]:
-            raise RefusedLoad("tasks", "an empty project scope", 0, run.warehouse.table("tasks").count())
-        source, labels = activities.task_activities(run.landing, pulled.records, fields.records, field)
-        load = _stage(
-            run,
-            "tasks",
-            tasks.task_rows(pulled.records, in_scope, labels, run.settings),
-            versions=F.sum("versions"),
-            deleted=F.count_if("is_deleted"),
-            with_activity=F.count("activity"),
+        (in_scope, notes), pulled, _ = side_by_side(
+            run.spark, read_scope, lambda: parse_once(tasks.task_records(run.landing)), read_fields_ahead
         )
-        new = run.warehouse.tables().replacing(tasks=load.read())
-        checks = {
-            "outcomes": lambda: _task_outcomes(pulled, load),
-            "unmapped_activities": lambda: digest(
-                setup.unmapped_labels(new, fields.records, field), "activity", warning="activities have no group"
-            ),
-            "activity_color_drift": lambda: digest(
-                setup.color_drift(new, fields.records, field), "activity", warning="activities have changed colour"
-            ),
-        }
+        if not notes["projects_in_scope"]:
+            raise RefusedLoad("tasks", "an empty project scope", 0, run.warehouse.table("tasks").count())
+        try:
+            fields, field = pulled_fields(run)
+            source, labels = activities.task_activities(run.landing, pulled.records, fields.records, field)
+            load, parsed = stage_with(labels), [pulled, fields]
+        except Exception as error:
+            log.warning("the activities could not be read, so tasks are loaded without: %s", error)
+            source, notes["activity_error"] = None, str(error)
+            load, parsed = stage_with(activities.no_activities(run.spark)), [pulled]
+        checks = {"outcomes": lambda: _task_outcomes(pulled, load)}
         if source == activities.PER_TASK_REPLIES:
             checks["failed_fetches"] = labels.where("fetch_failed").count
-        _inspect(run, stage, load, [pulled, fields], checks)
-        stage.checks |= {**counts, "activity_source": source, "tasks_with_activity": load.figures["with_activity"]}
+        _inspect(run, stage, load, parsed, checks)
+        stage.checks |= {**notes, "activity_source": source, "tasks_with_activity": load.figures["labelled"]}
         return _guarded(run, stage, load)
     return Prepared(run, stage)
 
@@ -155,6 +167,7 @@ def prepare_window(run: Run, window: DateWindow, choose_pull: Callable[[DataFram
     with isolated(f"timelogs {window}") as stage:
         all_pages = run.landing["timelog_pages"]
         pull = choose_pull(all_pages)
+        _check_dates(run, stage, window, pull)
         records = timelogs.timelog_records(timelogs.pages_of(all_pages, pull), run.settings)
         rows = timelogs.confined(records, window.holds("log_date")).withColumn("synced_at", F.lit(run.settings.now))
         figures = {
@@ -165,11 +178,9 @@ def prepare_window(run: Run, window: DateWindow, choose_pull: Callable[[DataFram
         load = run.warehouse.table("timelogs").stage(rows, schemas.TIMELOGS, figures=figures, aside=trace_unless(LIVE))
         checks = {
             "removed_entries": lambda: _removed_entries(run, window, load),
-            "dates_not_pulled": lambda: _dates_not_pulled(window, pull),
             "out_of_scope_tag": lambda: _tag_cross_check(load),
         }
         _inspect(run, stage, load, [Parsed(load.set_aside(), load.figures)], checks, window)
-        stage.checks["pull_id"] = pull and pull.pull_id
         check_window_load(load, window, stage.rows_before)
         return Prepared(run, stage, load, window)
     return Prepared(run, stage)
@@ -187,12 +198,13 @@ def _inspect(
     The first of `parsed` is the stage's own endpoint; the others are those that it looks things up in.
     """
     name = load.table.name
-    rows_stored, stage.checks, _ = side_by_side(
+    rows_stored, results, _ = side_by_side(
         run.spark,
         partial(load.table.count, window),
         partial(run_checks, run.spark, checks),
         partial(_quarantine, run, name if window == ALL_DATES else f"{name}-{window.start}", parsed),
     )
+    stage.checks |= results
     stage.rows_before = stage.rows_after = rows_stored
     stage.fates, stage.rows_pulled = parsed[0].fates, parsed[0].rows_pulled
     fills = rate_fill(name, load.rows, load.figures, run.settings)
@@ -218,12 +230,6 @@ def _junk_amounts(parsed: Parsed, endpoint: str) -> int:
     return count
 
 
-def _budget_setup(run: Run, load: Load) -> dict[str, int]:
-    counts = counts_by(setup.budget_findings(Tables(projects=load.read()), run.settings), "finding")
-    setup.warn_of_several_budgets(counts.get(setup.SEVERAL_PER_CLIENT, 0))
-    return counts
-
-
 def _task_outcomes(pulled: Parsed, load: Load) -> dict[str, int]:
     """The figures of `task_drop_accounting`, from what the load has counted anyway."""
     in_scope = load.figures["versions"] or 0
@@ -256,12 +262,16 @@ def _removed_entries(run: Run, window: DateWindow, load: Load) -> dict | None:
     return report
 
 
-def _dates_not_pulled(window: DateWindow, pull: Pull | None) -> list[list[str]]:
-    """Parts of the window that the pull never asked for, as when it is stale or `months_back` was raised."""
+def _check_dates(run: Run, stage: Stage, window: DateWindow, pull: Pull | None) -> None:
+    """Refuses a window with dates that the pull never asked for, as when it is stale or `months_back` was raised."""
     gaps = window.minus(pull.window) if pull else [window]
-    if pull and gaps:
-        log.warning("pull %d did not ask for %s; loading it empties those dates", pull.pull_id, list(map(str, gaps)))
-    return [gap.to_json() for gap in gaps]
+    stage.checks |= {"pull_id": pull and pull.pull_id, "dates_not_pulled": [gap.to_json() for gap in gaps]}
+    listed = " and ".join(map(str, gaps))
+    if gaps and not run.allow_unpulled:
+        stage.rows_before = stage.rows_after = run.warehouse.table("timelogs").count(window)
+        raise UnpulledDates("timelogs", f"a window of which {listed} was never pulled", 0, stage.rows_before)
+    if gaps and pull:
+        log.warning("pull %d did not ask for %s; loading it empties those dates", pull.pull_id, listed)
 
 
 def _tag_cross_check(load: Load) -> dict:

@@ -6,30 +6,31 @@ warehouse that starts as the folder's stored tables, and return the outcome.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from worklens import schemas
-from worklens.audits.coverage import missing_task_top_projects, timelog_join_coverage, unresolved_timelog_users
 from worklens.ingest.timelogs import newest_rolling_pull
 from worklens.operators.frames import concurrently, local_frame, side_by_side
 from worklens.plans import stages
-from worklens.plans.run import SUCCESS, Run, as_records, digest, raise_on_error, run_checks
+from worklens.plans.findings import BUDGET_FINDINGS, audit_warehouse, read_findings
+from worklens.plans.run import SUCCESS, Run, raise_on_error
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.tables import open_tables
 from worklens.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 STAGE_REPORT = (
     "stage string, status string, rows_before bigint, rows_pulled bigint, rows_written bigint, "
     "rows_after bigint, underfilled_columns array<string>"
 )
+# The findings that a stage's part of the summary points to as well.
+STAGE_FINDINGS = {
+    "projects": (*BUDGET_FINDINGS, "excluded_status"),
+    "tasks": ("unmapped_activity", "color_drift"),
+}
 
 
 def run_sync(run: Run) -> dict:
@@ -50,6 +51,9 @@ def run_sync(run: Run) -> dict:
         "people": people.commit(),
         "timelogs": window.commit(),
     }
+    audited = audit_warehouse(run)
+    for name, kinds in STAGE_FINDINGS.items():
+        done[name].checks |= {kind: audited["findings"][kind] for kind in kinds}
     return run.finish(
         "sync",
         all(stage.status == SUCCESS for stage in done.values()),
@@ -57,7 +61,7 @@ def run_sync(run: Run) -> dict:
         months_covered=[f"{month:%Y-%m}" for month in run.settings.rolling_window.months()],
         columns_added=columns_added,
         stages={name: asdict(stage) for name, stage in done.items()},
-        audits=history_audits(run),
+        **audited,
     )
 
 
@@ -66,31 +70,13 @@ def prepare_rolling_window(run: Run) -> stages.Prepared:
     return stages.prepare_window(run, run.settings.rolling_window, newest_rolling_pull)
 
 
-def history_audits(run: Run, with_users: bool = True) -> dict:
-    """Audits over all stored time. They look beyond the window, as a change of scope can orphan old entries."""
-    tables = run.warehouse.tables()
-
-    def coverage() -> list[dict]:
-        gaps = as_records(timelog_join_coverage(run.spark, tables))
-        for gap in gaps:
-            if gap["warning"]:
-                log.warning("%(entries)d time entries (%(hours)s h) are in the gap %(gap)s", gap)
-        return gaps
-
-    checks = {
-        "join_coverage": coverage,
-        "missing_tasks_by_project": lambda: as_records(missing_task_top_projects(run.spark, tables)),
-    }
-    if with_users:
-        checks["unresolved_users"] = lambda: digest(
-            unresolved_timelog_users(run.spark, tables), F.desc("hours"), warning="user ids with time aren't in people"
-        )
-    return run_checks(run.spark, checks)
-
-
 def trial_run(spark: SparkSession, folder: str, settings: Settings, *stored: str, allow_shrink: bool = False) -> Run:
-    """A run over the folder's landed pages and a scratch warehouse with the named stored tables."""
-    return Run(Warehouse.trial(spark, folder, *stored), open_tables(spark, folder), settings, allow_shrink)
+    """A run over the folder's landed pages and a scratch warehouse with the named stored tables.
+
+    Nothing is at stake there, so it shows what the chosen pull would do even if that is too narrow.
+    """
+    warehouse, landing = Warehouse.trial(spark, folder, *stored), open_tables(spark, folder)
+    return Run(warehouse, landing, settings, allow_shrink, allow_unpulled=True)
 
 
 def full_sync_run(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -110,6 +96,13 @@ def full_sync_run(spark: SparkSession, folder: str, settings: Settings = DEFAULT
     return local_frame(spark, rows, STAGE_REPORT)
 
 
+def sync_run_findings(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Trial of the whole sync: everything that it found to fix, read back from where the run stored it."""
+    summary = run_sync(trial_run(spark, folder, settings, *schemas.SYNCED, "activity_groups"))
+    raise_on_error(summary["stages"])
+    return read_findings(spark, summary).drop("detail")
+
+
 def sync_projects(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trial of the projects stage; returns the table as it then is, unchanged if the load was refused."""
     return _trial_stage(trial_run(spark, folder, settings, "projects"), "projects", stages.prepare_projects)

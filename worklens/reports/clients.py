@@ -17,8 +17,6 @@ from worklens.reports import common
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.tables import Source, Tables, open_tables
 
-MAX_GROUP_COLUMNS = 1000
-
 
 def has_budget_target(settings: Settings) -> Column:
     """A project with a positive dollar budget."""
@@ -108,9 +106,9 @@ def client_activity_analysis(spark: SparkSession, source: Source, settings: Sett
     """
     tables = open_tables(spark, source)
     window, months = settings.client_window, settings.client_window_months
-    columns = group_columns(_ordered_groups(tables))
+    columns = group_columns(_ordered_groups(tables, settings.max_group_columns))
 
-    billed = tables["timelogs"].where(window.holds("log_date") & F.col("is_billable"))
+    billed = tables.entries(window).where("is_billable")
     per_task = billed.groupBy("project_id", "task_id").agg(
         F.sum("minutes").alias("minutes"), F.sum(common.revenue()).alias("revenue")
     )
@@ -134,8 +132,7 @@ def client_activity_analysis(spark: SparkSession, source: Source, settings: Sett
     )
 
     budgets = (
-        common.built_on(client_month, spark, tables, settings, window)
-        .where(window.holds("month_start"))
+        client_month(spark, tables.during(window), settings)
         .groupBy("client_name")
         .agg(F.sum("monthly_budget").alias("budget"))
     )
@@ -152,9 +149,9 @@ def client_activity_analysis(spark: SparkSession, source: Source, settings: Sett
     )
 
 
-def _ordered_groups(tables: Tables) -> list[str]:
+def _ordered_groups(tables: Tables, at_most: int) -> list[str]:
     groups = tables["activity_groups"].groupBy("activity_group").agg(F.min("ag_sort").alias("ag_sort"))
-    rows = groups.orderBy("ag_sort", "activity_group").limit(MAX_GROUP_COLUMNS + 1).collect()
-    if len(rows) > MAX_GROUP_COLUMNS:
-        raise ValueError(f"more than {MAX_GROUP_COLUMNS} activity groups cannot each have a column")
+    rows = groups.orderBy("ag_sort", "activity_group").limit(at_most + 1).collect()
+    if len(rows) > at_most:
+        raise ValueError(f"more than {at_most} activity groups would each get a column; see max_group_columns")
     return [row.activity_group for row in rows]

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from worklens.functions.numbers import total
 from worklens.functions.text import is_true
 from worklens.operators.lookup import Lookup, lookup
-from worklens.periods import DateWindow
 from worklens.settings import Settings
 from worklens.sources.tables import Source, Tables
 
@@ -22,18 +21,6 @@ LEAVE_GROUP, INTERNAL_GROUP, MISSING_GROUP = ("PTO", 970), ("Internal", 980), ("
 PROJECT_HEADING = ("project_id", "project_name", "category_name", "client_name", "proj_owner")
 
 
-def built_on(
-    report: Report, spark: SparkSession, tables: Tables, settings: Settings, needed: DateWindow | None = None
-) -> DataFrame:
-    """Another report: the copy published in this run, or else computed from the `needed` dates' entries."""
-    published = tables.given(report.__name__)
-    if published is not None:
-        return published
-    if needed:
-        tables = tables.replacing(timelogs=tables["timelogs"].where(needed.holds("log_date")))
-    return report(spark, tables, settings)
-
-
 def hours_of(condition: Column | str | None = None) -> Column:
     """Aggregate: hours of the entries that meet the condition, 0 if none. Minutes are summed exactly."""
     return minutes_of(condition) / 60
@@ -185,5 +172,7 @@ def assignee_names(tasks: DataFrame, tables: Tables) -> DataFrame:
 
 def minutes_per_task(tables: Tables) -> DataFrame:
     """(task_id, logged_minutes) for tasks with time. Summing first leaves no hot key to join on."""
+    if (shared := tables.given("minutes_per_task")) is not None:
+        return shared
     entries = worked_entries(tables).where(F.col("task_id").isNotNull())
     return entries.groupBy("task_id").agg(F.sum("minutes").alias("logged_minutes"))

@@ -110,7 +110,7 @@ def exception_time_without_task(spark: SparkSession, source: Source, settings: S
     """Time posted straight to a project since the prior quarter began. Without a task it has no activity."""
     tables = open_tables(spark, source)
     entries = enrich(
-        tables["timelogs"].where(is_recent_without_task(settings)),
+        tables.entries(periods.DateWindow(settings.prior_quarter_start)).where(is_recent_without_task(settings)),
         common.described_projects(tables),
         Lookup(tables["people"].select("user_id", "first_name", "email"), "user_id"),
         common.full_name(tables, "logged_by_user_id", "logged_by_name"),

@@ -99,8 +99,8 @@ def user_weekly_billable_hours(spark: SparkSession, source: Source, settings: Se
     daily minimum, and Friday is the plug: whatever is then still needed to reach the week's minimum.
     """
     tables, calendar = open_tables(spark, source), WorkingDays.of(settings)
-    daily = common.built_on(user_daily_billable_hours, spark, tables, settings, calendar.window)
-    targets = common.built_on(user_minimum_targets, spark, tables, settings).withColumn(
+    daily = user_daily_billable_hours(spark, tables.during(calendar.window), settings)
+    targets = user_minimum_targets(spark, tables, settings).withColumn(
         "daily_min_revenue", F.col("daily_min_bill") * F.col("user_rate")
     )
     days = (
@@ -143,13 +143,11 @@ def user_daily_time_split(spark: SparkSession, source: Source, settings: Setting
     is also given in days, by what one day is worth for that person.
     """
     tables = open_tables(spark, source)
-    entries = tables.given("timelog_detail")
-    if entries is None:
-        entries = enrich(
-            tables["timelogs"].select("log_date", "user_id", "project_id", "task_id", "minutes", "is_billable"),
-            Lookup(common.unique_projects(tables, "company_id", "client_name"), "project_id"),
-            Lookup(tables["tasks"].select("task_id", "activity"), "task_id", further=[common.activity_groups(tables)]),
-        ).withColumns(common.activity_bucket(settings))
+    entries = enrich(
+        tables["timelogs"].select("log_date", "user_id", "project_id", "task_id", "minutes", "is_billable"),
+        Lookup(common.unique_projects(tables, "company_id", "client_name"), "project_id"),
+        Lookup(tables["tasks"].select("task_id", "activity"), "task_id", further=[common.activity_groups(tables)]),
+    ).withColumns(common.activity_bucket(settings))
 
     activity = ("activity", "activity_group", "ag_sort", "activity_sort", "color")
     classes, minutes = common.time_classes(settings), F.col("minutes")
@@ -161,11 +159,11 @@ def user_daily_time_split(spark: SparkSession, source: Source, settings: Setting
     # A sheet may know someone whom the people table doesn't, and the other way round.
     leave_days = tables["user_minimums"].groupBy("user_id").agg(F.max("pto_day").alias("pto_day"))
     names = tables["people"].select("user_id", "first_name", "email").toDF("user_id", "user_name", "user_email")
-    people = names.join(leave_days, "user_id", "full")
+    people = Lookup(names, "user_id"), Lookup(leave_days, "user_id")
 
     company, leave = F.col("company_id"), F.col("pto_hours")
     client_type = F.when(company.isNull(), "No client").when(company == settings.own_company_id, "Internal")
-    return lookup(days, people, "user_id", skew_from=tables["timelogs"]).select(
+    return enrich(days, *people, skew_from=tables["timelogs"]).select(
         "log_date",
         dates.week_start("log_date").alias("week_start"),
         dates.week_start("log_date").cast("string").alias("week_label"),

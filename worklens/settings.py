@@ -13,7 +13,7 @@ from worklens.periods import DateWindow
 
 @dataclass(frozen=True)
 class Settings:
-    """Nothing in the library reads the clock, so equal settings and input give equal results.
+    """No query reads the clock, so equal settings and input give equal results.
 
     The defaults describe the sample firm, pinned to one instant. The command line replaces `now`
     with the time of the run.
@@ -36,6 +36,8 @@ class Settings:
     min_replace_ratio: float = 0.5
     removed_warn_fraction: float = 0.02
     min_fill_rate: float = 1.0
+    # Pages don't say how many requests their pull has, so a stream takes a pull as whole after this long a pause.
+    pull_quiet_minutes: int = 15
 
     # Exception rules
     monitored_categories: tuple[str, ...] = ("Books Maintenance", "Monthly Close", "Non-Monthly", "Payroll")
@@ -54,6 +56,8 @@ class Settings:
     history_start: date = date(2026, 1, 1)
     client_window_months: int = 3
     min_client_revenue: float = 6000.0
+    # The activity analysis has a column for each activity group, and refuses to grow wider than this.
+    max_group_columns: int = 1000
 
     stale_hours: int = 18
 
@@ -74,6 +78,10 @@ class Settings:
             **{name: readers.get(type(defaults[name]), lambda v: v)(value) for name, value in values.items()}
         )
 
+    def to_mapping(self) -> dict[str, object]:
+        """The inverse of `from_mapping`."""
+        return {name: value.isoformat() if isinstance(value, date) else value for name, value in vars(self).items()}
+
     @property
     def today(self) -> date:
         """The date in the reporting time zone, which lags UTC in the evening."""

@@ -23,6 +23,7 @@ FATES = (*HARMLESS_FATES, UNREADABLE_PAGE, NO_ID, NO_DATE, NO_PROJECT_ID, OUTSID
 OTHER_KEYS = {"companies": "Companies", "projectcategories": "projectCategories"}
 
 REF = "struct<id: bigint>"
+PAGING = "meta: struct<page: struct<count: bigint, hasMore: boolean>>"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
 _MARKER = "_end: boolean"
@@ -71,6 +72,15 @@ def with_payload(pages: DataFrame, fields: str) -> DataFrame:
     )
 
 
+def paging_status() -> dict[str, Column]:
+    """What a page says of its request, from a `payload` that was parsed with the fields in PAGING."""
+    return {
+        "is_readable": F.isnotnull("payload"),
+        "declared_count": F.col("payload.meta.page.count"),
+        "has_more": F.col("payload.meta.page.hasMore"),
+    }
+
+
 def spread(pages: DataFrame) -> DataFrame:
     """Deals a modest input out to all cores. Compressed JSON is far more work than its size suggests."""
     cores, size = pages.sparkSession.sparkContext.defaultParallelism, input_bytes(pages)
@@ -106,18 +116,24 @@ def read_records(
     fates: Mapping[str, Column],
     keep: tuple[str, ...] = (),
     sideload: str | None = None,
+    paging: bool = False,
 ) -> DataFrame:
     """The endpoint's records as typed rows: page_seq, position, the page columns in `keep`, `columns`.
 
     `fields` declares the record, which `columns` and `fates` see as the struct `record`. A record's
     fate is the first of `fates` whose condition holds, else live. Rows to be quarantined carry their
     text in `raw`. With a `sideload`, the first row of each page has the JSON text that the page
-    includes under that name, so that nobody has to parse the page again for it.
+    includes under that name, so that nobody has to parse the page again for it. Likewise, `paging`
+    adds the page's request_id, page_no and paging status.
     """
     own_pages = spread(pages.where(F.col("endpoint") == endpoint))
     included = f"included: struct<{sideload}: string>" if sideload else ""
-    parsed = with_records(own_pages, [endpoint], f"struct<{fields}>", included)
+    more_fields = ", ".join(filter(None, [included, PAGING if paging else ""]))
+    parsed = with_records(own_pages, [endpoint], f"struct<{fields}>", more_fields)
     page_columns, unreadable = ["endpoint", "page_seq", *keep], F.isnull("payload")
+    if paging:
+        parsed = parsed.withColumns(status := paging_status())
+        page_columns += ["request_id", "page_no", *status]
     page_fate = F.when(unreadable, UNREADABLE_PAGE).when(~is_true(F.array_size("records") > 0), EMPTY_PAGE)
     parsed = parsed.withColumns({"_page_fate": page_fate, "_body": F.when(unreadable, F.col("body"))})
     carried = (*page_columns, "_page_fate", "_body")
@@ -151,9 +167,9 @@ def live(records: DataFrame) -> DataFrame:
     return records.where(has_fate(LIVE))
 
 
-def trace_unless(*fates: str) -> Column:
-    """For a record of any other fate, a struct of all that `rejects` needs of it; else null."""
-    return F.when(~has_fate(*fates), F.struct("endpoint", "page_seq", "position", "fate", "raw"))
+def trace_unless(*fates: str, more: Sequence[str] = ()) -> Column:
+    """For a record of any other fate, a struct of all that `rejects` needs of it, and `more`; else null."""
+    return F.when(~has_fate(*fates), F.struct("endpoint", "page_seq", "position", "fate", "raw", *more))
 
 
 def rejects(records: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens import schemas
+from worklens.periods import DateWindow
 from worklens.storage.files import Folder
 
 # Text formats fail on a value of the wrong type instead of reading it as null, and take instants as UTC.
@@ -28,23 +29,42 @@ FORMATS = {
 
 
 class Tables:
-    """Named DataFrames: those given, and any others that `open_table` opens on first use."""
+    """Named DataFrames: those given, and any others that `open_table` opens on first use.
 
-    def __init__(self, open_table: Callable[[str], DataFrame] | None = None, **frames: DataFrame):
-        self._open_table, self._frames = open_table, frames
+    `open_entries` reads a window of the time table, where that takes less than filtering all of it.
+    """
+
+    def __init__(
+        self,
+        open_table: Callable[[str], DataFrame] | None = None,
+        open_entries: Callable[[DateWindow], DataFrame] | None = None,
+        **frames: DataFrame,
+    ):
+        self._open_table, self._open_entries, self._frames = open_table, open_entries, frames
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames and self._open_table:
             self._frames.setdefault(name, self._open_table(name))
         return self._frames[name]
 
+    def entries(self, window: DateWindow) -> DataFrame:
+        """The time entries dated in the window. A warehouse opens only the months that it touches."""
+        return self._open_entries(window) if self._open_entries else self["timelogs"].where(window.holds("log_date"))
+
+    def during(self, window: DateWindow) -> Tables:
+        """These tables with only the window's time entries, so that any query can be asked about those dates."""
+        return Tables(
+            lambda name: self.entries(window) if name == "timelogs" else self[name],
+            lambda asked: self.entries(window & asked),
+        )
+
     def given(self, name: str) -> DataFrame | None:
-        """A frame that was handed in, such as a report that is already published."""
+        """A frame that was handed in, such as a total that a job has computed once for several queries."""
         return self._frames.get(name)
 
     def replacing(self, **frames: DataFrame) -> Tables:
-        """These tables with some swapped or added. Reports given earlier are dropped, as they may differ now."""
-        return Tables(self.__getitem__, **frames)
+        """These tables with some swapped or added. Totals given earlier are dropped, as they may differ now."""
+        return Tables(self.__getitem__, None if "timelogs" in frames else self.entries, **frames)
 
 
 Source = str | Tables

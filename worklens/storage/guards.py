@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -9,13 +11,17 @@ from worklens.periods import DateWindow
 from worklens.settings import DEFAULTS
 from worklens.storage.table import Load, Table
 
+log = logging.getLogger(__name__)
+
 
 class RefusedLoad(RuntimeError):
-    """A load was thrown away and its table left as it was."""
+    """A load was thrown away and its table left as it was. `advice` names the override, if there is one."""
+
+    advice = ""
 
     def __init__(self, table: str, problem: str, rows_offered: int, rows_stored: int | None):
         stored = "no table" if rows_stored is None else f"{rows_stored} stored"
-        super().__init__(f"{table}: refused {problem} ({rows_offered} rows offered, {stored})")
+        super().__init__(f"{table}: refused {problem} ({rows_offered} rows offered, {stored}){self.advice}")
         self.rows_offered, self.rows_stored = rows_offered, rows_stored
 
 
@@ -26,15 +32,26 @@ class EmptyLoad(RefusedLoad):
 class ShrunkenLoad(RefusedLoad):
     """Far fewer rows were offered than are stored, which is how a partial pull looks."""
 
+    advice = "; if the source has really shrunk, run again with --allow-shrink"
+
+
+class UnpulledDates(RefusedLoad):
+    """The window has dates that the pull never asked for, so replacing it would delete their entries."""
+
+    advice = "; fetch those dates, or run again with --allow-unpulled to empty them"
+
 
 def check_full_load(load: Load, rows_stored: int | None, allow_shrink: bool, min_ratio: float) -> None:
     """Refuses an empty load always, and one below `min_ratio` of the stored rows unless allowed."""
     if load.rows == 0:
         load.discard()
         raise EmptyLoad(load.table.name, "an empty load", 0, rows_stored)
-    if not allow_shrink and load.rows < min_ratio * (rows_stored or 0):
+    if load.rows >= min_ratio * (rows_stored or 0):
+        return
+    if not allow_shrink:
         load.discard()
         raise ShrunkenLoad(load.table.name, f"a shrink below {min_ratio:.0%}", load.rows, rows_stored)
+    log.warning("%s: shrinking from %d to %d rows, as allowed", load.table.name, rows_stored, load.rows)
 
 
 def check_window_load(load: Load, window: DateWindow, rows_stored: int) -> None:

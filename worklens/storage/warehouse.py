@@ -4,22 +4,27 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from functools import cache, partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from worklens import schemas
+from worklens.periods import DateWindow
 from worklens.sources.tables import Tables, table_path
-from worklens.storage.files import Folder
+from worklens.storage.files import Folder, Journal
 from worklens.storage.scratch import scratch_folder
-from worklens.storage.table import Table
+from worklens.storage.table import ALL_DATES, Table
 
 log = logging.getLogger(__name__)
 
-DATE_COLUMNS = {"timelogs": "log_date", "client_month": "month_start"}
+DATE_COLUMNS = {"timelogs": "log_date", "stored_client_month": "month_start"}
 
 
 class Warehouse:
-    """Laid out as tables/NAME, reports/NAME, streams/NAME, models/NAME/RUN, quarantine/RUN/STAGE and runs/RUN.json."""
+    """Laid out as tables/NAME, reports/NAME, streams/NAME and models/NAME/RUN.
+
+    A run leaves runs/RUN.json, findings/RUN/AUDIT and quarantine/RUN/STAGE.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -35,15 +40,21 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder.path}/tables/{name}", DATE_COLUMNS.get(name))
 
-    def report(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder.path}/reports/{name}", DATE_COLUMNS.get(name))
+    def report_definitions(self, name: str) -> Journal:
+        """The versions of a published report."""
+        return Journal(self.folder, f"reports/{name}/definitions")
 
     def report_names(self) -> list[str]:
-        return [name for name in self.folder.names("reports") if self.report(name).current()]
+        return [name for name in self.folder.names("reports") if self.report_definitions(name).latest()[0]]
 
     def tables(self) -> Tables:
         """The tables, each at the version that is newest when it is first used."""
-        return Tables(lambda name: self.table(name).read())
+        version = cache(lambda name: self.table(name).current())
+
+        def read(name: str, window: DateWindow = ALL_DATES) -> DataFrame:
+            return self.table(name).read(window, version(name))
+
+        return Tables(read, partial(read, "timelogs"))
 
     def adopt(self, stored: str, names: Iterable[str]) -> list[str]:
         """Starts missing tables from plain Parquet in a folder. Nothing is copied, and it is only ever read."""
@@ -61,19 +72,16 @@ class Warehouse:
         return added
 
     def existing(self) -> dict[str, Table]:
-        """Every table and published report, by name."""
+        """Every table, by name."""
         named = {name: self.table(name) for name in self.folder.names("tables")}
-        named |= {name: self.report(name) for name in self.folder.names("reports")}
         return {name: table for name, table in named.items() if table.current()}
 
-    def register_views(self) -> None:
-        """Makes the tables and published reports, as they are now, readable by name in this session's SQL."""
-        for name, table in self.existing().items():
-            table.read().createOrReplaceTempView(name)
-
     def quarantine_path(self, run_id: str, stage: str) -> str:
         return f"{self.folder.path}/quarantine/{run_id}/{stage}"
 
+    def findings_path(self, run_id: str, audit: str) -> str:
+        return f"{self.folder.path}/findings/{run_id}/{audit}"
+
     def stream_path(self, name: str) -> str:
         return f"{self.folder.path}/streams/{name}"
 
