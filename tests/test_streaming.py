@@ -1,14 +1,16 @@
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import LOADED_AT, rows_of, time_page, time_record, write_rows
+from tests.support import LOADED_AT, instant, rows_of, time_page, time_record, write_rows
+from worklens import Settings, Warehouse
 from worklens.sources.tables import open_tables
 from worklens.storage.table import Table
+from worklens.streaming import pages
 from worklens.streaming.entries import BudgetBurn, DailyBillableHours, EntryExceptions
 from worklens.streaming.job import Feed
 from worklens.streaming.pages import NOTHING_TO_DO, REFUSED, WAITING, TimelogUpsert, WindowReplace
@@ -76,6 +78,30 @@ def test_a_late_entry_moves_the_day_a_budget_was_passed(warehouse, folder_with,
         assert rows_of(job.read(), "billable_revenue", "passed_on") == [(revenue, passed_on)]
 
 
+def test_a_month_shows_against_its_budget_once_it_has_begun(warehouse, folder_with, deliver):
+    budget = {"category_name": "Monthly Close", "budget_type": "FINANCIAL", "budget_capacity": 50}
+    warehouse.adopt(folder_with(projects=[{"project_id": 1, "client_name": "Acme", **budget}]), ["projects"])
+    assert deliver(BudgetBurn, BILLED_HOUR | {"log_date": date(2026, 11, 3)}).read().isEmpty()
+    in_november = BudgetBurn(warehouse, Settings(now=instant("2026-11-20"))).read()
+    assert rows_of(in_november) == [("Acme", date(2026, 11, 1), 50, 100, date(2026, 11, 3))]
+
+
+def test_alerts_that_start_on_an_empty_feed_still_salt_their_join(shuffling_spark, folder_with, tmp_path, capsys):
+    warehouse, feed = Warehouse(shuffling_spark, str(tmp_path / "warehouse")), tmp_path / "entries"
+    warehouse.adopt(folder_with(projects=[{"project_id": 1, "category_name": "Functional"}]), ["projects"])
+    feed.mkdir()
+    job = EntryExceptions(warehouse)
+    query = job.start(Feed(str(feed)), every="100 milliseconds")
+    try:
+        write_rows(feed / "_landing", "timelogs", [BILLED_HOUR | {"timelog_id": n} for n in range(50)])
+        (feed / "_landing").rename(feed / "0.parquet")
+        query.processAllAvailable()
+        query.explain()
+    finally:
+        query.stop()
+    assert "_salt" in capsys.readouterr().out and job.read().count() == 50
+
+
 def test_a_late_page_neither_overwrites_nor_revives(deliver, deliver_with_crash):
     deliver(TimelogUpsert, time_page(9, [time_record(1, minutes=90), {"id": 2, "deleted": True}]))
     late = time_page(5, [time_record(1), time_record(2), time_record(3), time_record(None)])
@@ -111,3 +137,37 @@ def test_an_older_pull_gets_only_the_dates_that_no_later_one_holds(deliver):
     job = deliver(WindowReplace, time_page(1, older, window=("2026-08-01", "2026-10-01")))
     assert rows_of(job.read(), "timelog_id", "pull_id") == [(10, 1), (20, 2)]
     assert (job.pulls_with_status(REFUSED), job.pulls_with_status(NOTHING_TO_DO)) == ([3], [4])
+
+
+def test_a_pull_of_two_requests_never_shows_in_part(warehouse, folder_with, deliver, tmp_path):
+    warehouse.adopt(folder_with(timelogs=[{"timelog_id": 99}]), ["timelogs"])
+    table, now = warehouse.table("timelogs"), Settings().now
+    version = table.current().number
+    for request in (1, 2):
+        job = deliver(WindowReplace, time_page(request, [time_record(request)], fetched_at=now - timedelta(minutes=1)))
+        assert table.current().number == version
+    job.catch_up(Feed(str(tmp_path / "feed")), now + timedelta(minutes=14))
+    assert (table.current().number, rows_of(job.read(), "timelog_id")) == (version + 1, [(1,), (2,)])
+
+
+def test_a_backlog_of_old_requests_takes_effect_once_it_is_drained(warehouse, tmp_path, monkeypatch):
+    def stop(seconds: float) -> None:
+        raise InterruptedError(seconds)
+
+    (tmp_path / "backlog").mkdir()
+    for request in (1, 2):
+        landed = [time_page(request, [time_record(request)])]
+        write_rows(tmp_path / "backlog" / f"{request}.parquet", "timelog_pages", landed)
+    job = WindowReplace(warehouse)
+    version = job.table.current().number
+    monkeypatch.setattr(pages, "sleep", stop)
+    with pytest.raises(InterruptedError, match="60"):
+        job.follow(Feed(str(tmp_path / "backlog"), files_per_batch=1), "1 minute")
+    assert (job.table.current().number, job.table.count()) == (version + 1, 2)
+
+
+def test_superseded_pulls_are_forgotten(deliver):
+    job = deliver(WindowReplace, *[time_page(n, [time_record(n)], pull_id=n) for n in range(100)])
+    assert (list(job.pulls), job.pages_seen.count(), len(job.folder.names("retired"))) == ([99], 1, 99)
+    job = deliver(WindowReplace, time_page(100, [time_record(100)], pull_id=7))
+    assert (list(job.pulls), rows_of(job.read(), "timelog_id")) == ([99], [(99,)])

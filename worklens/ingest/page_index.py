@@ -10,12 +10,12 @@ from worklens.functions.payload import id_list
 from worklens.operators.frames import union_all
 from worklens.operators.running import with_total_before
 from worklens.settings import DEFAULTS, Settings
-from worklens.sources.pages import REF, UNREADABLE_PAGE, spread, with_payload, with_records
+from worklens.sources.pages import PAGING, REF, UNREADABLE_PAGE, paging_status, spread, with_records
 from worklens.sources.tables import Source, Tables, open_tables
 from worklens.storage.scratch import materialize, scratch_folder
 
 ENDPOINTS = ("timelogs", "tasks", "projects", "budgets", "companies", "people", "projectcategories", "customfields")
-META = "meta: struct<page: struct<count: bigint, hasMore: boolean>>"
+UNKNOWN_ENDPOINT = "unknown_endpoint"
 
 
 def all_pages(tables: Tables) -> DataFrame:
@@ -27,19 +27,14 @@ def all_pages(tables: Tables) -> DataFrame:
     )
 
 
-def page_status(pages: DataFrame) -> DataFrame:
-    """Replaces each body by `is_readable` and its paging metadata, skipping over the records."""
-    return with_payload(pages, META).withColumns(_status()).drop("body", "payload")
-
-
 def index_pages(pages: DataFrame) -> DataFrame:
-    """Like `page_status`, with the `ids` of each page's records and, in `raw`, the text of an unreadable one."""
+    """Replaces each body by its paging status, its records' `ids` and, if it cannot be used, its text in `raw`."""
     columns = {
-        **_status(),
+        **paging_status(),
         "ids": id_list(F.col("records.id")),
-        "raw": F.when(F.isnull("payload"), F.col("body")),
+        "raw": F.when(F.isnull("payload") | _is_unknown(), F.col("body")),
     }
-    return with_records(pages, ENDPOINTS, REF, META).withColumns(columns).drop("body", "payload", "records")
+    return with_records(pages, ENDPOINTS, REF, PAGING).withColumns(columns).drop("body", "payload", "records")
 
 
 def page_record_scan(
@@ -48,14 +43,13 @@ def page_record_scan(
     """Every record of every endpoint, numbered in the order in which the source sent it.
 
     The keep-first and keep-last rules of the loads rest on this order. Pages are counted first and
-    records numbered within their page, so no endpoint is ever sorted in one place. Unreadable pages
-    are added to the folder `quarantine`, by default one in scratch space.
+    records numbered within their page, so no endpoint is ever sorted in one place. Unreadable pages,
+    and those of an unknown endpoint, are added to the folder `quarantine`, by default a scratch one.
     """
     index = materialize(index_pages(all_pages(open_tables(spark, source))))
-    unreadable = index.where(~F.col("is_readable")).select(
-        "source_table", "endpoint", "page_seq", F.lit(UNREADABLE_PAGE).alias("reason"), "raw"
-    )
-    unreadable.write.mode("append").parquet(quarantine or scratch_folder(spark, "quarantine"))
+    reason = F.when(~F.col("is_readable"), UNREADABLE_PAGE).when(_is_unknown(), UNKNOWN_ENDPOINT)
+    faults = index.select("source_table", "endpoint", "page_seq", reason.alias("reason"), "raw")
+    faults.dropna(subset="reason").write.mode("append").parquet(quarantine or scratch_folder(spark, "quarantine"))
 
     group = ["source_table", "endpoint"]
     counted = index.select(*group, "page_seq", "ids", F.array_size("ids").cast("long").alias("records"))
@@ -66,9 +60,5 @@ def page_record_scan(
     )
 
 
-def _status() -> dict[str, Column]:
-    return {
-        "is_readable": F.isnotnull("payload"),
-        "declared_count": F.col("payload.meta.page.count"),
-        "has_more": F.col("payload.meta.page.hasMore"),
-    }
+def _is_unknown() -> Column:
+    return ~F.col("endpoint").isin(*ENDPOINTS)

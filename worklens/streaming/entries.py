@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import ArrayType
 
 from worklens.functions.dates import month_start
 from worklens.functions.numbers import total
 from worklens.functions.text import labels_that_hold
-from worklens.operators.lookup import lookup
+from worklens.operators.lookup import lookup_evenly
 from worklens.reports import common, exceptions
 from worklens.reports.clients import monthly_budgets
 from worklens.reports.staff import billable_by_working_day
@@ -22,6 +23,7 @@ from worklens.streaming.job import StreamJob
 
 # Revenue has to pass a budget by more than floating-point noise.
 BUDGET_TOLERANCE = 0.001
+DAYS_OF_A_MONTH = range(31)
 
 
 class _TotalsJob(StreamJob):
@@ -50,48 +52,43 @@ class DailyBillableHours(_TotalsJob):
     key = {"user_id": LONG, "week_start": DATE, "day_order": LONG}
     figures = {"entries": LONG, "hours": DOUBLE, "billable_revenue": DOUBLE}
 
-    def writer(self, arriving: DataFrame, landed: DataFrame) -> DataStreamWriter:
+    def writer(self, arriving: DataFrame) -> DataStreamWriter:
         return billable_by_working_day(arriving).writeStream.outputMode("update").foreachBatch(self.upsert)
 
 
 class BudgetBurn(_TotalsJob):
     """Each client's revenue against the month's budget, and the day on which it passed it.
 
-    The state of a client's month is its revenue up to each of its days. Those are plain sums, so
-    they are combined before the shuffle, and a late entry moves the day without any replay.
-    Projects and budgets are read when the job starts.
+    The state of a project's month is its revenue up to each of its days. Those are plain sums, so they
+    are combined before the shuffle however hot a project is, and a late entry moves the day without any
+    replay. Clients and budgets are joined when the state is read, as they stand then.
     """
 
     name, stored_tables = "budget_burn", ("projects",)
-    key = {"client_name": TEXT, "month_start": DATE}
-    figures = {"monthly_budget": DOUBLE, "billable_revenue": DOUBLE, "passed_on": DATE}
-
-    def writer(self, arriving: DataFrame, landed: DataFrame) -> DataStreamWriter:
-        tables = self.warehouse.tables()
-        clients = materialize(common.unique_projects(tables, "client_name").where(F.isnotnull("client_name")))
-        budgets = materialize(monthly_budgets(tables, self.settings))
-        entries = arriving.select("timelog_id", "project_id", "log_date", common.revenue().alias("revenue"))
-        through = [total(F.when(F.dayofmonth("log_date") <= day, F.col("revenue"))) for day in range(1, 32)]
-        months = (
-            lookup(entries, clients, "project_id", "inner", skew_from=landed)
-            .groupBy("client_name", month_start("log_date").alias("month_start"))
-            .agg(F.array(*through).alias("running"))
-        )
-        is_over = F.transform("running", lambda revenue: revenue - F.col("monthly_budget") > BUDGET_TOLERANCE)
-        first_day = F.array_position(is_over, True).cast("int")
-        burn = {
-            "billable_revenue": F.element_at("running", -1),
-            "passed_on": F.when(first_day > 0, F.date_add("month_start", first_day - 1)),
-        }
+    key = {"project_id": LONG, "month_start": DATE}
+    figures = {"running": ArrayType(DOUBLE)}
 
-        def apply_batch(changed: DataFrame, batch_id: int) -> None:
-            # An outer join reads every changed month, which the state store needs in order to commit.
-            self.upsert(changed.join(budgets, list(self.key), "left").withColumns(burn), batch_id)
-
-        return months.writeStream.outputMode("update").foreachBatch(apply_batch)
+    def writer(self, arriving: DataFrame) -> DataStreamWriter:
+        through = [total(F.when(F.dayofmonth("log_date") <= day + 1, common.revenue())) for day in DAYS_OF_A_MONTH]
+        months = arriving.groupBy("project_id", month_start("log_date").alias("month_start"))
+        return months.agg(F.array(*through).alias("running")).writeStream.outputMode("update").foreachBatch(self.upsert)
 
     def read(self) -> DataFrame:
-        return super().read().where(F.isnotnull("monthly_budget"))
+        tables, client_month = self.warehouse.tables(), ["client_name", "month_start"]
+        is_over = F.transform("running", lambda revenue: revenue - F.col("monthly_budget") > BUDGET_TOLERANCE)
+        first_day = F.array_position(is_over, True).cast("int")
+        projects = super().read().join(common.unique_projects(tables, "client_name"), "project_id")
+        return (
+            projects.groupBy(*client_month)
+            .agg(F.array(*[F.sum(F.col("running")[day]) for day in DAYS_OF_A_MONTH]).alias("running"))
+            .join(monthly_budgets(tables, self.settings), client_month)
+            .select(
+                *client_month,
+                "monthly_budget",
+                F.element_at("running", -1).alias("billable_revenue"),
+                F.when(first_day > 0, F.date_add("month_start", first_day - 1)).alias("passed_on"),
+            )
+        )
 
 
 class EntryExceptions(StreamJob):
@@ -109,7 +106,7 @@ class EntryExceptions(StreamJob):
         self.alerts = self.own_table("alerts")
         self.alerts.create(self.alert)
 
-    def writer(self, arriving: DataFrame, landed: DataFrame) -> DataStreamWriter:
+    def writer(self, arriving: DataFrame) -> DataStreamWriter:
         projects = self.warehouse.tables()["projects"].where(exceptions.is_internal_project(self.settings))
         internal = materialize(projects.select("project_id", F.lit(True).alias("is_internal")).distinct())
         rules = {
@@ -120,7 +117,7 @@ class EntryExceptions(StreamJob):
         suspects = arriving.where(rules["long_entry"] | rules["no_task"] | exceptions.is_billed_time())
         entries = suspects.select(*self.alert.names[1:], "task_id", "hours", "is_billable")
         seen = (
-            lookup(entries, internal, "project_id", skew_from=landed)
+            lookup_evenly(entries, internal, "project_id")
             .withColumn("rule", F.explode(labels_that_hold(**rules)))
             # In a stream this is the batch's own timestamp, which stays the same if the batch is run again.
             .withColumn("batch", F.current_timestamp())

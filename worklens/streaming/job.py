@@ -59,8 +59,8 @@ class StreamJob(ABC):
         self.input_schema = schemas.ALL[self.streamed_table]
 
     @abstractmethod
-    def writer(self, arriving: DataFrame, landed: DataFrame) -> DataStreamWriter:
-        """The sink for the stream `arriving`. `landed` is what the feed holds now, to learn its hot keys from."""
+    def writer(self, arriving: DataFrame) -> DataStreamWriter:
+        """The sink for the stream `arriving`."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -69,14 +69,17 @@ class StreamJob(ABC):
     def start(self, feed: Feed, every: str | None = None) -> StreamingQuery:
         """Looks for new files at an interval such as '1 minute'; without one, ends once it has caught up."""
         reader = self.spark.readStream.schema(self.input_schema).option("maxFilesPerTrigger", feed.files_per_batch)
-        landed = self.spark.read.schema(self.input_schema).parquet(feed.path)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(reader.parquet(feed.path), landed)
+        writer = self.writer(reader.parquet(feed.path))
         return writer.option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, feed: Feed) -> None:
         self.start(feed).awaitTermination()
 
+    def follow(self, feed: Feed, every: str) -> None:
+        """Runs until the stream is stopped or fails."""
+        self.start(feed, every).awaitTermination()
+
     def own_table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime, timedelta
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,22 +16,23 @@ from pyspark.sql.types import StructField, StructType
 from worklens import schemas
 from worklens.audits.landing import request_progress
 from worklens.functions.numbers import total
-from worklens.ingest.page_index import page_status
 from worklens.ingest.timelogs import ENTRY_COLUMNS, confined, in_own_window, list_pulls, timelog_records
 from worklens.operators.frames import side_by_side
 from worklens.periods import DateWindow
 from worklens.reports.common import minutes_of
 from worklens.settings import DEFAULTS, Settings
-from worklens.sources.pages import DELETED, LIVE, live, rejects, trace_unless
+from worklens.sources.pages import DELETED, LIVE, has_fate, live, rejects, trace_unless
 from worklens.storage.changes import ChangeTable
 from worklens.storage.files import Folder, Journal
-from worklens.storage.table import Load, Part
+from worklens.storage.table import Part
 from worklens.storage.warehouse import Warehouse
-from worklens.streaming.job import StreamJob
+from worklens.streaming.job import Feed, StreamJob
 
 log = logging.getLogger(__name__)
 
 WAITING, APPLIED, REFUSED, NOTHING_TO_DO = "waiting", "applied", "refused", "nothing_to_do"
+PAGE = "page"
+PAGE_COLUMNS = ("pull_id", "request_id", "page_no", "fetched_at", "is_readable", "declared_count", "has_more")
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ class TimelogUpsert(StreamJob):
         )
         self.quarantine = self.own_table("quarantine")
 
-    def writer(self, arriving: DataFrame, landed: DataFrame) -> DataStreamWriter:
+    def writer(self, arriving: DataFrame) -> DataStreamWriter:
         return arriving.writeStream.foreachBatch(self.apply_batch)
 
     def apply_batch(self, pages: DataFrame, batch_id: int) -> None:
@@ -83,9 +86,12 @@ class TimelogUpsert(StreamJob):
 class WindowReplace(StreamJob):
     """Applies each pull to the warehouse's time table once all its pages have landed.
 
-    A batch's rows are staged at once, and applying a pull only points the table at them. A pull
-    never takes over dates that a later pull holds, and is applied again if more pages turn up, so
-    the outcome is that of applying whole pulls in order, however pages are batched.
+    A batch's rows are only staged. A pull takes effect when the job has drained the feed, all its
+    requests have run to their last page, and nothing was fetched for it for `pull_quiet_minutes`.
+
+    A pull never takes over dates that a later pull holds, and is applied again if more pages turn up,
+    so the outcome is that of applying whole pulls in order, however pages are batched. Once later pulls
+    hold all its dates, it is forgotten but for a note in the folder `retired`.
     """
 
     name, streamed_table, stored_tables = "window_replace", "timelog_pages", ("timelogs",)
@@ -93,24 +99,36 @@ class WindowReplace(StreamJob):
     def __init__(self, warehouse: Warehouse, settings: Settings = DEFAULTS):
         super().__init__(warehouse, settings)
         warehouse.prepare(["timelogs"])
-        self.table = warehouse.table("timelogs")
+        self.table, self.folder = warehouse.table("timelogs"), Folder(self.spark, self.path)
         self.pages_seen, self.quarantine = self.own_table("pages_seen"), self.own_table("quarantine")
-        self._journal = Journal(Folder(self.spark, self.path), "pulls")
+        self._journal = Journal(self.folder, "pulls")
         saved = self._journal.latest()[1] or {"last_batch": -1, "pulls": {}}
         self._last_batch: int = saved["last_batch"]
         self.pulls = {int(pull_id): PullState.from_json(pull) for pull_id, pull in saved["pulls"].items()}
 
-    def writer(self, arriving: DataFrame, landed: DataFrame) -> DataStreamWriter:
+    def writer(self, arriving: DataFrame) -> DataStreamWriter:
         return arriving.writeStream.foreachBatch(self.apply_batch)
 
     def apply_batch(self, pages: DataFrame, batch_id: int) -> None:
         if batch_id > self._last_batch:
             self._take_in(pages, batch_id)
+
+    def catch_up(self, feed: Feed, now: datetime | None = None) -> None:
+        """Takes in all that has landed by `now`, by default the settings', and applies the pulls that are settled."""
+        super().catch_up(feed)
+        quiet_since = (now or self.settings.now) - timedelta(minutes=self.settings.pull_quiet_minutes)
         if waiting := self.pulls_with_status(WAITING):
-            self._apply(self._fully_landed(waiting))
+            self._apply(self._settled(waiting, quiet_since))
+
+    def follow(self, feed: Feed, every: str) -> None:
+        """Catches up again and again, because a running stream cannot tell when it has drained its feed."""
+        pause = self.spark.range(1).select(F.expr(f"INTERVAL '{every}'")).first()[0]
+        while True:
+            self.catch_up(feed, datetime.now(UTC))
+            sleep(pause.total_seconds())
 
     def apply_waiting_pulls(self) -> None:
-        """Applies pulls that still lack pages. Call it when the feed is known to be complete."""
+        """Applies pulls that are recent or still lack pages. Call it when the feed is known to be complete."""
         self._apply(self.pulls_with_status(WAITING))
 
     def pulls_with_status(self, status: str) -> list[int]:
@@ -121,29 +139,33 @@ class WindowReplace(StreamJob):
         return self.table.read(origin_as="pull_id")
 
     def _take_in(self, pages: DataFrame, batch_id: int) -> None:
-        def stage_rows() -> Load:
-            records = confined(timelog_records(pages, self.settings), in_own_window())
-            # A stream has no run instant; its rows are as fresh as the pages that they came on.
-            rows = records.withColumn("synced_at", F.col("fetched_at"))
-            load = self.table.stage(rows, schemas.TIMELOGS, origin="pull_id", aside=trace_unless(LIVE))
-            self.quarantine.append_batch(rejects(load.set_aside()), batch_id)
-            return load
-
-        def note_pages() -> None:
-            self.pages_seen.append_batch(page_status(pages), batch_id)
-
-        load, pulls, _ = side_by_side(self.spark, stage_rows, lambda: list_pulls(pages), note_pages)
+        records = confined(timelog_records(pages, self.settings, paging=True), in_own_window())
+        # Each page's first row comes once more to stand for the page, so that one parse serves both.
+        fates = F.when(F.col("position") > 1, F.array("fate")).otherwise(F.array("fate", F.lit(PAGE)))
+        # A stream has no run instant; its rows are as fresh as the pages that they came on.
+        rows = records.withColumn("fate", F.explode(fates)).withColumn("synced_at", F.col("fetched_at"))
+        aside = trace_unless(LIVE, more=PAGE_COLUMNS)
+        load, pulls = side_by_side(
+            self.spark,
+            lambda: self.table.stage(rows, schemas.TIMELOGS, origin="pull_id", aside=aside),
+            lambda: list_pulls(pages),
+        )
+        others, is_page = load.set_aside(), has_fate(PAGE)
+        self.quarantine.append_batch(rejects(others.where(~is_page)), batch_id)
+        self.pages_seen.append_batch(others.where(is_page).select("page_seq", *PAGE_COLUMNS), batch_id)
         touched = {}
         for pull in pulls:
             before = self.pulls.get(pull.pull_id, PullState(pull.window))
             staged = [part for part in load.parts if part.origin == pull.pull_id]
             touched[pull.pull_id] = replace(before, status=WAITING, parts=(*before.parts, *staged))
-        self._save(touched, batch_id)
+        self._save(self.pulls | touched, batch_id)
 
-    def _fully_landed(self, pull_ids: Collection[int]) -> list[int]:
+    def _settled(self, pull_ids: Collection[int], quiet_since: datetime) -> list[int]:
         seen = self.pages_seen.read().where(F.col("pull_id").isin(*pull_ids))
-        pulls = request_progress(seen, "pull_id", "request_id").groupBy("pull_id").agg(F.bool_and("is_complete"))
-        return [pull_id for pull_id, is_complete in pulls.collect() if is_complete]
+        incomplete = request_progress(seen, "pull_id", "request_id").where(~F.col("is_complete"))
+        recent = seen.where(F.col("fetched_at") > F.lit(quiet_since))
+        unsettled = incomplete.select("pull_id").union(recent.select("pull_id")).distinct().collect()
+        return sorted(set(pull_ids) - {row.pull_id for row in unsettled})
 
     def _apply(self, pull_ids: Collection[int]) -> None:
         for pull_id in sorted(pull_ids):
@@ -156,7 +178,20 @@ class WindowReplace(StreamJob):
             else:
                 log.warning("pull %d is refused: it is empty, but %s holds entries", pull_id, pull.window)
                 pull = replace(pull, status=REFUSED)
-            self._save({pull_id: pull}, self._last_batch)
+            self._save(self.pulls | {pull_id: pull}, self._last_batch)
+        self._retire_superseded()
+
+    def _retire_superseded(self) -> None:
+        current = {pull_id: pull for pull_id, pull in self.pulls.items() if self._dates_left_for(pull_id)}
+        if len(current) == len(self.pulls):
+            return
+        retired = sorted(self.pulls.keys() - current.keys())
+        for pull_id in retired:
+            pull, name = self.pulls[pull_id], f"retired/{pull_id}.json"
+            if not self.folder.has(name):
+                self.folder.write_json(name, {"window": pull.window.to_json(), "status": pull.status})
+        self._save(current, self._last_batch)
+        self.pages_seen.replace(self.pages_seen.stage(self.pages_seen.read().where(~F.col("pull_id").isin(retired))))
 
     def _dates_left_for(self, pull_id: int) -> list[DateWindow]:
         windows = [self.pulls[pull_id].window]
@@ -165,8 +200,7 @@ class WindowReplace(StreamJob):
                 windows = [piece for window in windows for piece in window.minus(other.window)]
         return windows
 
-    def _save(self, changed: Mapping[int, PullState], last_batch: int) -> None:
-        pulls = {**self.pulls, **changed}
+    def _save(self, pulls: dict[int, PullState], last_batch: int) -> None:
         document = {"last_batch": last_batch, "pulls": {pull_id: pull.to_json() for pull_id, pull in pulls.items()}}
         self._journal.update(lambda *_: document)
         self.pulls, self._last_batch = pulls, last_batch
