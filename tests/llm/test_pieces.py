@@ -14,6 +14,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tests.llm.support import documents, prose, sample_rows, with_clashes
 from tests.support import by_key, plan_of, rows_of, sample_folder
+from worklens.llm import unigram
 from worklens.llm.pieces import (
     DEFAULT_MODEL,
     Kind,
@@ -48,14 +49,16 @@ def test_the_trie_finds_every_key_at_every_position(keys, noise):
     assert found == {(at, len(key), n) for key, n in entries.items() for at in places if text.startswith(key, at)}
 
 
-def test_ids_equal_those_of_the_sentencepiece_library(tmp_path):
+@pytest.mark.parametrize("window_bytes", [unigram.WINDOW_BYTES, 257])
+def test_ids_equal_those_of_the_sentencepiece_library(tmp_path, monkeypatch, window_bytes):
+    monkeypatch.setattr(unigram, "WINDOW_BYTES", window_bytes)
     model = ModelProto.FromString(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes())
     # Multiples of 1/16 add up exactly in the library's single precision, and cause many ties.
     for piece, score in zip(model.pieces, log_scores(model)):
         piece.score = round(score * 16) / 16
     model.trainer_spec.model_type = TrainerSpec.UNIGRAM
     ours, library = both_implementations(model, tmp_path)
-    texts = [row["text"] for row in sample_rows("documents")] + ODD_TEXTS
+    texts = [row["text"] for row in sample_rows("documents")] + ODD_TEXTS + ["梦😀théß" * 9000]
     assert ours.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 

@@ -8,9 +8,7 @@ that vocabulary and decode to the same text, but are not always the ones that me
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,14 +21,12 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from worklens.llm.frames import corpus_table
 from worklens.llm.trie import DoubleArrayTrie
-from worklens.llm.unigram import Unigram
+from worklens.llm.unigram import Unigram, in_slices
 
 MARKER = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # SentencePiece scores an unknown character this far below the worst piece.
 UNKNOWN_PENALTY = 10
-# The lattice takes some hundred bytes for each byte of text, so a batch is worked off in slices of about this size.
-SLICE_UNITS = 2**19
 
 Kind = ModelProto.SentencePiece
 
@@ -46,16 +42,10 @@ class Tokenizer:
         if self.normalizer:
             normal = [text and self.normalizer.normalize(text).replace(MARKER, " ") for text in texts.to_pylist()]
             texts = pa.array([text and text[self.pieces.adds_space :] for text in normal], pa.large_string())
-        return _in_slices(self.pieces.encode, texts, pc.binary_length(texts))
+        return in_slices(self.pieces.encode, texts, pc.binary_length(texts))
 
     def decode(self, encoded: pa.Array) -> pa.Array:
-        return _in_slices(self.pieces.decode, encoded, encoded.value_lengths())
-
-
-def _in_slices(work: Callable[[pa.Array], pa.Array], values: pa.Array, sizes: pa.Array) -> pa.Array:
-    slices = np.cumsum(sizes.fill_null(0).to_numpy()) // SLICE_UNITS
-    bounds = [0, *(np.flatnonzero(np.diff(slices)) + 1), len(values)]
-    return pa.concat_arrays([work(values[start:end]) for start, end in pairwise(bounds)])
+        return in_slices(self.pieces.decode, encoded, encoded.value_lengths())
 
 
 def load_tokenizer(path: str | Path | None = None) -> Tokenizer:

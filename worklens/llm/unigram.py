@@ -6,6 +6,9 @@ matches no piece and is spelled in bytes, which lets a text that contains it com
 
 from __future__ import annotations
 
+import math
+from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -17,8 +20,19 @@ from worklens.llm.batches import offsets_of, ranges
 from worklens.llm.trie import STOP, DoubleArrayTrie
 
 SPACE = ord(" ")
+LONGEST_CHARACTER = 4
 END = pa.scalar(bytes([STOP]), pa.large_binary())
 NOTHING = pa.scalar(b"", pa.large_binary())
+# A lattice takes some hundred bytes for each byte of text, so it covers a slice of words or a window of one.
+SLICE_SIZE = 2**19
+WINDOW_BYTES = 2**15
+
+
+def in_slices(work: Callable[[pa.Array], pa.Array], values: pa.Array, sizes: pa.Array) -> pa.Array:
+    """Applies `work` to runs of values whose sizes add up to about SLICE_SIZE."""
+    slices = np.cumsum(sizes.fill_null(0).to_numpy()) // SLICE_SIZE
+    bounds = [0, *(np.flatnonzero(np.diff(slices)) + 1), len(values)]
+    return pa.concat_arrays([work(values[start:end]) for start, end in pairwise(bounds)])
 
 
 @dataclass(frozen=True)
@@ -50,7 +64,7 @@ class Unigram:
         opens_word[text_offsets] = True
         word_offsets = np.flatnonzero(opens_word)
         words = _cut(data, word_offsets).dictionary_encode()
-        pieces = self._segment(words.dictionary).take(words.indices)
+        pieces = in_slices(self._segment, words.dictionary, pc.binary_length(words.dictionary)).take(words.indices)
         offsets = pieces.offsets.take(np.searchsorted(word_offsets, text_offsets))
         return pa.ListArray.from_arrays(offsets, pieces.values, mask=texts.is_null())
 
@@ -69,9 +83,12 @@ class Unigram:
 
     def _segment(self, words: pa.LargeBinaryArray) -> pa.ListArray:
         text, offsets = _flat(pc.binary_join_element_wise(words, END, NOTHING))
-        starts, ends, ids = self._lattice(text)
-        path = _best_paths(starts, ends, self.scores[ids], len(text))
-        starts, ends, ids = starts[path], ends[path], ids[path]
+        if np.diff(offsets).max(initial=0) > WINDOW_BYTES:
+            starts, ends, ids = self._best_paths_by_windows(text)
+        else:
+            starts, ends, ids = self._lattice(text)
+            path = _best_paths(starts, ends, self.scores[ids], len(text))
+            starts, ends, ids = starts[path], ends[path], ids[path]
         unknown = ids == self.unknown_id
         if self.byte_ids is None:
             continues = np.roll(unknown, 1) & (np.roll(ends, 1) == starts)
@@ -82,6 +99,25 @@ class Unigram:
             ids = np.where(np.repeat(unknown, widths), self.byte_ids[text[starts]], np.repeat(ids, widths))
         return pa.ListArray.from_arrays(np.searchsorted(starts, offsets).astype(np.int32), ids.astype(np.int32))
 
+    def _best_paths_by_windows(self, text: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The same paths where a word is too long to hold its lattice: only the best way to each byte is kept."""
+        overlap = max(pc.max(pc.binary_length(self.spellings)).as_py(), LONGEST_CHARACTER)
+        best, origin, piece = (array(kind, [empty]) * len(text) for kind, empty in zip("dii", (-math.inf, -1, -1)))
+        for low in range(0, len(text), WINDOW_BYTES):
+            starts, ends, ids = self._lattice(np.append(text[low : low + WINDOW_BYTES + overlap], STOP))
+            own = np.argsort(starts)[: np.count_nonzero(starts < WINDOW_BYTES)]
+            edges = starts[own] + low, ends[own] + low, ids[own], self.scores[ids[own]]
+            for start, end, piece_id, score in zip(*[column.tolist() for column in edges]):
+                total = score if origin[start] < 0 else score + best[start]
+                if total > best[end]:
+                    best[end], origin[end], piece[end] = total, start, piece_id
+        on_path = bytearray(len(text))
+        for at in np.flatnonzero(text == STOP).tolist():
+            while origin[at] >= 0:
+                on_path[at], at = 1, origin[at]
+        ends = np.flatnonzero(on_path)
+        return np.asarray(origin)[ends], ends, np.asarray(piece)[ends]
+
     def _lattice(self, text: np.ndarray) -> tuple[np.ndarray, ...]:
         """Start, end and id of every piece that fits, and of the unknown piece where no piece is the character."""
         boundaries = np.flatnonzero(text & 0xC0 != 0x80)
