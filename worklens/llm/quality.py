@@ -7,10 +7,13 @@ number of weights, and working memory in proportion to the text at hand.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,9 +117,18 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20
         .groupBy("doc_id", "quality")
         .agg(F.min("text").alias("text"))
         .select("doc_id", "quality", *aliased(text_columns(hashed_grams, "buckets array<int>, shares array<float>")))
-        .toArrow()
-        .sort_by([("quality", "ascending"), ("doc_id", "ascending")])
     )
+    fitting = sample.repartition(1).sortWithinPartitions("quality", "doc_id")
+    fitted = fitting.mapInArrow(partial(_fit_sample, l2=l2), "weights array<double>, intercept double").collect()
+    weights, intercept = fitted[0] if fitted else (np.zeros(2**HASH_BITS), 0.0)
+    return QualityModel(np.array(weights), intercept)
+
+
+def _fit_sample(batches: Iterator[pa.RecordBatch], l2: float) -> Iterator[pa.RecordBatch]:
+    """Fits the bounded sample in one task, so that nothing but the weights leaves the executors."""
+    if not (parts := list(batches)):
+        return
+    sample = pa.Table.from_batches(parts)
     examples = SparseRows(
         pc.list_parent_indices(sample["buckets"]).to_numpy(),
         pc.list_flatten(sample["buckets"]).to_numpy().astype(np.intp),
@@ -124,7 +136,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20
         (len(sample), 2**HASH_BITS),
     )
     model = fit_calibrated(examples, sample["quality"].to_numpy(), np.arange(len(sample)) % FOLDS, 2, l2)
-    return QualityModel(model.weights[0], float(model.intercepts[0]))
+    yield pa.record_batch({"weights": list(model.weights), "intercept": model.intercepts})
 
 
 def with_quality(docs: DataFrame, model: QualityModel, thresholds: Thresholds = Thresholds()) -> DataFrame:
