@@ -9,14 +9,16 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worklens.llm.batches import offsets_of, ranges, text_columns
+from worklens.llm.batches import ranges, text_columns
 from worklens.llm.frames import corpus_table, text_bytes
 from worklens.storage.scratch import materialize, materialize_counting
 
@@ -36,17 +38,24 @@ def words_of(text: bytes) -> list[str]:
 class LanguageModel:
     """Sparse log frequencies, with the languages from the largest in training to the smallest.
 
-    `features[0]` numbers the known words, and `features[n]` the known n-grams. Feature f has the
-    entries from `starts[f]` to `starts[f + 1]`: a language, and how far the feature's log frequency
-    there lies above that of an unseen one.
+    Feature f is `spellings[f]`: a word if `lengths[f]` is 0, else an n-gram. It has the entries from
+    `starts[f]` to `starts[f + 1]`: a language, and how far the feature's log frequency there lies above
+    that of an unseen one. The model travels as these arrays, and is indexed where it is used.
     """
 
     languages: Sequence[str]
-    features: Sequence[Mapping[str, int]]
+    spellings: pa.Array
+    lengths: np.ndarray
     starts: np.ndarray
     entry_languages: np.ndarray
     entry_gains: np.ndarray
 
+    @cached_property
+    def features(self) -> Sequence[Mapping[str, int]]:
+        """For each length, the numbers of its features by their spelling."""
+        numbers = [np.flatnonzero(self.lengths == length) for length in range(self.lengths.max(initial=0) + 1)]
+        return [dict(zip(self.spellings.take(some).to_numpy(zero_copy_only=False), some.tolist())) for some in numbers]
+
     def predict(self, text: bytes) -> tuple[str, float]:
         words = words_of(text)
         if not words or not self.languages:
@@ -107,7 +116,7 @@ def fit_language_model(
         .where(F.col("frequency") >= min_frequency)
     )
     by_size = sorted(totals.collect(), key=lambda row: (-row["totals"][WHOLE_WORD], row["lang"]))
-    return _assemble([row["lang"] for row in by_size], _at_most(entries, max_entries).toArrow(), longest_gram)
+    return _assemble([row["lang"] for row in by_size], _at_most(entries, max_entries).toArrow())
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,19 +152,18 @@ def _at_most(rows: DataFrame, max_entries: int) -> DataFrame:
     return stored
 
 
-def _assemble(languages: list[str], entries: pa.Table, longest_gram: int) -> LanguageModel:
+def _assemble(languages: list[str], entries: pa.Table) -> LanguageModel:
     entries = entries.sort_by([(name, "ascending") for name in ("length", "feature", "lang")])
-    sizes = Counter(zip(entries["length"].to_pylist(), entries["feature"].to_pylist()))
-    features: list[dict[str, int]] = [{} for _ in range(longest_gram + 1)]
-    for number, (length, feature) in enumerate(sizes):
-        features[length][feature] = number
-    numbers = {lang: number for number, lang in enumerate(languages)}
-    frequencies = entries["frequency"].to_numpy()
+    spellings, lengths = entries["feature"].combine_chunks(), entries["length"].to_numpy()
+    opens_feature = np.ones(len(entries), bool)
+    opens_feature[1:] = np.asarray(pc.not_equal(spellings[1:], spellings[:-1])) | (lengths[1:] != lengths[:-1])
+    starts, frequencies = np.flatnonzero(opens_feature), entries["frequency"].to_numpy()
     return LanguageModel(
         languages,
-        features,
-        offsets_of(np.fromiter(sizes.values(), np.int64)),
-        np.fromiter(map(numbers.get, entries["lang"].to_pylist()), np.int32),
+        spellings.take(starts),
+        lengths[starts],
+        np.append(starts, len(entries)),
+        pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy(),
         np.log(frequencies * UNSEEN_RARITY / frequencies.min(initial=1)),
     )
 
