@@ -75,5 +75,10 @@ def stated_for_pages(name: str, folder: str) -> pa.Table:
         return database.sql(statements()[name]).to_arrow_table()
 
 
+def shuffles_of_whole_rows(frame: DataFrame) -> int:
+    """Whole rows travel in the struct `row`, or as the buffer of the aggregate `first` over it."""
+    return len(re.findall(r"\) Exchange\nInput .*\b(?:row|first)#", plan_of(frame)))
+
+
 def assert_native(frame: DataFrame) -> None:
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(frame))

@@ -9,7 +9,15 @@ import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.support import documents, prose, sample_rows, split_words, with_clashes, write_corpus
+from tests.llm.support import (
+    documents,
+    prose,
+    sample_rows,
+    shuffles_of_whole_rows,
+    split_words,
+    with_clashes,
+    write_corpus,
+)
 from tests.support import rows_of
 from worklens.llm.components import connected_components
 from worklens.llm.simhash import (
@@ -96,7 +104,7 @@ def test_odd_rows_and_clashing_columns(shuffling_spark):
         (6, 6),
     ]
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and shuffles_of_whole_rows(kept) == 1
     assert rows_of(kept, "doc_id", "text") == [(None, "x"), (2, " "), (5, long), (6, prose(2))]
 
 

@@ -25,9 +25,14 @@ def text_bytes(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary")
 
 
-def document_key(*more: Column) -> Column:
-    """Tells documents apart even where ids repeat or are null. Structs with null fields still join."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_bytes()).alias("text_hash"), *more)
+def document_key(*labels: str) -> Column:
+    """Tells documents apart even where ids repeat or are null: doc_id, text_hash and any further text columns.
+
+    Structs with null fields still join. The type is the one that the key reads back with from a stored
+    table; any other would make a join shuffle rows again that are already partitioned by it.
+    """
+    fields = ", ".join(["doc_id: bigint", "text_hash: bigint", *(f"{name}: string" for name in labels)])
+    return F.struct("doc_id", F.xxhash64(text_bytes()), *labels).cast(f"struct<{fields}>")
 
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:

@@ -68,7 +68,7 @@ def plan_mix(
     """
     size = F.regexp_count(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(WORD)).cast("long")
     sized = materialize(
-        docs.groupBy(_mix_key().alias("document"), size.alias("size")).agg(F.count("*").alias("copies"))
+        docs.groupBy(document_key("source").alias("document"), size.alias("size")).agg(F.count("*").alias("copies"))
     ).withColumn("origin", F.struct("document.source"))
     sources = materialize(_with_blocks(_targets(sized, weights, share, max_epochs), block_words))
     members = lookup(sized, sources, "origin", "inner").withColumn("copy", _each_below(F.col("copies")))
@@ -79,10 +79,6 @@ def plan_mix(
     )
 
 
-def _mix_key() -> Column:
-    return document_key(F.col("source").cast("string").alias("source"))
-
-
 def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
 
@@ -191,8 +187,8 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     short comes whole too.
     """
     openings = mix.spans.where("first_word = 0").select("document", "slot", "position")
-    rows = docs.select(_mix_key().alias("document"), F.struct("*").alias("row")).dropDuplicates(["document"])
-    return rows.join(openings, "document").orderBy("slot", "position").select("row.*")
+    rows = docs.select(document_key("source").alias("document"), F.struct("*").alias("row"))
+    return rows.dropDuplicates(["document"]).join(openings, "document").orderBy("slot", "position").select("row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
