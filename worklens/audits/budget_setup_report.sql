@@ -7,6 +7,8 @@ WITH p AS (
     SELECT if(has_target, 'with_target', 'without_target') AS finding, * FROM p WHERE is_open AND in_category
     UNION ALL SELECT 'outside_category', * FROM p WHERE is_open AND NOT in_category AND budget_type <> ''
     UNION ALL SELECT 'several_per_client', * FROM p WHERE in_category AND has_target AND client_name <> ''
-              QUALIFY count(*) OVER (PARTITION BY client_name) > 1
+              QUALIFY count(DISTINCT project_id) OVER (PARTITION BY client_name) > 1
 )
 SELECT finding, project_id, project_name, client_name, budget_type FROM found
+QUALIFY row_number() OVER (PARTITION BY finding, project_id
+    ORDER BY project_name DESC NULLS LAST, client_name DESC NULLS LAST, budget_type DESC NULLS LAST) = 1
