@@ -47,6 +47,23 @@ def test_a_search_among_clusters_stays_near_the_leaves():
     assert compared < 40
 
 
+def test_a_shard_without_neighbours_is_left_early_once_others_have_set_the_bar():
+    units = unit(np.random.default_rng(3).standard_normal((4000, 64)))
+    forest = PrefixForest(np.arange(4000), units, trees=32, seed=0)
+    query = (0, units[0], forest.keys_of(units[:1])[:, 0])
+    _, _, compared_alone = forest.search(*query, k=5, recall=0.95)
+    ids, _, compared = forest.search(*query, k=5, recall=0.95, bar=0.9)
+    assert compared_alone > 1000 and compared < 40 and not len(ids)
+
+
+def test_recall_where_each_cluster_is_scattered_over_the_shards(spark):
+    random = np.random.default_rng(4)
+    vectors = np.repeat(random.standard_normal((150, 32)), 8, axis=0) + 0.3 * random.standard_normal((1200, 32))
+    rows = table(spark, "embeddings", enumerate(vectors.tolist()))
+    found = rows_of(nearest_neighbours(rows.where("vec_id % 15 = 0"), rows, rows_per_task=100))
+    assert recall_of(found, vectors, range(0, 1200, 15)) >= 0.95
+
+
 def test_ties_go_to_the_smaller_id(spark):
     vector = np.random.default_rng(2).standard_normal(67).tolist()
     rows = table(spark, "embeddings", [(n, vector) for n in range(300)])

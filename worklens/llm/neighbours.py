@@ -7,7 +7,9 @@ have been met with the wanted probability (Aumüller et al., 2019). Recall there
 clustered vectors end the search near the leaves, and vectors without structure take it higher.
 
 The vectors are dealt into shards of bounded size, each with a forest of its own, and the queries into
-blocks. A task searches one shard for one block, and only each query's best few leave it.
+blocks. A task searches one shard for one block, and only each query's best few leave it. Most shards
+hold no true neighbour of a query, and on their own would ascend almost to the root. So a first round
+looks only near the leaves, and its best over all shards set the bar for the ascent in every one.
 """
 
 from __future__ import annotations
@@ -23,10 +25,12 @@ from pyspark.sql import functions as F
 from worklens.llm.batches import ranges
 from worklens.llm.frames import corpus_table
 from worklens.operators.picks import top_places
-from worklens.storage.scratch import materialize_counting
+from worklens.storage.scratch import materialize, materialize_counting
 
 HASH_BITS = 48
 QUERY_EVERY = 50
+# The first round leaves a shard after comparing this many vectors for each neighbour wanted.
+FIRST_CANDIDATES = 8
 
 
 class PrefixForest:
@@ -48,14 +52,28 @@ class PrefixForest:
         return hashes + (np.arange(len(hashes)) << HASH_BITS)[:, None]
 
     def search(
-        self, query_id: int, unit: np.ndarray, keys: np.ndarray, k: int, recall: float
+        self,
+        query_id: int,
+        unit: np.ndarray,
+        keys: np.ndarray,
+        k: int,
+        recall: float,
+        bar: float = -math.inf,
+        enough: float = math.inf,
     ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and cosines of the k nearest found, and the number of vectors compared to find them."""
+        """The ids and cosines of the k nearest found, and the number of vectors compared to find them.
+
+        `bar` is a cosine that k vectors are already known to reach, so that none below it is wanted. The
+        search gives up its recall, and ends early, once it has compared `enough` vectors.
+        """
         unseen = self._ids != query_id
         ids, cosines, compared = self._ids[:0], np.empty(0), 0
         low = high = np.searchsorted(self._keys, keys)
-        while True:
+        depth = HASH_BITS
+        while depth and compared < enough:
             depth = self._longest_prefix_outside(keys, low, high)
+            if depth < HASH_BITS and _miss_chance(bar, depth + 1, len(keys)) < 1 - recall:
+                break
             rest = (1 << (HASH_BITS - depth)) - 1
             wider_low, wider_high = np.searchsorted(self._keys, [keys & ~rest, (keys | rest) + 1])
             met = self._rows[ranges(np.append(wider_low, high), np.append(low - wider_low, wider_high - high))]
@@ -66,9 +84,10 @@ class PrefixForest:
             unseen[met], compared = False, compared + len(met)
             # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
             found = np.einsum("ij,j->i", self._units[met], unit)
-            ids, cosines = _nearest(np.append(ids, self._ids[met]), np.append(cosines, found), k)
-            if depth == 0 or (len(ids) == k and _miss_chance(cosines[-1], depth, len(keys)) < 1 - recall):
-                return ids, cosines, compared
+            near = found >= bar
+            ids, cosines = _nearest(np.append(ids, self._ids[met[near]]), np.append(cosines, found[near]), k)
+            bar = cosines[-1] if len(ids) == k else bar
+        return ids, cosines, compared
 
     def _longest_prefix_outside(self, keys: np.ndarray, low: np.ndarray, high: np.ndarray) -> int:
         differences = np.append(self._keys[low - 1] ^ keys, self._keys[high] ^ keys).view(np.uint64)
@@ -110,25 +129,31 @@ def nearest_neighbours(
     """
     indexed, shards = _dealt(vectors, rows_per_task)
     asked, blocks = _dealt(queries, rows_per_task)
-
-    def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if len(block) and len(shard):
-            forest, units = PrefixForest(shard["id"].to_numpy(), _unit_rows(shard), trees, seed), _unit_rows(block)
-            for query_id, unit, keys in zip(block["id"].to_numpy(), units, forest.keys_of(units).T):
-                ids, cosines, _ = forest.search(query_id, unit, keys, k, recall)
-                found.append((np.full(len(ids), query_id), ids, cosines))
-        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
-
-    length = F.size("vector").alias("length")
-    by_block = asked.select("*", length, _own(blocks).alias("block"), _every(shards).alias("shard"))
+    length, task = F.size("vector").alias("length"), ["length", "block", "shard"]
     by_shard = indexed.select("*", length, _every(blocks).alias("block"), _own(shards).alias("shard"))
-    task = ["length", "block", "shard"]
-    candidates = (
-        by_block.groupBy(*task)
-        .cogroup(by_shard.groupBy(*task))
-        .applyInArrow(search_shard, "query_id bigint, vec_id bigint, score double")
-    )
+
+    def searched(barred: DataFrame, enough: float) -> DataFrame:
+        def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
+            found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+            if len(block) and len(shard):
+                forest, units = PrefixForest(shard["id"].to_numpy(), _unit_rows(shard), trees, seed), _unit_rows(block)
+                searches = zip(block["id"].to_numpy(), units, forest.keys_of(units).T, block["bar"].to_numpy())
+                for query_id, unit, keys, bar in searches:
+                    ids, cosines, _ = forest.search(query_id, unit, keys, k, recall, bar, enough)
+                    found.append((np.full(len(ids), query_id), ids, cosines))
+            return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+
+        by_block = barred.select("*", length, _own(blocks).alias("block"), _every(shards).alias("shard"))
+        pairs = by_block.groupBy(*task).cogroup(by_shard.groupBy(*task))
+        return pairs.applyInArrow(search_shard, "query_id bigint, vec_id bigint, score double")
+
+    first = materialize(_best(searched(asked.withColumn("bar", F.lit(-math.inf)), FIRST_CANDIDATES * k), k))
+    bars = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("bar"))
+    second = searched(asked.join(bars, "id", "left").fillna({"bar": -math.inf}), math.inf)
+    return _best(second.unionByName(first.drop("rank")).dropDuplicates(["query_id", "vec_id"]), k)
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
     best = top_places(candidates, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
     return best.select("query_id", F.col("place").cast("int").alias("rank"), "vec_id", "score")
 
