@@ -82,3 +82,7 @@ def shuffles_of_whole_rows(frame: DataFrame) -> int:
 
 def assert_native(frame: DataFrame) -> None:
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(frame))
+
+
+def fullest_partition(frame: DataFrame) -> int:
+    return frame.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]

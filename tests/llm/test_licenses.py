@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tests.llm.support import assert_native, documents, prose, sample_rows, with_clashes
+from tests.llm.support import assert_native, documents, fullest_partition, prose, sample_rows, with_clashes
 from tests.support import rows_of, sample_folder
 from worklens.llm.license_notices import standard_notices
 from worklens.llm.licenses import document_licenses, fit_license_model, license_findings, licenses_per_document
@@ -84,3 +84,10 @@ def test_odd_rows_and_clashing_columns(shuffling_spark, model):
     ]
     nothing = documents(shuffling_spark)
     assert licenses_per_document(nothing, license_findings(nothing, model)).collect() == []
+
+
+def test_a_row_that_fills_most_of_the_table_is_spread_over_the_tasks(spreading_spark, model):
+    docs = documents(spreading_spark, [*[(None, "Released under the MIT License.")] * 6000, (1, prose(1))])
+    found = licenses_per_document(docs, license_findings(docs, model))
+    assert rows_of(found, "doc_id", "license") == [*[(None, "MIT")] * 6000, (1, "unknown")]
+    assert fullest_partition(found.where("n_notices >= 0")) < 3600

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from worklens.llm.frames import corpus_table, document_key, literal_frame
 from worklens.llm.license_notices import UNKNOWN, standard_notices
 from worklens.llm.logistic import FOLDS, LinearModel, SparseRows, fit_calibrated
+from worklens.operators.lookup import lookup
+from worklens.storage.scratch import materialize
 
 BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 # English function words. An n-gram made of these alone is no feature.
@@ -170,6 +172,7 @@ def licenses_per_document(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
     `license` is that family, with its `paragraph`, `probability` and `similarity`; without a confirmed
     notice it is `unknown`, and they are null. `n_notices` and `n_unconfirmed` count the paragraphs.
+    Repeated rows stay repeated, and one that makes up a large share of all is salted in the join.
     """
     confirmed = F.col("confirmed")
     sureness = F.struct("probability", (-F.col("paragraph")).alias("earliness"), "paragraph", "family", "similarity")
@@ -179,20 +182,15 @@ def licenses_per_document(docs: DataFrame, findings: DataFrame) -> DataFrame:
         F.count_if(confirmed).alias("n_notices"),
         F.count_if(~confirmed).alias("n_unconfirmed"),
     )
-    # Equal rows are folded for the join and unfolded after it, so that they cannot crowd one task.
-    rows = docs.groupBy(document_key().alias("document")).agg(F.count("*").alias("copies"))
-    return (
-        rows.join(summaries, "document", "left")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select(
-            "document.doc_id",
-            F.coalesce("surest.family", F.lit(UNKNOWN)).alias("license"),
-            F.coalesce("licenses", F.array()).alias("licenses"),
-            "surest.paragraph",
-            "surest.probability",
-            "surest.similarity",
-            *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n_notices", "n_unconfirmed")],
-        )
+    rows = materialize(docs.select(document_key().alias("document")))
+    return lookup(rows, summaries, "document").select(
+        "document.doc_id",
+        F.coalesce("surest.family", F.lit(UNKNOWN)).alias("license"),
+        F.coalesce("licenses", F.array()).alias("licenses"),
+        "surest.paragraph",
+        "surest.probability",
+        "surest.similarity",
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n_notices", "n_unconfirmed")],
     )
 
 
