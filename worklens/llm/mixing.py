@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from worklens.llm.frames import bucket_bits, corpus_table, document_key, quotient, sum_before, with_offsets
 from worklens.operators.lookup import lookup
-from worklens.storage.scratch import materialize
+from worklens.storage.scratch import materialize, materialize_counting
 
 WORD = r"[^\x20\x09-\x0D]+"
 REPEATING_WEIGHTS = (5, 2, 1)
@@ -30,6 +30,8 @@ TURN = Decimal(2**64)
 GOLDEN_STEP = Decimal(0x9E3779B97F4A7C15)
 # No gap between m golden-ratio points reaches 2 / m, so twice as many points as blocks give each block a slot.
 POINTS_PER_BLOCK = 2
+# Equal rows are counted first, and then numbered in runs of at most this many, which spread over the tasks.
+COPIES_PER_RUN = 128
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -41,10 +43,12 @@ class Mix:
     `members` has a row for each input row: document, copy, size, source_size and target.
     `spans` says what fills the slots: slot, position (in the block), document, copy, epoch, first_word
     (from 0) and words. Slots give the order; a few numbers near the end stay unused.
+    `has_crowds` tells whether any row has more copies than one run holds.
     """
 
     members: DataFrame
     spans: DataFrame
+    has_crowds: bool
 
 
 def plan_mix(
@@ -67,15 +71,20 @@ def plan_mix(
     mix. The plan depends on the rows and the seed alone, not on their order or partitions.
     """
     size = F.regexp_count(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(WORD)).cast("long")
-    sized = materialize(
-        docs.groupBy(document_key("source").alias("document"), size.alias("size")).agg(F.count("*").alias("copies"))
-    ).withColumn("origin", F.struct("document.source"))
+    counted = docs.groupBy(document_key("source").alias("document"), size.alias("size")).count()
+    runs, counts = materialize_counting(_in_runs(counted).repartition("document", "run"), crowded=F.col("run") > 0)
+    sized = runs.withColumn("origin", F.struct("document.source"))
     sources = materialize(_with_blocks(_targets(sized, weights, share, max_epochs), block_words))
-    members = lookup(sized, sources, "origin", "inner").withColumn("copy", _each_below(F.col("copies")))
+    members = (
+        lookup(sized, sources, "origin", "inner")
+        .withColumn("copy", _each_below(F.col("copies")))
+        .withColumn("copy", F.col("run") * COPIES_PER_RUN + F.col("copy"))
+    )
     spans = _blocks(members, block_words, seed).join(_schedule(sources, seed), ["source_no", "block"])
     return Mix(
         members.select("document", "copy", "size", "source_size", "target"),
         spans.select("slot", "position", "document", "copy", "epoch", "first_word", "words"),
+        counts["crowded"] > 0,
     )
 
 
@@ -83,6 +92,14 @@ def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
 
 
+def _in_runs(counted: DataFrame) -> DataFrame:
+    """Splits each row's `count` into a row for each `run`, with the number of its `copies`."""
+    count = F.col("count")
+    runs = counted.withColumn("run", _each_below(quotient(count - 1, COPIES_PER_RUN) + 1))
+    copies = F.least(count - F.col("run") * COPIES_PER_RUN, F.lit(COPIES_PER_RUN))
+    return runs.withColumn("copies", copies).drop("count")
+
+
 def _weight(weights: Weights) -> Column:
     if min(weights.values() if isinstance(weights, Mapping) else weights, default=-1) < 0:
         raise ValueError("a mix needs weights, and none may be negative")
@@ -184,11 +201,14 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix as whole, unchanged rows of `docs`: one for each time that a document is taken.
 
     They are sorted by the slot of their first word. The one document of a source that its target cuts
-    short comes whole too.
+    short comes whole too. Where equal rows crowd, each run of them is joined apart, for one more shuffle.
     """
-    openings = mix.spans.where("first_word = 0").select("document", "slot", "position")
+    run = quotient(F.col("copy"), COPIES_PER_RUN).alias("run")
+    openings = mix.spans.where("first_word = 0").select("document", run, "slot", "position")
     rows = docs.select(document_key("source").alias("document"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["document"]).join(openings, "document").orderBy("slot", "position").select("row.*")
+    counted = rows.groupBy("document").agg(F.first("row").alias("row"), F.count("*").alias("count"))
+    texts, keys = (_in_runs(counted), ["document", "run"]) if mix.has_crowds else (counted, ["document"])
+    return texts.join(openings, keys).orderBy("slot", "position").select("row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
