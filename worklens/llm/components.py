@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worklens.llm.frames import shuffle_partitions
 from worklens.operators.lookup import lookup
 from worklens.storage.scratch import materialize, materialize_counting
 
@@ -24,12 +25,14 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     """For links given as two bigint columns: (node, root) for every node that reaches a smaller one.
 
     The root is the smallest node of the component. Repeated links, loops and null ends change nothing.
+    The links are dealt over all shuffle partitions, and over more where each would get above `links_per_task`.
     """
     ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     ordered = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
     state, counts = materialize_counting(ordered, links=F.lit(True))
     while counts["links"]:
-        dealt = state.select("node", "root").repartition(ceil(counts["links"] / links_per_task), "node")
+        tasks = max(shuffle_partitions(links.sparkSession), ceil(counts["links"] / links_per_task))
+        dealt = state.select("node", "root").repartition(tasks, "node")
         stars = materialize(dealt.mapInArrow(_local_stars, "node bigint, root bigint"))
         smallest, nodes = materialize_counting(
             stars.groupBy("node").agg(F.min("root").alias("hop"), F.count("*").alias("roots")),

@@ -51,9 +51,13 @@ def sum_before(value: Column, window: WindowSpec) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - value
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def bucket_bits(spark: SparkSession) -> int:
     """Bits of a bucket number that spreads even a single group over all shuffle partitions."""
-    return (BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+    return (BUCKETS_PER_PARTITION * shuffle_partitions(spark) - 1).bit_length()
 
 
 def with_offsets(rows: DataFrame, name: str, value: Column, group: str, bucket: Column, *order: str) -> DataFrame:
