@@ -10,7 +10,13 @@ import pytest
 
 from tests.llm.support import stated_for_pages, table, with_clashes, write_corpus
 from tests.support import assert_same, by_key, rows_of, sample_folder
-from worklens.llm.revisits import archived_pages, deduplicate_records, resolve_revisits, response_records
+from worklens.llm.revisits import (
+    archived_pages,
+    deduplicate_records,
+    resolve_revisits,
+    response_records,
+    restore_payloads,
+)
 from worklens.llm.warc import parse_records, read_archives, write_archives
 
 CAPTURED_AT = datetime(2030, 1, 2, 3, 4, 5, tzinfo=UTC)
@@ -115,3 +121,13 @@ def test_an_archive_of_another_writer(spark, tmp_path):
 def test_a_broken_archive_is_an_error(content):
     with pytest.raises((ValueError, EOFError)):
         list(parse_records(content))
+
+
+def test_every_page_comes_back_whole_from_deduplicated_archives(shuffling_spark, tmp_path):
+    path = str(tmp_path / "archives")
+    write_archives(deduplicate_records(response_records(table(shuffling_spark, "pages", PAGES), CAPTURED_AT)), path)
+    stored = with_clashes(read_archives(shuffling_spark, path))
+    expected = table(shuffling_spark, "pages", PAGES).selectExpr("page_id", "binary(coalesce(html, ''))")
+    assert rows_of(restore_payloads(stored), "page_id", "payload") == rows_of(expected)
+    assert rows_of(restore_payloads(stored.where("record_type = 'revisit'")), "payload") == [(None,)] * 5
+    assert restore_payloads(stored.limit(0)).collect() == []

@@ -1,8 +1,8 @@
 """Storing each payload of a crawl once: repeats become revisit records, which are resolved when read.
 
-Only headers are shuffled by payload digest. The original of a digest is chosen by an aggregation, and
-a digest that a large share of the crawl repeats is salted in the join. Payloads never move by digest:
-they stay where they are while the list of revisits can be broadcast, and else move once, by record id.
+To find repeats, only headers are shuffled by payload digest. The original of a digest is chosen by an
+aggregation, and a digest that a large share of the crawl repeats is salted in the join. Payloads stay
+where they are while the list of revisits can be broadcast, and else move once, by record id.
 """
 
 from __future__ import annotations
@@ -117,6 +117,23 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return responses.unionByName(revisits.withColumns(resolution).drop("original"))
 
 
+def restore_payloads(records: DataFrame) -> DataFrame:
+    """The records, with each revisit's `payload` and `payload_bytes` filled in from a response with its digest.
+
+    Both stay null for a revisit whose payload is not among the records. Repeated rows stay repeated.
+    This is the one step that moves payloads by digest; equal ones are folded before they move.
+    """
+    records, is_revisit = records.select(*RECORD.names), F.col("record_type").eqNullSafe(REVISIT)
+    revisits = materialize(records.where(is_revisit).drop("payload", "payload_bytes"))
+    payloads = (
+        records.where(F.col("record_type") == RESPONSE)
+        .select("payload_digest", "payload", "payload_bytes")
+        .dropDuplicates(["payload_digest"])
+        .join(revisits.select("payload_digest").distinct(), "payload_digest", "left_semi")
+    )
+    return records.where(~is_revisit).unionByName(lookup(revisits, payloads, "payload_digest"))
+
+
 def archived_pages(spark: SparkSession, folder: str, archive_path: str | None = None) -> DataFrame:
     """Archives all pages with each large payload stored once, and lists what reading the archives back finds.
 
