@@ -9,7 +9,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import page, rows_of, time_page, time_record
+from tests.support import instant, page, rows_of, time_page, time_record
 from worklens import Settings, Tables, schemas
 from worklens.audits.scope import task_drop_accounting
 from worklens.plans import maintenance, publish, stages, sync, task_history
@@ -190,6 +190,30 @@ def test_task_history_grows_only_by_what_changed(spark, warehouse, folder_with):
     ]
 
 
+def test_replayed_pulls_keep_every_version_skip_a_short_pull_and_resume(warehouse, run_over):
+    def pull(pull_id: int, estimates: dict) -> list[dict]:
+        stamp = {"pull_id": pull_id, "run_at": instant(f"2026-10-2{pull_id}")}
+        tasks = [{"id": key, "projectId": 5, "estimateMinutes": value} for key, value in estimates.items()]
+        return [ACTIVE_PROJECT | stamp | {"page_seq": 2 * pull_id}, page(2 * pull_id + 1, "tasks", tasks, **stamp)]
+
+    pages = [*pull(1, {1: 30, 2: 10, 3: 5}), *pull(2, {1: 99}), *pull(3, {1: 45, 2: 10})]
+    run = run_over(task_pull_pages=pages)
+    first_only = run.landing.replacing(task_pull_pages=run.landing["task_pull_pages"].where("pull_id = 1"))
+    assert task_history.replay_task_pulls(replace(run, landing=first_only, token="first"))["succeeded"]
+    stages_done = task_history.replay_task_pulls(run)["stages"]
+    assert {name: stage["refused"] for name, stage in stages_done.items()} == {"pull_2": True, "pull_3": False}
+
+    first, third = instant("2026-10-21"), instant("2026-10-23")
+    assert rows_of(task_history.read_history(warehouse), "task_id", "version", "change", "valid_from", "valid_to") == [
+        (1, 1, "added", first, third), (1, 2, "changed", third, None),
+        (2, 1, "added", first, None),
+        (3, 1, "added", first, third), (3, 2, "removed", third, None),
+    ]
+    for day, estimates in [("20", []), ("22", [(1, 30), (2, 10), (3, 5)]), ("23", [(1, 45), (2, 10)])]:
+        then = task_history.tasks_as_of(warehouse, instant(f"2026-10-{day}"))
+        assert rows_of(then, "task_id", "estimate_minutes") == estimates
+
+
 def test_a_killed_window_load_changes_nothing_and_reruns_double_nothing(warehouse, run_over):
     def kill(table: str) -> None:
         raise Killed

@@ -102,6 +102,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     add("refresh-client-month", refresh_client_month, "warehouse")
     add("keep-history", keep_history, "input", "warehouse")
+    add("replay-tasks", replay_tasks, "input", "warehouse").add_argument("--allow-shrink", **shrink)
     add("learn", learn, "warehouse").add_argument("name", choices=list(MODELS))
     add("explain-scope", explain_scope, "input").add_argument("--output", help=helps["output"])
     add("check-landing", check_landing, "input").add_argument("--output", help=helps["output"])
@@ -165,6 +166,11 @@ def keep_history(spark: SparkSession, options: argparse.Namespace, settings: Set
     return _report(run.finish("keep_history", "refusal" not in outcome, **outcome))
 
 
+def replay_tasks(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> bool:
+    """Load each waiting pull of tasks in order, and keep every version in task_history."""
+    return _report(task_history.replay_task_pulls(_run(spark, options, settings)))
+
+
 def learn(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> bool:
     """Train a model, keep it in the warehouse, and store what it predicts as the table of its name."""
     run = Run(Warehouse(spark, options.warehouse), Tables(), settings)

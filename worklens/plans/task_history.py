@@ -3,7 +3,8 @@ activity or due date leaves no trace, and past months are reported under today's
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,13 +16,14 @@ from worklens.functions.numbers import or_zero
 from worklens.functions.text import is_true, labels_that_hold
 from worklens.operators.frames import side_by_side
 from worklens.operators.picks import keep_greatest
-from worklens.plans.run import raise_on_error
+from worklens.plans.run import SUCCESS, Run, Stage, raise_on_error
 from worklens.plans.stages import prepare_tasks
 from worklens.plans.sync import trial_run
 from worklens.schemas import INSTANT, LONG, TEXT, declare
 from worklens.settings import DEFAULTS, Settings
 from worklens.storage.warehouse import Warehouse
 
+EPOCH = datetime.fromtimestamp(0, UTC)
 TABLE = "task_history"
 TRACKED = (
     "project_id", "parent_task_id", "name", "status", "activity", "estimate_minutes", "due_date",
@@ -75,6 +77,49 @@ def read_history(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(TABLE).read().withColumn("valid_to", successor)
 
 
+def tasks_as_of(warehouse: Warehouse, instant: datetime) -> DataFrame:
+    """The tracked columns of every task that the table held at the instant, as they were then."""
+    earlier = warehouse.table(TABLE).read().where(F.col("valid_from") <= instant)
+    newest = keep_greatest(earlier, ["task_id"], F.col("version"))
+    return newest.where(F.col("change") != "removed").select("task_id", *TRACKED)
+
+
+def replay_task_pulls(run: Run) -> dict:
+    """Loads and records, in order, each pull in `task_pull_pages` that is newer than the tasks table.
+
+    This catches up after an outage without losing the versions in between, and can be run again after
+    stopping anywhere. Each pull has its own project scope and is stamped with its `run_at`. One that the
+    guards refuse leaves no trace in the history, and the later ones still load. An error ends the replay.
+    """
+    run.warehouse.prepare(["tasks"])
+    pulls = run.landing["task_pull_pages"].groupBy("pull_id").agg(F.unix_micros(F.max("run_at")))
+    stored_at = run.warehouse.table("tasks").read().agg(F.unix_micros(F.max("synced_at"))).first()[0] or 0
+    record_tasks(run.warehouse, _at(run.settings, stored_at))
+    done: dict[str, Stage] = {}
+    for pull_id, run_at in sorted(pulls.dropna().collect()):
+        if run_at > stored_at:
+            stage = done[f"pull_{pull_id}"] = _load_pull(replace(run, settings=_at(run.settings, run_at)), pull_id)
+            if stage.status != SUCCESS and not stage.refused:
+                break
+    succeeded = all(stage.status == SUCCESS for stage in done.values())
+    return run.finish("replay_task_pulls", succeeded, stages={name: asdict(stage) for name, stage in done.items()})
+
+
+def _at(settings: Settings, microseconds: int) -> Settings:
+    return replace(settings, now=EPOCH + timedelta(microseconds=microseconds))
+
+
+def _load_pull(run: Run, pull_id: int) -> Stage:
+    pages = run.landing["task_pull_pages"].where(F.col("pull_id") == pull_id).select(*schemas.PAGES.names)
+    landing = run.landing.replacing(
+        entity_pages=pages.where(F.col("endpoint") == "projects"), task_pages=pages.where(F.col("endpoint") == "tasks")
+    )
+    stage = prepare_tasks(replace(run, landing=landing)).commit()
+    if stage.status == SUCCESS:
+        stage.checks["versions_recorded"] = record_tasks(run.warehouse, run.settings)
+    return stage
+
+
 def task_history(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trial of recording the tasks before and after a sync; returns each version and the time it was valid."""
     run = trial_run(spark, folder, settings, "tasks", "activity_groups")
@@ -82,3 +127,10 @@ def task_history(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
     raise_on_error({"tasks": asdict(prepared.commit())})
     record_tasks(run.warehouse, settings)
     return read_history(run.warehouse)
+
+
+def task_history_over_pulls(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Trial of replaying the later pulls onto the stored tasks; returns each version and the time it was valid."""
+    run = trial_run(spark, folder, settings, "tasks")
+    raise_on_error(replay_task_pulls(run)["stages"])
+    return read_history(run.warehouse)

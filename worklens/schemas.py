@@ -76,6 +76,7 @@ WAREHOUSE = {**SYNCED, "user_minimums": USER_MINIMUMS, "activity_groups": ACTIVI
 PAGED = {"timelog_pages": TIMELOG_PAGES, "task_pages": PAGES, "entity_pages": PAGES, "lookup_pages": PAGES}
 LANDED = {
     **PAGED,
+    "task_pull_pages": declare(**_PAGE, pull_id=LONG, run_at=INSTANT),
     "task_field_replies": declare(task_id=LONG, fetched_at=INSTANT, body=TEXT),
     "reference_files": declare(file_name=TEXT, content=TEXT),
 }
