@@ -13,8 +13,9 @@ from worklens.operators.frames import local_frame
 from worklens.periods import DateWindow
 from worklens.schemas import DATE, IDS, LONG, TEXT, declare
 from worklens.storage import changes
+from worklens.storage.files import Folder
 from worklens.storage.guards import EmptyLoad, ShrunkenLoad, guarded_replace
-from worklens.storage.scratch import materialize
+from worklens.storage.scratch import RollingScratch, materialize, scratch_folder
 from worklens.storage.table import ConcurrentChange, SchemaError, Table
 
 SCHEMA = declare("id", "day", id=LONG, day=DATE)
@@ -163,3 +164,27 @@ def test_scratch_space_is_in_the_folder_that_the_cluster_names(spark, tmp_path):
     written = materialize(session_with(spark, options).range(3))
     assert written.count() == 3
     assert all(str(tmp_path) in name for name in written.inputFiles())
+
+
+def test_a_step_frees_what_the_one_before_it_made_and_nothing_else(spark):
+    outer, inner, folders = RollingScratch(), RollingScratch(), [scratch_folder(spark, "outside")]
+    with outer.step():
+        folders.append(scratch_folder(spark, "first"))
+        with inner.step():
+            folders.append(scratch_folder(spark, "nested"))
+    folders.append(scratch_folder(spark, "between"))
+    with outer.step():
+        folders.append(scratch_folder(spark, "second"))
+        assert all(Folder(spark, path).has("") for path in folders)
+    assert [Folder(spark, path).has("") for path in folders] == [True, False, False, True, True]
+
+
+def test_a_step_that_fails_leaves_its_input_to_try_again(rows):
+    scratch = RollingScratch()
+    with scratch.step():
+        stored = materialize(rows((1, JANUARY)))
+    with pytest.raises(OSError), scratch.step():
+        raise OSError("made-up failure")
+    with scratch.step():
+        stored = materialize(stored)
+    assert ids(stored) == [1]

@@ -3,11 +3,40 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from worklens.storage.files import Folder
+from worklens.storage.files import Folder, OwnFolder
+
+# For each step that this thread is inside of, the folders made since it began.
+_OPEN_STEPS: ContextVar[tuple[list[OwnFolder], ...]] = ContextVar("open_steps", default=())
+
+
+class RollingScratch:
+    """Scratch space for a job whose every step reads only what the step before it stored.
+
+    When a step ends well, the folders made in the one before are removed. However many steps there
+    are, two take up space at most. The last one's folders stay, as do any made by other threads.
+    """
+
+    def __init__(self) -> None:
+        self._latest: list[OwnFolder] = []
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        made: list[OwnFolder] = []
+        before = _OPEN_STEPS.set((*_OPEN_STEPS.get(), made))
+        try:
+            yield
+        finally:
+            _OPEN_STEPS.reset(before)
+        for folder in self._latest:
+            folder.remove()
+        self._latest = made
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,9 +52,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that lasts until the application ends."""
+    """A new, empty folder that lasts until the application ends, unless a `RollingScratch` frees it sooner."""
     folder = Folder(spark, shared_folder(spark)).reserve(label=f"worklens-{label}-")
     folder.remove_at_exit()
+    for made in _OPEN_STEPS.get():
+        made.append(folder)
     return folder.path
 
 
