@@ -3,7 +3,7 @@
 A pass first deals the links out by their larger end, and each task replaces its share by stars around
 the smallest nodes that it can reach. Then every link's smaller end hops on to its own smallest
 neighbour. The number of passes grows with the logarithm of a component's size, and a large
-component is never gathered in one place. Each pass is stored in the shared folder.
+component is never gathered in one place. Each pass is stored in the shared folder until the next is done.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from worklens.llm.frames import shuffle_partitions
 from worklens.operators.lookup import lookup
-from worklens.storage.scratch import materialize, materialize_counting
+from worklens.storage.scratch import RollingScratch, materialize, materialize_counting
 
 
 def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
@@ -29,24 +29,31 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     """
     ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     ordered = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
-    state, counts = materialize_counting(ordered, links=F.lit(True))
-    while counts["links"]:
-        tasks = max(shuffle_partitions(links.sparkSession), ceil(counts["links"] / links_per_task))
-        dealt = state.select("node", "root").repartition(tasks, "node")
-        stars = materialize(dealt.mapInArrow(_local_stars, "node bigint, root bigint"))
-        smallest, nodes = materialize_counting(
-            stars.groupBy("node").agg(F.min("root").alias("hop"), F.count("*").alias("roots")),
-            torn=F.col("roots") > 1,
-        )
-        hopped = lookup(stars, smallest.select(F.col("node").alias("root"), "hop"), "root")
-        state, counts = materialize_counting(
-            hopped.select("node", F.coalesce("hop", "root").alias("root"), F.col("hop").isNotNull().alias("moved")),
-            links=F.lit(True),
-            moved=F.col("moved"),
-        )
-        if not nodes["torn"] and not counts["moved"]:
-            break
-    return state.select("node", "root")
+    scratch, is_settled = RollingScratch(), False
+    with scratch.step():
+        state, counts = materialize_counting(ordered, links=F.lit(True))
+    size = counts["links"]
+    while size and not is_settled:
+        tasks = max(shuffle_partitions(links.sparkSession), ceil(size / links_per_task))
+        with scratch.step():
+            state, size, is_settled = _one_pass(state, tasks)
+    return state
+
+
+def _one_pass(links: DataFrame, tasks: int) -> tuple[DataFrame, int, bool]:
+    """The stored links after a pass, their number, and whether every node now has just the one to its root."""
+    stars = materialize(links.repartition(tasks, "node").mapInArrow(_local_stars, "node bigint, root bigint"))
+    smallest, nodes = materialize_counting(
+        stars.groupBy("node").agg(F.min("root").alias("hop"), F.count("*").alias("roots")),
+        torn=F.col("roots") > 1,
+    )
+    hopped = lookup(stars, smallest.select(F.col("node").alias("root"), "hop"), "root")
+    state, counts = materialize_counting(
+        hopped.select("node", F.coalesce("hop", "root").alias("root"), F.col("hop").isNotNull().alias("moved")),
+        links=F.lit(True),
+        moved=F.col("moved"),
+    )
+    return state.drop("moved"), counts["links"], not nodes["torn"] and not counts["moved"]
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
