@@ -60,3 +60,8 @@ def test_odd_rows_and_clashing_columns_are_written_as_they_are(spark, tmp_path):
 @pytest.mark.parametrize("total", [0, 3])
 def test_fewer_rows_than_shards(spark, total):
     assert_exact_shards(shuffle_into_shards(documents(spark, [(n,) for n in range(total)])), total, 16)
+
+
+@pytest.mark.parametrize("shards", [1, 1025])
+def test_any_number_of_shards_is_filled_exactly(spark, shards):
+    assert_exact_shards(shuffle_into_shards(spark.range(3000, numPartitions=5), shards), 3000, shards)

@@ -70,15 +70,23 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 0, max_ce
         .sortWithinPartitions("draw")
         .withColumn("place", F.monotonically_increasing_id() % 2**ROW_BITS)
     )
-    sent = permuted.join(F.broadcast(runs), "part").select(
-        "row",
-        F.size(F.filter("run_ends", lambda end: end <= F.col("place"))).alias("shard"),
-        F.xxhash64(F.lit(seed), "part", "place").alias("draw"),
+    sent = _with_shard(permuted.join(F.broadcast(runs), "part"), shards).select(
+        "row", "shard", F.xxhash64(F.lit(seed), "part", "place").alias("draw")
     )
     bucket = F.shiftright("draw", 64 - bucket_bits(spark))
     return with_offsets(sent, "slot", F.lit(1), "shard", bucket, "draw").select("row.*", "shard", "slot")
 
 
+def _with_shard(placed: DataFrame, shards: int) -> DataFrame:
+    """Adds the number of `run_ends` up to each row's `place`, by a binary search that settles one bit a step."""
+    found = placed.withColumn("shard", F.lit(0))
+    for bit in reversed(range((shards - 1).bit_length())):
+        further = F.col("shard") + 2**bit
+        is_past = F.get("run_ends", further - 1) <= F.col("place")
+        found = found.withColumn("shard", F.when(is_past, further).otherwise(F.col("shard")))
+    return found
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Writes a new Parquet folder with a subfolder for each shard, and each file in slot order, without a shuffle."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
