@@ -4,10 +4,16 @@ Each stage takes (spark, docs, sf_dir), where `sf_dir` is the corpus folder, and
 stage before it kept. The two filters learn their models from that folder's `documents` and `labels`.
 All stages but the last return unchanged rows of `docs`, with whatever columns those have, and no rows
 give no rows.
+
+As a job that can be stopped and started again: spark-submit corpus_pipeline.py --input CORPUS --output FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from worklens.llm.frames import corpus_table
@@ -16,7 +22,9 @@ from worklens.llm.mixing import mixed_documents, plan_mix
 from worklens.llm.pieces import load_tokenizer, tokenize_documents
 from worklens.llm.quality import corpus_quality_model, keep_good_documents
 from worklens.llm.simhash import drop_near_duplicates
-from worklens.storage.scratch import materialize
+from worklens.session import build_session
+from worklens.storage.files import Folder, Journal
+from worklens.storage.scratch import RollingScratch, materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +62,48 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to the folder's documents. Each result is stored as Parquet in the shared folder."""
-    docs = corpus_table(spark, sf_dir, "documents")
+    """Applies the stages to the folder's documents.
+
+    Each result is stored as Parquet in the shared folder, and removed once the next stage has stored its own.
+    """
+    docs, scratch = corpus_table(spark, sf_dir, "documents"), RollingScratch()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch.step():
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Keeps each stage's result in the subfolder of `output` that has its name, and returns their row counts.
+
+    A subfolder appears whole or not at all, and a stage that has one is not run again, so a run that
+    stopped goes on where it was. An `output` that was begun for another corpus folder is refused.
+    """
+    folder, corpus = Folder(spark, output), Folder(spark, sf_dir).path
+    origin = Journal(folder, "origin")
+    origin.update(lambda _, noted: None if noted else {"corpus": corpus})
+    if (begun_for := origin.latest()[1]["corpus"]) != corpus:
+        raise ValueError(f"{folder.path} holds the stages of {begun_for}")
+    docs, scratch = corpus_table(spark, sf_dir, "documents"), RollingScratch()
+    rows = {"documents": docs.count()}
+    for name, stage in STAGES:
+        if not folder.has(name):
+            draft = folder.reserve(label=f"_{name}-")
+            with scratch.step():
+                stage(spark, docs, sf_dir).write.parquet(draft.path)
+            draft.claim(name)
+        docs = spark.read.parquet(f"{folder.path}/{name}")
+        rows[name] = docs.count()
+    return rows
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    options = parser.parse_args(arguments)
+    print(json.dumps(run_into(SparkSession.getActiveSession() or build_session(), options.input, options.output)))
+
+
+if __name__ == "__main__":
+    main()

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 from collections import Counter
 
 import pytest
@@ -42,3 +43,21 @@ def test_each_stage_takes_effect_and_the_run_chains_them(spark, folder):
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents=[], labels=[])).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, folder, tmp_path, monkeypatch, capsys):
+    def keeping(condition: str):
+        return lambda spark, docs, sf_dir: docs.where(condition)
+
+    def failing(spark, docs, sf_dir):
+        raise OSError("made-up crash")
+
+    output = str(tmp_path / "stages")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping("doc_id >= 200")), ("second", failing)])
+    with pytest.raises(OSError, match="made-up crash"):
+        corpus_pipeline.run_into(spark, folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", failing), ("second", keeping("doc_id >= 400"))])
+    corpus_pipeline.main(["--input", folder, "--output", output])
+    assert json.loads(capsys.readouterr().out) == {"documents": len(ROWS), "first": 9, "second": 2}
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.run_into(spark, str(tmp_path / "another"), output)
