@@ -18,7 +18,8 @@ from tests.llm.support import (
     with_clashes,
     write_corpus,
 )
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
+from worklens.llm import simhash
 from worklens.llm.components import connected_components
 from worklens.llm.simhash import (
     drop_near_duplicates,
@@ -28,6 +29,7 @@ from worklens.llm.simhash import (
     simhash_components,
 )
 from worklens.operators.frames import local_frame
+from worklens.storage.scratch import materialize_counting
 
 
 def plain_fingerprint(text: str) -> int:
@@ -82,6 +84,19 @@ def test_no_link_is_lost_or_added_in_crowds(shuffling_spark, max_distance, crowd
     assert all(distance(*link) <= max_distance for link in links) and plain_roots(signed, links) == roots
 
 
+def test_segments_and_variants_are_not_broadcast_however_small_the_fingerprints_look(spark, monkeypatch):
+    plans = []
+
+    def noting_the_plan(rows, **conditions):
+        plans.append(plan_of(rows))
+        return materialize_counting(rows, **conditions)
+
+    monkeypatch.setattr(simhash, "materialize_counting", noting_the_plan)
+    links = fingerprint_links(local_frame(spark, zip([0, 3, 1 | 1 << 40, -1]), "fingerprint bigint"))
+    assert plans and not any("Broadcast" in plan for plan in [*plans, plan_of(links)])
+    assert {tuple(sorted(link)) for link in rows_of(links)} == {(0, 3), (0, 1 | 1 << 40), (3, 1 | 1 << 40)}
+
+
 def test_components_join_up_across_tasks(shuffling_spark):
     nodes = random.Random(1).sample(range(-500, 500), 400)
     chain, star = list(zip(nodes[:149], nodes[1:150])), [(max(nodes[150:]), node) for node in nodes[150:]]

@@ -7,6 +7,9 @@ that bit. Variants are joined on equality, and the fingerprints behind them are
 Copies are folded before the search: it sees each fingerprint once, and each segment value once. Where
 near copies crowd one value with many fingerprints, those are not paired. They are linked, as exactly,
 through the fingerprints halfway between them, at a fixed cost for each.
+
+Spark estimates exploded rows by the rows that they come from, and would build all segments or variants
+of a mid-sized corpus into one broadcast table. Their joins therefore ask for a merge, which can spill.
 """
 
 from __future__ import annotations
@@ -65,8 +68,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2, crowded_ab
 
     links = (
         matches.where(~is_crowded)
-        .join(members, ["segment", "value"])
-        .join(members.toDF("other", "segment", "other_value"), ["segment", "other_value"])
+        .join(members.hint("merge"), ["segment", "value"])
+        .join(members.toDF("other", "segment", "other_value").hint("merge"), ["segment", "other_value"])
         .where((F.col("value") != F.col("other_value")) | (F.col("fingerprint") < F.col("other")))
         .select("fingerprint", "other")
     )
@@ -101,7 +104,7 @@ def _matching_values(values: DataFrame, segments: list[list[int]]) -> DataFrame:
     )
     with_zero = variants.where(~F.col("is_set")).drop("is_set")
     with_one = variants.where("is_set").drop("is_set").withColumnRenamed("holders", "other_holders")
-    one_apart = with_zero.join(with_one, ["rest", "wildcard", "segment"]).select(
+    one_apart = with_zero.join(with_one.hint("merge"), ["rest", "wildcard", "segment"]).select(
         "segment",
         F.col("rest").alias("value"),
         F.col("rest").bitwiseOR(F.col("wildcard")).alias("other_value"),
