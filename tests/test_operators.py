@@ -66,6 +66,12 @@ def test_salted_lookup_spreads_exact_copies_of_one_row(fixed_spark):
     assert largest_share(lookup(rows, names(fixed_spark), "key")) < 2.5 / PARTITIONS
 
 
+def test_no_hash_is_shuffled_beside_a_key_that_is_a_number(fixed_spark):
+    plan = plan_of(lookup(skewed_rows(fixed_spark, 3000), names(fixed_spark), "key"))
+    salting = [line for line in plan.splitlines() if "AS _slot#" in line]
+    assert salting and not any("_digest" in line for line in salting)
+
+
 def test_only_hot_keys_are_salted(fixed_spark):
     hot = hot_keys(skewed_rows(fixed_spark, 60_000), ["key", "id"])
     assert set(hot) == {"key"}

@@ -7,12 +7,13 @@ from datetime import date
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import assert_same, plan_of, rows_of, session_with
 from worklens import Warehouse, schemas
 from worklens.catalog import QUERIES
 from worklens.operators import lookup
+from worklens.operators.sizes import input_bytes
 from worklens.periods import DateWindow
-from worklens.plans.publish import REPORTS
+from worklens.plans.publish import REPORTS, with_shared_totals
 from worklens.sources.tables import open_tables
 from worklens.storage.scratch import materialize
 
@@ -82,3 +83,18 @@ def test_a_drill_down_into_one_month_reads_only_that_month_and_only_twice(shuffl
     plans.append(plan_of(QUERIES["timelog_detail"](shuffling_spark, october)))
     scans = [scan for plan in plans for scan in timelog_scans(plan)]
     assert len(scans) == 2 and all("GreaterThanOrEqual(log_date,2026-10-01)" in scan for scan in scans)
+
+
+@pytest.mark.parametrize("groups_fit", [False, True])
+def test_reading_only_the_hours_of_the_drill_down_shuffles_no_entry(spark, awkward, groups_fit):
+    limit = input_bytes(open_tables(spark, awkward)["activity_groups"]) if groups_fit else -1
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)})
+    report = QUERIES["timelog_detail"](session, with_shared_totals(open_tables(session, awkward)))
+    assert not re.findall(r"\) Exchange|tasks\.parquet", plan_of(report.select("hours")))
+    assert_same(report, QUERIES["timelog_detail"](spark, awkward).toArrow())
+
+
+def test_a_repeated_task_shows_also_to_a_reader_of_the_hours_alone(shuffling_spark, folder_with):
+    folder = folder_with(timelogs=[{"timelog_id": 1, "task_id": 5, "hours": 3.0}], tasks=[{"task_id": 5}] * 2)
+    tables = with_shared_totals(open_tables(shuffling_spark, folder))
+    assert rows_of(QUERIES["exception_long_time_entries"](shuffling_spark, tables), "hours") == [(3.0,)] * 2

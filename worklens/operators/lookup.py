@@ -39,12 +39,16 @@ class Lookup:
     """A table to join on the column `key`, which has the same name on both sides.
 
     `further` are left lookups on the table's own columns, such as a project's owner.
+
+    `unique` states that no key occurs twice in the table. A left join then changes no row count, and is
+    planned so that Spark leaves it out for a reader who uses none of its columns.
     """
 
     table: DataFrame
     key: str
     how: str = "left"
     further: Sequence[Lookup] = ()
+    unique: bool = False
 
     @cached_property
     def is_large(self) -> bool:
@@ -85,7 +89,8 @@ def enrich_wide(rows: DataFrame, *bundles: Sequence[Lookup]) -> DataFrame:
 
     def resolved(name: str) -> Lookup:
         combinations = counted.where(F.isnotnull(name)).select(name, f"{name}.*")
-        return Lookup(enrich(combinations, *large[name]).drop(*[each.key for each in large[name]]), name)
+        table = enrich(combinations, *large[name]).drop(*[each.key for each in large[name]])
+        return Lookup(table, name, unique=all(each.unique for each in large[name]))
 
     slots = [F.when(F.isnotnull(name), F.xxhash64(name)) for name in large]
     slots.append(F.when(F.isnotnull(slots[0]), F.lit(0).cast("long")))
@@ -133,7 +138,8 @@ def _steps(lookups: Iterable[Lookup]) -> Iterator[Lookup]:
     """A large further table is joined to its keyed table, which has fewer rows; a small one is broadcast by itself."""
     for each in lookups:
         before = [further for further in each.further if further.is_large]
-        yield Lookup(enrich(each.table, *before), each.key, each.how) if each.further else each
+        unique = all(part.unique for part in (each, *before))
+        yield Lookup(enrich(each.table, *before), each.key, each.how, unique=unique) if each.further else each
         yield from (further for further in each.further if not further.is_large)
 
 
@@ -142,14 +148,21 @@ def _joined(rows: DataFrame, lookups: Sequence[Lookup], hot: Mapping[str, HotKey
     joined = rows
     for each in sorted(lookups, key=lambda each: each.how == "left" and not each.is_large):
         if not each.is_large:
-            joined = joined.join(F.broadcast(each.table), each.key, each.how)
+            joined = joined.join(F.broadcast(_omissible(each, each.table, each.key)), each.key, each.how)
         elif each.key in hot:
             joined = _salted_join(joined, each, hot[each.key], _row_hash(rows))
         else:
-            joined = joined.join(each.table, each.key, each.how)
+            joined = joined.join(_omissible(each, each.table, each.key), each.key, each.how)
     return joined
 
 
+def _omissible(each: Lookup, table: DataFrame, *keys: str) -> DataFrame:
+    """Spark knows keys to be unique only after grouping by them. A large table shares that shuffle with its join."""
+    if not each.unique or each.how != "left":
+        return table
+    return (table.repartition(*keys) if each.is_large else table).dropDuplicates(list(keys))
+
+
 def _row_hash(rows: DataFrame) -> Column:
     """Hash of the partition, ids, counts and dates. Float sums are left out, as a rerun may change their last bit.
 
@@ -171,13 +184,16 @@ def _salted_join(rows: DataFrame, each: Lookup, hot: HotKeys, row_hash: Column)
     # Equal keys hash alike only in one type. Its text form drops "not null", which a cast could not promise.
     digest = F.xxhash64(F.col(each.key).try_cast(rows.schema[each.key].dataType.simpleString()))
     pieces = F.coalesce("_pieces", F.lit(1))
+    # A join sorts fastest by a number that tells keys apart. A key that is one comes first, and its slot is the
+    # bare salt, which compresses well. For any other key the slot comes first, with the key's hash mixed in.
+    is_number = isinstance(rows.schema[each.key].dataType, IntegralType)
+    keys = [each.key, "_slot"] if is_number else ["_slot", each.key]
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         planned = side.withColumn("_digest", digest).join(plan, "_digest", "left").withColumn("_salt", salt)
-        # The slot tells nearly all keys apart too, so that the join sorts by one number whatever the key is.
-        slot = F.col("_digest").bitwiseXOR(F.col("_salt"))
+        slot = F.col("_salt") if is_number else F.col("_digest").bitwiseXOR(F.col("_salt"))
         return planned.withColumn("_slot", slot).drop("_digest", "_pieces", "_salt")
 
     left = salted(rows, F.pmod(row_hash, pieces))
     right = salted(each.table, F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)))
-    return left.join(right, ["_slot", each.key], each.how).drop("_slot")
+    return left.join(_omissible(each, right, *keys), keys, each.how).drop("_slot")

@@ -126,8 +126,17 @@ def run_publish(run: Run, reports: Mapping[str, Report] = REPORTS, count_rows: b
 
 
 def with_shared_totals(tables: Tables) -> Tables:
-    """For reading many reports at once: sums the time per task, which four of them need, a single time."""
-    return tables.replacing(minutes_per_task=materialize(minutes_per_task(tables)))
+    """For reading many reports at once: sums the time per task, which four of them need, a single time.
+
+    It also finds the tables in which no key repeats, so that counting or summing a report shuffles nothing
+    for columns of theirs that go unread. Projects are always among them, as reports take each one once.
+    """
+    keyed = [name for name in ("tasks", "people", "activity_groups") if not _repeats_a_key(tables, name)]
+    return tables.replacing(minutes_per_task=materialize(minutes_per_task(tables))).keyed("projects", *keyed)
+
+
+def _repeats_a_key(tables: Tables, name: str) -> bool:
+    return not tables[name].groupBy(schemas.WAREHOUSE[name].names[0]).count().where("count > 1").isEmpty()
 
 
 def read_report(

@@ -76,7 +76,8 @@ def current_tasks(tables: Tables, *columns: Column | str) -> DataFrame:
 
 def full_name(tables: Tables, key: str, name: str) -> Lookup:
     """Looks the user id in column `key` up and adds the person's full name as `name`."""
-    return Lookup(tables["people"].select("user_id", "full_name").toDF(key, name), key)
+    names = tables["people"].select("user_id", "full_name").toDF(key, name)
+    return Lookup(names, key, unique=tables.is_keyed("people"))
 
 
 def described_projects(tables: Tables, rule: Column | None = None) -> Lookup:
@@ -98,13 +99,14 @@ def described_projects(tables: Tables, rule: Column | None = None) -> Lookup:
     )
     owner = [full_name(tables, "owner_id", "proj_owner")]
     if rule is None:
-        return Lookup(projects, "project_id", further=owner)
+        return Lookup(projects, "project_id", further=owner, unique=tables.is_keyed("projects"))
     return Lookup(projects.where(rule), "project_id", "inner", owner)
 
 
 def parent_tasks(tables: Tables) -> Lookup:
     parents = tables["tasks"].select("task_id", "task_id", "name")
-    return Lookup(parents.toDF("parent_task_id", "known_parent_id", "parent_task_name"), "parent_task_id")
+    named = parents.toDF("parent_task_id", "known_parent_id", "parent_task_name")
+    return Lookup(named, "parent_task_id", unique=tables.is_keyed("tasks"))
 
 
 def rollup_columns(own_id: str, own_name: str) -> dict[str, Column]:
@@ -117,7 +119,7 @@ def rollup_columns(own_id: str, own_name: str) -> dict[str, Column]:
 
 
 def activity_groups(tables: Tables) -> Lookup:
-    return Lookup(tables["activity_groups"], "activity")
+    return Lookup(tables["activity_groups"], "activity", unique=tables.is_keyed("activity_groups"))
 
 
 def activity_bucket(settings: Settings) -> dict[str, Column]:

@@ -63,14 +63,16 @@ def timelog_detail(spark: SparkSession, source: Source, settings: Settings = DEF
         "tasklist_id", "tasklist_name", "activity", "estimate_minutes", "parent_task_id", "sequence_id",
     )
     people = tables["people"].select("user_id", "first_name", "email", "user_type", "is_deleted")
+    users = people.toDF("user_id", "user_name", "user_email", "user_type", "user_is_deleted")
     by_person = [
-        Lookup(people.toDF("user_id", "user_name", "user_email", "user_type", "user_is_deleted"), "user_id"),
+        Lookup(users, "user_id", unique=tables.is_keyed("people")),
         common.full_name(tables, "logged_by_user_id", "logged_by_name"),
         common.full_name(tables, "edited_by_user_id", "edited_by_name"),
     ]
+    of_task = [common.parent_tasks(tables), common.activity_groups(tables)]
     by_work = [
         common.described_projects(tables),
-        Lookup(tasks, "task_id", further=[common.parent_tasks(tables), common.activity_groups(tables)]),
+        Lookup(tasks, "task_id", further=of_task, unique=tables.is_keyed("tasks")),
     ]
     entries = enrich_wide(tables["timelogs"], by_person, by_work)
     join_status = (

@@ -112,7 +112,7 @@ def exception_time_without_task(spark: SparkSession, source: Source, settings: S
     entries = enrich(
         tables.entries(periods.DateWindow(settings.prior_quarter_start)).where(is_recent_without_task(settings)),
         common.described_projects(tables),
-        Lookup(tables["people"].select("user_id", "first_name", "email"), "user_id"),
+        Lookup(tables["people"].select("user_id", "first_name", "email"), "user_id", unique=tables.is_keyed("people")),
         common.full_name(tables, "logged_by_user_id", "logged_by_name"),
     )
     this_quarter = F.col("log_date") >= F.lit(periods.quarter_start(settings.today))
@@ -237,7 +237,8 @@ def _entry_findings(tables: Tables, rule: Column, project: Lookup) -> DataFrame:
     tasks = tables["tasks"].select("task_id", "tasklist_id", "tasklist_name", F.col("name").alias("task_name"))
     people = tables["people"].select("user_id", "full_name", "email").toDF("user_id", "user_name", "user_email")
     entries = tables["timelogs"].where(rule).select("project_id", "task_id", *own)
-    return enrich(entries, project, Lookup(tasks, "task_id"), Lookup(people, "user_id")).select(
+    task = Lookup(tasks, "task_id", unique=tables.is_keyed("tasks"))
+    return enrich(entries, project, task, Lookup(people, "user_id", unique=tables.is_keyed("people"))).select(
         F.col("known_project_id").alias("project_id"),
         *PROJECT_HEADING[1:],
         "tasklist_id", "tasklist_name", "task_id", "task_name", "timelog_id", "user_id", "user_name", "user_email",

@@ -159,7 +159,7 @@ def user_daily_time_split(spark: SparkSession, source: Source, settings: Setting
     # A sheet may know someone whom the people table doesn't, and the other way round.
     leave_days = tables["user_minimums"].groupBy("user_id").agg(F.max("pto_day").alias("pto_day"))
     names = tables["people"].select("user_id", "first_name", "email").toDF("user_id", "user_name", "user_email")
-    people = Lookup(names, "user_id"), Lookup(leave_days, "user_id")
+    people = Lookup(names, "user_id", unique=tables.is_keyed("people")), Lookup(leave_days, "user_id", unique=True)
 
     company, leave = F.col("company_id"), F.col("pto_hours")
     client_type = F.when(company.isNull(), "No client").when(company == settings.own_company_id, "Internal")
