@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import redirect_stdout
 from datetime import UTC, date, datetime
 from io import StringIO
@@ -106,6 +107,18 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def jobs_started(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """The ids of the Spark jobs that the action starts, also from threads of its own."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return context.statusTracker().getJobIdsForGroup(group)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows in a fixed order, with instants in UTC."""
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import plan_of, rows_of, session_with
 from worklens.operators.forest import climb, subtree_sums
 from worklens.operators.frames import local_frame
-from worklens.operators.lookup import Lookup, enrich, enrich_wide, hot_keys, lookup, lookup_evenly
+from worklens.operators.lookup import Lookup, Skew, enrich, enrich_wide, hot_keys, lookup, lookup_evenly
 from worklens.operators.picks import keep_greatest, top_places
 from worklens.operators.running import with_total_before
 from worklens.storage.scratch import materialize
@@ -78,6 +78,16 @@ def test_only_hot_keys_are_salted(fixed_spark):
     assert list(hot["key"].values()) == [22, 22]
 
 
+def test_the_hot_keys_of_a_whole_table_spread_a_part_of_it(fixed_spark):
+    rows, table = skewed_rows(fixed_spark, 60_000), names(fixed_spark)
+    part, skew = rows.where("id % 2 = 0"), Skew(rows.select("key"))
+    joined = lookup(part, table, "key", skew_from=skew)
+    assert largest_share(joined) < 2.5 / PARTITIONS
+    assert rows_of(joined) == rows_of(part.join(table, "key", "left"))
+    with pytest.raises(ValueError, match="other"):
+        lookup(part, names(fixed_spark, "other"), "other", skew_from=skew)
+
+
 def test_bundled_lookups_equal_plain_joins(fixed_spark):
     rows, first, second = skewed_rows(fixed_spark, 3000), names(fixed_spark), names(fixed_spark, "other")
     expected = rows.join(first, "key", "left").join(second, "other", "left")

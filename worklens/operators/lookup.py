Reports: do common work once when many are read together

Symptom: reports_follow_sync read 112 million rows from a warehouse of 1.3 million time entries.
Evidence: Its third reading ran every stage of the second again over the same table versions, and in each reading every report took its own hot-key sample and dropped repeated projects again.
Fix: Reports that are read together share one key sample per table and one copy of the projects without repeats. Each is still read by name at every instant, but readings of the same versions are one query, so Spark reuses their equal stages.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1927 -> 2065 s, shuffle 4.94 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 4.80 GB, longest task 11 -> 26 s, peak JVM execution memory of a task 419 -> 385 MB; at 6 GB of input CPU 7136 -> 6654 s, shuffle 37.66 -> 28.53 GB, spill 1.94 -> 1.02 GB, read 45.44 -> 28.64 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 2478 -> 2169 s, shuffle 5.08 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 4.78 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
-from worklens.operators.frames import local_frame
+from worklens.operators.frames import Shared, local_frame
 from worklens.operators.sizes import broadcast_limit, fits_broadcast, input_bytes
 from worklens.storage.scratch import materialize
 
@@ -34,11 +34,27 @@ MIN_SAMPLE_FRACTION = 0.001
 HotKeys = Mapping[int, int]
 
 
+class Skew:
+    """The hot values in the key columns of a table that many queries join from, sampled once and only if needed.
+
+    They serve for any part of the table too: a value that one task handles in the whole has no more rows in a part.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._keys, self._sampled = keys, Shared()
+
+    def of(self, keys: Sequence[str]) -> dict[str, HotKeys]:
+        if unknown := sorted(set(keys) - set(self._keys.columns)):
+            raise ValueError(f"not among the sampled keys: {', '.join(unknown)}")
+        return self._sampled.once("hot", lambda: hot_keys(self._keys, self._keys.columns)) if keys else {}
+
+
 @dataclass(frozen=True, eq=False)
 class Lookup:
     """A table to join on the column `key`, which has the same name on both sides.
 
-    `further` are left lookups on the table's own columns, such as a project's owner.
+    `further` are left lookups on the table's own columns, such as a project's owner. `skew_from` is as in
+    `enrich`, for these.
 
     `unique` states that no key occurs twice in the table. A left join then changes no row count, and is
     planned so that Spark leaves it out for a reader who uses none of its columns.
@@ -49,6 +65,7 @@ class Lookup:
     how: str = "left"
     further: Sequence[Lookup] = ()
     unique: bool = False
+    skew_from: DataFrame | Skew | None = None
 
     @cached_property
     def is_large(self) -> bool:
@@ -56,19 +73,22 @@ class Lookup:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", skew_from: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", skew_from: DataFrame | Skew | None = None
 ) -> DataFrame:
     """`rows.join(table, key, how)` for a left, inner, semi or anti join, without a straggler."""
     return enrich(rows, Lookup(table, key, how), skew_from=skew_from)
 
 
-def enrich(rows: DataFrame, *lookups: Lookup, skew_from: DataFrame | None = None) -> DataFrame:
+def enrich(rows: DataFrame, *lookups: Lookup, skew_from: DataFrame | Skew | None = None) -> DataFrame:
     """Applies several lookups on columns of `rows`, with at most one sampling pass for all of them.
 
-    `skew_from` is sampled instead of `rows` where those are a stream or costly to compute twice.
+    `skew_from` is sampled instead of `rows` where those are a stream or costly to compute twice. A `Skew`
+    shares its one pass with other queries.
     """
     steps = list(_steps(lookups))
     shuffled_keys = [each.key for each in steps if each.is_large]
+    if isinstance(skew_from, Skew):
+        return _joined(rows, steps, skew_from.of(shuffled_keys))
     return _joined(rows, steps, hot_keys(rows if skew_from is None else skew_from, shuffled_keys))
 
 
@@ -139,7 +159,8 @@ def _steps(lookups: Iterable[Lookup]) -> Iterator[Lookup]:
     for each in lookups:
         before = [further for further in each.further if further.is_large]
         unique = all(part.unique for part in (each, *before))
-        yield Lookup(enrich(each.table, *before), each.key, each.how, unique=unique) if each.further else each
+        table = enrich(each.table, *before, skew_from=each.skew_from)
+        yield Lookup(table, each.key, each.how, unique=unique) if each.further else each
         yield from (further for further in each.further if not further.is_large)
 
 

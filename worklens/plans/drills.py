@@ -78,25 +78,32 @@ def reports_follow_sync(spark: SparkSession, folder: str, settings: Settings = D
     publishing = trial_run(spark, folder, settings, *schemas.WAREHOUSE)
     path, later = publishing.warehouse.folder.path, settings.now + timedelta(hours=settings.stale_hours + 1)
     run_publish(publishing)
-    readings = _report_figures(Warehouse(spark, path), "published", settings.now)
+    readings = _report_figures(Warehouse(spark, path), published=settings.now)
     syncing = Run(Warehouse(spark, path), publishing.landing, settings, allow_unpulled=publishing.allow_unpulled)
     raise_on_error(run_sync(syncing)["stages"])
-    readings += _report_figures(Warehouse(spark, path), "synced", settings.now)
-    readings += _report_figures(Warehouse(spark, path), "later", later)
+    readings += _report_figures(Warehouse(spark, path), synced=settings.now, later=later)
     return local_frame(spark, readings, READINGS)
 
 
-def _report_figures(warehouse: Warehouse, phase: str, now: datetime) -> list[tuple]:
+def _report_figures(warehouse: Warehouse, **phases: datetime) -> list[tuple]:
+    """Reads every report by name at each phase's instant, over the tables as they now stand.
+
+    A report's readings are one query, so that Spark runs the stages that the instant doesn't alter only once.
+    """
     tables = with_shared_totals(warehouse.tables())
 
-    def figures(name: str) -> tuple:
-        report = read_report(warehouse, name, now, tables)
+    def reading(name: str, phase: str) -> DataFrame:
+        report = read_report(warehouse, name, phases[phase], tables)
         hours = next((F.sum(column) for column in HOURS_COLUMNS if column in report.columns), F.lit(None))
         is_stale = F.bool_or("is_stale") if "is_stale" in report.columns else F.lit(None)
-        return phase, name, *report.agg(F.count("*"), hours, is_stale).first()
+        measured = report.agg(F.count("*").alias("row_count"), hours.alias("hours"), is_stale.alias("is_stale"))
+        return measured.select(F.lit(phase).alias("phase"), F.lit(name).alias("report_name"), "*")
+
+    def figures(name: str) -> list[tuple]:
+        return union_all(reading(name, phase) for phase in phases).collect()
 
     jobs = {name: partial(figures, name) for name in warehouse.report_names()}
-    return list(concurrently(warehouse.spark, jobs).values())
+    return [row for rows in concurrently(warehouse.spark, jobs).values() for row in rows]
 
 
 def _table_figures(warehouse: Warehouse, phase: str, settings: Settings) -> DataFrame:

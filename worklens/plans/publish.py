@@ -22,7 +22,8 @@ from worklens.periods import DateWindow
 from worklens.plans.run import SUCCESS, Run, raise_on_error
 from worklens.plans.sync import prepare_rolling_window, trial_run
 from worklens.reports import clients, detail, exceptions, freshness, staff
-from worklens.reports.common import Report, minutes_per_task
+from worklens.reports.common import Report, minutes_per_task, unique_projects
+from worklens.reports.shared import SharedTables
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.lookup_files import csv_lines, typed_rows, violations
 from worklens.sources.tables import Tables
@@ -101,8 +102,8 @@ def run_publish(run: Run, reports: Mapping[str, Report] = REPORTS, count_rows: b
         return outcome | {"row_count": warehouse.table("activity_groups").count()}
 
     def tried_tables() -> Tables:
-        no_dates = DateWindow(run.settings.today, run.settings.today)
-        return with_shared_totals(warehouse.tables()) if count_rows else warehouse.tables().during(no_dates)
+        tables, no_dates = warehouse.tables(), DateWindow(run.settings.today, run.settings.today)
+        return with_shared_totals(tables) if count_rows else SharedTables(tables.during(no_dates))
 
     def try_out(name: str) -> dict:
         try:
@@ -130,9 +131,12 @@ def with_shared_totals(tables: Tables) -> Tables:
 
     It also finds the tables in which no key repeats, so that counting or summing a report shuffles nothing
     for columns of theirs that go unread. Projects are always among them, as reports take each one once.
+    That choice of projects is shared as well, and so are the samples of hot keys.
     """
     keyed = [name for name in ("tasks", "people", "activity_groups") if not _repeats_a_key(tables, name)]
-    return tables.replacing(minutes_per_task=materialize(minutes_per_task(tables))).keyed("projects", *keyed)
+    totalled = tables.replacing(minutes_per_task=materialize(minutes_per_task(tables)))
+    projects = unique_projects(tables, *tables["projects"].drop("project_id").columns)
+    return SharedTables(totalled, unique_projects=projects).keyed("projects", *keyed)
 
 
 def _repeats_a_key(tables: Tables, name: str) -> bool:

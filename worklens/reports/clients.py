@@ -14,6 +14,7 @@ from worklens.functions.text import is_true
 from worklens.operators.frames import aliased
 from worklens.operators.lookup import Lookup, enrich
 from worklens.reports import common
+from worklens.reports.shared import skew_of
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.tables import Source, Tables, open_tables
 
@@ -114,8 +115,10 @@ def client_activity_analysis(spark: SparkSession, source: Source, settings: Sett
     )
     clients = common.unique_projects(tables, "client_name", "company_id").where(common.is_external(settings))
     groups = tables["activity_groups"].select("activity", "activity_group")
-    tasks = Lookup(tables["tasks"].select("task_id", "activity"), "task_id", further=[Lookup(groups, "activity")])
-    entries = enrich(per_task, Lookup(clients, "project_id", "inner"), tasks, skew_from=billed).withColumn(
+    activities = tables["tasks"].select("task_id", "activity")
+    tasks = Lookup(activities, "task_id", further=[Lookup(groups, "activity")], skew_from=skew_of(tables, "tasks"))
+    skew = skew_of(tables, "timelogs", alone=billed)
+    entries = enrich(per_task, Lookup(clients, "project_id", "inner"), tasks, skew_from=skew).withColumn(
         "activity_group", common.activity_bucket(settings)["activity_group"]
     )
     group = F.col("activity_group")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from worklens.functions.numbers import total
 from worklens.functions.text import is_true
 from worklens.operators.lookup import Lookup, lookup
+from worklens.reports.shared import skew_of
 from worklens.settings import Settings
 from worklens.sources.tables import Source, Tables
 
@@ -61,6 +62,8 @@ def undeleted_tasks(tables: Tables) -> DataFrame:
 
 def unique_projects(tables: Tables, *columns: Column | str) -> DataFrame:
     """Each project once, so that a project loaded twice doesn't double what is joined to it."""
+    if (shared := tables.given("unique_projects")) is not None:
+        return shared.select("project_id", *columns)
     return tables["projects"].dropDuplicates(["project_id"]).select("project_id", *columns)
 
 
@@ -97,10 +100,10 @@ def described_projects(tables: Tables, rule: Column | None = None) -> Lookup:
         F.col("is_billable").alias("project_is_billable"),
         F.col("archived_at").alias("project_archived_at"),
     )
-    owner = [full_name(tables, "owner_id", "proj_owner")]
+    owner, skew = [full_name(tables, "owner_id", "proj_owner")], skew_of(tables, "projects")
     if rule is None:
-        return Lookup(projects, "project_id", further=owner, unique=tables.is_keyed("projects"))
-    return Lookup(projects.where(rule), "project_id", "inner", owner)
+        return Lookup(projects, "project_id", further=owner, unique=tables.is_keyed("projects"), skew_from=skew)
+    return Lookup(projects.where(rule), "project_id", "inner", owner, skew_from=skew)
 
 
 def parent_tasks(tables: Tables) -> Lookup:
@@ -169,7 +172,8 @@ def assignee_names(tasks: DataFrame, tables: Tables) -> DataFrame:
     assignments = tasks.select("task_id", F.explode("assignee_user_ids").alias("user_id"))
     people = tables["people"].select("user_id", "full_name").where(F.col("full_name").isNotNull())
     names = F.array_join(F.sort_array(F.collect_list("full_name")), ", ")
-    return lookup(assignments, people, "user_id", "inner").groupBy("task_id").agg(names.alias("assignee_names"))
+    known = lookup(assignments, people, "user_id", "inner", skew_from=skew_of(tables, "assignments"))
+    return known.groupBy("task_id").agg(names.alias("assignee_names"))
 
 
 def minutes_per_task(tables: Tables) -> DataFrame:

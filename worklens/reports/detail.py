@@ -13,6 +13,7 @@ from worklens.functions.numbers import or_zero, percent
 from worklens.functions.text import is_true
 from worklens.operators.lookup import Lookup, enrich, enrich_wide
 from worklens.reports import common
+from worklens.reports.shared import planned_once, skew_of
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.tables import Source, open_tables
 
@@ -72,9 +73,9 @@ def timelog_detail(spark: SparkSession, source: Source, settings: Settings = DEF
     of_task = [common.parent_tasks(tables), common.activity_groups(tables)]
     by_work = [
         common.described_projects(tables),
-        Lookup(tasks, "task_id", further=of_task, unique=tables.is_keyed("tasks")),
+        Lookup(tasks, "task_id", further=of_task, unique=tables.is_keyed("tasks"), skew_from=skew_of(tables, "tasks")),
     ]
-    entries = enrich_wide(tables["timelogs"], by_person, by_work)
+    entries = planned_once(tables, "described_entries", lambda: enrich_wide(tables["timelogs"], by_person, by_work))
     join_status = (
         F.when(F.col("task_id").isNull(), "No task (project-level time)")
         .when(F.col("known_task_id").isNull(), "Task outside tasks-table scope")
@@ -125,6 +126,7 @@ def task_review(spark: SparkSession, source: Source, settings: Settings = DEFAUL
             common.described_projects(tables),
             common.parent_tasks(tables),
             common.activity_groups(tables),
+            skew_from=skew_of(tables, "tasks"),
         )
         .where(F.col("project_archived_at").isNull())
         .join(time, "task_id", "left")
@@ -194,7 +196,7 @@ def project_detail(spark: SparkSession, source: Source, settings: Settings = DEF
             common.full_name(tables, "owner_id", "proj_owner"),
             common.full_name(tables, "created_by", "created_by_name"),
             common.full_name(tables, "completed_by", "completed_by_name"),
-            skew_from=unarchived,
+            skew_from=skew_of(tables, "projects", alone=unarchived),
         )
         .join(task_counts, "project_id", "left")
         .join(time, "project_id", "left")

@@ -16,6 +16,7 @@ from worklens.operators.frames import union_all
 from worklens.operators.lookup import Lookup, enrich, lookup
 from worklens.reports import common
 from worklens.reports.common import PROJECT_HEADING
+from worklens.reports.shared import skew_of
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.tables import Source, Tables, open_tables
 
@@ -114,6 +115,7 @@ def exception_time_without_task(spark: SparkSession, source: Source, settings: S
         common.described_projects(tables),
         Lookup(tables["people"].select("user_id", "first_name", "email"), "user_id", unique=tables.is_keyed("people")),
         common.full_name(tables, "logged_by_user_id", "logged_by_name"),
+        skew_from=skew_of(tables, "timelogs"),
     )
     this_quarter = F.col("log_date") >= F.lit(periods.quarter_start(settings.today))
     return entries.select(
@@ -223,7 +225,8 @@ def _with_time_flag(tasks: DataFrame, tables: Tables) -> DataFrame:
 
 def _in_context(tasks: DataFrame, tables: Tables, project_rule: Column) -> DataFrame:
     """The tasks whose project meets the rule, with that project and whether they have time."""
-    return _with_time_flag(enrich(tasks, common.described_projects(tables, project_rule)), tables)
+    projects = common.described_projects(tables, project_rule)
+    return _with_time_flag(enrich(tasks, projects, skew_from=skew_of(tables, "tasks")), tables)
 
 
 def _with_assignees(found: DataFrame, candidates: DataFrame, tables: Tables) -> DataFrame:
@@ -238,7 +241,8 @@ def _entry_findings(tables: Tables, rule: Column, project: Lookup) -> DataFrame:
     people = tables["people"].select("user_id", "full_name", "email").toDF("user_id", "user_name", "user_email")
     entries = tables["timelogs"].where(rule).select("project_id", "task_id", *own)
     task = Lookup(tasks, "task_id", unique=tables.is_keyed("tasks"))
-    return enrich(entries, project, task, Lookup(people, "user_id", unique=tables.is_keyed("people"))).select(
+    person = Lookup(people, "user_id", unique=tables.is_keyed("people"))
+    return enrich(entries, project, task, person, skew_from=skew_of(tables, "timelogs")).select(
         F.col("known_project_id").alias("project_id"),
         *PROJECT_HEADING[1:],
         "tasklist_id", "tasklist_name", "task_id", "task_name", "timelog_id", "user_id", "user_name", "user_email",

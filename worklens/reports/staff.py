@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from worklens.functions.numbers import at_least_zero, or_zero, total
 from worklens.functions.text import is_true
 from worklens.operators.lookup import Lookup, enrich, lookup
 from worklens.reports import common
+from worklens.reports.shared import skew_of
 from worklens.settings import DEFAULTS, Settings
 from worklens.sources.tables import Source, open_tables
 
@@ -143,10 +144,14 @@ def user_daily_time_split(spark: SparkSession, source: Source, settings: Setting
     is also given in days, by what one day is worth for that person.
     """
     tables = open_tables(spark, source)
+    # Days are grouped by this lookup's columns, so there is no use in planning it to be left out.
+    groups = replace(common.activity_groups(tables), unique=False)
+    activities = tables["tasks"].select("task_id", "activity")
     entries = enrich(
         tables["timelogs"].select("log_date", "user_id", "project_id", "task_id", "minutes", "is_billable"),
         Lookup(common.unique_projects(tables, "company_id", "client_name"), "project_id"),
-        Lookup(tables["tasks"].select("task_id", "activity"), "task_id", further=[common.activity_groups(tables)]),
+        Lookup(activities, "task_id", further=[groups], skew_from=skew_of(tables, "tasks")),
+        skew_from=skew_of(tables, "timelogs"),
     ).withColumns(common.activity_bucket(settings))
 
     activity = ("activity", "activity_group", "ag_sort", "activity_sort", "color")
@@ -163,7 +168,7 @@ def user_daily_time_split(spark: SparkSession, source: Source, settings: Setting
 
     company, leave = F.col("company_id"), F.col("pto_hours")
     client_type = F.when(company.isNull(), "No client").when(company == settings.own_company_id, "Internal")
-    return enrich(days, *people, skew_from=tables["timelogs"]).select(
+    return enrich(days, *people, skew_from=skew_of(tables, "timelogs", alone=tables["timelogs"])).select(
         "log_date",
         dates.week_start("log_date").alias("week_start"),
         dates.week_start("log_date").cast("string").alias("week_label"),
