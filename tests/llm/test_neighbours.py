@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.support import sample_rows, table, with_clashes
 from tests.support import rows_of, sample_folder
-from worklens.llm.neighbours import PrefixForest, embedding_neighbours, nearest_neighbours
+from worklens.llm.neighbours import HASH_BITS, PrefixForest, embedding_neighbours, nearest_neighbours
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -56,6 +56,44 @@ def test_a_shard_without_neighbours_is_left_early_once_others_have_set_the_bar()
     assert compared_alone > 1000 and compared < 40 and not len(ids)
 
 
+def plain_ascent(forest: PrefixForest, units: np.ndarray, query: int, bar: float, enough: float) -> tuple[list, int]:
+    """The five that a search must find at a recall of 0.95, and how many it compares, from every vector's prefix."""
+    keys, cosines = forest.keys_of(units), np.einsum("ij,j->i", units, units[query])
+    shared = [HASH_BITS - int(difference).bit_length() for difference in (keys ^ keys[:, [query]]).min(axis=0)]
+    best, met = [], []
+    for depth in range(HASH_BITS, -1, -1):
+        met += [row for row in range(len(units)) if shared[row] == depth and row != query]
+        best = sorted((row for row in met if cosines[row] >= bar), key=lambda row: (-cosines[row], row))[:5]
+        bar = cosines[best[-1]] if len(best) == 5 else bar
+        same_bit = 1 - math.acos(np.clip(bar, -1, 1)) / math.pi
+        if len(met) >= enough or (1 - same_bit**depth) ** len(keys) < 0.05:
+            break
+    return best, len(met)
+
+
+@pytest.mark.parametrize("enough", [40, math.inf])
+def test_queries_that_ascend_together_each_find_what_a_plain_ascent_does(enough):
+    random = np.random.default_rng(5)
+    vectors = random.standard_normal((900, 24))
+    # Exact copies, and vectors that single precision cannot tell apart.
+    vectors[:200], vectors[200:300] = vectors[0], vectors[200] + 1e-5 * vectors[200:300]
+    units, queries = unit(vectors), np.arange(0, 900, 15)
+    bars = np.resize([-math.inf, 0.3, 0.99], len(queries))
+    forest = PrefixForest(np.arange(900), units, trees=16, seed=0)
+    found = forest.search_together(queries, units[queries], forest.keys_of(units[queries]), 5, 0.95, bars, enough)
+    expected = [plain_ascent(forest, units, query, bar, enough) for query, bar in zip(queries, bars)]
+    assert [(ids.tolist(), compared) for ids, _, compared in found] == expected
+
+
+def test_only_vectors_within_reach_of_the_bar_are_scored_exactly(monkeypatch):
+    units = unit(np.random.default_rng(6).standard_normal((4000, 64)))
+    forest = PrefixForest(np.arange(4000), units, trees=32, seed=0)
+    scored, einsum = [], np.einsum
+    monkeypatch.setattr(np, "einsum", lambda form, rows, query: scored.append(len(rows)) or einsum(form, rows, query))
+    _, _, compared = forest.search(0, units[0], forest.keys_of(units[:1])[:, 0], k=5, recall=0.95)
+    assert compared > 1000 and sum(scored) < 100
+
+
 def test_recall_where_each_cluster_is_scattered_over_the_shards(spark):
     random = np.random.default_rng(4)
     vectors = np.repeat(random.standard_normal((150, 32)), 8, axis=0) + 0.3 * random.standard_normal((1200, 32))

Neighbour search: let queries ascend the forest together

Symptom: embedding_neighbours took 1723 CPU seconds a GB on 51,282 vectors, 1458 of them in Python.
Evidence: The two search stages took 32 task seconds. A profile puts most of that in work done per query and depth: copying every candidate vector to score it, and a binary search for both ends of all 96 ranges.
Fix: 64 queries ascend in step. One matrix product screens the vectors they meet, only those near the bar are scored exactly, and range ends come from a prefix table or are searched only where they move. Candidates, scores and ties stay the same.
Effect: at 0.6 GB of input CPU 176 -> 177 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3464 -> 1682 s, shuffle 1.45 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 226 -> 92 s, peak JVM execution memory of a task 180 -> 180 MB; with hot keys, at 0.6 GB of input CPU 164 -> 159 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -15,6 +15,7 @@ looks only near the leaves, and its best over all shards set the bar for the asc
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ HASH_BITS = 48
 QUERY_EVERY = 50
 # The first round leaves a shard after comparing this many vectors for each neighbour wanted.
 FIRST_CANDIDATES = 8
+# These two keep the working arrays of a search smaller than those that build its forest.
+QUERIES_AT_ONCE = 64
+ENTRIES_AT_ONCE = 2**15
 
 
 class PrefixForest:
@@ -43,7 +47,13 @@ class PrefixForest:
         order = np.argsort(keys, axis=1)
         # A key that belongs to no tree closes either end.
         self._keys = np.concatenate(([-1], np.take_along_axis(keys, order, 1).ravel(), [trees << HASH_BITS]))
-        self._rows = np.pad(order.ravel(), 1)
+        self._rows = np.pad(order.ravel().astype(np.int32), 1)
+        del keys, order
+        self._rough_units = units.astype(np.float32)
+        # Down to the depth where a prefix has only a few vectors, a table gives the place at which each one starts.
+        self._table_depth = max(len(ids).bit_length() - 3, 0)
+        prefixes = np.arange((trees << self._table_depth) + 1)
+        self._starts = np.searchsorted(self._keys, prefixes << (HASH_BITS - self._table_depth))
 
     def keys_of(self, units: np.ndarray) -> np.ndarray:
         """A row for each tree, with a column for each vector."""
@@ -66,32 +76,90 @@ class PrefixForest:
         `bar` is a cosine that k vectors are already known to reach, so that none below it is wanted. The
         search gives up its recall, and ends early, once it has compared `enough` vectors.
         """
-        unseen = self._ids != query_id
-        ids, cosines, compared = self._ids[:0], np.empty(0), 0
-        low = high = np.searchsorted(self._keys, keys)
-        depth = HASH_BITS
-        while depth and compared < enough:
-            depth = self._longest_prefix_outside(keys, low, high)
-            if depth < HASH_BITS and _miss_chance(bar, depth + 1, len(keys)) < 1 - recall:
-                break
-            rest = (1 << (HASH_BITS - depth)) - 1
-            wider_low, wider_high = np.searchsorted(self._keys, [keys & ~rest, (keys | rest) + 1])
-            met = self._rows[ranges(np.append(wider_low, high), np.append(low - wider_low, wider_high - high))]
-            low, high = wider_low, wider_high
-
-            met = np.sort(met[unseen[met]])
-            met = met[np.diff(met, prepend=-1) > 0]
-            unseen[met], compared = False, compared + len(met)
-            # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
-            found = np.einsum("ij,j->i", self._units[met], unit)
-            near = found >= bar
-            ids, cosines = _nearest(np.append(ids, self._ids[met[near]]), np.append(cosines, found[near]), k)
-            bar = cosines[-1] if len(ids) == k else bar
-        return ids, cosines, compared
-
-    def _longest_prefix_outside(self, keys: np.ndarray, low: np.ndarray, high: np.ndarray) -> int:
-        differences = np.append(self._keys[low - 1] ^ keys, self._keys[high] ^ keys).view(np.uint64)
-        return max(HASH_BITS - int(differences.min()).bit_length(), 0)
+        return self.search_together(np.array([query_id]), unit[None], keys[:, None], k, recall, [bar], enough)[0]
+
+    def search_together(
+        self,
+        query_ids: np.ndarray,
+        units: np.ndarray,
+        keys: np.ndarray,
+        k: int,
+        recall: float,
+        bars: Sequence[float],
+        enough: float = math.inf,
+    ) -> list[tuple[np.ndarray, np.ndarray, int]]:
+        """`search` for a few queries, which share the work at each depth. Each finds just what it would alone."""
+        unseen = self._ids != query_ids[:, None]
+        ids, cosines = [self._ids[:0]] * len(units), [np.empty(0)] * len(units)
+        bars, compared = np.array(bars, float), np.zeros(len(units), int)
+        low = np.searchsorted(self._keys, keys)
+        high = low.copy()
+        next_depth = self._longest_prefix_outside(keys, low, high)
+        for depth in range(HASH_BITS, -1, -1):
+            due = np.flatnonzero((next_depth == depth) & (compared < enough))
+            if depth < HASH_BITS:
+                due = due[[_miss_chance(bar, depth + 1, len(keys)) >= 1 - recall for bar in bars[due]]]
+            if not len(due):
+                continue
+            wider_low, wider_high = self._widened(keys[:, due], low[:, due], high[:, due], depth)
+            starts, ends = np.vstack([wider_low, high[:, due]]), np.vstack([low[:, due], wider_high])
+            met = self._held_in(starts.T, ends.T) & unseen[due]
+            low[:, due], high[:, due] = wider_low, wider_high
+            next_depth[due] = self._longest_prefix_outside(keys[:, due], wider_low, wider_high)
+            unseen[due] &= ~met
+            compared[due] += [np.count_nonzero(marks) for marks in met]
+
+            for query, rows in zip(due, self._in_reach(met, units[due], bars[due])):
+                if len(rows):
+                    # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
+                    found = np.einsum("ij,j->i", self._units[rows], units[query])
+                    near = found >= bars[query]
+                    ids[query], cosines[query] = _nearest(
+                        np.append(ids[query], self._ids[rows[near]]), np.append(cosines[query], found[near]), k
+                    )
+                    if len(ids[query]) == k:
+                        bars[query] = cosines[query][-1]
+        return list(zip(ids, cosines, compared.tolist()))
+
+    def _widened(self, keys: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int) -> np.ndarray:
+        """Both ends of the range under each key's prefix of this depth, given those under a longer one."""
+        rest = (1 << (HASH_BITS - depth)) - 1
+        limits = np.array([keys & ~rest, (keys | rest) + 1])
+        if depth <= self._table_depth:
+            return self._starts[limits >> (HASH_BITS - self._table_depth)]
+        ends = np.array([low, high])
+        moving = np.array([self._keys[low - 1] >= limits[0], self._keys[high] < limits[1]])
+        ends[moving] = np.searchsorted(self._keys, limits[moving])
+        return ends
+
+    def _held_in(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each query's row of key ranges, marks the vectors in any of them.
+
+        Copies of one vector fill a range in every tree, so long ranges are listed for fewer queries at a time.
+        """
+        lengths = ends - starts
+        totals, held = lengths.sum(axis=1), np.zeros((len(starts), len(self._ids)), bool)
+        for part in _slices(len(starts), max(1, ENTRIES_AT_ONCE // max(1, totals.max()))):
+            rows = self._rows[ranges(starts[part].ravel(), lengths[part].ravel())]
+            held[np.repeat(np.arange(len(starts))[part], totals[part]), rows] = True
+        return held
+
+    def _in_reach(self, met: np.ndarray, units: np.ndarray, bars: np.ndarray) -> list[np.ndarray]:
+        """Of the vectors that each query has met, those that one matrix product doesn't put clearly under its bar."""
+        rows = np.flatnonzero(met.any(axis=0))
+        # Twice the most that rounding to single precision can move a cosine of this many terms against its bar.
+        margin = (units.shape[1] + 3) * float(np.finfo(np.float32).eps)
+        rough = units.astype(np.float32) @ self._rough_units[rows].T
+        reached = rough >= (bars[:, None] - margin).astype(np.float32)
+        return [rows[marks] for marks in met.take(rows, axis=1) & reached]
+
+    def _longest_prefix_outside(self, keys: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        differences = np.vstack([self._keys[low - 1] ^ keys, self._keys[high] ^ keys]).view(np.uint64)
+        return np.array([max(HASH_BITS - least.bit_length(), 0) for least in differences.min(axis=0).tolist()])
+
+
+def _slices(length: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, length, size)]
 
 
 def _nearest(ids: np.ndarray, cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,10 +205,11 @@ def nearest_neighbours(
             found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
             if len(block) and len(shard):
                 forest, units = PrefixForest(shard["id"].to_numpy(), _unit_rows(shard), trees, seed), _unit_rows(block)
-                searches = zip(block["id"].to_numpy(), units, forest.keys_of(units).T, block["bar"].to_numpy())
-                for query_id, unit, keys, bar in searches:
-                    ids, cosines, _ = forest.search(query_id, unit, keys, k, recall, bar, enough)
-                    found.append((np.full(len(ids), query_id), ids, cosines))
+                asking, keys, bars = block["id"].to_numpy(), forest.keys_of(units), block["bar"].to_numpy()
+                for few in _slices(len(block), QUERIES_AT_ONCE):
+                    best = forest.search_together(asking[few], units[few], keys[:, few], k, recall, bars[few], enough)
+                    for query_id, (ids, cosines, _) in zip(asking[few], best):
+                        found.append((np.full(len(ids), query_id), ids, cosines))
             return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
         by_block = barred.select("*", length, _own(blocks).alias("block"), _every(shards).alias("shard"))
