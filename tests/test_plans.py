@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_same, plan_of, rows_of, session_with
+from tests.support import assert_same, instant, plan_of, rows_of, session_with
 from worklens import Warehouse, schemas
 from worklens.catalog import QUERIES
 from worklens.operators import lookup
@@ -48,6 +48,50 @@ def test_filters_and_column_choices_reach_the_scan(spark, shuffling_spark, awkwa
         assert scans and all(pushed in scan and "tag_ids" not in scan for scan in scans)
 
 
+def test_the_task_review_shuffles_neither_descriptions_nor_assignee_lists(shuffling_spark, awkward):
+    steps = plan_of(QUERIES["task_review"](shuffling_spark, awkward)).split("\n\n")
+    shuffles = [step for step in steps if ") Exchange" in step]
+    assert shuffles and not any(re.search(r"\b(description|assignee_user_ids)#", step) for step in shuffles)
+
+
+def test_only_subtasks_are_shuffled_to_meet_their_parent(spark, shuffling_spark, awkward):
+    def parent_filters(session) -> list[list[str]]:
+        steps = plan_of(QUERIES["task_review"](session, awkward)).split("\n\n")
+        scans = [step for step in steps if "Scan parquet" in step and "web_link" in step]
+        return sorted(re.findall(r"(\w+)\(parent_task_id\)", scan) for scan in scans)
+
+    assert parent_filters(shuffling_spark) == [["IsNotNull"], ["IsNull"]]
+    assert parent_filters(spark) == [[]]
+
+
+def test_the_task_review_keeps_repeated_ids_and_null_keys_in_either_plan(spark, shuffling_spark, folder_with):
+    subtask = {"task_id": 2, "project_id": 1, "parent_task_id": 1, "description": "", "assignee_user_ids": [7, None]}
+    folder = folder_with(
+        projects=[{"project_id": 1, "name": "Open"}, {"project_id": 2, "archived_at": instant("2026-01-01")}],
+        tasks=[
+            {"task_id": 1, "project_id": 1, "name": "First", "description": "Notes"},
+            {"task_id": 1, "project_id": 2, "name": "Second"},
+            subtask,
+            subtask,
+            {"task_id": 3, "parent_task_id": 9},
+            {"task_id": 0, "project_id": 1},
+        ],
+        timelogs=[{"timelog_id": 1, "task_id": 2, "minutes": 30}, {"timelog_id": 2, "minutes": 30}],
+    )
+    shown = ("task_id", "project_name", "parent_task_name", "has_description", "assignee_count", "logged_hours")
+    for session in (spark, shuffling_spark):
+        tables = open_tables(session, folder)
+        tasks = tables["tasks"].replace(0, None, "task_id")
+        assert rows_of(QUERIES["task_review"](session, tables.replacing(tasks=tasks)), *shown) == [
+            (None, "Open", None, False, 0, 0),
+            (1, "Open", None, True, 0, 0),
+            *[(2, "Open", "First", False, 2, 0.5)] * 2,
+            *[(2, "Open", "Second", False, 2, 0.5)] * 2,
+            (3, None, None, False, 0, 0),
+        ]
+        assert QUERIES["task_review"](session, folder_with()).isEmpty()
+
+
 @pytest.fixture(scope="module")
 def by_month(spark, awkward, tmp_path_factory) -> Warehouse:
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("by-month")))

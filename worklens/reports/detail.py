@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from worklens.functions import dates
 from worklens.functions.numbers import or_zero, percent
 from worklens.functions.text import is_true
-from worklens.operators.lookup import Lookup, enrich, enrich_wide
+from worklens.operators.frames import union_all
+from worklens.operators.lookup import Lookup, Skew, enrich, enrich_wide
 from worklens.reports import common
 from worklens.reports.shared import planned_once, skew_of
 from worklens.settings import DEFAULTS, Settings
@@ -120,20 +121,19 @@ def task_review(spark: SparkSession, source: Source, settings: Settings = DEFAUL
         )
     )
     live_tasks = common.undeleted_tasks(tables)
+    # Taken before the joins, so that neither the text nor the list is shuffled.
+    summaries = {
+        "has_description": is_true(F.col("description") != ""),
+        "assignee_count": F.array_size("assignee_user_ids").cast("long"),
+    }
     tasks = (
-        enrich(
-            live_tasks,
-            common.described_projects(tables),
-            common.parent_tasks(tables),
-            common.activity_groups(tables),
-            skew_from=skew_of(tables, "tasks"),
-        )
+        _described_tasks(live_tasks.withColumns(summaries), tables)
         .where(F.col("project_archived_at").isNull())
         .join(time, "task_id", "left")
         .join(common.assignee_names(live_tasks, tables), "task_id", "left")
     )
     today, logged, estimate = F.lit(settings.today), or_zero("logged_minutes"), F.col("estimate_minutes")
-    assignees = F.array_size("assignee_user_ids")
+    assignees = F.col("assignee_count")
     has_estimate = is_true(estimate > 0)
     is_overdue = is_true(F.col("due_date") < today) & ~common.is_completed()
     gaps = [assignees == 0, or_zero(estimate) == 0, F.col("activity").isNull(), F.col("due_date").isNull()]
@@ -143,7 +143,6 @@ def task_review(spark: SparkSession, source: Source, settings: Settings = DEFAUL
         "task_status": F.col("status"),
         "project_id": F.col("known_project_id"),
         "has_parent_task": F.col("parent_task_id").isNotNull(),
-        "assignee_count": assignees.cast("long"),
         "has_assignee": is_true(assignees > 0),
         "is_completed": common.is_completed(),
         "is_recurring": F.col("sequence_id").isNotNull(),
@@ -163,7 +162,6 @@ def task_review(spark: SparkSession, source: Source, settings: Settings = DEFAUL
         "is_over_estimate": has_estimate & (logged > estimate),
         "days_since_updated": dates.days_apart(dates.local_date("updated_at", settings.timezone), today),
         "days_since_last_time": dates.days_apart("last_time_logged_date", today),
-        "has_description": is_true(F.col("description") != ""),
         "hygiene_gap_count": reduce(add, [gap.cast("long") for gap in gaps]),
         **common.activity_bucket(settings),
         **common.rollup_columns("task_id", "name"),
@@ -219,3 +217,18 @@ def project_detail(spark: SparkSession, source: Source, settings: Settings = DEF
         **{name: or_zero(name) for name in counted},
     }
     return projects.withColumns(derived).select(*PROJECT_DETAIL_COLUMNS)
+
+
+def _described_tasks(tasks: DataFrame, tables: Tables) -> DataFrame:
+    """The tasks with their project, parent and activity group. Only sub-tasks are shuffled to meet a parent.
+
+    Setting them apart takes a second scan, so it is not done where that join is broadcast or can be left out.
+    """
+    projects, groups = common.described_projects(tables), common.activity_groups(tables)
+    parents = common.parent_tasks(tables)
+    if parents.unique or not parents.is_large:
+        return enrich(tasks, projects, parents, groups, skew_from=skew_of(tables, "tasks"))
+    skew = skew_of(tables, "tasks") or Skew(tasks.select(projects.key, parents.key, groups.key))
+    is_subtask = F.col("parent_task_id").isNotNull()
+    subtasks = enrich(tasks.where(is_subtask), parents, skew_from=skew)
+    return enrich(union_all([subtasks, tasks.where(~is_subtask)]), projects, groups, skew_from=skew)
